@@ -51,7 +51,7 @@ def requirements(bom: DataFrame, parts: DataFrame) -> DataFrame:
             F.sum("quantity").cast(QUANTITY).alias("total_quantity"),
         )
     )
-    total_cost = cost_of(F.col("total_quantity"), F.col("unit_cost")).alias("total_cost")
+    total_cost = cost_of("total_quantity").alias("total_cost")
     return totals.join(parts, "part_id").select(*totals.columns, total_cost)
 
 
@@ -183,7 +183,7 @@ def _describe_paths(found: DataFrame, parts: DataFrame) -> DataFrame:
         "category",
         "level",
         F.col("quantity").cast(QUANTITY).alias("cumulative_quantity"),
-        cost_of(F.col("quantity"), F.col("unit_cost")).alias("cumulative_cost"),
+        cost_of("quantity").alias("cumulative_cost"),
         F.concat_ws(PATH_SEPARATOR, "source", "visited").alias("dependency_path"),
     )
 
@@ -196,4 +196,4 @@ def _from_roots(found: DataFrame, parts: DataFrame) -> DataFrame:
 def _costed_paths(links: DataFrame, parts: DataFrame) -> DataFrame:
     """Bundles of paths from roots to known parts. Each path is rounded to cents before they are added up."""
     bundles = _from_roots(paths.paths_by_quantity(links), parts).join(parts, "part_id")
-    return bundles.withColumn("cost", (cost_of(F.col("quantity"), F.col("unit_cost")) * F.col("paths")).cast(MONEY))
+    return bundles.withColumn("cost", (cost_of("quantity") * F.col("paths")).cast(MONEY))

@@ -59,11 +59,11 @@ def material_demand(sales_orders: DataFrame, bom: DataFrame, parts: DataFrame) -
         per_unit.join(sold, "product_id")
         .groupBy("part_id", "month")
         .agg(
-            F.sum(precise_product(F.col("per_unit"), F.col("units"))).cast(QUANTITY).alias("required_quantity"),
+            F.sum(precise_product("per_unit", "units")).cast(QUANTITY).alias("required_quantity"),
             F.count("*").alias("product_count"),
         )
     )
-    required_cost = cost_of(F.col("required_quantity"), F.col("unit_cost")).alias("required_cost")
+    required_cost = cost_of("required_quantity").alias("required_cost")
     return required.join(parts, "part_id").select(*required.columns, required_cost)
 
 

@@ -31,24 +31,26 @@ def ratio_or_zero(numerator: Column, denominator: Column) -> Column:
     return F.coalesce(F.try_divide(numerator, denominator), F.lit(0.0))
 
 
-def precise_product(left: Column, right: Column) -> Column:
-    """Multiply two wide decimals and keep twelve decimals.
+def precise_product(left: str, right: str) -> Column:
+    """Multiply two wide decimal columns and keep twelve decimals, where a plain product is cut to six.
 
-    A plain product of wide decimals is cut to six. Whole and fractional parts are narrow enough to be
-    multiplied without that loss.
+    Factors below a million fit a type that is narrow enough to multiply without loss. Larger ones are split
+    into a whole and a fractional part, which are.
     """
 
-    def halves(value: Column) -> list[Column]:
-        whole = value.cast("decimal(25,0)")
-        return [whole, (value.cast(PRECISE) - whole).cast("decimal(12,12)")]
+    def halves(value: str) -> list[str]:
+        whole = f"CAST({value} AS decimal(25,0))"
+        return [whole, f"CAST(CAST({value} AS {PRECISE}) - {whole} AS decimal(12,12))"]
 
-    terms = [(a * b).cast(PRECISE) for a in halves(left) for b in halves(right)]
-    return reduce(lambda total, term: (total + term).cast(PRECISE), terms)
+    terms = [f"CAST({a} * {b} AS {PRECISE})" for a in halves(left) for b in halves(right)]
+    in_parts = reduce(lambda total, term: f"CAST({total} + {term} AS {PRECISE})", terms)
+    at_once = f"CAST(try_cast({left} AS decimal(18,12)) * try_cast({right} AS decimal(18,12)) AS {PRECISE})"
+    return F.expr(f"coalesce({at_once}, {in_parts})")
 
 
-def cost_of(quantity: Column, unit_cost: Column) -> Column:
-    """The cost of a quantity in whole cents; null without a unit cost."""
-    return precise_product(quantity, unit_cost).cast(MONEY)
+def cost_of(quantity: str) -> Column:
+    """A quantity times the row's ``unit_cost``, in whole cents; null without a unit cost."""
+    return precise_product(quantity, "unit_cost").cast(MONEY)
 
 
 def money_total(amount: Column) -> Column:

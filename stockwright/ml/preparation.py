@@ -13,7 +13,7 @@ from stockwright.ml.split import TimeSplit, is_train, time_split
 from stockwright.ml.tasks import Task
 from stockwright.operators.checkpoints import materialize, materialize_measuring
 from stockwright.operators.joins import lookup
-from stockwright.operators.medians import as_numbers, exact_medians
+from stockwright.operators.medians import exact_medians, value_counts
 from stockwright.operators.running import with_row_numbers
 from stockwright.session import in_parallel
 from stockwright.sources.extracts import Tables
@@ -29,38 +29,29 @@ def numeric_scaling(rows: DataFrame, columns: Sequence[str], training: Column) -
 
     ``test_min`` and ``test_max`` show how far the other rows reach on that scale.
     """
-    moments = (
-        as_numbers(rows.withColumn("is_train", training), columns, keep=["is_train"])
-        .selectExpr("*", "if(is_train, value, NULL) AS trained", "if(is_train, NULL, value) AS tested")
-        .groupBy("column_name")
-        .agg(
-            F.expr("count(trained) AS known"),
-            F.expr("avg(trained) AS mean"),
-            F.expr("var_pop(trained) AS variance"),
-            F.expr("min(trained) < max(trained) AS varies"),
-            F.expr("count_if(is_train AND value IS NULL) AS train_nulls"),
-            F.expr("bool_or(NOT is_train AND value IS NULL) AS fills_test"),
-            F.expr("min(tested) AS lowest"),
-            F.expr("max(tested) AS highest"),
-        )
-    )
-    # The filled values are one point added to the known ones, so their moments need no second pass.
+    counts = materialize(value_counts(rows.withColumn("is_train", training), columns, by=["is_train"]))
+    # Moments are taken about the median. That keeps them accurate, and exactly 0 for a constant column.
     return (
-        moments.join(exact_medians(rows.where(training), columns), "column_name", "left")
-        .selectExpr("*", "coalesce(median, 0) AS fill_value", "try_divide(train_nulls, known + train_nulls) AS filled")
-        .selectExpr(
-            "*",
-            "if(varies, mean + filled * (fill_value - mean), fill_value) AS center",
-            "if(varies, sqrt((1 - filled) * (variance + filled * pow(fill_value - mean, 2))), 1) AS spread",
+        counts.join(F.broadcast(exact_medians(counts.where("is_train"))), "column_name", "left")
+        .selectExpr("*", "coalesce(median, 0) AS fill_value", "if(is_train, count, 0) AS weight")
+        .selectExpr("*", "coalesce(value - fill_value, 0) AS shift")
+        .groupBy(F.col("column_name").alias("feature"), "fill_value")
+        .agg(
+            F.expr("sum(if(value IS NULL, weight, 0)) AS train_nulls"),
+            F.expr("sum(weight * shift) / sum(weight) AS mean_shift"),
+            F.expr("sum(weight * shift * shift) / sum(weight) AS mean_square"),
+            F.expr("min(shift) FILTER (WHERE NOT is_train) AS lowest"),
+            F.expr("max(shift) FILTER (WHERE NOT is_train) AS highest"),
         )
+        .selectExpr("*", "coalesce(nullif(sqrt(mean_square - mean_shift * mean_shift), 0), 1) AS spread")
         .selectExpr(
-            "column_name AS feature",
+            "feature",
             "train_nulls",
             "fill_value",
-            "center",
+            "fill_value + mean_shift AS center",
             "spread",
-            "(least(lowest, if(fills_test, fill_value, NULL)) - center) / spread AS test_min",
-            "(greatest(highest, if(fills_test, fill_value, NULL)) - center) / spread AS test_max",
+            "(lowest - mean_shift) / spread AS test_min",
+            "(highest - mean_shift) / spread AS test_max",
         )
     )
 

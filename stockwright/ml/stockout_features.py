@@ -12,7 +12,7 @@ from stockwright.analytics.inventory import day_by_day, latest_stock_date, stock
 from stockwright.functions.dates import calendar_inputs
 from stockwright.functions.windows import trailing_deviation, trailing_mean
 from stockwright.operators.checkpoints import materialize
-from stockwright.operators.medians import medians_by_name
+from stockwright.operators.medians import integer_medians
 
 LABEL = "stockout_risk_within_14d"
 HORIZON_ROWS, DEMAND_ROWS, RECEIPT_ROWS = 14, 7, 14
@@ -94,7 +94,7 @@ def _whole_history_inputs(inventory: DataFrame, parts: DataFrame) -> DataFrame:
 
 def _inputs(rows: DataFrame, fill_from: DataFrame, *keep: str) -> DataFrame:
     """Fill undefined statistics with the median flows of ``fill_from``, and derive the remaining inputs."""
-    filled = rows.withColumn("medians", medians_by_name(fill_from, FLOWS)).withColumns(
+    filled = rows.withColumn("medians", integer_medians(fill_from, FLOWS)).withColumns(
         {
             "demand_avg_7d": F.expr("coalesce(demand_avg_7d, medians['consumed_quantity'])"),
             "demand_std_7d": F.expr("coalesce(demand_std_7d, 0)"),

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,23 +16,35 @@ DEFAULT_BROADCAST_LIMIT = 32 * 1024 * 1024
 BYTES_PER_VALUE = 16
 
 
-def counted_lookup(frame: DataFrame) -> tuple[DataFrame, int]:
-    """Like :func:`lookup`, with the number of rows."""
-    texts = [F.coalesce(F.octet_length(name), F.lit(0)) for name, kind in frame.dtypes if kind == "string"]
-    row_bytes = sum(texts, F.lit(BYTES_PER_VALUE * len(frame.columns)).cast("bigint"))
-    stored, (rows, size) = materialize_measuring(frame, F.count("*"), F.sum(row_bytes))
+class Measured(NamedTuple):
+    """A materialized frame, its number of rows, and whether its bytes are under the broadcast limit."""
+
+    frame: DataFrame
+    rows: int
+    is_small: bool
+
+    @property
+    def join_side(self) -> DataFrame:
+        return F.broadcast(self.frame) if self.is_small else self.frame
+
+
+def measured(frame: DataFrame) -> Measured:
+    """Materialize a frame of plain columns and measure it in the same pass."""
+    texts = [f"coalesce(octet_length(`{name}`), 0)" for name, kind in frame.dtypes if kind == "string"]
+    row_bytes = " + ".join([f"{BYTES_PER_VALUE * len(frame.columns)}L", *texts])
+    stored, (rows, size) = materialize_measuring(frame, F.count("*"), F.expr(f"coalesce(sum({row_bytes}), 0)"))
     limit = int(frame.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
-    return F.broadcast(stored) if (size or 0) < limit else stored.hint("merge"), rows
+    return Measured(stored, rows, size < limit)
 
 
 def lookup(frame: DataFrame) -> DataFrame:
     """Prepare a frame of plain columns to be the right side of a join against a large table.
 
-    It is materialized and measured. If it is small it is broadcast, and the large table is not shuffled.
-    Otherwise both sides are shuffled afresh, which lets Spark split hot keys; it cannot do that when one
-    side comes straight from an aggregation on the join key.
+    If it proves small it is broadcast, and the large table is not shuffled. Otherwise both sides are
+    shuffled afresh, which lets Spark split hot keys; it cannot do that when one side comes straight from an
+    aggregation on the join key.
     """
-    return counted_lookup(frame)[0]
+    return measured(frame).join_side
 
 
 def rows_with_keys(table: DataFrame, wanted: DataFrame, key: Sequence[str]) -> DataFrame:

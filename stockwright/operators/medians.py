@@ -7,33 +7,28 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stockwright.operators.checkpoints import materialize
 from stockwright.operators.running import totals_before
 
 # 32-bit integers fall into this many bands of this many values, so they can be sliced without a look.
 INTEGER_BAND = 1 << 16
 
 
-def as_numbers(frame: DataFrame, columns: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
-    """Stack numeric columns into rows of ``column_name`` and a double ``value``."""
-    doubles = frame.select(*keep, *[F.col(name).cast("double") for name in columns])
-    return doubles.unpivot(list(keep), list(columns), "column_name", "value")
+def value_counts(frame: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
+    """The ``count`` of each double ``value``, null included, of each numeric ``column_name``."""
+    doubles = frame.select(*by, *[F.col(name).cast("double") for name in columns])
+    return doubles.unpivot(list(by), list(columns), "column_name", "value").groupBy(*by, "column_name", "value").count()
 
 
-def exact_medians(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """``column_name`` and ``median`` of each column that has values: nulls skipped, the middle two averaged.
+def exact_medians(counts: DataFrame, slices: Column | None = None) -> DataFrame:
+    """From :func:`value_counts`, the ``median`` of each column with values: nulls skipped, the middle two averaged.
 
-    Spark's ``median`` gathers all distinct values in one task. This counts each value and finds the
-    middle from the running total of the counts.
+    Spark's ``median`` gathers all distinct values in one task. This finds the middle from a running total of
+    the counts.
     """
-    counts = as_numbers(frame, columns).where("value IS NOT NULL").groupBy("column_name", "value").count()
-    if all(kind == "int" for _, kind in frame.select(*columns).dtypes):
-        slices = F.floor(F.col("value") / INTEGER_BAND)
-    else:
-        counts, slices = materialize(counts), None
+    counts = counts.where("value IS NOT NULL")
     sizes = counts.groupBy("column_name").agg(F.sum("count").alias("size"))
     return (
-        totals_before(counts, ["column_name"], ["value"], {"below": F.col("count")}, slices)
+        totals_before(counts, ["column_name"], ["value"], {"below": F.col("count")}, slices=slices)
         .join(F.broadcast(sizes), "column_name")
         .where("size BETWEEN 2 * below AND 2 * (below + count)")
         .groupBy("column_name")
@@ -41,7 +36,7 @@ def exact_medians(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
     )
 
 
-def medians_by_name(frame: DataFrame, columns: Sequence[str]) -> Column:
-    """:func:`exact_medians` as one map value, computed only if the plan ends up using it."""
-    entries = F.collect_list(F.struct("column_name", "median"))
-    return exact_medians(frame, columns).agg(F.map_from_entries(entries)).scalar()
+def integer_medians(frame: DataFrame, columns: Sequence[str]) -> Column:
+    """The exact medians of integer columns as one map by name, computed only if the plan ends up using it."""
+    medians = exact_medians(value_counts(frame, columns), slices=F.floor(F.col("value") / INTEGER_BAND))
+    return medians.agg(F.map_from_entries(F.collect_list(F.struct("column_name", "median")))).scalar()

@@ -16,42 +16,21 @@ SLICES_PER_PARTITION = 4
 SLICE = "_slice"
 
 
-def range_slices(frame: DataFrame, columns: Sequence[str]) -> Column:
-    """An expression that numbers similarly sized slices of the ascending order of ``columns``.
-
-    The cut points are keys of ``frame`` picked by hash, a few per shuffle partition. They only balance
-    the work, so ``frame`` may be any cheap stand-in with the same spread of keys. Being constants, they
-    put a row into the same slice when a lost task is run again.
-    """
-    keys = frame.select(*columns)
-    key = F.struct(*columns)
-    wanted = SLICES_PER_PARTITION * int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    picked = keys.where(F.pmod(F.xxhash64(key), F.lit(keys.count() // wanted + 1)) == 0)
-    cut_set = F.sort_array(F.collect_set(key))
-    cut_count, cut_text = picked.agg(F.size(cut_set), F.to_json(cut_set)).first()
-    cuts = F.from_json(F.lit(cut_text), ArrayType(keys.schema))
-    strides = F.lit([1 << bit for bit in range(cut_count.bit_length(), -1, -1)])
-
-    def bisect(passed: Column, stride: Column) -> Column:
-        return F.when(F.get(cuts, passed + stride - 1) <= key, passed + stride).otherwise(passed)
-
-    return F.aggregate(strides, F.lit(0), bisect)
-
-
 def totals_before(
     frame: DataFrame,
     group: Sequence[str],
     order: Sequence[str],
     amounts: Mapping[str, Column],
+    keys_like: DataFrame | None = None,
     slices: Column | None = None,
 ) -> DataFrame:
     """Add a column per entry of ``amounts``: its sum over the group's earlier rows, 0 if there are none.
 
-    ``order`` is ascending and must be unique within a group. ``frame`` is read several times, so it
-    should be a scan or materialized. ``slices`` defaults to :func:`range_slices` of the frame itself; any
-    expression will do that has few values and never decreases along a group's order.
+    ``order`` is ascending and must be unique within a group. Finding the cuts reads ``frame`` twice more; if
+    that is costly, pass ``keys_like``, a cheap frame with the same spread of keys. Or pass ``slices``
+    ready-made: any expression with few values that never decreases along a group's order.
     """
-    sliced = frame.withColumn(SLICE, range_slices(frame, [*group, *order]) if slices is None else slices)
+    sliced = _sliced(frame, [*group, *order], keys_like) if slices is None else frame.withColumn(SLICE, slices)
     return _over_earlier_rows(sliced, group, order, amounts, F.sum, _add).drop(SLICE)
 
 
@@ -63,7 +42,7 @@ def with_row_numbers(frame: DataFrame, group: Sequence[str], order: Sequence[str
 
 def with_floored_balance(frame: DataFrame, group: Sequence[str], order: Sequence[str], opening: str, change: str) -> DataFrame:
     """Add ``balance_before`` and ``balance_after`` of a balance that is reset to 0 whenever it falls below."""
-    sliced = frame.withColumn(SLICE, range_slices(frame, [*group, *order]))
+    sliced = _sliced(frame, [*group, *order])
     summed = _over_earlier_rows(sliced, group, order, {"_net": F.col(change)}, F.sum, _add)
     lowest = _over_earlier_rows(summed, group, order, {"_lowest": F.col("_net") + F.col(change)}, F.min, F.least)
     before = floored_balance(F.col(opening), F.col("_net"), F.col("_lowest"))
@@ -79,6 +58,25 @@ def floored_balance(opening: Column, net_change: Column, lowest_net_change: Colu
     return net_change + F.greatest(opening, -lowest_net_change)
 
 
+def _sliced(frame: DataFrame, columns: Sequence[str], keys_like: DataFrame | None = None) -> DataFrame:
+    """Number similarly sized slices of the ascending order of ``columns``.
+
+    The cuts are keys picked by hash, a few per shuffle partition. They only balance the work. Being
+    constants, they put a row into the same slice when a lost task is run again.
+    """
+    keys, key = (frame if keys_like is None else keys_like).select(*columns), F.struct(*columns)
+    wanted = SLICES_PER_PARTITION * int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    spacing = keys.selectExpr(f"count(*) div {wanted} + 1").scalar()
+    picked = F.sort_array(F.collect_set(key))
+    cut_count, cut_text = keys.where(F.pmod(F.xxhash64(key), spacing) == 0).agg(F.size(picked), F.to_json(picked)).first()
+    cuts, passed = F.from_json(F.lit(cut_text), ArrayType(keys.schema)), F.col(SLICE)
+    # A binary search for the number of cuts up to the row's key, one projection per bit.
+    frame = frame.withColumn(SLICE, F.lit(0))
+    for stride in [1 << bit for bit in reversed(range(cut_count.bit_length()))]:
+        frame = frame.withColumn(SLICE, F.when(F.get(cuts, passed + (stride - 1)) <= key, passed + stride).otherwise(passed))
+    return frame
+
+
 def _add(left: Column, right: Column) -> Column:
     return F.coalesce(left, F.lit(0)) + F.coalesce(right, F.lit(0))
 

@@ -1,41 +1,20 @@
-"""Queries that train, apply and explain the two models.
-
-Models are kept in the folder named by ``spark.stockwright.modelDir``. Without it they go to the shared folder,
-under a name drawn from the task's settings and input files, so that other data never meets a stale model.
-"""
+"""Queries that train, apply and explain the two models. A model is trained only on request or if none is saved."""
 
 from __future__ import annotations
 
-import hashlib
-
 from pyspark.sql import DataFrame, SparkSession
 
 from stockwright.ml import delay_features, explanations, scoring, stockout_features, training
 from stockwright.ml.baseline import Baseline
 from stockwright.ml.boosted import BoostedModel
 from stockwright.ml.preparation import TrainingData
+from stockwright.ml.registry import model_folder, saved_model
 from stockwright.ml.tasks import DELAY, STOCKOUT, Task
-from stockwright.session import shared_folder
-from stockwright.sources.extracts import read_tables, table_identity
+from stockwright.sources.extracts import read_tables
 
-MODEL_FOLDER_SETTING = "spark.stockwright.modelDir"
 OPEN_ORDER_TABLES = ("purchase_orders", "parts", "suppliers")
 
 
-def model_folder(spark: SparkSession, task: Task, folder: str) -> str:
-    """Where the model of a task is kept for a data folder."""
-    if configured := spark.conf.get(MODEL_FOLDER_SETTING, None):
-        return configured
-    origin = repr([task, *(table_identity(spark, folder, name) for name in task.tables)])
-    return f"{shared_folder(spark)}/stockwright/models-{hashlib.sha256(origin.encode()).hexdigest()[:32]}"
-
-
-def saved_model(spark: SparkSession, task: Task, folder: str) -> BoostedModel:
-    """The task's saved model, trained on the data folder first if there is none."""
-    tables = read_tables(spark, folder, *task.tables)
-    return training.load_or_train(spark, task, tables, model_folder(spark, task, folder))
-
-
 def delay_model_training(spark: SparkSession, folder: str) -> DataFrame:
     """Train and save the late-delivery model, and compare it with the baseline."""
     return _train(spark, DELAY, folder)

@@ -7,8 +7,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from stockwright.ml.registry import saved_model
 from stockwright.ml.tasks import DELAY
-from stockwright.plans.models import OPEN_ORDER_TABLES, saved_model
+from stockwright.plans.models import OPEN_ORDER_TABLES
 from stockwright.session import new_work_folder
 from stockwright.sources.extracts import read_tables, stream_table
 from stockwright.sources.store import Store
