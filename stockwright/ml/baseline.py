@@ -4,19 +4,13 @@ from __future__ import annotations
 
 from dataclasses import dataclass, replace
 
-import numpy as np
-import pyarrow as pa
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
+from stockwright.ml.logistic import INTERCEPT, fit_logistic
 from stockwright.ml.preparation import Levels, TrainingData, scaled_numbers
 from stockwright.operators.checkpoints import materialize
 
-MAX_ITERATIONS = 1_000
-
 
 @dataclass(frozen=True)
 class Baseline:
@@ -32,17 +26,23 @@ class Baseline:
         """Minimise the log loss plus half the squared coefficients, both classes weighing the same in total."""
         task, rows, positives = data.task, data.split.train_rows, data.split.train_positives
         weight = F.when(F.col(task.label) == 1, rows / (2 * positives)).otherwise(rows / (2 * (rows - positives)))
+        numbers = scaled_numbers(data.scaling)
+        hot_slots = F.array_compact(F.array(*[F.col(f"{name}_slot") + len(numbers) for name in task.categorical]))
         examples = data.levels.encode(data.train).select(
-            _sparse_inputs(data).alias("features"), F.col(task.label).alias("label"), weight.alias("weight")
+            F.col(task.label).alias("label"),
+            weight.alias("weight"),
+            F.concat(F.lit(list(range(len(numbers)))), hot_slots).alias("slots"),
+            F.concat(F.array(*numbers), F.array_repeat(F.lit(1.0), F.size(hot_slots))).alias("values"),
         )
-        # Spark averages the loss over the weights, which sum to the number of rows.
-        model = LogisticRegression(maxIter=MAX_ITERATIONS, regParam=1 / rows, standardization=False, weightCol="weight").fit(
-            materialize(examples)
+        fitted = fit_logistic(examples, len(numbers) + data.levels.slot_count)
+        of_numbers = dict(fitted.where(F.col("slot") < len(numbers)).collect())
+        of_levels = data.levels.table.join(fitted.withColumn("slot", F.col("slot") - len(numbers)), "slot")
+        return cls(
+            intercept=of_numbers[INTERCEPT],
+            coefficients=[of_numbers[slot] for slot in range(len(numbers))],
+            scaling=data.scaling,
+            levels=replace(data.levels, table=materialize(of_levels)),
         )
-        of_numbers, of_levels = np.split(model.coefficients.toArray(), [len(task.numeric)])
-        by_slot = examples.sparkSession.createDataFrame(pa.table({"slot": np.arange(len(of_levels)), "coefficient": of_levels}))
-        levels = replace(data.levels, table=materialize(data.levels.table.join(by_slot, "slot")))
-        return cls(model.intercept, of_numbers.tolist(), data.scaling, levels)
 
     def score(self, rows: DataFrame) -> DataFrame:
         """Add the ``probability`` of label 1."""
@@ -70,20 +70,3 @@ class Baseline:
 
     def _probability(self, terms: dict[str, Column]) -> Column:
         return (1 / (1 + F.exp(-sum(terms.values(), F.lit(self.intercept))))).alias("probability")
-
-
-def _sparse_inputs(data: TrainingData) -> Column:
-    """The scaled numbers followed by the one-hot slots, as a sparse ML vector.
-
-    Spark's own encoder keeps a name for every slot in the schema, which does not scale to ids. Reading the
-    vector from its JSON form builds it inside the JVM without that.
-    """
-    numbers = scaled_numbers(data.scaling)
-    slots = F.array_compact(F.array(*[F.col(f"{name}_slot") + len(numbers) for name in data.task.categorical]))
-    vector = F.struct(
-        F.lit(0).alias("type"),
-        F.lit(len(numbers) + data.levels.slot_count).alias("size"),
-        F.concat(F.lit(list(range(len(numbers)))), slots).alias("indices"),
-        F.concat(F.array(*numbers), F.array_repeat(F.lit(1.0), F.size(slots))).alias("values"),
-    )
-    return F.from_json(F.to_json(F.struct(vector.alias("vector"))), StructType().add("vector", VectorUDT()))["vector"]

@@ -6,7 +6,7 @@ from collections.abc import Iterable, Sequence
 from functools import reduce
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockwright.operators.checkpoints import materialize_measuring
@@ -28,13 +28,17 @@ class Measured(NamedTuple):
         return F.broadcast(self.frame) if self.is_small else self.frame
 
 
+def broadcast_limit(spark: SparkSession) -> int:
+    """The bytes up to which data that grows with the input may be sent to every executor."""
+    return int(spark.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
+
+
 def measured(frame: DataFrame) -> Measured:
     """Materialize a frame of plain columns and measure it in the same pass."""
     texts = [f"coalesce(octet_length(`{name}`), 0)" for name, kind in frame.dtypes if kind == "string"]
     row_bytes = " + ".join([f"{BYTES_PER_VALUE * len(frame.columns)}L", *texts])
     stored, (rows, size) = materialize_measuring(frame, F.count("*"), F.expr(f"coalesce(sum({row_bytes}), 0)"))
-    limit = int(frame.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
-    return Measured(stored, rows, size < limit)
+    return Measured(stored, rows, size < broadcast_limit(frame.sparkSession))
 
 
 def lookup(frame: DataFrame) -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 SLICES_PER_PARTITION = 4
+KEYS_PER_SLICE = 16
 SLICE = "_slice"
 
 
@@ -30,7 +31,7 @@ def totals_before(
     that is costly, pass ``keys_like``, a cheap frame with the same spread of keys. Or pass ``slices``
     ready-made: any expression with few values that never decreases along a group's order.
     """
-    sliced = _sliced(frame, [*group, *order], keys_like) if slices is None else frame.withColumn(SLICE, slices)
+    sliced = with_slices(frame, [*group, *order], keys_like) if slices is None else frame.withColumn(SLICE, slices)
     return _over_earlier_rows(sliced, group, order, amounts, F.sum, _add).drop(SLICE)
 
 
@@ -42,7 +43,7 @@ def with_row_numbers(frame: DataFrame, group: Sequence[str], order: Sequence[str
 
 def with_floored_balance(frame: DataFrame, group: Sequence[str], order: Sequence[str], opening: str, change: str) -> DataFrame:
     """Add ``balance_before`` and ``balance_after`` of a balance that is reset to 0 whenever it falls below."""
-    sliced = _sliced(frame, [*group, *order])
+    sliced = with_slices(frame, [*group, *order])
     summed = _over_earlier_rows(sliced, group, order, {"_net": F.col(change)}, F.sum, _add)
     lowest = _over_earlier_rows(summed, group, order, {"_lowest": F.col("_net") + F.col(change)}, F.min, F.least)
     before = floored_balance(F.col(opening), F.col("_net"), F.col("_lowest"))
@@ -58,17 +59,22 @@ def floored_balance(opening: Column, net_change: Column, lowest_net_change: Colu
     return net_change + F.greatest(opening, -lowest_net_change)
 
 
-def _sliced(frame: DataFrame, columns: Sequence[str], keys_like: DataFrame | None = None) -> DataFrame:
+def with_slices(frame: DataFrame, columns: Sequence[str], keys_like: DataFrame | None = None) -> DataFrame:
     """Number similarly sized slices of the ascending order of ``columns``.
 
-    The cuts are keys picked by hash, a few per shuffle partition. They only balance the work. Being
-    constants, they put a row into the same slice when a lost task is run again.
+    The cuts, a few per shuffle partition, are quantiles of keys picked by hash. They only balance the work.
+    Being constants, they put a row into the same slice when a lost task is run again.
     """
     keys, key = (frame if keys_like is None else keys_like).select(*columns), F.struct(*columns)
     wanted = SLICES_PER_PARTITION * int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    spacing = keys.selectExpr(f"count(*) div {wanted} + 1").scalar()
-    picked = F.sort_array(F.collect_set(key))
-    cut_count, cut_text = keys.where(F.pmod(F.xxhash64(key), spacing) == 0).agg(F.size(picked), F.to_json(picked)).first()
+    spacing = keys.selectExpr(f"count(*) div {wanted * KEYS_PER_SLICE} + 1").scalar()
+    cut_count, cut_text = (
+        keys.where(F.pmod(F.xxhash64(key), spacing) == 0)
+        .agg(F.sort_array(F.collect_set(key)).alias("picked"))
+        .selectExpr(f"filter(picked, (key, place) -> (place + 1) % {KEYS_PER_SLICE} = 0) AS cuts")
+        .select(F.size("cuts"), F.to_json("cuts"))
+        .first()
+    )
     cuts, passed = F.from_json(F.lit(cut_text), ArrayType(keys.schema)), F.col(SLICE)
     # A binary search for the number of cuts up to the row's key, one projection per bit.
     frame = frame.withColumn(SLICE, F.lit(0))

@@ -11,6 +11,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
+from dataclasses import asdict, dataclass, field
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
@@ -23,6 +24,16 @@ from stockwright.sources import files
 MAX_PATCHES = 24
 
 
+@dataclass
+class StoredTable:
+    """The folders of a table's rows, and those of later upserts by ``key``, oldest first."""
+
+    schema: str
+    folders: list[str]
+    patches: list[str] = field(default_factory=list)
+    key: list[str] = field(default_factory=list)
+
+
 class Store:
     """The tables kept under one root folder."""
 
@@ -33,8 +44,11 @@ class Store:
     def current(self) -> Version:
         """The tables as last committed."""
         newest = files.last_match(self.spark, f"{self.root}/_manifests/*.json")
-        manifest = files.read_json(self.spark, newest) if newest else {"number": 0, "tables": {}, "progress": {}}
-        return Version(self, **manifest)
+        if newest is None:
+            return Version(self, number=0, tables={}, progress={})
+        manifest = files.read_json(self.spark, newest)
+        tables = {name: StoredTable(**entry) for name, entry in manifest["tables"].items()}
+        return Version(self, manifest["number"], tables, manifest["progress"])
 
     def read(self, name: str) -> DataFrame:
         """The committed rows of one table."""
@@ -45,7 +59,8 @@ class Store:
         """Yield a version to write to. It becomes the current one if the block ends without an error."""
         version = self.current()
         yield version
-        manifest = {"number": version.number + 1, "tables": version.tables, "progress": version.progress}
+        tables = {name: asdict(table) for name, table in version.tables.items()}
+        manifest = {"number": version.number + 1, "tables": tables, "progress": version.progress}
         files.publish_json(self.spark, f"{self.root}/_manifests/{manifest['number']:012d}.json", manifest)
 
 
@@ -55,7 +70,7 @@ class Version:
     ``progress`` holds the last batch that each stream has applied, and is committed with the tables.
     """
 
-    def __init__(self, store: Store, number: int, tables: dict[str, dict], progress: dict[str, int]):
+    def __init__(self, store: Store, number: int, tables: dict[str, StoredTable], progress: dict[str, int]):
         self.spark = store.spark
         self.root = store.root
         self.number = number
@@ -73,16 +88,16 @@ class Version:
                 raise LookupError(f"There is no table {name} in {self.root}.")
             return self.spark.read.schema(if_absent).parquet()
         table = self.tables[name]
-        rows = self._scan(table["schema"], table["folders"])
-        if not table["patches"]:
+        rows = self._scan(table.schema, table.folders)
+        if not table.patches:
             return rows
         patches = [
-            self._scan(f"{table['schema']}, _deleted boolean", [folder]).withColumn("_patch", F.lit(number))
-            for number, folder in enumerate(table["patches"])
+            self._scan(f"{table.schema}, _deleted boolean", [folder]).withColumn("_patch", F.lit(number))
+            for number, folder in enumerate(table.patches)
         ]
         patched = reduce(DataFrame.unionByName, patches)
-        untouched = rows.join(patched, table["key"], "left_anti").select(rows.columns)
-        newest_first = Window.partitionBy(*table["key"]).orderBy(F.desc("_patch"))
+        untouched = rows.join(patched, table.key, "left_anti").select(rows.columns)
+        newest_first = Window.partitionBy(*table.key).orderBy(F.desc("_patch"))
         newest = patched.withColumn("_place", F.row_number().over(newest_first)).where("_place = 1 AND NOT _deleted")
         return untouched.unionByName(newest.select(rows.columns))
 
@@ -90,7 +105,7 @@ class Version:
         """Make ``rows`` the whole table, and return their number."""
         folder, written = self._write(name, rows)
         schema = ", ".join(f"`{column}` {kind}" for column, kind in rows.dtypes)
-        self.tables[name] = {"schema": schema, "folders": [folder], "patches": [], "key": []}
+        self.tables[name] = StoredTable(schema, [folder])
         return written
 
     def append(self, name: str, rows: DataFrame) -> int:
@@ -98,11 +113,11 @@ class Version:
         if not self.has(name):
             return self.replace(name, rows)
         table = self.tables[name]
-        if table["patches"]:
-            return self.upsert(name, rows, table["key"])
+        if table.patches:
+            return self.upsert(name, rows, table.key)
         folder, written = self._write(name, rows)
         if written:
-            table["folders"].append(folder)
+            table.folders.append(folder)
         return written
 
     def upsert(self, name: str, rows: DataFrame, key: Sequence[str], delete_where: Column | None = None) -> int:
@@ -113,8 +128,9 @@ class Version:
         table = self.tables[name]
         folder, written = self._write(name, rows.withColumn("_deleted", deleted))
         if written:
-            table.update(patches=[*table["patches"], folder], key=list(key))
-        if len(table["patches"]) >= MAX_PATCHES:
+            table.patches.append(folder)
+            table.key = list(key)
+        if len(table.patches) >= MAX_PATCHES:
             self.compact(name)
         return written
 
