@@ -6,7 +6,7 @@ never holds an id twice, so cycles end. A part reached in two ways is needed twi
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stockwright.analytics.suppliers import delivery_record
@@ -34,6 +34,13 @@ def bom_tree(bom: DataFrame, parts: DataFrame, root_part_id: str) -> DataFrame:
     return _describe_paths(paths.paths_from(usable_links(bom), root_part_id), parts)
 
 
+def tree_nodes(tree: DataFrame) -> DataFrame:
+    """Each part of a :func:`bom_tree` once, labelled as in :func:`dependency_graph`."""
+    return tree.groupBy("root_part_id", "part_id", _part_label()).agg(
+        F.min("level").alias("min_level"), F.count("*").alias("path_count")
+    )
+
+
 def explode_all(bom: DataFrame, parts: DataFrame) -> DataFrame:
     """:func:`bom_tree` of every id that has children."""
     return _describe_paths(paths.all_paths(usable_links(bom)), parts)
@@ -100,9 +107,8 @@ def dependency_graph(bom: DataFrame, parts: DataFrame) -> DataFrame:
         .groupBy("root_part_id", F.col("via").alias("parent_part_id"), "part_id")
         .agg(F.sum("paths").alias("path_count"), F.min("level").alias("min_level"))
     )
-    label = F.replace("part_name", F.lit('"'), F.lit("'")).alias("part_label")
     return edges.join(parts, "part_id").select(
-        "root_part_id", "parent_part_id", "part_id", label, "path_count", "min_level"
+        "root_part_id", "parent_part_id", "part_id", _part_label(), "path_count", "min_level"
     )
 
 
@@ -169,9 +175,8 @@ def supplier_exposure(bom: DataFrame, parts: DataFrame, suppliers: DataFrame, pu
         .withColumn("unrated", F.isnull("on_time_rate_pct"))
     )
     ranked = with_row_numbers(exposure, ["product_id"], ["unrated", "on_time_rate_pct", "supplier_id"], "risk_rank")
-    return ranked.select(
-        "product_id", "supplier_id", "components_supplied", "nearest_level", "on_time_rate_pct", F.col("risk_rank").cast("int")
-    )
+    measures = ["components_supplied", "nearest_level", "on_time_rate_pct"]
+    return ranked.select("product_id", "supplier_id", *measures, F.col("risk_rank").cast("int"))
 
 
 def _describe_paths(found: DataFrame, parts: DataFrame) -> DataFrame:
@@ -188,6 +193,10 @@ def _describe_paths(found: DataFrame, parts: DataFrame) -> DataFrame:
     )
 
 
+def _part_label() -> Column:
+    return F.replace("part_name", F.lit('"'), F.lit("'")).alias("part_label")
+
+
 def _from_roots(found: DataFrame, parts: DataFrame) -> DataFrame:
     roots = parts.where(IS_ROOT).selectExpr("part_id AS source")
     return found.join(roots, "source", "left_semi").withColumnsRenamed({"source": "root_part_id", "target": "part_id"})

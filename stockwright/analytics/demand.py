@@ -10,6 +10,7 @@ from stockwright.functions.arithmetic import QUANTITY, cost_of, precise_product
 from stockwright.functions.dates import month_start
 from stockwright.functions.windows import trailing_deviation, trailing_mean
 from stockwright.operators import paths
+from stockwright.operators.joins import lookup
 
 
 def product_demand_windows(sales_orders: DataFrame) -> DataFrame:
@@ -56,7 +57,7 @@ def material_demand(sales_orders: DataFrame, bom: DataFrame, parts: DataFrame) -
         .agg(F.sum("quantity").alias("per_unit"))
     )
     required = (
-        per_unit.join(sold, "product_id")
+        per_unit.join(lookup(sold), "product_id")
         .groupBy("part_id", "month")
         .agg(
             F.sum(precise_product("per_unit", "units")).cast(QUANTITY).alias("required_quantity"),

@@ -80,13 +80,7 @@ def risk_counters(inventory: DataFrame, parts: DataFrame) -> DataFrame:
 def top_risk_parts(inventory: DataFrame, parts: DataFrame, count: int = 15) -> DataFrame:
     """The parts with the most stockout days, then breach days, as one row per part and measure."""
     measures = ["stockout_days", "safety_stock_days"]
-    pressed = stock_days(
-        inventory.join(parts, "part_id").where(f"{IS_STOCKOUT} OR {IS_BREACH}"), "closing_stock", "safety_stock"
-    )
-    day_counts = pressed.groupBy("part_id").agg(*map(F.expr, SUMMARY_MEASURES[-2:]))
-    tracked = parts.select("part_id", "part_name").join(inventory.select("part_id").distinct(), "part_id")
-    candidates = tracked.join(day_counts, "part_id", "left").fillna(0, measures)
-    listed = top_rows(candidates, [*map(F.desc, measures), "part_id"], count)
+    listed = top_rows(inventory_summary(inventory, parts), [*map(F.desc, measures), "part_id"], count)
     return listed.unpivot(["list_rank", "part_id", "part_name"], measures, "measure", "day_count")
 
 

@@ -70,10 +70,8 @@ def late_orders_during_shortage(purchase_orders: DataFrame, inventory: DataFrame
     the weeks it touches. So a busy part never pairs all its orders with all its days.
     """
     levels = parts.where("safety_stock IS NOT NULL").select("part_id", "safety_stock")
-    short = inventory.join(levels, "part_id").where(f"{IS_BREACH} OR {IS_STOCKOUT}")
-    short_days, span = materialize_measuring(
-        stock_days(short, "closing_stock", "safety_stock"), F.min("stock_date"), F.max("stock_date")
-    )
+    short = stock_days(inventory, "closing_stock").join(levels, "part_id").where(f"{IS_BREACH} OR {IS_STOCKOUT}")
+    short_days, span = materialize_measuring(short, F.min("stock_date"), F.max("stock_date"))
     first_day, last_day = (F.lit(day).cast("date") for day in span)
     wait = ["part_id", "promised_date", "actual_delivery_date"]
     late = materialize(

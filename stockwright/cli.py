@@ -6,6 +6,7 @@ import argparse
 import json
 import sys
 from collections.abc import Callable, Iterable, Sequence
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from stockwright.analytics.views import publish_views, run_sql
 from stockwright.ml.tasks import TASKS
 from stockwright.ml.training import train_models
-from stockwright.plans.catalog import named_queries
+from stockwright.plans.catalog import in_reading_order, named_queries
 from stockwright.quality.validation import validate
 from stockwright.session import build_session
 from stockwright.sources.csv_files import write_csv
@@ -41,7 +42,8 @@ def main(argv: Sequence[str] | None = None) -> int:
 
 def _query(spark: SparkSession, args: Arguments) -> None:
     """Run a named query."""
-    _deliver(named_queries()[args.name](spark, args.input, **dict(args.param)), args)
+    result = named_queries()[args.name](spark, args.input, **dict(args.param))
+    _deliver(in_reading_order(args.name, result) if args.sorted or not args.output else result, args)
 
 
 def _sql(spark: SparkSession, args: Arguments) -> None:
@@ -111,7 +113,7 @@ def _train(spark: SparkSession, args: Arguments) -> None:
 
 def _bootstrap(spark: SparkSession, args: Arguments) -> int:
     """Fill an empty store and train the models."""
-    extracts = read_tables(spark, args.input)
+    extracts = partial(read_tables, spark, args.input)
     action = build.bootstrap(Store(spark, args.store), extracts, args.output, args.force, args.skip_models)
     print(json.dumps({"action": action}))
     return 1 if action == build.REJECTED else 0
@@ -147,6 +149,7 @@ def _parser() -> argparse.ArgumentParser:
 
     options = command("query", _query, "input", gives_rows=True)
     options.add_argument("name", choices=named_queries(), metavar="NAME")
+    options.add_argument("--sorted", action="store_true", help="write the rows in the order they are shown in")
     _add_pairs(options, "--param", "a text argument of the query, such as root_part_id or store")
     options = command("sql", _sql, "input", gives_rows=True)
     options.add_argument("text")

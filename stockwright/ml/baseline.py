@@ -57,7 +57,10 @@ class Baseline:
         encoded, terms = self._terms(train)
         means = encoded.agg(*[F.avg(term).alias(name) for name, term in terms.items()]).first().asDict()
         encoded, terms = self._terms(rows)
-        shifts = [F.struct(F.lit(name).alias("feature"), (term - means[name]).alias("contribution")) for name, term in terms.items()]
+        shifts = [
+            F.struct(F.lit(name).alias("feature"), (term - means[name]).alias("contribution"))
+            for name, term in terms.items()
+        ]
         base_value = F.lit(self.intercept + sum(means.values())).alias("base_value")
         return encoded.select(*rows.columns, F.inline(F.array(*shifts)), base_value, self._probability(terms))
 

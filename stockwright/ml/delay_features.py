@@ -73,7 +73,9 @@ def known_outcome_features(purchase_orders: DataFrame) -> DataFrame:
     )
 
 
-def open_order_inputs(orders: DataFrame, record: DataFrame, parts: DataFrame, suppliers: DataFrame, *keep: str) -> DataFrame:
+def open_order_inputs(
+    orders: DataFrame, record: DataFrame, parts: DataFrame, suppliers: DataFrame, *keep: str
+) -> DataFrame:
     """Model inputs for the open rows of a frame with the order columns, from a :func:`daily_record`."""
     open_orders = orders.where(IS_OPEN).select(*keep, *[name for name in ORDER_INPUTS if name in orders.columns])
     return (
@@ -109,7 +111,8 @@ def with_record_before(orders: DataFrame, record: DataFrame) -> DataFrame:
     day = ["supplier_id", "order_date"]
     earlier_days = Window.partitionBy("supplier_id").orderBy(F.unix_date("order_date"))
     earlier_days = earlier_days.rangeBetween(Window.unboundedPreceding, -1)
-    sums = {name: F.coalesce(F.sum(name).over(earlier_days), F.lit(0)) for name in ("orders", "late_orders", "days_late")}
+    amounts = ("orders", "late_orders", "days_late")
+    sums = {name: F.coalesce(F.sum(name).over(earlier_days), F.lit(0)) for name in amounts}
     asked = orders.select(*day, F.lit(True).alias("asked")).distinct()
     answers = record.unionByName(asked, allowMissingColumns=True).withColumns(sums).where("asked")
     return orders.join(answers.withColumns(_record("orders")).select(*day, *RECORD), day)

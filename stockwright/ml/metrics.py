@@ -17,7 +17,8 @@ from stockwright.operators.checkpoints import materialize
 from stockwright.operators.running import totals_before
 
 THRESHOLD = 0.5
-SCORE_BINS = 1 << 17
+BINS_PER_LOG_ODDS = 1 << 15
+SMALLEST_ODDS = 1e-9
 COUNTS = ["tp", "fp", "fn", "tn"]
 RATES = ["precision", "recall", "f1"]
 AREAS = ["roc_auc", "pr_auc"]
@@ -37,19 +38,27 @@ def binary_metrics(scored: DataFrame, by: Sequence[str], threshold: float = THRE
     """
     counts = materialize(_label_counts(scored, by, F.col("score")).withColumn("descending", 0.0 - F.col("score")))
     above = {"positives_above": F.col("positives"), "negatives_above": F.col("negatives")}
-    totals = totals_before(counts, by, ["descending"], above).groupBy(*by).agg(*_confusion(F.col("score") >= threshold), *_areas())
-    return totals.select(*by, *COUNTS, *_rates(), *AREAS)
+    return (
+        totals_before(counts, by, ["descending"], above)
+        .groupBy(*by)
+        .agg(*_confusion(F.col("score") >= threshold), *_areas())
+        .select(*by, *COUNTS, *_rates(), *AREAS)
+    )
 
 
 def approx_areas(scored: DataFrame, by: Sequence[str]) -> DataFrame:
     """The two areas from a fixed number of score bins, in one shuffle whose size does not grow with the rows.
 
-    Scores that share a bin, less than 0.00001 apart, are taken as tied.
+    Scores that share a bin are taken as tied. Bins are even in log-odds: under 0.00001 wide in the middle, and
+    far narrower near 0 and 1, where the scores of a confident model crowd.
     """
+    log_odds = F.log((F.col("score") + SMALLEST_ODDS) / (1 - F.col("score") + SMALLEST_ODDS))
     higher_bins = Window.partitionBy(*by).orderBy(F.desc("bin")).rowsBetween(Window.unboundedPreceding, -1)
-    above = {f"{name}_above": F.coalesce(F.sum(name).over(higher_bins), F.lit(0)) for name in ("positives", "negatives")}
+    above = {
+        f"{name}_above": F.coalesce(F.sum(name).over(higher_bins), F.lit(0)) for name in ("positives", "negatives")
+    }
     return (
-        _label_counts(scored, by, F.floor(F.col("score") * SCORE_BINS).alias("bin"))
+        _label_counts(scored, by, F.floor(log_odds * BINS_PER_LOG_ODDS).alias("bin"))
         .withColumns(above)
         .groupBy(*by)
         .agg(F.expr("sum(positives + negatives) AS row_count"), F.expr("sum(positives) AS positives"), *_areas())
@@ -70,6 +79,14 @@ def threshold_sweep(scored: DataFrame, by: Sequence[str]) -> DataFrame:
     )
 
 
+def calibration(scored: DataFrame, by: Sequence[str], bands: int = 10) -> DataFrame:
+    """Mean score against the observed share of positives, in equally wide score bands numbered from 1."""
+    band = F.least(F.width_bucket("score", F.lit(0), F.lit(1), bands), F.lit(bands)).cast("int")
+    return scored.groupBy(*by, band.alias("band")).agg(
+        F.count("*").alias("row_count"), F.avg("score").alias("mean_score"), F.avg("label").alias("observed_rate")
+    )
+
+
 def class_report(confusion: DataFrame, by: Sequence[str]) -> DataFrame:
     """From confusion counts: the rates of each class that occurs, and their plain and weighted averages."""
     classes = (
@@ -110,7 +127,9 @@ def metrics_document(metrics: DataFrame, by: str) -> dict[str, dict[str, Any]]:
 
 
 def _label_counts(scored: DataFrame, by: Sequence[str], step: Column) -> DataFrame:
-    return scored.groupBy(*by, step).agg(F.expr("count_if(label = 1) AS positives"), F.expr("count_if(label = 0) AS negatives"))
+    return scored.groupBy(*by, step).agg(
+        F.expr("count_if(label = 1) AS positives"), F.expr("count_if(label = 0) AS negatives")
+    )
 
 
 def _confusion(predicted: Column) -> list[Column]:

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
@@ -14,6 +13,7 @@ from stockwright.ml.tasks import Task
 from stockwright.operators.checkpoints import materialize, materialize_measuring
 from stockwright.operators.joins import lookup
 from stockwright.operators.medians import exact_medians, value_counts
+from stockwright.operators.partitions import evenly_spread
 from stockwright.operators.running import with_row_numbers
 from stockwright.session import in_parallel
 from stockwright.sources.extracts import Tables
@@ -141,19 +141,14 @@ class TrainingData:
                 f"but {split.train_positives} of {split.train_rows} have {task.label} = 1."
             )
         training = is_train(task, split.cutoff)
+        spread = evenly_spread(rows.where(training), task.key, split.train_rows, MIN_ROWS_PER_TASK, MAX_ROWS_PER_TASK)
         statistics, levels, train = in_parallel(
             rows.sparkSession,
             [
                 lambda: numeric_scaling(rows, task.numeric, training).collect(),
                 lambda: Levels.fit(rows.where(training), task.categorical),
-                lambda: materialize(_evenly_spread(rows.where(training), task.key, split.train_rows)),
+                lambda: materialize(spread),
             ],
         )
         by_name = {row.feature: {name: row[name] for name in ("fill_value", "center", "spread")} for row in statistics}
         return cls(task, split, train, rows.where(~training), {name: by_name[name] for name in task.numeric}, levels)
-
-
-def _evenly_spread(rows: DataFrame, key: Sequence[str], count: int) -> DataFrame:
-    """Equal partitions in a fixed order, so that seeded row sampling draws the same rows on every run."""
-    busy = min(rows.sparkSession.sparkContext.defaultParallelism, math.ceil(count / MIN_ROWS_PER_TASK))
-    return rows.repartition(max(busy, math.ceil(count / MAX_ROWS_PER_TASK)), *key).sortWithinPartitions(*key)

@@ -31,7 +31,9 @@ def split_summary(rows: DataFrame, task: Task) -> DataFrame:
     The cutoff is the interpolated 0.8 quantile of the dates, rounded down so that no day is split. It is
     found from the number of rows per day, in whole-number arithmetic.
     """
-    days = rows.groupBy(F.col(task.date).alias("day")).agg(F.count("*").alias("size"), F.sum(task.label).alias("positives"))
+    days = rows.groupBy(F.col(task.date).alias("day")).agg(
+        F.count("*").alias("size"), F.sum(task.label).alias("positives")
+    )
     in_order, all_days = Window.orderBy("day"), Window.partitionBy()
     steps = TRAIN_SHARE.denominator
     # How far the quantile lies past this day's last row, in fifths of a row.
@@ -48,7 +50,9 @@ def split_summary(rows: DataFrame, task: Task) -> DataFrame:
             F.expr("sum(if(day <= cutoff, positives, 0)) AS train_positives"),
             F.expr("sum(if(day > cutoff, positives, 0)) AS test_positives"),
         )
-        .withColumn("positive_weight", F.expr("greatest(train_rows - train_positives, 1) / greatest(train_positives, 1)"))
+        .withColumn(
+            "positive_weight", F.expr("greatest(train_rows - train_positives, 1) / greatest(train_positives, 1)")
+        )
     )
 
 

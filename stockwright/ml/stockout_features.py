@@ -24,6 +24,25 @@ def labelled_days(inventory: DataFrame, parts: DataFrame) -> DataFrame:
     return _with_label(stock_days(inventory, "closing_stock"), parts)
 
 
+def label_coverage(inventory: DataFrame, parts: DataFrame) -> DataFrame:
+    """Per day, how many labels saw fewer than 14 later rows, and how many of those are a 0 that may yet turn.
+
+    These rows gather at the end of the book, which is the test period, and make its breaches look rarer.
+    """
+    is_short = F.lead("stock_date", HORIZON_ROWS).over(day_by_day()).isNull()
+    return (
+        labelled_days(inventory, parts)
+        .withColumn("is_short", is_short)
+        .groupBy("stock_date")
+        .agg(
+            F.count("*").alias("row_count"),
+            F.sum(LABEL).alias("positives"),
+            F.count_if("is_short").alias("short_horizon_rows"),
+            F.count_if(F.col("is_short") & (F.col(LABEL) == 0)).alias("unsettled_rows"),
+        )
+    )
+
+
 def training_features(inventory: DataFrame, parts: DataFrame) -> DataFrame:
     """One labelled row per part and day, with demand and receipts over the rows before it.
 
@@ -64,14 +83,15 @@ def feature_skew(inventory: DataFrame, parts: DataFrame) -> DataFrame:
     def side(prefix: str) -> list[str]:
         return [f"{column} AS {prefix}_{name}" for column, name in compared.items()]
 
-    served = _whole_history_inputs(inventory, parts).selectExpr("part_id", "stock_date", "history_rows", *side("served"))
-    trained = training_features(inventory, parts).selectExpr("part_id", "stock_date", *side("window"))
-    return served.join(trained, ["part_id", "stock_date"])
+    day = ["part_id", "stock_date"]
+    served = _whole_history_inputs(inventory, parts).selectExpr(*day, "history_rows", *side("served"))
+    return served.join(training_features(inventory, parts).selectExpr(*day, *side("window")), day)
 
 
 def _with_label(days: DataFrame, parts: DataFrame) -> DataFrame:
     ahead = days.withColumn("lowest_ahead", F.min("closing_stock").over(day_by_day().rowsBetween(1, HORIZON_ROWS)))
-    return ahead.join(_part_inputs(parts), "part_id", "left").withColumn(LABEL, F.expr("if(lowest_ahead <= safety_stock, 1, 0)"))
+    label = F.expr("if(lowest_ahead <= safety_stock, 1, 0)")
+    return ahead.join(_part_inputs(parts), "part_id", "left").withColumn(LABEL, label)
 
 
 def _whole_history_inputs(inventory: DataFrame, parts: DataFrame) -> DataFrame:

@@ -40,7 +40,10 @@ class TrainingRun:
 
     def summary(self) -> DataFrame:
         """One row per model with the split and the test metrics."""
-        sizes = [F.lit(getattr(self.split, name)).cast("bigint").alias(name) for name in ("train_rows", "test_rows", "test_positives")]
+        sizes = [
+            F.lit(getattr(self.split, name)).cast("bigint").alias(name)
+            for name in ("train_rows", "test_rows", "test_positives")
+        ]
         return self.metrics.select("model", F.lit(self.split.cutoff).alias("cutoff"), *sizes, *self.metrics.columns[1:])
 
     def save(self, folder: str) -> None:
@@ -63,7 +66,9 @@ class TrainingRun:
 def fit_and_evaluate(task: Task, tables: Tables) -> TrainingRun:
     """Fit the baseline and the boosted trees on the earlier rows, and evaluate both on the later ones."""
     data = TrainingData.prepare(task, tables)
-    baseline, boosted = in_parallel(data.train.sparkSession, [partial(Baseline.fit, data), partial(BoostedModel.fit, data)])
+    baseline, boosted = in_parallel(
+        data.train.sparkSession, [partial(Baseline.fit, data), partial(BoostedModel.fit, data)]
+    )
     scores = boosted.score(baseline.score(data.test).withColumnRenamed("probability", "baseline"), "boosted")
     scored = scores.unpivot(F.col(task.label).alias("label"), ["baseline", "boosted"], "model", "score")
     metrics = materialize(binary_metrics(scored, ["model"]))

@@ -35,13 +35,17 @@ def totals_before(
     return _over_earlier_rows(sliced, group, order, amounts, F.sum, _add).drop(SLICE)
 
 
-def with_row_numbers(frame: DataFrame, group: Sequence[str], order: Sequence[str], name: str, first: int = 1) -> DataFrame:
+def with_row_numbers(
+    frame: DataFrame, group: Sequence[str], order: Sequence[str], name: str, first: int = 1
+) -> DataFrame:
     """Number each group's rows without gaps; with no group, the whole frame's."""
     numbered = totals_before(frame, group, order, {name: F.lit(1)})
     return numbered.withColumn(name, F.col(name) + first)
 
 
-def with_floored_balance(frame: DataFrame, group: Sequence[str], order: Sequence[str], opening: str, change: str) -> DataFrame:
+def with_floored_balance(
+    frame: DataFrame, group: Sequence[str], order: Sequence[str], opening: str, change: str
+) -> DataFrame:
     """Add ``balance_before`` and ``balance_after`` of a balance that is reset to 0 whenever it falls below."""
     sliced = with_slices(frame, [*group, *order])
     summed = _over_earlier_rows(sliced, group, order, {"_net": F.col(change)}, F.sum, _add)
@@ -79,7 +83,8 @@ def with_slices(frame: DataFrame, columns: Sequence[str], keys_like: DataFrame |
     # A binary search for the number of cuts up to the row's key, one projection per bit.
     frame = frame.withColumn(SLICE, F.lit(0))
     for stride in [1 << bit for bit in reversed(range(cut_count.bit_length()))]:
-        frame = frame.withColumn(SLICE, F.when(F.get(cuts, passed + (stride - 1)) <= key, passed + stride).otherwise(passed))
+        reaches_cut = F.get(cuts, passed + (stride - 1)) <= key
+        frame = frame.withColumn(SLICE, F.when(reaches_cut, passed + stride).otherwise(passed))
     return frame
 
 

@@ -1,4 +1,4 @@
-"""Finding the named queries."""
+"""Finding the named queries, and the order in which people read their results."""
 
 from __future__ import annotations
 
@@ -6,6 +6,7 @@ import inspect
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from stockwright.plans import (
     checks,
@@ -22,6 +23,23 @@ from stockwright.plans import (
 
 AREAS = (dashboard, purchasing, stock, products, checks, loading, model_inputs, models, evaluation, streams)
 
+# Queries leave their rows unordered, which spares a large result the sort. A minus sign means descending.
+READING_ORDER = {
+    "supplier_performance": ["-on_time_rate_pct", "-total_orders", "supplier_id"],
+    "monthly_supplier_delivery": ["month", "supplier_id"],
+    "supplier_register_by_region": ["scope", "if(scope = 'all', NULL, region)", "list_rank"],
+    "top_supplier_trend": ["month", "list_rank"],
+    "inventory_summary": ["-stockout_days", "-safety_stock_days", "part_id"],
+    "bom_tree": ["level", "part_id", "dependency_path"],
+    "open_order_delay_scores": ["-delay_probability", "po_id"],
+    "stockout_risk_scores": ["-risk_probability", "part_id"],
+}
+
+
+def in_reading_order(name: str, result: DataFrame) -> DataFrame:
+    """Sort a query's result for reading; by its columns from left to right unless it has an order of its own."""
+    return result.orderBy(*map(F.expr, READING_ORDER.get(name, result.columns)))
+
 
 def named_queries() -> dict[str, Callable[..., DataFrame]]:
     """Every public function of the query modules, by name."""

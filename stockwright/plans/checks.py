@@ -9,14 +9,14 @@ from stockwright.quality import reports, validation
 from stockwright.session import new_work_folder
 from stockwright.sources.export_lines import malformed_lines, parse_export_lines
 from stockwright.sources.extracts import read_table, read_tables
-from stockwright.sources.records import records_frame
+from stockwright.sources.records import ddl_of, records_frame
 from stockwright.sources.schemas import PURCHASE_ORDERS
 
 
 def extract_validation(spark: SparkSession, folder: str) -> DataFrame:
     """The issues that would stop a build, also written as a report."""
     report = f"{new_work_folder(spark, 'validation')}/{validation.REPORT_FILE}"
-    return records_frame(spark, validation.validate(read_tables(spark, folder), report), validation.ISSUE_SCHEMA)
+    return records_frame(spark, validation.validate(read_tables(spark, folder), report), ddl_of(validation.Issue))
 
 
 def schema_rule_violations(spark: SparkSession, folder: str) -> DataFrame:

@@ -38,5 +38,7 @@ def reporting_views_publish(spark: SparkSession, folder: str) -> DataFrame:
     """Publish the three reporting views, and return a control total of each."""
     views.publish_views(spark, read_tables(spark, folder, "suppliers", "parts", "purchase_orders", "inventory"))
     return union_all(
-        views.run_sql(spark, VIEW_TOTALS_SQL, {"view": view, "measure": measure}) for view, measure in VIEW_MEASURES.items()
+        views.run_sql(
+            spark, VIEW_TOTALS_SQL, {"view": view, "measure": measure}
+        ) for view, measure in VIEW_MEASURES.items()
     )

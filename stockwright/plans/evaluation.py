@@ -16,7 +16,8 @@ from stockwright.sources.extracts import read_tables
 def binary_score_metrics(spark: SparkSession, folder: str) -> DataFrame:
     """Exact confusion counts, rates and areas per task, also written as a JSON document."""
     result = materialize(metrics.binary_metrics(_scores(spark, folder), ["task"]))
-    files.write_json(spark, f"{new_work_folder(spark, 'evaluation')}/metrics.json", metrics.metrics_document(result, "task"))
+    path = f"{new_work_folder(spark, 'evaluation')}/metrics.json"
+    files.write_json(spark, path, metrics.metrics_document(result, "task"))
     return result
 
 

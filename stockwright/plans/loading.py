@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from stockwright.operators.checkpoints import materialize_measuring
 from stockwright.session import is_local, new_work_folder
 from stockwright.sources.extracts import read_table, read_tables
-from stockwright.sources.records import records_frame
+from stockwright.sources.records import ddl_of, records_frame
 from stockwright.sources.store import Store
 from stockwright.warehouse import database, deliveries, export, load, orders, removal
 
@@ -21,7 +21,7 @@ CHANGE_BATCHES = 3
 def warehouse_load_replace(spark: SparkSession, folder: str) -> DataFrame:
     """Load the six extracts, and count what became of their rows."""
     audits = load.load_extracts(_new_store(spark), read_tables(spark, folder), replace=True)
-    return records_frame(spark, audits, load.AUDIT_SCHEMA)
+    return records_frame(spark, audits, ddl_of(load.TableAudit))
 
 
 def warehouse_load_append(spark: SparkSession, folder: str) -> DataFrame:
@@ -34,7 +34,7 @@ def warehouse_load_append(spark: SparkSession, folder: str) -> DataFrame:
 def csv_export_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Export the six tables as CSV, and audit that they read back unchanged."""
     audits = export.export_csv(spark, read_tables(spark, folder), new_work_folder(spark, "export"))
-    return records_frame(spark, audits, export.AUDIT_SCHEMA)
+    return records_frame(spark, audits, ddl_of(export.ExportAudit))
 
 
 def database_publish(spark: SparkSession, folder: str) -> DataFrame:
@@ -49,7 +49,7 @@ def database_publish(spark: SparkSession, folder: str) -> DataFrame:
             raise RuntimeError(f"Set {JDBC_URL_SETTING} to a database that all executors reach.")
         url = f"jdbc:derby:{urlparse(new_work_folder(spark, 'database')).path};create=true"
     published = database.publish_tables(spark, database.Database(url), load.loadable_rows(read_tables(spark, folder)))
-    return records_frame(spark, published, "table_name string, rows_inserted bigint, rows_stored bigint")
+    return records_frame(spark, published, ddl_of(database.Published))
 
 
 def inventory_surrogate_keys(spark: SparkSession, folder: str) -> DataFrame:
@@ -58,14 +58,17 @@ def inventory_surrogate_keys(spark: SparkSession, folder: str) -> DataFrame:
     is_history = F.col("stock_date") < F.lit(last_day)
     store = _new_store(spark)
     for load_no, in_load in enumerate([is_history, ~is_history], start=1):
+        batch = rows.where(in_load).withColumn("load_no", F.lit(load_no))
         with store.commit() as version:
-            load.store_inventory(version, rows.where(in_load).withColumn("load_no", F.lit(load_no)), replace=load_no == 1)
+            load.store_inventory(version, batch, replace=load_no == 1)
     return store.read("inventory").select("part_id", "stock_date", "closing_stock", "load_no", "inventory_id")
 
 
 def part_cascade_delete(spark: SparkSession, folder: str) -> DataFrame:
     """Carry out the removal requests, and report on each requested part."""
-    return removal.remove_parts(_new_store(spark), read_table(spark, folder, "part_removals"), read_tables(spark, folder))
+    return removal.remove_parts(
+        _new_store(spark), read_table(spark, folder, "part_removals"), read_tables(spark, folder)
+    )
 
 
 def purchase_order_upsert(spark: SparkSession, folder: str) -> DataFrame:

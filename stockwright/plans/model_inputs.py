@@ -47,6 +47,11 @@ def stockout_feature_skew(spark: SparkSession, folder: str) -> DataFrame:
     return stockout_features.feature_skew(**read_tables(spark, folder, "inventory", "parts"))
 
 
+def stockout_label_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    """Per day, the stockout labels that rest on fewer than 14 later rows."""
+    return stockout_features.label_coverage(**read_tables(spark, folder, "inventory", "parts"))
+
+
 def time_split_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Cutoff date, class counts and positive weight of both tasks."""
     orders = delay_features.labelled_orders(read_table(spark, folder, "purchase_orders"))

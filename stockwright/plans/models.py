@@ -4,9 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stockwright.ml import delay_features, explanations, scoring, stockout_features, training
+from stockwright.ml import delay_features, explanations, metrics, scoring, stockout_features, training
 from stockwright.ml.baseline import Baseline
-from stockwright.ml.boosted import BoostedModel
 from stockwright.ml.preparation import TrainingData
 from stockwright.ml.registry import model_folder, saved_model
 from stockwright.ml.tasks import DELAY, STOCKOUT, Task
@@ -27,12 +26,22 @@ def stockout_model_training(spark: SparkSession, folder: str) -> DataFrame:
 
 def open_order_delay_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Each open order's probability of arriving late."""
-    return scoring.open_order_scores(saved_model(spark, DELAY, folder), **read_tables(spark, folder, *OPEN_ORDER_TABLES))
+    return scoring.open_order_scores(
+        saved_model(spark, DELAY, folder), **read_tables(spark, folder, *OPEN_ORDER_TABLES)
+    )
 
 
 def stockout_risk_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Each part's probability of reaching safety stock within 14 days."""
-    return scoring.stock_risk_scores(saved_model(spark, STOCKOUT, folder), **read_tables(spark, folder, *STOCKOUT.tables))
+    return scoring.stock_risk_scores(
+        saved_model(spark, STOCKOUT, folder), **read_tables(spark, folder, *STOCKOUT.tables)
+    )
+
+
+def stockout_risk_scores_as_trained(spark: SparkSession, folder: str) -> DataFrame:
+    """Each part's stockout probability from its last 7 and 14 rows, the windows that the model learned from."""
+    tables = read_tables(spark, folder, *STOCKOUT.tables)
+    return scoring.stock_risk_scores(saved_model(spark, STOCKOUT, folder), **tables, as_trained=True)
 
 
 def products_at_stockout_risk(spark: SparkSession, folder: str) -> DataFrame:
@@ -42,36 +51,47 @@ def products_at_stockout_risk(spark: SparkSession, folder: str) -> DataFrame:
 
 def delay_score_factors(spark: SparkSession, folder: str) -> DataFrame:
     """The ten strongest factors behind each open order's score."""
-    rows = delay_features.serving_features(**read_tables(spark, folder, *OPEN_ORDER_TABLES))
-    return explanations.top_factors(saved_model(spark, DELAY, folder), rows, "po_id", "delay_probability")
+    model = saved_model(spark, DELAY, folder)
+    return explanations.top_factors(model, _open_orders(spark, folder), "po_id", "delay_probability")
 
 
 def stockout_score_factors(spark: SparkSession, folder: str) -> DataFrame:
     """The ten strongest factors behind each part's score."""
-    rows = stockout_features.serving_features(**read_tables(spark, folder, *STOCKOUT.tables))
-    return explanations.top_factors(saved_model(spark, STOCKOUT, folder), rows, "part_id", "risk_probability")
+    model = saved_model(spark, STOCKOUT, folder)
+    return explanations.top_factors(model, _current_stock(spark, folder), "part_id", "risk_probability")
 
 
 def delay_feature_importance(spark: SparkSession, folder: str) -> DataFrame:
     """The delay model's inputs ranked by their effect on the scores of all open orders."""
-    rows = delay_features.serving_features(**read_tables(spark, folder, *OPEN_ORDER_TABLES))
-    ranked = explanations.feature_importance(saved_model(spark, DELAY, folder), rows, "po_id")
+    ranked = explanations.feature_importance(saved_model(spark, DELAY, folder), _open_orders(spark, folder), "po_id")
     return ranked.withColumnRenamed("rows_explained", "orders_explained")
 
 
+def stockout_feature_importance(spark: SparkSession, folder: str) -> DataFrame:
+    """The stockout model's inputs ranked by their effect on the scores of all current parts."""
+    model = saved_model(spark, STOCKOUT, folder)
+    ranked = explanations.feature_importance(model, _current_stock(spark, folder), "part_id")
+    return ranked.withColumnRenamed("rows_explained", "parts_explained")
+
+
 def delay_boosted_holdout_scores(spark: SparkSession, folder: str) -> DataFrame:
     """The saved delay model's score for every order of its test period."""
-    scored = scoring.holdout_scores(saved_model(spark, DELAY, folder), DELAY, read_tables(spark, folder, *DELAY.tables))
+    scored = _holdout(spark, DELAY, folder)
     return scored.select("po_id", "order_date", "supplier_prior_delay_rate", DELAY.label, "probability")
 
 
 def stockout_boosted_holdout_scores(spark: SparkSession, folder: str) -> DataFrame:
     """The saved stockout model's score for every part and day of its test period."""
-    tables = read_tables(spark, folder, *STOCKOUT.tables)
-    scored = scoring.holdout_scores(saved_model(spark, STOCKOUT, folder), STOCKOUT, tables)
+    scored = _holdout(spark, STOCKOUT, folder)
     return scored.select("part_id", "stock_date", "safety_stock_gap", STOCKOUT.label, "probability")
 
 
+def delay_score_calibration(spark: SparkSession, folder: str) -> DataFrame:
+    """How often held-out orders were really late, by band of score. Weighting the classes inflates scores."""
+    scored = _holdout(spark, DELAY, folder).selectExpr(f"{DELAY.label} AS label", "probability AS score")
+    return metrics.calibration(scored, by=[])
+
+
 def delay_baseline_scores(spark: SparkSession, folder: str) -> DataFrame:
     """The logistic baseline's score for every order of the test period."""
     data = TrainingData.prepare(DELAY, read_tables(spark, folder, *DELAY.tables))
@@ -84,12 +104,32 @@ def stockout_baseline_scores(spark: SparkSession, folder: str) -> DataFrame:
     return Baseline.fit(data).score(data.test).select("part_id", "stock_date", STOCKOUT.label, "probability")
 
 
+def delay_baseline_contributions(spark: SparkSession, folder: str) -> DataFrame:
+    """Each open order's baseline score, split into one signed contribution per input."""
+    return _baseline_contributions(spark, DELAY, folder, _open_orders(spark, folder), "po_id")
+
+
 def stockout_baseline_contributions(spark: SparkSession, folder: str) -> DataFrame:
     """Each part's current baseline score, split into one signed contribution per input."""
-    tables = read_tables(spark, folder, *STOCKOUT.tables)
-    data = TrainingData.prepare(STOCKOUT, tables)
-    shares = Baseline.fit(data).contributions(stockout_features.serving_features(**tables), data.train)
-    return shares.select("part_id", "feature", "contribution", "base_value", "probability")
+    return _baseline_contributions(spark, STOCKOUT, folder, _current_stock(spark, folder), "part_id")
+
+
+def _open_orders(spark: SparkSession, folder: str) -> DataFrame:
+    return delay_features.serving_features(**read_tables(spark, folder, *OPEN_ORDER_TABLES))
+
+
+def _current_stock(spark: SparkSession, folder: str) -> DataFrame:
+    return stockout_features.serving_features(**read_tables(spark, folder, *STOCKOUT.tables))
+
+
+def _holdout(spark: SparkSession, task: Task, folder: str) -> DataFrame:
+    return scoring.holdout_scores(saved_model(spark, task, folder), task, read_tables(spark, folder, *task.tables))
+
+
+def _baseline_contributions(spark: SparkSession, task: Task, folder: str, rows: DataFrame, key: str) -> DataFrame:
+    data = TrainingData.prepare(task, read_tables(spark, folder, *task.tables))
+    shares = Baseline.fit(data).contributions(rows, data.train)
+    return shares.select(key, "feature", "contribution", "base_value", "probability")
 
 
 def _train(spark: SparkSession, task: Task, folder: str) -> DataFrame:

@@ -18,6 +18,11 @@ def bom_tree(spark: SparkSession, folder: str, root_part_id: str | None = None)
     return bom.bom_tree(**tables, root_part_id=root_part_id)
 
 
+def bom_tree_nodes(spark: SparkSession, folder: str, root_part_id: str | None = None) -> DataFrame:
+    """The distinct parts below one part, labelled for drawing."""
+    return bom.tree_nodes(bom_tree(spark, folder, root_part_id))
+
+
 def bom_explosion_all_roots(spark: SparkSession, folder: str) -> DataFrame:
     """Every path below every parent."""
     return bom.explode_all(**read_tables(spark, folder, "bom", "parts"))

@@ -23,6 +23,11 @@ def high_risk_suppliers(spark: SparkSession, folder: str) -> DataFrame:
     return suppliers.high_risk_suppliers(**read_tables(spark, folder, "suppliers", "purchase_orders"))
 
 
+def supplier_regions(spark: SparkSession, folder: str) -> DataFrame:
+    """The regions with delivering suppliers, and how each performs as a whole."""
+    return suppliers.supplier_regions(**read_tables(spark, folder, "suppliers", "purchase_orders"))
+
+
 def supplier_register_by_region(spark: SparkSession, folder: str) -> DataFrame:
     """The twelve most reliable suppliers overall and in each region."""
     return suppliers.supplier_register(**read_tables(spark, folder, "suppliers", "purchase_orders"))

@@ -19,7 +19,8 @@ widths (table_name, columns_checked) AS (
     UNION ALL
     SELECT 'bom', 'self-reference detected', count(*) FROM bom WHERE parent_part_id = child_part_id
     UNION ALL
-    SELECT 'purchase_orders', 'unknown supplier_id', count(*) FROM purchase_orders ANTI JOIN suppliers USING (supplier_id)
+    SELECT 'purchase_orders', 'unknown supplier_id', count(*)
+    FROM purchase_orders ANTI JOIN suppliers USING (supplier_id)
     UNION ALL
     SELECT 'purchase_orders', 'unknown part_id', count(*) FROM purchase_orders ANTI JOIN parts USING (part_id)
     UNION ALL

@@ -4,6 +4,7 @@ scores AS (
     FROM (${delay_training_features})
     UNION ALL
     SELECT 'stockout', stock_date, stockout_risk_within_14d,
-           (greatest(safety_stock::BIGINT, 0) + 1) / (greatest(safety_stock::BIGINT, 0) + greatest(closing_stock, 0) + 2)
+           (greatest(safety_stock::BIGINT, 0) + 1)
+               / (greatest(safety_stock::BIGINT, 0) + greatest(closing_stock, 0) + 2)
     FROM (${stockout_training_features})
 )

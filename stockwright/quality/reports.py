@@ -15,7 +15,9 @@ def rule_violations(extracts: Tables) -> DataFrame:
     """How many rows break each column rule. Each table is scanned once, and no rows are shuffled."""
 
     def violations(table: Table) -> DataFrame:
-        counts = ", ".join(f"struct('{rule.column}', '{rule.name}', count_if({rule.broken}))" for rule in rules_of(table))
+        counts = ", ".join(
+            f"struct('{rule.column}', '{rule.name}', count_if({rule.broken}))" for rule in rules_of(table)
+        )
         return (
             extracts[table.name]
             .selectExpr(f"array({counts}) AS counts")

@@ -15,6 +15,7 @@ from pyspark.sql import SparkSession
 T = TypeVar("T")
 
 SESSION_SETTINGS = {
+    "spark.app.name": "stockwright",
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
@@ -22,6 +23,9 @@ SESSION_SETTINGS = {
     # Split a hot join key even where the step after the join then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Iterative jobs build the same small plans many times: keep their compiled code and skip call-site capture.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Streams remember every id they have seen, which outgrows the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -31,7 +35,7 @@ SESSION_SETTINGS = {
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session with the recommended settings; ``settings`` add to them or override them."""
-    return SparkSession.builder.appName("stockwright").config(map={**SESSION_SETTINGS, **(settings or {})}).getOrCreate()
+    return SparkSession.builder.config(map={**SESSION_SETTINGS, **(settings or {})}).getOrCreate()
 
 
 def is_local(spark: SparkSession) -> bool:

@@ -50,7 +50,9 @@ def parse_export_lines(po_export_lines: DataFrame, strict: bool = False) -> Data
             {f"{name}_text": _content(F.col("fields")[place]) for place, name in enumerate(PURCHASE_ORDERS.columns)}
         )
     )
-    values = texts.withColumns({name: typed(F.col(f"{name}_text"), kind) for name, kind in PURCHASE_ORDERS.types.items()})
+    values = texts.withColumns(
+        {name: typed(F.col(f"{name}_text"), kind) for name, kind in PURCHASE_ORDERS.types.items()}
+    )
 
     def unreadable(*dates: str) -> Column:
         return F.expr(" OR ".join(f"({date}_text IS NOT NULL AND {date} IS NULL)" for date in dates))

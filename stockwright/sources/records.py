@@ -3,12 +3,20 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
+from typing import get_type_hints
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+SPARK_TYPES = {str: "string", int: "bigint", float | None: "double"}
+
+
+def ddl_of(record_type: type) -> str:
+    """The columns that the fields of a named tuple make."""
+    return ", ".join(f"{name} {SPARK_TYPES[kind]}" for name, kind in get_type_hints(record_type).items())
+
 
 def records_frame(spark: SparkSession, records: Iterable[Sequence], ddl: str) -> DataFrame:
     """Tuples as rows. They travel as Arrow data, so reading them starts no Python workers."""

@@ -40,7 +40,9 @@ def export_ingest_stream(store: Store, po_export_lines: DataFrame) -> DataStream
         seen = parsed.where("po_id IS NOT NULL").selectExpr(*line, "1L AS times_seen")
         if version.has(EXPORTED_ORDERS):
             seen = seen.unionByName(rows_with_keys(version.read(EXPORTED_ORDERS), seen, ["po_id"]))
-        latest = seen.groupBy("po_id").agg(F.max_by(F.struct(*line), "line_id").alias("line"), F.sum("times_seen").alias("times_seen"))
+        latest = seen.groupBy("po_id").agg(
+            F.max_by(F.struct(*line), "line_id").alias("line"), F.sum("times_seen").alias("times_seen")
+        )
         version.upsert(EXPORTED_ORDERS, latest.select("line.*", "times_seen"), ["po_id"])
         version.append(MALFORMED_LINES, malformed_lines(parsed))
 
@@ -64,7 +66,12 @@ def supplier_on_time_stream(store: Store, po_changes: DataFrame) -> DataStreamWr
 
 
 def delay_scoring_stream(
-    store: Store, po_changes: DataFrame, model: BoostedModel, purchase_orders: DataFrame, parts: DataFrame, suppliers: DataFrame
+    store: Store,
+    po_changes: DataFrame,
+    model: BoostedModel,
+    purchase_orders: DataFrame,
+    parts: DataFrame,
+    suppliers: DataFrame,
 ) -> DataStreamWriter:
     """Append a delay probability for every change that leaves an order open.
 
@@ -77,7 +84,9 @@ def delay_scoring_stream(
         if version.has(DELAY_SCORES):
             scored_before = rows_with_keys(version.read(DELAY_SCORES).select("change_id"), changes, ["change_id"])
             changes = changes.join(lookup(scored_before), "change_id", "left_anti")
-        inputs = open_order_inputs(changes, rows_with_keys(record, changes, ["supplier_id"]), parts, suppliers, "change_id")
+        inputs = open_order_inputs(
+            changes, rows_with_keys(record, changes, ["supplier_id"]), parts, suppliers, "change_id"
+        )
         scores = model.score(inputs, "delay_probability")
         version.append(DELAY_SCORES, scores.select("change_id", "po_id", "supplier_id", *RECORD, "delay_probability"))
 

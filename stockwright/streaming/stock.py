@@ -44,7 +44,9 @@ def daily_movements_stream(store: Store, stock_movements: DataFrame) -> DataStre
     return upsert_each_batch(daily_movements(stock_movements), store, DAILY_MOVEMENTS, ["part_id", "stock_date"])
 
 
-def safety_stock_alert_stream(store: Store, stock_movements: DataFrame, inventory: DataFrame, parts: DataFrame) -> DataStreamWriter:
+def safety_stock_alert_stream(
+    store: Store, stock_movements: DataFrame, inventory: DataFrame, parts: DataFrame
+) -> DataStreamWriter:
     """Keep a table of the movements that take a part from above its safety stock to or below it.
 
     A part's balance starts from its last row in the stock book and never goes below zero. A late movement
@@ -66,7 +68,7 @@ def _apply_movements(watched: DataFrame, version: Version, batch: DataFrame) ->
     )
     pending = materialize(_with_overtaken(arrived, version.read(BALANCES))) if version.has(BALANCES) else arrived
     balances = with_floored_balance(pending, ["part_id"], ["moved_at", "movement_id"], "opening", "change")
-    balances = materialize(balances.withColumnsRenamed({"balance_before": "stock_before", "balance_after": "stock_after"}))
+    balances = materialize(balances.selectExpr("*", "balance_before AS stock_before", "balance_after AS stock_after"))
     columns = [*MOVEMENT, "stock_before", "stock_after", "safety_stock"]
     alerts = balances.where(f"was_alert OR {IS_ALERT}").select(columns).drop("change")
     version.upsert(BALANCES, balances.select(columns), ["movement_id"])
@@ -82,7 +84,9 @@ def _with_overtaken(arrived: DataFrame, balances: DataFrame) -> DataFrame:
     stored = balances.join(lookup(starts.select("part_id", "since")), "part_id")
     settled = stored.where("moved_at < since").groupBy("part_id")
     settled = settled.agg(F.max_by("stock_after", F.struct("moved_at", "movement_id")).alias("settled"))
-    openings = starts.join(settled, "part_id", "left").selectExpr("part_id", "safety_stock", "coalesce(settled, opening) AS opening")
+    openings = starts.join(settled, "part_id", "left").selectExpr(
+        "part_id", "safety_stock", "coalesce(settled, opening) AS opening"
+    )
     return (
         stored.where("moved_at >= since")
         .selectExpr(*MOVEMENT, f"{IS_ALERT} AS was_alert")

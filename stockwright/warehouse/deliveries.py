@@ -17,6 +17,7 @@ from stockwright.warehouse.load import DUPLICATE, INVALID, ORPHAN, quarantine_of
 from stockwright.warehouse.orders import append_orders
 
 APPENDED = "appended"
+OUTCOMES = (MALFORMED, INVALID, ORPHAN, DUPLICATE, APPENDED)
 AUDIT_TABLE = "delivery_audit"
 SEEN_TABLE = "delivery_lines_seen"
 LINE_IDENTITY = ["file_name", "line_id"]
@@ -31,9 +32,10 @@ def append_delivery(store: Store, po_export_lines: DataFrame, strict: bool = Fal
     with store.commit() as version:
         judged = materialize(judge_lines(version, parse_export_lines(po_export_lines, strict)))
         outcome = F.col("outcome")
-        counts = [F.count_if(outcome == name).alias(f"{name}_lines") for name in (MALFORMED, INVALID, ORPHAN, DUPLICATE, APPENDED)]
+        counts = [F.count_if(outcome == name).alias(f"{name}_lines") for name in OUTCOMES]
         audit = judged.groupBy("file_name").agg(F.count("*").alias("lines_read"), *counts)
-        unseen = judged.join(version.read(SEEN_TABLE), LINE_IDENTITY, "left_anti") if version.has(SEEN_TABLE) else judged
+        seen = version.read(SEEN_TABLE, if_absent=judged.select(LINE_IDENTITY).schema)
+        unseen = judged.join(seen, LINE_IDENTITY, "left_anti")
         rejected = unseen.where(outcome != APPENDED).select(*PO_EXPORT_LINES.columns, "outcome")
         in_parallel(
             store.spark,
@@ -50,7 +52,8 @@ def append_delivery(store: Store, po_export_lines: DataFrame, strict: bool = Fal
 def judge_lines(version: Version, parsed: DataFrame) -> DataFrame:
     """Add to each parsed line its ``outcome``: malformed, invalid, orphan, duplicate or appended."""
     master_ids = {table.name: version.read(table.name).select(*table.key) for table in MASTERS}
-    checked = materialize(with_rejection(materialize(parsed), PURCHASE_ORDERS, master_ids, version.read(PURCHASE_ORDERS.name)))
+    stored = version.read(PURCHASE_ORDERS.name)
+    checked = materialize(with_rejection(materialize(parsed), PURCHASE_ORDERS, master_ids, stored))
     repeated = (
         checked.where("rejection IS NULL")
         .groupBy("po_id")

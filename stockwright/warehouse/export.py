@@ -15,9 +15,6 @@ from stockwright.sources.extracts import Tables
 from stockwright.sources.schemas import EXTRACTS, Table
 
 AUDIT_FILE = "export_audit.json"
-AUDIT_SCHEMA = (
-    "table_name string, rows_written bigint, rows_read bigint, null_cells bigint, text_length bigint, mismatched_rows bigint"
-)
 
 
 class ExportAudit(NamedTuple):
@@ -51,7 +48,9 @@ def export_csv(spark: SparkSession, tables: Tables, folder: str) -> list[ExportA
 def compare_copy(table: Table, original: DataFrame, copy: DataFrame) -> ExportAudit:
     """Pair equal rows of a table and its copy one to one, in a single shuffle, and total up the copy."""
     both = original.withColumn("is_copy", F.lit(False)).unionByName(copy.withColumn("is_copy", F.lit(True)))
-    paired = both.groupBy(table.columns).agg(F.expr("count_if(NOT is_copy) AS written"), F.expr("count_if(is_copy) AS read"))
+    paired = both.groupBy(table.columns).agg(
+        F.expr("count_if(NOT is_copy) AS written"), F.expr("count_if(is_copy) AS read")
+    )
     nulls = " + ".join(f"int({column} IS NULL)" for column in table.columns)
     text = " + ".join(f"coalesce(length({column}), 0)" for column, kind in table.types.items() if kind == "string")
     amounts = ["written", "read", f"read * ({nulls})", f"read * ({text})", "abs(written - read)"]

@@ -59,7 +59,9 @@ def awkward_tables(seed: int = 1) -> dict[str, list[dict]]:
             "part_id": part(),
             "order_date": day(placed),
             "promised_date": day(promised),
-            "actual_delivery_date": mostly(day(promised + rng.randint(-4, 4)), None, day(placed - 9), day(promised + 400)),
+            "actual_delivery_date": mostly(
+                day(promised + rng.randint(-4, 4)), None, day(placed - 9), day(promised + 400)
+            ),
             "quantity": mostly(rng.randint(1, 9), None, 0, -4, LARGEST_INT),
             "unit_price": mostly(Decimal(rng.randint(0, 999)) / 100, None, Decimal("-0.01")),
             "status": mostly(rng.choice(["delivered", "delivered", "open"]), "cancelled", "Delivered", "open "),
@@ -87,7 +89,12 @@ def awkward_tables(seed: int = 1) -> dict[str, list[dict]]:
     def change(change_id):
         changed = instant(rng.randint(41, 44))
         recorded = instant(rng.randint(44, 50), rng.randint(0, 23))
-        stamp = {"change_id": change_id, "changed_at": changed, "recorded_at": recorded, "is_deleted": mostly(False, True)}
+        stamp = {
+            "change_id": change_id,
+            "changed_at": changed,
+            "recorded_at": recorded,
+            "is_deleted": mostly(False, True),
+        }
         return stamp | order(mostly(f"O{rng.randint(260, 330)}", "O1"))
 
     def movement(movement_id):
@@ -101,7 +108,10 @@ def awkward_tables(seed: int = 1) -> dict[str, list[dict]]:
             "quantity": mostly(rng.randint(0, 14), None, -5),
         }
 
-    lines = [",".join("" if value is None else str(value) for value in order(f"O{rng.randint(280, 340)}").values()) for _ in range(150)]
+    lines = [
+        ",".join("" if value is None else str(value) for value in order(f"O{rng.randint(280, 340)}").values())
+        for _ in range(150)
+    ]
     cycles = [("P03", "P05"), ("P05", "P04"), ("P04", "P03"), ("P05", "P03"), ("P19", "P20"), ("P20", "P19")]
     return {
         "suppliers": [

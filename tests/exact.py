@@ -33,7 +33,9 @@ def logistic_minimiser(task: Task, train: pd.DataFrame) -> Callable[[pd.DataFram
     filled = train[list(task.numeric)].astype(float).fillna(fills)
 
     def design(rows: pd.DataFrame) -> np.ndarray:
-        scaled = (rows[list(task.numeric)].astype(float).fillna(fills) - filled.mean()) / filled.std(ddof=0).replace(0, 1)
+        scaled = (
+            rows[list(task.numeric)].astype(float).fillna(fills) - filled.mean()
+        ) / filled.std(ddof=0).replace(0, 1)
         indicators = [
             rows[name].fillna(train[name].mode()[0]).to_numpy()[:, None] == train[name].dropna().unique()
             for name in task.categorical
@@ -62,7 +64,9 @@ def tree_shapley_values(nodes: dict, inputs: list[float]) -> np.ndarray:
         if node.split.featureIndex in known:
             goes_left = inputs[node.split.featureIndex] <= node.split.leftCategoriesOrThreshold[0]
             return expectation(left if goes_left else right, known)
-        return sum(child.impurityStats[0] * expectation(child, known) for child in (left, right)) / node.impurityStats[0]
+        return sum(
+            child.impurityStats[0] * expectation(child, known) for child in (left, right)
+        ) / node.impurityStats[0]
 
     used = sorted({node.split.featureIndex for node in nodes.values() if node.leftChild >= 0})
     subsets = [frozenset(known) for size in range(len(used) + 1) for known in combinations(used, size)]

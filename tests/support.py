@@ -108,8 +108,13 @@ def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
     """Equal column names, types and rows in any order. Only doubles may differ, in the ninth digit."""
 
     def normal_form(table: pa.Table) -> pa.Table:
-        fields = [(field.name, pa.timestamp("us") if pa.types.is_timestamp(field.type) else field.type) for field in table.schema]
-        return table.cast(pa.schema(fields)).sort_by([(name, "ascending") for name, kind in fields if kind != pa.float64()])
+        fields = [
+            (field.name, pa.timestamp("us") if pa.types.is_timestamp(field.type) else field.type)
+            for field in table.schema
+        ]
+        return table.cast(pa.schema(fields)).sort_by(
+            [(name, "ascending") for name, kind in fields if kind != pa.float64()]
+        )
 
     def agree(left: object, right: object) -> bool:
         both_doubles = isinstance(left, float) and isinstance(right, float)

@@ -48,7 +48,9 @@ def test_sourcing_counts(spark, folder):
                so_far AS (PARTITION BY region, year(order_date) ORDER BY month(order_date))
     """
     exact = sorted(tuple(row.values()) for row in run_duckdb(folder, statement).to_pylist())
-    for got, wanted in zip(sorted(purchasing.approx_monthly_sourcing_counts(spark, folder).collect()), exact, strict=True):
+    for got, wanted in zip(
+        sorted(purchasing.approx_monthly_sourcing_counts(spark, folder).collect()), exact, strict=True
+    ):
         assert got[:3] == wanted[:3]
         assert got[3:] == pytest.approx(wanted[3:], rel=0.05, abs=2)
 

@@ -2,6 +2,7 @@
 
 import json
 
+import pandas as pd
 import pytest
 
 from stockwright.cli import main
@@ -25,7 +26,9 @@ def run(spark, capsys):
 @pytest.fixture
 def trainable():
     rows = sound_rows()
-    rows["purchase_orders"] = [{"po_id": f"O{n}", "order_date": day(n), "actual_delivery_date": day(10 + n % 2)} for n in range(10)]
+    rows["purchase_orders"] = [
+        {"po_id": f"O{n}", "order_date": day(n), "actual_delivery_date": day(10 + n % 2)} for n in range(10)
+    ]
     rows["inventory"] = [{"stock_date": day(n), "closing_stock": n * 5} for n in range(10)]
     return rows
 
@@ -45,12 +48,25 @@ def test_list_describes_the_queries(capsys):
     assert "high_risk_suppliers: The ten suppliers" in capsys.readouterr().out
 
 
+def test_a_query_can_be_written_in_reading_order(run, awkward_folder, tmp_path):
+    run("query", "supplier_performance", "--sorted", input=awkward_folder, output=tmp_path / "out", format="csv")
+    rates = pd.concat(map(pd.read_csv, sorted(tmp_path.glob("out/*.csv")))).on_time_rate_pct
+    assert rates.nunique() > 5 and rates.is_monotonic_decreasing
+
+
 def test_csv_extracts_are_validated_loaded_changed_and_queried(spark, run, store, clean, dirty, tmp_path):
     csv, report = tmp_path / "csv", tmp_path / "report.txt"
     assert run("export", input=clean, output=csv)[0] == 0
     assert run("validate", input=dirty, report=report)[0] == 1
     assert run("validate", input=csv, report=report) == (0, [])
-    assert [audit["loaded_rows"] for audit in run("load", "--replace", input=csv, store=store.root)[1]] == [1, 2, 1, 10, 10, 1]
+    assert [audit["loaded_rows"] for audit in run("load", "--replace", input=csv, store=store.root)[1]] == [
+        1,
+        2,
+        1,
+        10,
+        10,
+        1,
+    ]
     run("query", "bom_tree", input=store.root, param="root_part_id=P2", output=tmp_path / "tree", format="json")
     assert values(spark.read.json(str(tmp_path / "tree")), "dependency_path") == ["P2 -> P1"]
 
@@ -78,7 +94,7 @@ def test_bootstrap_rejects_loads_and_skips(spark, run, store, clean, dirty, tmp_
     assert start(clean, "--skip-models") == (0, "loaded", 1)
     assert start(dirty, "--force") == (1, "rejected", 1)
     assert not list(tmp_path.glob("*_metadata.json"))
-    assert start(dirty) == (0, "skipped", 1)
+    assert start(tmp_path / "not even read") == (0, "skipped", 1)
     assert len(list(tmp_path.glob("*_metadata.json"))) == 2
     assert values(spark.table("supplier_performance"), "total_orders") == [10]
 
@@ -89,7 +105,9 @@ def test_a_store_without_suppliers_is_not_populated(store, table):
     assert not build.is_populated(store)
 
 
-def test_a_build_stops_at_the_failing_stage_and_can_be_run_again(spark, run, store, clean, dirty, trainable, tmp_path, few_trees):
+def test_a_build_stops_at_the_failing_stage_and_can_be_run_again(
+    spark, run, store, clean, dirty, trainable, tmp_path, few_trees
+):
     def stages(folder, *flags):
         status, records = run("build", *flags, input=folder, store=store.root, output=tmp_path)
         return status, list(dict.fromkeys(record["stage"] for record in records))

@@ -44,7 +44,9 @@ def test_removing_later_orders_changes_no_row(spark, awkward_folder):
 
 
 def test_the_label_looks_exactly_fourteen_rows_ahead_and_demand_seven_back(table):
-    book = [{"stock_date": day(2 * n), "consumed_quantity": n, "closing_stock": 10 if n == 16 else 99} for n in range(1, 17)]
+    book = [
+        {"stock_date": day(2 * n), "consumed_quantity": n, "closing_stock": 10 if n == 16 else 99} for n in range(1, 17)
+    ]
     book, parts = table("inventory", *book), table("parts", {})
     rows = stockout_features.training_features(book, parts).orderBy("stock_date").collect()
     assert [row[stockout_features.LABEL] for row in rows] == [0, *[1] * 14, 0]

@@ -2,8 +2,6 @@
 
 from decimal import Decimal
 
-import pytest
-
 from stockwright.plans import loading
 from stockwright.quality import reports, validation
 from stockwright.sources.extracts import read_tables

@@ -45,7 +45,11 @@ def test_the_document_nests_the_matrix_and_the_class_report(spark):
 
 def test_a_class_that_never_occurs_has_no_entry(spark):
     confusion = metrics.confusion_counts(scored(spark, case=[(0, 0.1)]), ["name"])
-    assert values(metrics.class_report(confusion, ["name"]), "entry", "f1") == [("0", 1), ("macro avg", 1), ("weighted avg", 1)]
+    assert values(metrics.class_report(confusion, ["name"]), "entry", "f1") == [
+        ("0", 1),
+        ("macro avg", 1),
+        ("weighted avg", 1),
+    ]
 
 
 def test_a_score_equal_to_a_threshold_reaches_it(spark):

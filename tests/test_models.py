@@ -2,6 +2,7 @@
 
 import json
 from dataclasses import replace
+from functools import cache
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -9,7 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from stockwright.ml import delay_features, explanations, registry, scoring, stockout_features, training
+from stockwright.ml import delay_features, explanations, registry, training
 from stockwright.ml.baseline import Baseline
 from stockwright.ml.preparation import TrainingData
 from stockwright.ml.tasks import DELAY, STOCKOUT
@@ -37,11 +38,19 @@ def trained(spark, small_folder, tmp_path_factory):
     return SimpleNamespace(folder=folder, runs=runs, open_orders=materialize(open_orders))
 
 
-@pytest.fixture
-def ask(spark, small_folder, trained, settings):
-    """Run a named query with the saved models."""
-    settings({registry.MODEL_FOLDER_SETTING: trained.folder})
-    return lambda query: query(spark, small_folder).toPandas()
+@pytest.fixture(scope="module")
+def ask(spark, small_folder, trained):
+    """The result of a named query with the saved models, computed once."""
+
+    @cache
+    def result(query):
+        spark.conf.set(registry.MODEL_FOLDER_SETTING, trained.folder)
+        try:
+            return query(spark, small_folder).toPandas()
+        finally:
+            spark.conf.unset(registry.MODEL_FOLDER_SETTING)
+
+    return result
 
 
 @BOTH_TASKS
@@ -60,12 +69,13 @@ def test_coefficients_too_many_to_broadcast_reach_the_same_minimum(spark, awkwar
     assert np.abs(scored.probability - logistic_minimiser(DELAY, data.train.toPandas())(scored)).mean() < 0.002
 
 
-def test_baseline_contributions_add_up_to_the_score(spark, awkward_folder):
-    rows = models.stockout_baseline_contributions(spark, awkward_folder).toPandas()
-    by_part = rows.groupby("part_id")
-    assert set(by_part.size()) == {12} and rows.base_value.nunique() == 1
-    rebuilt = 1 / (1 + np.exp(-by_part.contribution.sum() - by_part.base_value.first()))
-    assert np.allclose(rebuilt, by_part.probability.first(), atol=1e-9)
+@BOTH_TASKS
+def test_baseline_contributions_add_up_to_the_score(spark, awkward_folder, task):
+    rows = getattr(models, f"{task.name}_baseline_contributions")(spark, awkward_folder).toPandas()
+    by_row = rows.groupby(task.key[0])
+    assert set(by_row.size()) == {len(task.categorical + task.numeric)} and rows.base_value.nunique() == 1
+    rebuilt = 1 / (1 + np.exp(-by_row.contribution.sum() - by_row.base_value.first()))
+    assert np.allclose(rebuilt, by_row.probability.first(), atol=1e-9)
 
 
 @BOTH_TASKS
@@ -75,7 +85,9 @@ def test_held_out_rows_bear_out_the_saved_metrics_and_match_the_rule_of_thumb(as
     labels, predicted = rows[task.label], rows.probability >= 0.5
     assert saved["boosted"]["roc_auc"] == pytest.approx(roc_area(labels, rows.probability))
     assert saved["boosted"]["pr_auc"] == pytest.approx(average_precision(labels, rows.probability))
-    assert saved["boosted"]["confusion_matrix"] == [[sum((labels == a) & (predicted == b)) for b in (0, 1)] for a in (0, 1)]
+    assert saved["boosted"]["confusion_matrix"] == [
+        [sum((labels == a) & (predicted == b)) for b in (0, 1)] for a in (0, 1)
+    ]
     if task is DELAY:
         to_beat = roc_area(labels, rows.supplier_prior_delay_rate) - 0.03
     else:
@@ -96,7 +108,9 @@ def test_metadata_and_summary_describe_the_run(trained, task):
 def test_a_reloaded_model_scores_like_the_fresh_one(ask, trained):
     reloaded = ask(models.open_order_delay_scores)
     fresh = trained.runs["delay"].model.score(trained.open_orders)
-    assert dict(zip(reloaded.po_id, reloaded.delay_probability, strict=True)) == dict(values(fresh, "po_id", "probability"))
+    assert dict(zip(reloaded.po_id, reloaded.delay_probability, strict=True)) == dict(
+        values(fresh, "po_id", "probability")
+    )
     assert reloaded.delay_probability.rank().corr(reloaded.supplier_prior_delay_rate.rank()) >= 0.4
 
 
@@ -150,20 +164,31 @@ def test_shapley_values_equal_their_definition(spark, trained):
         2 * weight * tree_shapley_values({row.nodeData.id: row.nodeData for row in saved if row.treeID == tree}, inputs)
         for tree, weight in enumerate(model.trees.treeWeights)
     )
-    named = {**dict.fromkeys(model.inputs.rare_level_names, 0.0), **dict(zip(model.inputs.names, expected, strict=True))}
+    named = {
+        **dict.fromkeys(model.inputs.rare_level_names, 0.0),
+        **dict(zip(model.inputs.names, expected, strict=True)),
+    }
     strongest = sorted(named, key=lambda name: (-abs(named[name]), name))[:30]
     factors = explanations.top_factors(model, order, "po_id", "probability", count=30).orderBy("factor_rank").toPandas()
     assert list(factors.feature) == strongest
     assert list(factors.shap_value) == pytest.approx([named[name] for name in strongest], abs=1e-9)
 
 
-def test_importance_accounts_for_the_mean_score(ask):
-    ranked = ask(models.delay_feature_importance).sort_values("list_rank")
-    factors = ask(models.delay_score_factors)
-    assert sorted(ranked.feature) == sorted(DELAY.categorical + DELAY.numeric)
-    assert ranked.feature.iloc[0].startswith("supplier") and ranked.mean_abs_shap.is_monotonic_decreasing
-    assert set(ranked.orders_explained) == {factors.po_id.nunique()}
-    assert ranked.mean_shap.sum() == pytest.approx((log_odds(factors.delay_probability) - factors.base_value).mean())
+@pytest.mark.parametrize(("task", "strongest"), [(DELAY, "supplier"), (STOCKOUT, "safety_stock_gap")])
+def test_importance_accounts_for_the_mean_score(ask, task, strongest):
+    ranked = ask(getattr(models, f"{task.name}_feature_importance")).sort_values("list_rank")
+    factors = ask(getattr(models, f"{task.name}_score_factors"))
+    assert sorted(ranked.feature) == sorted(task.categorical + task.numeric)
+    assert ranked.feature.iloc[0].startswith(strongest) and ranked.mean_abs_shap.is_monotonic_decreasing
+    assert set(ranked.iloc[:, 1]) == {factors[task.key[0]].nunique()}
+    assert ranked.mean_shap.sum() == pytest.approx((log_odds(factors.iloc[:, -1]) - factors.base_value).mean())
+
+
+def test_calibration_groups_the_held_out_rows(ask):
+    rows = ask(models.delay_boosted_holdout_scores)
+    bands = rows.groupby((rows.probability * 10).astype(int) + 1)
+    expected = np.column_stack([list(bands.groups), bands.size(), bands.probability.mean(), bands.delay_flag.mean()])
+    assert np.allclose(ask(models.delay_score_calibration).sort_values("band"), expected)
 
 
 def test_a_saved_model_is_not_trained_again(spark, trained):
@@ -183,8 +208,7 @@ def test_training_needs_both_labels(spark, task):
         training.fit_and_evaluate(task, extracts(spark))
 
 
-def test_serving_as_trained_reproduces_the_held_out_scores(spark, small_folder, trained):
-    model, tables = trained.runs["stockout"].model, read_tables(spark, small_folder, *STOCKOUT.tables)
-    served = scoring.stock_risk_scores(model, **tables, as_trained=True)
-    both = served.join(scoring.holdout_scores(model, STOCKOUT, tables), ["part_id", "stock_date"])
-    assert both.where("risk_probability = probability").count() == stockout_features.serving_features(**tables).count()
+def test_serving_as_trained_reproduces_the_held_out_scores(ask):
+    served = ask(models.stockout_risk_scores_as_trained)
+    both = served.merge(ask(models.stockout_boosted_holdout_scores))
+    assert sum(both.risk_probability == both.probability) == len(served) == len(ask(models.stockout_risk_scores))

@@ -75,7 +75,9 @@ def test_a_projection_exactly_on_the_safety_level_is_a_breach(table):
 
 def test_the_day_of_arrival_is_not_an_overdue_day(table):
     late = table("purchase_orders", {"promised_date": day(2), "actual_delivery_date": day(12)})
-    harm = shortages.late_orders_during_shortage(late, table("inventory", *stock(-9, 3, *[50] * 8, 0, -9)), table("parts", {}))
+    harm = shortages.late_orders_during_shortage(
+        late, table("inventory", *stock(-9, 3, *[50] * 8, 0, -9)), table("parts", {})
+    )
     assert values(harm, "delay_days", "breach_days", "stockout_days", "min_stock") == [(10, 2, 1, 0)]
 
 

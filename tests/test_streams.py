@@ -73,10 +73,14 @@ def test_streamed_scores_equal_batch_scores(spark, stormy_run, awkward_folder, t
         spark, awkward_folder, "po_changes", "purchase_orders", "parts", "suppliers"
     ).values()
     # As open orders named after their change, the changes go through the batch features.
-    as_orders = changes.where("status = 'open' AND NOT is_deleted").withColumn("po_id", changes.change_id.cast("string"))
+    as_orders = changes.where("status = 'open' AND NOT is_deleted").withColumn(
+        "po_id", changes.change_id.cast("string")
+    )
     all_orders = history.where("status <> 'open'").unionByName(as_orders.select(history.columns))
     batch = model.score(delay_features.serving_features(all_orders, parts, suppliers), "delay_probability")
-    expected = batch.selectExpr("bigint(po_id) AS change_id", "supplier_id", *delay_features.RECORD, "delay_probability")
+    expected = batch.selectExpr(
+        "bigint(po_id) AS change_id", "supplier_id", *delay_features.RECORD, "delay_probability"
+    )
     streamed = stormy_run(streams.stream_delay_scoring, "po_changes")
     assert len(streamed) > 5
     assert_same_table(streamed.drop_columns("po_id"), expected.toArrow())
