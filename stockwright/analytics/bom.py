@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stockwright.analytics.suppliers import delivery_record
-from stockwright.functions.arithmetic import MONEY, QUANTITY, cost_of, money_total
+from stockwright.functions.arithmetic import QUANTITY, cost_of, money_total
 from stockwright.functions.terms import IS_PRODUCT, IS_ROOT
 from stockwright.operators import paths, topology
 from stockwright.operators.checkpoints import materialize
@@ -49,7 +49,7 @@ def explode_all(bom: DataFrame, parts: DataFrame) -> DataFrame:
 def requirements(bom: DataFrame, parts: DataFrame) -> DataFrame:
     """Total quantity and cost of each part in one unit of each root, over all paths between them."""
     totals = (
-        _from_roots(paths.path_totals(usable_links(bom)), parts)
+        _named_ends(paths.path_totals(usable_links(bom)))
         .groupBy("root_part_id", "part_id")
         .agg(
             F.sum("paths").alias("path_count"),
@@ -59,7 +59,7 @@ def requirements(bom: DataFrame, parts: DataFrame) -> DataFrame:
         )
     )
     total_cost = cost_of("total_quantity").alias("total_cost")
-    return totals.join(parts, "part_id").select(*totals.columns, total_cost)
+    return _of_roots(totals, parts).join(parts, "part_id").select(*totals.columns, total_cost)
 
 
 def root_summary(bom: DataFrame, parts: DataFrame) -> DataFrame:
@@ -69,14 +69,13 @@ def root_summary(bom: DataFrame, parts: DataFrame) -> DataFrame:
     parts that are not made of anything, so nothing is in it twice.
     """
     links = usable_links(bom)
-    made = lookup(links.selectExpr("parent AS part_id", "true AS is_made").distinct())
+    made = links.selectExpr("parent AS part_id", "true AS is_made").distinct()
     totals = (
-        _costed_paths(links, parts)
-        .join(made, "part_id", "left")
+        _costed_paths(links, parts.select("part_id", "unit_cost").join(made, "part_id", "left"))
         .groupBy("root_part_id")
         .agg(
             F.sum("paths").alias("component_rows"),
-            F.count_distinct("part_id").alias("distinct_parts"),
+            F.count("*").alias("distinct_parts"),
             F.max("level").alias("max_depth"),
             money_total(F.col("cost")).alias("rollup_cost_all_levels"),
             money_total(F.expr("if(is_made, NULL, cost)")).alias("leaf_cost"),
@@ -92,8 +91,9 @@ def cost_composition(bom: DataFrame, parts: DataFrame) -> DataFrame:
     tiers = ["part_type", "category", "part_name"]
     subtotals = [["root_part_id", *tiers[:depth]] for depth in range(len(tiers) + 1)]
     depth = sum(1 - F.grouping(tier) for tier in tiers).cast("int")
+    costs = _costed_paths(usable_links(bom), parts.select("part_id", "unit_cost", *tiers))
     return (
-        _costed_paths(usable_links(bom), parts)
+        _of_roots(costs, parts)
         .groupingSets(subtotals, "root_part_id", *tiers)
         .agg(depth.alias("depth"), F.sum("paths").alias("path_count"), money_total(F.col("cost")).alias("cost"))
         .select("root_part_id", "depth", *tiers, "path_count", "cost")
@@ -103,13 +103,12 @@ def cost_composition(bom: DataFrame, parts: DataFrame) -> DataFrame:
 def dependency_graph(bom: DataFrame, parts: DataFrame) -> DataFrame:
     """The distinct edges of each root's tree, with labels that are safe inside a quoted graph description."""
     edges = (
-        _from_roots(paths.paths_by_last_link(usable_links(bom)), parts)
+        _named_ends(paths.paths_by_last_link(usable_links(bom)))
         .groupBy("root_part_id", F.col("via").alias("parent_part_id"), "part_id")
         .agg(F.sum("paths").alias("path_count"), F.min("level").alias("min_level"))
     )
-    return edges.join(parts, "part_id").select(
-        "root_part_id", "parent_part_id", "part_id", _part_label(), "path_count", "min_level"
-    )
+    named = _of_roots(edges, parts).join(parts, "part_id")
+    return named.select("root_part_id", "parent_part_id", "part_id", _part_label(), "path_count", "min_level")
 
 
 def where_used(bom: DataFrame, parts: DataFrame) -> DataFrame:
@@ -197,12 +196,27 @@ def _part_label() -> Column:
     return F.replace("part_name", F.lit('"'), F.lit("'")).alias("part_label")
 
 
-def _from_roots(found: DataFrame, parts: DataFrame) -> DataFrame:
-    roots = parts.where(IS_ROOT).selectExpr("part_id AS source")
-    return found.join(roots, "source", "left_semi").withColumnsRenamed({"source": "root_part_id", "target": "part_id"})
+def _named_ends(found: DataFrame) -> DataFrame:
+    return found.withColumnsRenamed({"source": "root_part_id", "target": "part_id"})
+
+
+def _of_roots(rows: DataFrame, parts: DataFrame) -> DataFrame:
+    return rows.join(parts.where(IS_ROOT).selectExpr("part_id AS root_part_id"), "root_part_id", "left_semi")
 
 
-def _costed_paths(links: DataFrame, parts: DataFrame) -> DataFrame:
-    """Bundles of paths from roots to known parts. Each path is rounded to cents before they are added up."""
-    bundles = _from_roots(paths.paths_by_quantity(links), parts).join(parts, "part_id")
-    return bundles.withColumn("cost", (cost_of("quantity") * F.col("paths")).cast(MONEY))
+def _costed_paths(links: DataFrame, priced_parts: DataFrame) -> DataFrame:
+    """Per top id and priced part below it: the ``paths``, their deepest ``level`` and their ``cost``.
+
+    Each path is rounded to cents before they are added up.
+    """
+    # Leaving the rows partitioned by part would put every use of a common fastener into one task.
+    bundles = _named_ends(paths.paths_by_quantity(links)).join(lookup(priced_parts), "part_id")
+    return (
+        bundles.repartition("root_part_id", "part_id")
+        .groupBy("root_part_id", *priced_parts.columns)
+        .agg(
+            F.sum("paths").alias("paths"),
+            F.max("level").alias("level"),
+            F.sum(cost_of("quantity") * F.col("paths")).alias("cost"),
+        )
+    )

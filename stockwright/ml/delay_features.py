@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from stockwright.functions.arithmetic import ratio_or_zero
 from stockwright.functions.dates import calendar_inputs
 from stockwright.functions.terms import DELAY_DAYS, HAS_ARRIVED, IS_DELIVERED, IS_OPEN
-from stockwright.operators.running import totals_before
+from stockwright.operators.running import slice_evenly, totals_before
 
 ORDER_INPUTS = ["po_id", "order_date", "supplier_id", "part_id", "category", "lead_time_days", "quantity", "unit_price"]
 RECORD = ["supplier_prior_delay_rate", "supplier_prior_avg_delay", "supplier_prior_orders"]
@@ -27,18 +27,16 @@ def labelled_orders(purchase_orders: DataFrame, *columns: str) -> DataFrame:
 
 def orders_with_record(purchase_orders: DataFrame, *columns: str) -> DataFrame:
     """:func:`labelled_orders` with the supplier's record over those placed before, by date and then id."""
-    sums = totals_before(
-        labelled_orders(purchase_orders, *columns),
-        group=["supplier_id"],
-        order=["order_date", "po_id"],
-        amounts={
-            "orders": F.lit(1),
-            "late_orders": F.col("delay_flag"),
-            "dated_orders": F.expr("int(delay_days IS NOT NULL)"),
-            "days_late": F.col("delay_days"),
-        },
-        keys_like=purchase_orders.where(IS_TRAINING_ROW),
-    )
+    group, order = ["supplier_id"], ["order_date", "po_id"]
+    orders = labelled_orders(purchase_orders, *columns)
+    sliced = slice_evenly(orders, [*group, *order], keys_like=purchase_orders.where(IS_TRAINING_ROW))
+    amounts = {
+        "orders": F.lit(1),
+        "late_orders": F.col("delay_flag"),
+        "dated_orders": F.expr("int(delay_days IS NOT NULL)"),
+        "days_late": F.col("delay_days"),
+    }
+    sums = totals_before(sliced, group, order, amounts)
     return sums.withColumns(_record("dated_orders")).drop("orders", "late_orders", "dated_orders", "days_late")
 
 

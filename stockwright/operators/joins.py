@@ -22,6 +22,7 @@ class Measured(NamedTuple):
     frame: DataFrame
     rows: int
     is_small: bool
+    first_column_range: list
 
     @property
     def join_side(self) -> DataFrame:
@@ -37,8 +38,10 @@ def measured(frame: DataFrame) -> Measured:
     """Materialize a frame of plain columns and measure it in the same pass."""
     texts = [f"coalesce(octet_length(`{name}`), 0)" for name, kind in frame.dtypes if kind == "string"]
     row_bytes = " + ".join([f"{BYTES_PER_VALUE * len(frame.columns)}L", *texts])
-    stored, (rows, size) = materialize_measuring(frame, F.count("*"), F.expr(f"coalesce(sum({row_bytes}), 0)"))
-    return Measured(stored, rows, size < broadcast_limit(frame.sparkSession))
+    stored, (rows, size, *bounds) = materialize_measuring(
+        frame, F.count("*"), F.expr(f"coalesce(sum({row_bytes}), 0)"), F.min(frame[0]), F.max(frame[0])
+    )
+    return Measured(stored, rows, size < broadcast_limit(frame.sparkSession), bounds)
 
 
 def lookup(frame: DataFrame) -> DataFrame:
@@ -52,8 +55,13 @@ def lookup(frame: DataFrame) -> DataFrame:
 
 
 def rows_with_keys(table: DataFrame, wanted: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The rows of a large table whose key occurs in ``wanted``."""
-    return table.join(lookup(wanted.select(*key).distinct()), list(key), "left_semi").select(table.columns)
+    """The rows of a large table whose key occurs in ``wanted``.
+
+    The keys' range goes to the scan, so where ids rise with time, old files are skipped for a recent batch.
+    """
+    keys = measured(wanted.select(*key).distinct())
+    in_range = table.where(F.col(key[0]).between(*keys.first_column_range))
+    return in_range.join(keys.join_side, list(key), "left_semi").select(table.columns)
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stockwright.operators.running import totals_before
+from stockwright.operators.running import SLICE, Sliced, totals_before
 
 # 32-bit integers fall into this many bands of this many values, so they can be sliced without a look.
 INTEGER_BAND = 1 << 16
@@ -23,12 +23,13 @@ def exact_medians(counts: DataFrame, slices: Column | None = None) -> DataFrame:
     """From :func:`value_counts`, the ``median`` of each column with values: nulls skipped, the middle two averaged.
 
     Spark's ``median`` gathers all distinct values in one task. This finds the middle from a running total of
-    the counts.
+    the counts, which should be materialized unless ``slices`` says how to band the values.
     """
     counts = counts.where("value IS NOT NULL")
     sizes = counts.groupBy("column_name").agg(F.sum("count").alias("size"))
+    rows = counts if slices is None else Sliced(counts.withColumn(SLICE, slices))
     return (
-        totals_before(counts, ["column_name"], ["value"], {"below": F.col("count")}, slices=slices)
+        totals_before(rows, ["column_name"], ["value"], {"below": F.col("count")})
         .join(F.broadcast(sizes), "column_name")
         .where("size BETWEEN 2 * below AND 2 * (below + count)")
         .groupBy("column_name")

@@ -1,18 +1,23 @@
-"""Partitioning for work whose cost per row is far above what its bytes suggest."""
+"""Choosing the number of tasks from the number of rows, where their bytes are a poor guide."""
 
 from __future__ import annotations
 
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+
+
+def task_count(spark: SparkSession, rows: int, min_per_task: int, max_per_task: int) -> int:
+    """Enough tasks to keep all cores busy, within the given bounds on the rows of each."""
+    busy_cores = min(spark.sparkContext.defaultParallelism, math.ceil(rows / min_per_task))
+    return max(1, busy_cores, math.ceil(rows / max_per_task))
 
 
 def evenly_spread(frame: DataFrame, key: Sequence[str], rows: int, min_per_task: int, max_per_task: int) -> DataFrame:
-    """Hash a frame of ``rows`` rows over all cores, within the given bounds on the rows of a task.
+    """Hash a frame of ``rows`` rows over :func:`task_count` partitions.
 
     Rows lie in key order within a partition, so seeded sampling draws the same ones on every run.
     """
-    busy_cores = min(frame.sparkSession.sparkContext.defaultParallelism, math.ceil(rows / min_per_task))
-    partitions = max(1, busy_cores, math.ceil(rows / max_per_task))
+    partitions = task_count(frame.sparkSession, rows, min_per_task, max_per_task)
     return frame.repartition(partitions, *key).sortWithinPartitions(*key)

@@ -7,32 +7,68 @@ Windows run inside a slice, and each slice adds what its group carried over from
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
+from stockwright.operators.partitions import task_count
+
+SLICE = "_slice"
 SLICES_PER_PARTITION = 4
 KEYS_PER_SLICE = 16
-SLICE = "_slice"
+MIN_ROWS_PER_TASK, MAX_ROWS_PER_TASK = 250, 250_000
+
+
+class Sliced(NamedTuple):
+    """A frame with a ``_slice`` column that has few values and never decreases along a group's order.
+
+    Slices are dealt out in turn to ``partitions`` tasks, or by hash if that is not set.
+    """
+
+    frame: DataFrame
+    partitions: int | None = None
+
+
+def slice_evenly(frame: DataFrame, columns: Sequence[str], keys_like: DataFrame | None = None) -> Sliced:
+    """Cut the ascending order of ``columns`` into slices of similar size, a few per shuffle partition.
+
+    The cuts are quantiles of keys picked by hash. Finding them reads ``frame`` twice; since they only balance
+    the work, a cheaper frame with the same spread of keys can stand in as ``keys_like``. Being constants, the
+    cuts put a row into the same slice when a lost task is run again.
+    """
+    keys, key = (frame if keys_like is None else keys_like).select(*columns), F.struct(*columns)
+    spark, rows = frame.sparkSession, keys.count()
+    partitions = task_count(spark, rows, MIN_ROWS_PER_TASK, MAX_ROWS_PER_TASK)
+    partitions = min(partitions, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    spacing = rows // (partitions * SLICES_PER_PARTITION * KEYS_PER_SLICE) + 1
+    cut_count, cut_text = (
+        keys.where(F.pmod(F.xxhash64(key), F.lit(spacing)) == 0)
+        .agg(F.sort_array(F.collect_set(key)).alias("picked"))
+        .selectExpr(f"filter(picked, (key, place) -> (place + 1) % {KEYS_PER_SLICE} = 0) AS cuts")
+        .select(F.size("cuts"), F.to_json("cuts"))
+        .first()
+    )
+    cuts, passed = F.from_json(F.lit(cut_text), ArrayType(keys.schema)), F.col(SLICE)
+    # A binary search for the number of cuts up to the row's key, one projection per bit.
+    frame = frame.withColumn(SLICE, F.lit(0))
+    for stride in [1 << bit for bit in reversed(range(cut_count.bit_length()))]:
+        reaches_cut = F.get(cuts, passed + (stride - 1)) <= key
+        frame = frame.withColumn(SLICE, F.when(reaches_cut, passed + stride).otherwise(passed))
+    return Sliced(frame, partitions)
 
 
 def totals_before(
-    frame: DataFrame,
-    group: Sequence[str],
-    order: Sequence[str],
-    amounts: Mapping[str, Column],
-    keys_like: DataFrame | None = None,
-    slices: Column | None = None,
+    rows: DataFrame | Sliced, group: Sequence[str], order: Sequence[str], amounts: Mapping[str, Column]
 ) -> DataFrame:
     """Add a column per entry of ``amounts``: its sum over the group's earlier rows, 0 if there are none.
 
-    ``order`` is ascending and must be unique within a group. Finding the cuts reads ``frame`` twice more; if
-    that is costly, pass ``keys_like``, a cheap frame with the same spread of keys. Or pass ``slices``
-    ready-made: any expression with few values that never decreases along a group's order.
+    ``order`` is ascending and must be unique within a group. Rows that are not sliced yet should be a scan or
+    materialized, as they are read several times.
     """
-    sliced = with_slices(frame, [*group, *order], keys_like) if slices is None else frame.withColumn(SLICE, slices)
-    return _over_earlier_rows(sliced, group, order, amounts, F.sum, _add).drop(SLICE)
+    sliced = rows if isinstance(rows, Sliced) else slice_evenly(rows, [*group, *order])
+    return _over_earlier_rows(sliced, group, order, amounts, F.sum, _add).frame.drop(SLICE)
 
 
 def with_row_numbers(
@@ -47,12 +83,12 @@ def with_floored_balance(
     frame: DataFrame, group: Sequence[str], order: Sequence[str], opening: str, change: str
 ) -> DataFrame:
     """Add ``balance_before`` and ``balance_after`` of a balance that is reset to 0 whenever it falls below."""
-    sliced = with_slices(frame, [*group, *order])
+    sliced = slice_evenly(frame, [*group, *order])
     summed = _over_earlier_rows(sliced, group, order, {"_net": F.col(change)}, F.sum, _add)
     lowest = _over_earlier_rows(summed, group, order, {"_lowest": F.col("_net") + F.col(change)}, F.min, F.least)
     before = floored_balance(F.col(opening), F.col("_net"), F.col("_lowest"))
     balances = {"balance_before": before, "balance_after": F.greatest(before + F.col(change), F.lit(0))}
-    return lowest.withColumns(balances).drop(SLICE, "_net", "_lowest")
+    return lowest.frame.withColumns(balances).drop(SLICE, "_net", "_lowest")
 
 
 def floored_balance(opening: Column, net_change: Column, lowest_net_change: Column) -> Column:
@@ -63,48 +99,24 @@ def floored_balance(opening: Column, net_change: Column, lowest_net_change: Colu
     return net_change + F.greatest(opening, -lowest_net_change)
 
 
-def with_slices(frame: DataFrame, columns: Sequence[str], keys_like: DataFrame | None = None) -> DataFrame:
-    """Number similarly sized slices of the ascending order of ``columns``.
-
-    The cuts, a few per shuffle partition, are quantiles of keys picked by hash. They only balance the work.
-    Being constants, they put a row into the same slice when a lost task is run again.
-    """
-    keys, key = (frame if keys_like is None else keys_like).select(*columns), F.struct(*columns)
-    wanted = SLICES_PER_PARTITION * int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    spacing = keys.selectExpr(f"count(*) div {wanted * KEYS_PER_SLICE} + 1").scalar()
-    cut_count, cut_text = (
-        keys.where(F.pmod(F.xxhash64(key), spacing) == 0)
-        .agg(F.sort_array(F.collect_set(key)).alias("picked"))
-        .selectExpr(f"filter(picked, (key, place) -> (place + 1) % {KEYS_PER_SLICE} = 0) AS cuts")
-        .select(F.size("cuts"), F.to_json("cuts"))
-        .first()
-    )
-    cuts, passed = F.from_json(F.lit(cut_text), ArrayType(keys.schema)), F.col(SLICE)
-    # A binary search for the number of cuts up to the row's key, one projection per bit.
-    frame = frame.withColumn(SLICE, F.lit(0))
-    for stride in [1 << bit for bit in reversed(range(cut_count.bit_length()))]:
-        reaches_cut = F.get(cuts, passed + (stride - 1)) <= key
-        frame = frame.withColumn(SLICE, F.when(reaches_cut, passed + stride).otherwise(passed))
-    return frame
-
-
 def _add(left: Column, right: Column) -> Column:
     return F.coalesce(left, F.lit(0)) + F.coalesce(right, F.lit(0))
 
 
 def _over_earlier_rows(
-    sliced: DataFrame,
+    sliced: Sliced,
     group: Sequence[str],
     order: Sequence[str],
     amounts: Mapping[str, Column],
     aggregate: Callable[[Column], Column],
     merge: Callable[[Column, Column], Column],
-) -> DataFrame:
+) -> Sliced:
+    frame, partitions = sliced
     piece = [*group, SLICE]
     earlier_slices = Window.partitionBy(*group).orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
     earlier_rows = Window.partitionBy(*piece).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
     carried = (
-        sliced.groupBy(*piece)
+        frame.groupBy(*piece)
         .agg(*[aggregate(amount).alias(name) for name, amount in amounts.items()])
         .select(
             *[F.col(name).alias(f"_carried_{name}") for name in piece],
@@ -115,9 +127,11 @@ def _over_earlier_rows(
     )
     # Only one group can reach across a cut, so there are fewer carried rows than slices.
     same_piece = [F.col(name).eqNullSafe(F.col(f"_carried_{name}")) for name in piece]
-    return (
-        sliced.withColumns({name: aggregate(amount).over(earlier_rows) for name, amount in amounts.items()})
+    accumulated = (
+        (frame.repartitionById(partitions, SLICE) if partitions else frame)
+        .withColumns({name: aggregate(amount).over(earlier_rows) for name, amount in amounts.items()})
         .join(F.broadcast(carried), same_piece, "left")
         .withColumns({name: merge(F.col(name), F.col(f"_carried_{name}")) for name in amounts})
         .drop(*carried.columns)
     )
+    return Sliced(accumulated, partitions)

@@ -9,14 +9,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from stockwright.analytics.inventory import SUMMARY_MEASURES, latest_stock
-from stockwright.analytics.ledger import daily_movements
+from stockwright.analytics.ledger import counted_movements, daily_totals
 from stockwright.functions.dates import utc_day
 from stockwright.functions.terms import IS_RECEIPT, MOVES_STOCK
 from stockwright.operators.checkpoints import materialize
 from stockwright.operators.joins import lookup
 from stockwright.operators.running import with_floored_balance
-from stockwright.sources.schemas import INVENTORY
+from stockwright.sources.schemas import INVENTORY, STOCK_MOVEMENTS
 from stockwright.sources.store import Store, Version
+from stockwright.streaming.copies import without_copies
 from stockwright.streaming.sink import commit_each_batch, upsert_each_batch
 
 INVENTORY_SUMMARY = "live_inventory_summary"
@@ -31,7 +32,7 @@ IS_ALERT = "(stock_before > safety_stock AND stock_after <= safety_stock)"
 def inventory_summary_stream(store: Store, inventory: DataFrame, parts: DataFrame) -> DataStreamWriter:
     """Keep each known part's stock summary current as its daily rows arrive."""
     summary = (
-        inventory.dropDuplicates(list(INVENTORY.key))
+        without_copies(inventory, INVENTORY.key)
         .join(lookup(parts.select("part_id", "safety_stock")), "part_id")
         .groupBy("part_id")
         .agg(F.count("*").alias("days_tracked"), *map(F.expr, SUMMARY_MEASURES))
@@ -41,7 +42,8 @@ def inventory_summary_stream(store: Store, inventory: DataFrame, parts: DataFram
 
 def daily_movements_stream(store: Store, stock_movements: DataFrame) -> DataStreamWriter:
     """Keep receipts and consumption per part and day current; a late movement revises its own day."""
-    return upsert_each_batch(daily_movements(stock_movements), store, DAILY_MOVEMENTS, ["part_id", "stock_date"])
+    movements = without_copies(counted_movements(stock_movements), STOCK_MOVEMENTS.key)
+    return upsert_each_batch(daily_totals(movements), store, DAILY_MOVEMENTS, ["part_id", "stock_date"])
 
 
 def safety_stock_alert_stream(

@@ -38,13 +38,14 @@ def test_totals_before_carry_across_slices(events, event_frame):
 
 def test_totals_before_do_not_depend_on_where_the_cuts_fall(event_frame):
     def totals(keys_like):
-        return values(running.totals_before(event_frame, ["owner"], ["place"], {"n": F.lit(1)}, keys_like))
+        sliced = running.slice_evenly(event_frame, ["owner", "place"], keys_like)
+        return values(running.totals_before(sliced, ["owner"], ["place"], {"n": F.lit(1)}))
 
-    assert totals(event_frame.where("place < 5")) == totals(event_frame.where("false")) == totals(None)
+    assert totals(event_frame.where("place < 50")) == totals(event_frame.where("false")) == totals(None)
 
 
 def test_a_dominant_group_is_spread_over_many_slices(event_frame):
-    hot = running.with_slices(event_frame, ["owner", "place"]).where("owner = 'hot'")
+    hot = running.slice_evenly(event_frame, ["owner", "place"]).frame.where("owner = 'hot'")
     sizes = values(hot.groupBy(running.SLICE).count(), "count")
     assert len(sizes) > 8 and max(sizes) < sum(sizes) / 3
 

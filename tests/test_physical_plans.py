@@ -37,7 +37,7 @@ def test_filters_and_projections_reach_the_scan(plan):
 
 def test_supplier_history_is_windowed_by_slice_from_one_scan(plan):
     text = plan("delay_training_features")
-    assert re.search(r"hashpartitioning\(supplier_id#\d+, _slice#\d+", text)
+    assert re.search(r"windowspecdefinition\(supplier_id#\d+, _slice#\d+, order_date", text)
     assert len(re.findall(r"FileScan parquet \[po_id", text)) == 1
 
 
