@@ -92,7 +92,7 @@ def class_report(confusion: DataFrame, by: Sequence[str]) -> DataFrame:
     classes = (
         confusion.selectExpr(
             *by,
-            "(tp + tn) / (tp + fp + fn + tn) AS accuracy",
+            "try_divide(tp + tn, tp + fp + fn + tn) AS accuracy",
             "stack(2, '0', tn, fn, fp, '1', tp, fp, fn) AS (class, hits, false_alarms, misses)",
         )
         .toDF(*by, "accuracy", "class", "tp", "fp", "fn")
@@ -155,8 +155,8 @@ def _areas() -> list[Column]:
     """Aggregates over label counts that know the counts above them. Products are doubles: pairs overflow a bigint."""
     both_labels = "sum(positives) > 0 AND sum(negatives) > 0"
     ordered_pairs = "sum(negatives * (positives_above + positives / 2))"
-    precision = "(positives_above + positives) / (positives_above + positives + negatives_above + negatives)"
+    precision = "try_divide(positives_above + positives, positives_above + positives + negatives_above + negatives)"
     return [
         F.expr(f"if({both_labels}, {ordered_pairs} / sum(positives) / sum(negatives), 0) AS roc_auc"),
-        F.expr(f"if({both_labels}, sum(positives * ({precision})) / sum(positives), 0) AS pr_auc"),
+        F.expr(f"if({both_labels}, sum(positives * {precision}) / sum(positives), 0) AS pr_auc"),
     ]

@@ -1,8 +1,8 @@
 """Training, evaluating and saving the models, and finding them again.
 
-A model folder holds, per task, ``<task>_metrics.json``, ``<task>_metadata.json`` and one subfolder of
-``<task>_model`` per run. The metadata is written last and names the current run, so a rerun replaces the
-model in one step and a run that stops leaves the previous one in use.
+A model folder holds, per task, one subfolder of ``<task>_model`` for each run. A run counts once its metadata
+appears there, and the newest one is current. So a rerun replaces the model in one step, and a run that stops
+leaves the previous one in use. ``<task>_metrics.json`` and ``<task>_metadata.json`` describe the current run.
 """
 
 from __future__ import annotations
@@ -10,6 +10,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Iterable, Iterator
 from dataclasses import asdict, dataclass
+from datetime import datetime, timezone
 from functools import partial
 from typing import Any
 
@@ -26,6 +27,9 @@ from stockwright.operators.checkpoints import materialize
 from stockwright.session import in_parallel, overlapping
 from stockwright.sources import files
 from stockwright.sources.extracts import Tables
+from stockwright.sources.records import records_frame
+
+MODELS = ["baseline", "boosted"]
 
 
 @dataclass(frozen=True)
@@ -49,29 +53,32 @@ class TrainingRun:
     def save(self, folder: str) -> None:
         """Make this run the task's current one in a model folder."""
         spark, task = self.metrics.sparkSession, self.task
-        model_path = f"{task.name}_model/{uuid.uuid4().hex}"
-        self.model.save(spark, f"{folder}/{model_path}")
-        heading = {"task": task.name, "cutoff": self.split.cutoff}
-        metadata = {
+        run = f"{task.name}_model/{datetime.now(timezone.utc):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
+        heading = {"task": task.name, "cutoff": self.split.cutoff, "model": run}
+        metrics = heading | self.report
+        metadata = heading | {
             "categorical_features": task.categorical,
             "numeric_features": task.numeric,
             "target": task.label,
             "boosting": asdict(task.boosting),
-            "model": model_path,
         }
-        files.write_json(spark, f"{folder}/{task.name}_metrics.json", heading | self.report)
-        files.write_json(spark, _metadata_path(folder, task), heading | metadata)
+        self.model.save(spark, f"{folder}/{run}")
+        files.write_json(spark, f"{folder}/{run}/metrics.json", metrics)
+        files.publish_json(spark, f"{folder}/{run}/metadata.json", metadata)
+        files.write_json(spark, f"{folder}/{task.name}_metrics.json", metrics)
+        files.write_json(spark, f"{folder}/{task.name}_metadata.json", metadata)
 
 
 def fit_and_evaluate(task: Task, tables: Tables) -> TrainingRun:
     """Fit the baseline and the boosted trees on the earlier rows, and evaluate both on the later ones."""
     data = TrainingData.prepare(task, tables)
-    baseline, boosted = in_parallel(
-        data.train.sparkSession, [partial(Baseline.fit, data), partial(BoostedModel.fit, data)]
-    )
+    spark = data.train.sparkSession
+    baseline, boosted = in_parallel(spark, [partial(Baseline.fit, data), partial(BoostedModel.fit, data)])
     scores = boosted.score(baseline.score(data.test).withColumnRenamed("probability", "baseline"), "boosted")
-    scored = scores.unpivot(F.col(task.label).alias("label"), ["baseline", "boosted"], "model", "score")
-    metrics = materialize(binary_metrics(scored, ["model"]))
+    scored = scores.unpivot(F.col(task.label).alias("label"), MODELS, "model", "score")
+    # An unlabelled row counts for nothing, but keeps its model in the result when no rows are left to test on.
+    unlabelled = records_frame(spark, [(None, name, 0.0) for name in MODELS], "label int, model string, score double")
+    metrics = materialize(binary_metrics(scored.unionByName(unlabelled), ["model"]))
     return TrainingRun(task, data.split, boosted, metrics, metrics_document(metrics, "model"))
 
 
@@ -95,15 +102,19 @@ def train_models(tasks: Iterable[Task], tables: Tables, folder: str) -> Iterator
 
 def load_model(spark: SparkSession, task: Task, folder: str) -> BoostedModel:
     """The task's current model in a model folder."""
-    return BoostedModel.load(spark, f"{folder}/{files.read_json(spark, _metadata_path(folder, task))['model']}")
+    run = _current_run(spark, task, folder)
+    if run is None:
+        raise FileNotFoundError(f"There is no {task.name} model in {folder}; train one first.")
+    return BoostedModel.load(spark, run)
 
 
 def load_or_train(spark: SparkSession, task: Task, tables: Tables, folder: str) -> BoostedModel:
     """The saved model, trained on ``tables`` and saved first only if there is none."""
-    if not files.exists(spark, _metadata_path(folder, task)):
+    if _current_run(spark, task, folder) is None:
         train_model(task, tables, folder)
     return load_model(spark, task, folder)
 
 
-def _metadata_path(folder: str, task: Task) -> str:
-    return f"{folder}/{task.name}_metadata.json"
+def _current_run(spark: SparkSession, task: Task, folder: str) -> str | None:
+    metadata = files.last_match(spark, f"{folder}/{task.name}_model/*/metadata.json")
+    return metadata and metadata.removesuffix("/metadata.json")

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from stockwright.functions.dates import date_or_null
+from stockwright.sources.records import records_frame
 from stockwright.sources.schemas import Table
 
 DIALECT = {"header": True, "encoding": "UTF-8", "quote": '"', "escape": '"'}
@@ -35,7 +36,7 @@ def read_csv(spark: SparkSession, path: str, table: Table) -> DataFrame:
     options = {**DIALECT, "multiLine": True, "nullValue": uuid.uuid4().hex, "mode": "FAILFAST"}
     header = spark.read.options(**options).csv(path).columns
     if not header:
-        return spark.createDataFrame([], table.ddl)
+        return records_frame(spark, [], table.ddl)
     names = [HEADER_ALIASES.get(name, name) for name in header]
     if missing := [column for column in table.columns if column not in names]:
         raise ValueError(f"{path} lacks columns of {table.name}: {', '.join(missing)}")

@@ -16,9 +16,9 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from stockwright.sources import files
+from stockwright.sources.records import records_frame
 
 # A table is rewritten in one piece once it carries this many upserts.
 MAX_PATCHES = 24
@@ -81,12 +81,12 @@ class Version:
         """Whether the table exists, with or without rows."""
         return name in self.tables
 
-    def read(self, name: str, if_absent: StructType | str | None = None) -> DataFrame:
+    def read(self, name: str, if_absent: str | None = None) -> DataFrame:
         """The rows of a table. A missing table is an error, or empty if ``if_absent`` gives its schema."""
         if not self.has(name):
             if if_absent is None:
                 raise LookupError(f"There is no table {name} in {self.root}.")
-            return self.spark.read.schema(if_absent).parquet()
+            return records_frame(self.spark, [], if_absent)
         table = self.tables[name]
         rows = self._scan(table.schema, table.folders)
         if not table.patches:

@@ -34,7 +34,7 @@ def append_delivery(store: Store, po_export_lines: DataFrame, strict: bool = Fal
         outcome = F.col("outcome")
         counts = [F.count_if(outcome == name).alias(f"{name}_lines") for name in OUTCOMES]
         audit = judged.groupBy("file_name").agg(F.count("*").alias("lines_read"), *counts)
-        seen = version.read(SEEN_TABLE, if_absent=judged.select(LINE_IDENTITY).schema)
+        seen = version.read(SEEN_TABLE, if_absent=PO_EXPORT_LINES.ddl)
         unseen = judged.join(seen, LINE_IDENTITY, "left_anti")
         rejected = unseen.where(outcome != APPENDED).select(*PO_EXPORT_LINES.columns, "outcome")
         in_parallel(

@@ -20,7 +20,7 @@ from stockwright.plans import models
 from stockwright.plans.plain_sql import plain_sql
 from stockwright.sources.extracts import read_tables
 from tests.exact import average_precision, logistic_minimiser, roc_area, tree_shapley_values
-from tests.support import extracts, run_duckdb, values, write_folder
+from tests.support import day, extracts, run_duckdb, values, write_folder
 
 BOTH_TASKS = pytest.mark.parametrize("task", [DELAY, STOCKOUT], ids=lambda task: task.name)
 
@@ -208,6 +208,15 @@ def test_training_needs_both_labels(spark, task):
         training.fit_and_evaluate(task, extracts(spark))
 
 
+def test_without_test_rows_both_models_report_zeros(spark):
+    one_day = extracts(spark, purchase_orders=[{"actual_delivery_date": day(11)}])
+    run = training.fit_and_evaluate(replace(DELAY, boosting=replace(DELAY.boosting, trees=1)), one_day)
+    assert values(run.summary(), "model", "test_rows", "tp", "f1", "pr_auc") == [
+        ("baseline", 0, 0, 0, 0),
+        ("boosted", 0, 0, 0, 0),
+    ]
+
+
 def test_serving_as_trained_reproduces_the_held_out_scores(ask):
     served = ask(models.stockout_risk_scores_as_trained)
     both = served.merge(ask(models.stockout_boosted_holdout_scores))
