@@ -7,7 +7,7 @@ import json
 import sys
 from collections.abc import Callable, Iterable, Sequence
 from functools import partial
-from typing import NamedTuple
+from typing import NamedTuple, get_type_hints
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -42,7 +42,8 @@ def main(argv: Sequence[str] | None = None) -> int:
 
 def _query(spark: SparkSession, args: Arguments) -> None:
     """Run a named query."""
-    result = named_queries()[args.name](spark, args.input, **dict(args.param))
+    query = named_queries()[args.name]
+    result = query(spark, args.input, **_query_arguments(query, dict(args.param)))
     _deliver(in_reading_order(args.name, result) if args.sorted or not args.output else result, args)
 
 
@@ -150,7 +151,7 @@ def _parser() -> argparse.ArgumentParser:
     options = command("query", _query, "input", gives_rows=True)
     options.add_argument("name", choices=named_queries(), metavar="NAME")
     options.add_argument("--sorted", action="store_true", help="write the rows in the order they are shown in")
-    _add_pairs(options, "--param", "a text argument of the query, such as root_part_id or store")
+    _add_pairs(options, "--param", "an argument of the query, such as region, root_part_id or store")
     options = command("sql", _sql, "input", gives_rows=True)
     options.add_argument("text")
     _add_pairs(options, "--param", "the value of a :name marker")
@@ -188,6 +189,14 @@ def _add_pairs(parser: argparse.ArgumentParser, flag: str, meaning: str) -> None
     parser.add_argument(flag, type=pair, action="append", default=[], metavar="NAME=VALUE", help=meaning)
 
 
+def _query_arguments(query: Callable, texts: dict[str, str]) -> dict[str, object]:
+    """Read each ``--param`` as the number, flag or text that the query declares."""
+    kinds = get_type_hints(query)
+    if unknown := set(texts) - (set(kinds) - {"spark", "folder", "return"}):
+        raise SystemExit(f"{query.__name__} takes no parameter {', '.join(sorted(unknown))}.")
+    return {name: json.loads(text.lower()) if kinds[name] in (int, bool) else text for name, text in texts.items()}
+
+
 def _deliver(result: DataFrame, args: Arguments) -> None:
     if not args.output:
         result.show(truncate=60)

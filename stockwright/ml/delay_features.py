@@ -40,9 +40,19 @@ def orders_with_record(purchase_orders: DataFrame, *columns: str) -> DataFrame:
     return sums.withColumns(_record("dated_orders")).drop("orders", "late_orders", "dated_orders", "days_late")
 
 
-def training_features(purchase_orders: DataFrame, parts: DataFrame) -> DataFrame:
-    """One labelled row per delivered order. No row depends on an order placed after it."""
-    orders = orders_with_record(purchase_orders, "part_id", "quantity", "unit_price")
+def orders_with_known_record(purchase_orders: DataFrame, *columns: str) -> DataFrame:
+    """:func:`labelled_orders` with the supplier's record over deliveries placed and arrived before their day."""
+    known = daily_record(purchase_orders, counts_from="greatest(order_date, actual_delivery_date)")
+    return with_record_before(labelled_orders(purchase_orders, *columns), known)
+
+
+def training_features(purchase_orders: DataFrame, parts: DataFrame, known_outcomes_only: bool = False) -> DataFrame:
+    """One labelled row per delivered order. No row depends on an order placed after it.
+
+    The record does count earlier orders that arrived only later, unless ``known_outcomes_only`` is set.
+    """
+    with_record = orders_with_known_record if known_outcomes_only else orders_with_record
+    orders = with_record(purchase_orders, "part_id", "quantity", "unit_price")
     return orders.join(_part_inputs(parts), "part_id", "left").select(
         *ORDER_INPUTS, *calendar_inputs("order_date"), *RECORD, "delay_flag", "delay_days"
     )
@@ -54,13 +64,8 @@ def serving_features(purchase_orders: DataFrame, parts: DataFrame, suppliers: Da
 
 
 def known_outcome_features(purchase_orders: DataFrame) -> DataFrame:
-    """The supplier's record as it was known on the day of each delivered order.
-
-    :func:`training_features` counts every order placed earlier, even one that only arrived later. Here a
-    delivery counts once it has both been placed and arrived.
-    """
-    known = daily_record(purchase_orders, counts_from="greatest(order_date, actual_delivery_date)")
-    return with_record_before(labelled_orders(purchase_orders), known).selectExpr(
+    """The supplier's record as it was known on the day of each delivered order, so that no outcome leaks."""
+    return orders_with_known_record(purchase_orders).selectExpr(
         "po_id",
         "supplier_id",
         "order_date",

@@ -8,9 +8,9 @@ from stockwright.analytics import suppliers
 from stockwright.sources.extracts import read_tables
 
 
-def supplier_performance(spark: SparkSession, folder: str) -> DataFrame:
+def supplier_performance(spark: SparkSession, folder: str, region: str | None = None) -> DataFrame:
     """Every supplier's on-time rate, delay, actual lead time and reliability percentile."""
-    return suppliers.supplier_performance(**read_tables(spark, folder, "suppliers", "purchase_orders"))
+    return suppliers.supplier_performance(**read_tables(spark, folder, "suppliers", "purchase_orders"), region=region)
 
 
 def monthly_supplier_delivery(spark: SparkSession, folder: str) -> DataFrame:
@@ -18,9 +18,9 @@ def monthly_supplier_delivery(spark: SparkSession, folder: str) -> DataFrame:
     return suppliers.monthly_supplier_delivery(**read_tables(spark, folder, "purchase_orders"))
 
 
-def high_risk_suppliers(spark: SparkSession, folder: str) -> DataFrame:
+def high_risk_suppliers(spark: SparkSession, folder: str, count: int = 10) -> DataFrame:
     """The ten suppliers that are least often on time."""
-    return suppliers.high_risk_suppliers(**read_tables(spark, folder, "suppliers", "purchase_orders"))
+    return suppliers.high_risk_suppliers(**read_tables(spark, folder, "suppliers", "purchase_orders"), count=count)
 
 
 def supplier_regions(spark: SparkSession, folder: str) -> DataFrame:

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -23,6 +21,7 @@ from stockwright.streaming.sink import commit_each_batch, upsert_each_batch
 INVENTORY_SUMMARY = "live_inventory_summary"
 DAILY_MOVEMENTS = "daily_stock_movements"
 ALERTS = "safety_stock_alerts"
+WATCHED_PARTS = "watched_parts"
 BALANCES = "movement_balances"
 
 MOVEMENT = ["movement_id", "part_id", "moved_at", "change"]
@@ -52,19 +51,25 @@ def safety_stock_alert_stream(
     """Keep a table of the movements that take a part from above its safety stock to or below it.
 
     A part's balance starts from its last row in the stock book and never goes below zero. A late movement
-    takes its true place, which may raise or withdraw later alerts.
+    takes its true place, which may raise or withdraw later alerts. Starting balances and safety levels are
+    stored with the first batch, so a restart after the book has moved on does not shift them.
     """
-    levels = parts.where("safety_stock IS NOT NULL").select("part_id", "safety_stock")
-    watched = lookup(latest_stock(inventory).join(levels, "part_id"))
-    return commit_each_batch(stock_movements.where(MOVES_STOCK), store, ALERTS, partial(_apply_movements, watched))
+
+    def apply_batch(version: Version, batch: DataFrame) -> None:
+        if not version.has(WATCHED_PARTS):
+            levels = parts.where("safety_stock IS NOT NULL").select("part_id", "safety_stock")
+            version.replace(WATCHED_PARTS, latest_stock(inventory).join(levels, "part_id"))
+        _apply_movements(version, batch)
+
+    return commit_each_batch(stock_movements.where(MOVES_STOCK), store, ALERTS, apply_batch)
 
 
-def _apply_movements(watched: DataFrame, version: Version, batch: DataFrame) -> None:
+def _apply_movements(version: Version, batch: DataFrame) -> None:
     arrived = materialize(
         batch.withColumn("change", F.expr(f"if({IS_RECEIPT}, 1L, -1L) * quantity"))
         .select(MOVEMENT)
         .distinct()
-        .join(watched, "part_id")
+        .join(version.read(WATCHED_PARTS), "part_id")
         .where(utc_day("moved_at") > F.col("stock_date"))
         .selectExpr(*MOVEMENT, "safety_stock", "bigint(closing_stock) AS opening", "false AS was_alert")
     )

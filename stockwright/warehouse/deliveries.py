@@ -13,8 +13,9 @@ from stockwright.session import in_parallel
 from stockwright.sources.export_lines import MALFORMED, parse_export_lines
 from stockwright.sources.schemas import MASTERS, PO_EXPORT_LINES, PURCHASE_ORDERS
 from stockwright.sources.store import Store, Version
-from stockwright.warehouse.load import DUPLICATE, INVALID, ORPHAN, quarantine_of, with_rejection
+from stockwright.warehouse.load import quarantine_of
 from stockwright.warehouse.orders import append_orders
+from stockwright.warehouse.screening import DUPLICATE, INVALID, ORPHAN, with_rejection
 
 APPENDED = "appended"
 OUTCOMES = (MALFORMED, INVALID, ORPHAN, DUPLICATE, APPENDED)

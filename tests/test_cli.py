@@ -54,6 +54,13 @@ def test_a_query_can_be_written_in_reading_order(run, awkward_folder, tmp_path):
     assert rates.nunique() > 5 and rates.is_monotonic_decreasing
 
 
+def test_query_parameters_are_checked_and_typed(run, awkward_folder, tmp_path):
+    run("query", "high_risk_suppliers", input=awkward_folder, param="count=3", output=tmp_path / "out")
+    assert list(pd.read_parquet(tmp_path / "out").list_rank) == [1, 2, 3]
+    with pytest.raises(SystemExit, match="no parameter colour"):
+        run("query", "high_risk_suppliers", input=awkward_folder, param="colour=red")
+
+
 def test_csv_extracts_are_validated_loaded_changed_and_queried(spark, run, store, clean, dirty, tmp_path):
     csv, report = tmp_path / "csv", tmp_path / "report.txt"
     assert run("export", input=clean, output=csv)[0] == 0

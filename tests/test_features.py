@@ -33,6 +33,8 @@ def test_three_views_of_a_supplier_s_history(table):
     assert values(served, "po_id", *record) == [("e", 1 / 2, 2, 2)]
     known = delay_features.known_outcome_features(orders)
     assert values(known, "po_id", "known_orders") == [("a", 0), ("b", 0), ("c", 0), ("d", 1)]
+    strict = delay_features.training_features(orders, parts, known_outcomes_only=True)
+    assert values(strict, "po_id", "supplier_prior_orders") == values(known, "po_id", "known_orders")
 
 
 def test_removing_later_orders_changes_no_row(spark, awkward_folder):
