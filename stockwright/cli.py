@@ -20,11 +20,14 @@ from stockwright.session import build_session
 from stockwright.sources.csv_files import write_csv
 from stockwright.sources.extracts import read_table, read_tables
 from stockwright.sources.store import Store
+from stockwright.streaming.orders import csv_ingest_stream
+from stockwright.streaming.sink import catch_up
 from stockwright.warehouse import build, database, deliveries, export, load, orders, removal
 
 Arguments = argparse.Namespace
 FOLDER_HELP = {
     "input": "data folder with <table>.csv or <table>.parquet, or the root of a store",
+    "landing": "folder that CSV files are delivered to",
     "store": "root folder of the stored tables",
     "output": "folder to write to",
 }
@@ -71,6 +74,11 @@ def _append(spark: SparkSession, args: Arguments) -> None:
     _deliver(deliveries.append_delivery(Store(spark, args.store), lines, args.strict), args)
 
 
+def _ingest(spark: SparkSession, args: Arguments) -> None:
+    """Ingest the purchase-order CSV files that have landed since the last run."""
+    catch_up(csv_ingest_stream(Store(spark, args.store), args.landing))
+
+
 def _merge(spark: SparkSession, args: Arguments) -> None:
     """Merge po_changes into the stored orders and keep the monthly delivery table current."""
     store = Store(spark, args.store)
@@ -161,6 +169,7 @@ def _parser() -> argparse.ArgumentParser:
     options.add_argument("--replace", action="store_true", help="replace the stored tables instead of adding to them")
     options = command("append", _append, "input", "store", gives_rows=True)
     options.add_argument("--strict", action="store_true", help="fail on an unreadable order or promised date")
+    command("ingest", _ingest, "landing", "store")
     options = command("merge", _merge, "input", "store")
     options.add_argument("--batches", type=int, default=1, help="commit the feed in this many spans of time")
     command("remove-parts", _remove_parts, "input", "store", gives_rows=True)

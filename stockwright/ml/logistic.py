@@ -10,12 +10,12 @@ import numpy as np
 import pyarrow as pa
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.linalg import VectorUDT
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from stockwright.operators.checkpoints import materialize, materialize_measuring
 from stockwright.operators.joins import broadcast_limit, lookup
+from stockwright.session import new_work_folder
 
 INTERCEPT = -1
 MAX_ITERATIONS = 1_000
@@ -37,21 +37,20 @@ def fit_logistic(examples: DataFrame, width: int) -> DataFrame:
 
 
 def _fit_by_broadcast(examples: DataFrame, width: int) -> DataFrame:
-    # Spark's one-hot encoder keeps a name per slot in the schema. Reading a sparse vector from its JSON form
-    # builds it inside the JVM without them.
-    as_json = F.expr(f"to_json(named_struct('vector', struct(0 AS type, {width} AS size, slots AS indices, values)))")
-    vector = F.from_json(as_json, StructType().add("vector", VectorUDT()))["vector"]
-    rows, (total_weight,) = materialize_measuring(
-        examples.select("label", "weight", vector.alias("features")), F.sum("weight")
-    )
+    # Spark's one-hot encoder keeps a name per slot in the schema. Storing the examples in the layout of a sparse
+    # vector, and reading them back as one, needs neither those names nor Python workers.
+    spark, totals = examples.sparkSession, Observation()
+    folder = new_work_folder(spark, "examples")
+    vector = f"struct(0Y AS type, {width} AS size, CAST(slots AS array<int>) AS indices, values) AS features"
+    vectors = examples.selectExpr("label", "weight", vector)
+    vectors.observe(totals, F.sum("weight").alias("weight")).write.parquet(folder)
+    layout = examples.select("label", "weight").schema.add("features", VectorUDT())
     learner = LogisticRegression(
-        maxIter=MAX_ITERATIONS, regParam=1 / total_weight, standardization=False, weightCol="weight"
+        maxIter=MAX_ITERATIONS, regParam=1 / totals.get["weight"], standardization=False, weightCol="weight"
     )
-    model = learner.fit(rows)
+    model = learner.fit(spark.read.schema(layout).parquet(folder))
     coefficients = np.append(model.intercept, model.coefficients.toArray())
-    return rows.sparkSession.createDataFrame(
-        pa.table({"slot": np.arange(INTERCEPT, width), "coefficient": coefficients})
-    )
+    return spark.createDataFrame(pa.table({"slot": np.arange(INTERCEPT, width), "coefficient": coefficients}))
 
 
 def _fit_by_joins(examples: DataFrame) -> DataFrame:

@@ -13,6 +13,7 @@ from stockwright.functions.dates import calendar_inputs
 from stockwright.functions.windows import trailing_deviation, trailing_mean
 from stockwright.operators.checkpoints import materialize
 from stockwright.operators.medians import integer_medians
+from stockwright.operators.ranking import top_rows
 
 LABEL = "stockout_risk_within_14d"
 HORIZON_ROWS, DEMAND_ROWS, RECEIPT_ROWS = 14, 7, 14
@@ -49,14 +50,7 @@ def training_features(inventory: DataFrame, parts: DataFrame) -> DataFrame:
     A mean of fewer than two values is replaced by the median of the whole book.
     """
     days = stock_days(inventory, "closing_stock", *FLOWS)
-    recent = days.withColumns(
-        {
-            "demand_avg_7d": trailing_mean("consumed_quantity", day_by_day(), DEMAND_ROWS),
-            "demand_std_7d": trailing_deviation("consumed_quantity", day_by_day(), DEMAND_ROWS),
-            "receipt_avg_14d": trailing_mean("received_quantity", day_by_day(), RECEIPT_ROWS),
-        }
-    )
-    return _inputs(_with_label(recent, parts), days, LABEL)
+    return _inputs(_with_label(_with_recent_flows(days), parts), days, LABEL)
 
 
 def serving_features(inventory: DataFrame, parts: DataFrame, as_trained: bool = False) -> DataFrame:
@@ -66,8 +60,7 @@ def serving_features(inventory: DataFrame, parts: DataFrame, as_trained: bool =
     With ``as_trained`` they cover the last 7 and 14 rows, exactly as in :func:`training_features`.
     """
     if as_trained:
-        last_day = training_features(inventory, parts).where(F.col("stock_date") == latest_stock_date(inventory))
-        return last_day.join(parts.select("part_id"), "part_id").drop(LABEL)
+        return _recent_inputs(inventory, parts).where(F.col("stock_date") == latest_stock_date(inventory))
     return _whole_history_inputs(inventory, parts).drop("history_rows")
 
 
@@ -85,7 +78,7 @@ def feature_skew(inventory: DataFrame, parts: DataFrame) -> DataFrame:
 
     day = ["part_id", "stock_date"]
     served = _whole_history_inputs(inventory, parts).selectExpr(*day, "history_rows", *side("served"))
-    return served.join(training_features(inventory, parts).selectExpr(*day, *side("window")), day)
+    return served.join(_recent_inputs(inventory, parts).selectExpr(*day, *side("window")), day)
 
 
 def _with_label(days: DataFrame, parts: DataFrame) -> DataFrame:
@@ -94,6 +87,23 @@ def _with_label(days: DataFrame, parts: DataFrame) -> DataFrame:
     return ahead.join(_part_inputs(parts), "part_id", "left").withColumn(LABEL, label)
 
 
+def _with_recent_flows(days: DataFrame) -> DataFrame:
+    return days.withColumns(
+        {
+            "demand_avg_7d": trailing_mean("consumed_quantity", day_by_day(), DEMAND_ROWS),
+            "demand_std_7d": trailing_deviation("consumed_quantity", day_by_day(), DEMAND_ROWS),
+            "receipt_avg_14d": trailing_mean("received_quantity", day_by_day(), RECEIPT_ROWS),
+        }
+    )
+
+
+def _recent_inputs(inventory: DataFrame, parts: DataFrame) -> DataFrame:
+    """The training inputs of each known part's last row. Only the rows that its windows reach are sorted."""
+    days = stock_days(inventory, "closing_stock", *FLOWS)
+    last_rows = top_rows(days, [F.desc("stock_date")], max(DEMAND_ROWS, RECEIPT_ROWS) + 1, per=["part_id"])
+    return _inputs(_with_recent_flows(last_rows).where("list_rank = 1").join(_part_inputs(parts), "part_id"), days)
+
+
 def _whole_history_inputs(inventory: DataFrame, parts: DataFrame) -> DataFrame:
     history = (
         stock_days(inventory, "closing_stock", *FLOWS)

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from stockwright.sources import files
 from stockwright.sources.records import records_frame
 
-# A table is rewritten in one piece once it carries this many upserts.
+# This many upserts are folded into one. The rest of the table is only rewritten on request.
 MAX_PATCHES = 24
 
 
@@ -67,7 +67,7 @@ class Store:
 class Version:
     """One state of a store. Its writes are visible to its own reads at once, and to others on commit.
 
-    ``progress`` holds the last batch that each stream has applied, and is committed with the tables.
+    ``progress`` holds how far each stream has got, and is committed with the tables.
     """
 
     def __init__(self, store: Store, number: int, tables: dict[str, StoredTable], progress: dict[str, int]):
@@ -91,15 +91,9 @@ class Version:
         rows = self._scan(table.schema, table.folders)
         if not table.patches:
             return rows
-        patches = [
-            self._scan(f"{table.schema}, _deleted boolean", [folder]).withColumn("_patch", F.lit(number))
-            for number, folder in enumerate(table.patches)
-        ]
-        patched = reduce(DataFrame.unionByName, patches)
-        untouched = rows.join(patched, table.key, "left_anti").select(rows.columns)
-        newest_first = Window.partitionBy(*table.key).orderBy(F.desc("_patch"))
-        newest = patched.withColumn("_place", F.row_number().over(newest_first)).where("_place = 1 AND NOT _deleted")
-        return untouched.unionByName(newest.select(rows.columns))
+        patched = self._newest_patch_rows(table)
+        untouched = rows.join(self._scan(table.schema, table.patches), table.key, "left_anti")
+        return untouched.select(rows.columns).unionByName(patched.where("NOT _deleted").drop("_deleted"))
 
     def replace(self, name: str, rows: DataFrame) -> int:
         """Make ``rows`` the whole table, and return their number."""
@@ -131,7 +125,7 @@ class Version:
             table.patches.append(folder)
             table.key = list(key)
         if len(table.patches) >= MAX_PATCHES:
-            self.compact(name)
+            table.patches = [self._write(name, self._newest_patch_rows(table))[0]]
         return written
 
     def compact(self, name: str) -> int:
@@ -142,6 +136,14 @@ class Version:
         """Take a table out of the store, if it is there. Its files stay."""
         self.tables.pop(name, None)
 
+    def _newest_patch_rows(self, table: StoredTable) -> DataFrame:
+        patches = [
+            self._scan(f"{table.schema}, _deleted boolean", [folder]).withColumn("_patch", F.lit(number))
+            for number, folder in enumerate(table.patches)
+        ]
+        age = F.row_number().over(Window.partitionBy(table.key).orderBy(F.desc("_patch")))
+        return reduce(DataFrame.unionByName, patches).withColumn("_age", age).where("_age = 1").drop("_patch", "_age")
+
     def _scan(self, schema: str, folders: Sequence[str]) -> DataFrame:
         return self.spark.read.schema(schema).parquet(*[f"{self.root}/{folder}" for folder in folders])
 

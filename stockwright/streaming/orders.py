@@ -14,11 +14,13 @@ from stockwright.operators.joins import lookup, rows_with_keys
 from stockwright.sources.export_lines import malformed_lines, parse_export_lines
 from stockwright.sources.schemas import PO_CHANGES, PURCHASE_ORDERS
 from stockwright.sources.store import Store, Version
+from stockwright.sources.text_lines import number_lines, stream_text_files
 from stockwright.streaming.sink import commit_each_batch
 from stockwright.warehouse.orders import newer_changes, signed, update_delivery_counts
 
 EXPORTED_ORDERS = "exported_orders"
 MALFORMED_LINES = "malformed_export_lines"
+LAST_LINE_ID = "last_landed_line_id"
 FEED_ORDERS = "feed_orders"
 SUPPLIER_ON_TIME = "live_supplier_on_time"
 DELAY_SCORES = "order_change_delay_scores"
@@ -33,20 +35,19 @@ SUPPLIER_COUNTERS = {
 
 def export_ingest_stream(store: Store, po_export_lines: DataFrame) -> DataStreamWriter:
     """Keep one row per exported order: its line with the greatest ``line_id``, and how often it was seen."""
+    return commit_each_batch(po_export_lines, store, EXPORTED_ORDERS, _ingest_lines)
+
+
+def csv_ingest_stream(store: Store, landing_folder: str) -> DataStreamWriter:
+    """:func:`export_ingest_stream` straight from CSV files, whose lines are numbered as they land."""
 
     def ingest(version: Version, batch: DataFrame) -> None:
-        parsed = materialize(batch)
-        line = [*PURCHASE_ORDERS.columns, "file_name", "line_id"]
-        seen = parsed.where("po_id IS NOT NULL").selectExpr(*line, "1L AS times_seen")
-        if version.has(EXPORTED_ORDERS):
-            seen = seen.unionByName(rows_with_keys(version.read(EXPORTED_ORDERS), seen, ["po_id"]))
-        latest = seen.groupBy("po_id").agg(
-            F.max_by(F.struct(*line), "line_id").alias("line"), F.sum("times_seen").alias("times_seen")
-        )
-        version.upsert(EXPORTED_ORDERS, latest.select("line.*", "times_seen"), ["po_id"])
-        version.append(MALFORMED_LINES, malformed_lines(parsed))
+        last_id = version.progress.get(LAST_LINE_ID, 0)
+        lines = number_lines(batch, last_id + 1)
+        _ingest_lines(version, lines)
+        version.progress[LAST_LINE_ID] = last_id + lines.count()
 
-    return commit_each_batch(parse_export_lines(po_export_lines), store, EXPORTED_ORDERS, ingest)
+    return commit_each_batch(stream_text_files(store.spark, landing_folder), store, "csv_landing", ingest)
 
 
 def supplier_on_time_stream(store: Store, po_changes: DataFrame) -> DataStreamWriter:
@@ -91,3 +92,16 @@ def delay_scoring_stream(
         version.append(DELAY_SCORES, scores.select("change_id", "po_id", "supplier_id", *RECORD, "delay_probability"))
 
     return commit_each_batch(po_changes.where(f"{IS_OPEN} AND NOT is_deleted"), store, DELAY_SCORES, score)
+
+
+def _ingest_lines(version: Version, lines: DataFrame) -> None:
+    parsed = materialize(parse_export_lines(lines))
+    line = [*PURCHASE_ORDERS.columns, "file_name", "line_id"]
+    seen = parsed.where("po_id IS NOT NULL").selectExpr(*line, "1L AS times_seen")
+    if version.has(EXPORTED_ORDERS):
+        seen = seen.unionByName(rows_with_keys(version.read(EXPORTED_ORDERS), seen, ["po_id"]))
+    latest = seen.groupBy("po_id").agg(
+        F.max_by(F.struct(*line), "line_id").alias("line"), F.sum("times_seen").alias("times_seen")
+    )
+    version.upsert(EXPORTED_ORDERS, latest.select("line.*", "times_seen"), ["po_id"])
+    version.append(MALFORMED_LINES, malformed_lines(parsed))

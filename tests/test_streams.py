@@ -6,14 +6,17 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from stockwright.cli import main
 from stockwright.ml import delay_features, registry
 from stockwright.ml.tasks import TASKS
 from stockwright.plans import streams
 from stockwright.plans.plain_sql import plain_sql
 from stockwright.sources import files
-from stockwright.sources.extracts import read_tables
+from stockwright.sources.extracts import read_tables, stream_table
+from stockwright.streaming import orders, stock
+from stockwright.streaming.sink import catch_up
 from tests.awkward import awkward_tables
-from tests.support import arrow_table, assert_same_table, run_duckdb
+from tests.support import arrow_table, assert_same_table, instant, run_duckdb, values
 
 
 @pytest.fixture
@@ -66,6 +69,40 @@ def test_a_stream_ends_at_the_plain_answer(stormy_run, awkward_folder, query, fe
     assert_same_table(stormy_run(query, feed), expected)
 
 
+def test_a_late_receipt_withdraws_an_alert_and_a_newer_book_changes_nothing(spark, store, table, tmp_path):
+    (tmp_path / "stock_movements.parquet").mkdir()
+
+    def alerts_after(movement, closing_stock):
+        file = tmp_path / "stock_movements.parquet" / f"{movement['movement_id']}.parquet"
+        pq.write_table(arrow_table("stock_movements", [movement]), file)
+        feed = stream_table(spark, str(tmp_path), "stock_movements")
+        book = table("inventory", {"closing_stock": closing_stock})
+        catch_up(stock.safety_stock_alert_stream(store, feed, book, table("parts", {})))
+        return values(store.read(stock.ALERTS), "movement_id", "stock_before", "stock_after")
+
+    receipt = {"movement_id": 2, "moved_at": instant(4), "quantity": 3, "movement_type": "receipt"}
+    assert alerts_after({"movement_id": 1, "moved_at": instant(5), "quantity": 2}, closing_stock=12) == [(1, 12, 10)]
+    assert alerts_after(receipt, closing_stock=12) == []
+    assert alerts_after({"movement_id": 3, "moved_at": instant(3), "quantity": 50}, closing_stock=999) == [(3, 12, 0)]
+
+
+def test_landed_csv_files_are_numbered_across_splits_and_runs(store, tmp_path, settings):
+    settings({"spark.sql.files.maxPartitionBytes": "1000"})
+    (tmp_path / "landing").mkdir()
+
+    def land(name, *lines):
+        (tmp_path / "landing" / name).write_text("\n".join(["header", *lines]) + "\n")
+        main(["ingest", f"--landing={tmp_path / 'landing'}", f"--store={store.root}"])
+
+    land("z.csv", *(f"O{number % 2},S1,P1,2026-01-01,2026-01-02,,{number},1,open" for number in range(100)))
+    land("a.csv", "", "made-up damage", "O0,S1,P1,2026-01-01,2026-01-02,,777,1,open")
+    assert values(store.read(orders.EXPORTED_ORDERS), "po_id", "quantity", "file_name", "line_id", "times_seen") == [
+        ("O0", 777, "a.csv", 105, 51),
+        ("O1", 99, "z.csv", 101, 50),
+    ]
+    assert values(store.read(orders.MALFORMED_LINES)) == [(104, "a.csv", 3, "made-up damage")]
+
+
 def test_streamed_scores_equal_batch_scores(spark, stormy_run, awkward_folder, tmp_path, settings, few_trees):
     settings({registry.MODEL_FOLDER_SETTING: str(tmp_path / "models")})
     model = registry.saved_model(spark, TASKS["delay"], awkward_folder)
