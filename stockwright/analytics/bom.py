@@ -22,16 +22,12 @@ PATH_SEPARATOR = " -> "
 
 def usable_links(bom: DataFrame) -> DataFrame:
     """The graph: each pair of different ids with a positive quantity once, with its largest quantity."""
-    return materialize(
-        bom.where("parent_part_id <> child_part_id AND quantity_required > 0")
-        .groupBy(F.col("parent_part_id").alias("parent"), F.col("child_part_id").alias("child"))
-        .agg(F.max("quantity_required").alias("quantity"))
-    )
+    return materialize(_usable_rows(bom).groupBy("parent", "child").agg(F.max("quantity").alias("quantity")))
 
 
 def bom_tree(bom: DataFrame, parts: DataFrame, root_part_id: str) -> DataFrame:
     """One row per path below one root, with the quantity and cost that one unit of the root needs along it."""
-    return _describe_paths(paths.paths_from(usable_links(bom), root_part_id), parts)
+    return _describe_paths(paths.paths_from(_usable_rows(bom), root_part_id), parts)
 
 
 def tree_nodes(tree: DataFrame) -> DataFrame:
@@ -178,6 +174,11 @@ def supplier_exposure(bom: DataFrame, parts: DataFrame, suppliers: DataFrame, pu
     return ranked.select("product_id", "supplier_id", *measures, F.col("risk_rank").cast("int"))
 
 
+def _usable_rows(bom: DataFrame) -> DataFrame:
+    usable = bom.where("parent_part_id <> child_part_id AND quantity_required > 0")
+    return usable.selectExpr("parent_part_id AS parent", "child_part_id AS child", "quantity_required AS quantity")
+
+
 def _describe_paths(found: DataFrame, parts: DataFrame) -> DataFrame:
     return found.join(parts, F.col("target") == F.col("part_id")).select(
         F.col("source").alias("root_part_id"),

@@ -17,35 +17,36 @@ BYTES_PER_VALUE = 16
 
 
 class Measured(NamedTuple):
-    """A materialized frame, its number of rows, and whether its bytes are under the broadcast limit."""
+    """A materialized ``frame``, and the ``rows`` of it to join with: marked for broadcast if they are small."""
 
     frame: DataFrame
+    join_side: DataFrame
     rows: int
     is_small: bool
     first_column_range: list
 
-    @property
-    def join_side(self) -> DataFrame:
-        return F.broadcast(self.frame) if self.is_small else self.frame
-
 
 def broadcast_limit(spark: SparkSession) -> int:
     """The bytes up to which data that grows with the input may be sent to every executor."""
     return int(spark.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
 
 
-def measured(frame: DataFrame) -> Measured:
-    """Materialize a frame of plain columns and measure it in the same pass."""
-    texts = [f"coalesce(octet_length(`{name}`), 0)" for name, kind in frame.dtypes if kind == "string"]
-    row_bytes = " + ".join([f"{BYTES_PER_VALUE * len(frame.columns)}L", *texts])
+def measured(frame: DataFrame, joined: str = "true") -> Measured:
+    """Materialize a frame and, in the same pass, measure the rows that meet the condition ``joined``."""
+    row_bytes = " + ".join(_bytes_of(f"`{name}`", kind) for name, kind in frame.dtypes)
     stored, (rows, size, *bounds) = materialize_measuring(
-        frame, F.count("*"), F.expr(f"coalesce(sum({row_bytes}), 0)"), F.min(frame[0]), F.max(frame[0])
+        frame,
+        F.expr(f"count_if({joined})"),
+        F.expr(f"coalesce(sum(if({joined}, {row_bytes}, 0)), 0)"),
+        F.min(frame[0]),
+        F.max(frame[0]),
     )
-    return Measured(stored, rows, size < broadcast_limit(frame.sparkSession), bounds)
+    side, is_small = stored.where(joined), size < broadcast_limit(frame.sparkSession)
+    return Measured(stored, F.broadcast(side) if is_small else side, rows, is_small, bounds)
 
 
 def lookup(frame: DataFrame) -> DataFrame:
-    """Prepare a frame of plain columns to be the right side of a join against a large table.
+    """Prepare a frame to be the right side of a join against a large table.
 
     If it proves small it is broadcast, and the large table is not shuffled. Otherwise both sides are
     shuffled afresh, which lets Spark split hot keys; it cannot do that when one side comes straight from an
@@ -67,3 +68,10 @@ def rows_with_keys(table: DataFrame, wanted: DataFrame, key: Sequence[str]) -> D
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """The rows of one or more frames with the same column names."""
     return reduce(DataFrame.unionByName, frames)
+
+
+def _bytes_of(column: str, kind: str) -> str:
+    """SQL for the approximate size of a value: a fixed part, plus its length as text if that can vary."""
+    if kind.startswith(("string", "binary", "array", "map", "struct")):
+        return f"{BYTES_PER_VALUE}L + coalesce(octet_length(string({column})), 0)"
+    return f"{BYTES_PER_VALUE}L"

@@ -43,11 +43,7 @@ def database_publish(spark: SparkSession, folder: str) -> DataFrame:
     A local session without that setting tries the job out on a new embedded Derby database, which only its
     own process sees.
     """
-    url = spark.conf.get(JDBC_URL_SETTING, None)
-    if not url:
-        if not is_local(spark):
-            raise RuntimeError(f"Set {JDBC_URL_SETTING} to a database that all executors reach.")
-        url = f"jdbc:derby:{urlparse(new_work_folder(spark, 'database')).path};create=true"
+    url = spark.conf.get(JDBC_URL_SETTING, None) or _trial_database_url(spark)
     published = database.publish_tables(spark, database.Database(url), load.loadable_rows(read_tables(spark, folder)))
     return records_frame(spark, published, ddl_of(database.Published))
 
@@ -86,6 +82,15 @@ def monthly_delivery_incremental_refresh(spark: SparkSession, folder: str) -> Da
     return store.read(orders.MONTHLY_DELIVERY)
 
 
+def _trial_database_url(spark: SparkSession) -> str:
+    if not is_local(spark):
+        raise RuntimeError(f"Set {JDBC_URL_SETTING} to a database that all executors reach.")
+    path = urlparse(new_work_folder(spark, "database")).path
+    # Derby would otherwise leave its log in the working directory.
+    spark._jvm.java.lang.System.setProperty("derby.stream.error.field", "java.lang.System.err")
+    return f"jdbc:derby:{path};create=true"
+
+
 def _new_store(spark: SparkSession) -> Store:
     return Store(spark, new_work_folder(spark, "store"))
 
