@@ -5,6 +5,8 @@ Windows count a part's rows, not calendar days. A part has at most one row a day
 
 from __future__ import annotations
 
+import datetime
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -44,13 +46,15 @@ def label_coverage(inventory: DataFrame, parts: DataFrame) -> DataFrame:
     )
 
 
-def training_features(inventory: DataFrame, parts: DataFrame) -> DataFrame:
+def training_features(inventory: DataFrame, parts: DataFrame, fill_until: datetime.date | None = None) -> DataFrame:
     """One labelled row per part and day, with demand and receipts over the rows before it.
 
-    A mean of fewer than two values is replaced by the median of the whole book.
+    A mean of fewer than two values is replaced by the median of the whole book, or of its days up to
+    ``fill_until`` to keep the test period out of it.
     """
     days = stock_days(inventory, "closing_stock", *FLOWS)
-    return _inputs(_with_label(_with_recent_flows(days), parts), days, LABEL)
+    fill_from = days if fill_until is None else days.where(F.col("stock_date") <= fill_until)
+    return _inputs(_with_label(_with_recent_flows(days), parts), fill_from, LABEL)
 
 
 def serving_features(inventory: DataFrame, parts: DataFrame, as_trained: bool = False) -> DataFrame:

@@ -24,6 +24,11 @@ def executive_kpis(spark: SparkSession, folder: str) -> DataFrame:
     return overview.executive_kpis(**read_tables(spark, folder, "suppliers", "parts", "purchase_orders", "inventory"))
 
 
+def executive_kpi_tiles(spark: SparkSession, folder: str) -> DataFrame:
+    """The headline figures as captioned text for a front page."""
+    return overview.kpi_tiles(executive_kpis(spark, folder))
+
+
 def parts_catalog(spark: SparkSession, folder: str) -> DataFrame:
     """The item master in id order, marking possible bill-of-materials roots."""
     return overview.parts_catalog(**read_tables(spark, folder, "parts"))

@@ -53,6 +53,8 @@ def test_the_label_looks_exactly_fourteen_rows_ahead_and_demand_seven_back(table
     rows = stockout_features.training_features(book, parts).orderBy("stock_date").collect()
     assert [row[stockout_features.LABEL] for row in rows] == [0, *[1] * 14, 0]
     assert [rows[place].demand_avg_7d for place in (0, 1, 2, 15)] == [8.5, 8.5, 1.5, 12]
+    filled_early = stockout_features.training_features(book, parts, fill_until=day(6))
+    assert filled_early.orderBy("stock_date").first().demand_avg_7d == 2
     assert values(stockout_features.serving_features(book, parts), "demand_avg_7d") == [8.5]
     assert values(stockout_features.serving_features(book, parts, as_trained=True)) == [rows[-1][:-1]]
 

@@ -6,8 +6,8 @@ from stockwright.plans import loading
 from stockwright.quality import reports, validation
 from stockwright.sources.extracts import read_tables
 from stockwright.sources.schemas import BOM, PARTS, PO_EXPORT_LINES, PURCHASE_ORDERS
-from stockwright.warehouse import deliveries, load, orders, removal
-from tests.support import day, extracts, values
+from stockwright.warehouse import deliveries, load, orders, removal, screening
+from tests.support import day, extracts, final_plan, values
 
 
 def test_the_report_lists_issues_by_table_or_passes(spark, tmp_path):
@@ -46,6 +46,14 @@ def test_rejections_carry_downward_and_are_quarantined(spark, store):
     assert store.read(load.AUDIT_TABLE).count() == 6
 
 
+def test_one_link_sent_with_thousands_of_quantities_keeps_the_largest(spark):
+    tables = extracts(spark, bom=[{"quantity_required": Decimal(number)} for number in range(1, 3001)])
+    screened = screening.screen(tables["bom"], BOM, tables)
+    assert values(screened.accepted) == [("P2", "P1", 3000)]
+    assert sum(values(screened.rejected, "copies")) == 3000
+    assert "Window" not in final_plan(screened.rejected)
+
+
 def test_appending_keeps_rows_and_ids_and_replacing_starts_again(spark, store):
     load.load_extracts(store, extracts(spark))
     more = extracts(spark, inventory=[{"stock_date": day(0)}], bom=[{"quantity_required": Decimal(5)}])

@@ -16,7 +16,7 @@ from stockwright.sources.extracts import read_tables, stream_table
 from stockwright.streaming import orders, stock
 from stockwright.streaming.sink import catch_up
 from tests.awkward import awkward_tables
-from tests.support import arrow_table, assert_same_table, instant, run_duckdb, values
+from tests.support import arrow_table, assert_same_table, instant, run_duckdb, values, write_folder
 
 
 @pytest.fixture
@@ -69,6 +69,15 @@ def test_a_stream_ends_at_the_plain_answer(stormy_run, awkward_folder, query, fe
     assert_same_table(stormy_run(query, feed), expected)
 
 
+def test_a_flood_of_one_row_is_thinned_before_it_reaches_the_state(spark, store, tmp_path):
+    feed = stream_table(spark, write_folder(tmp_path / "feed", {"stock_movements": [{}] * 50_000}), "stock_movements")
+    query = stock.daily_movements_stream(store, feed).trigger(availableNow=True).start()
+    query.awaitTermination()
+    (dedupe,) = [step for step in query.recentProgress[0].stateOperators if step.operatorName == "dedupe"]
+    assert dedupe.customMetrics["numDroppedDuplicateRows"] < 10
+    assert values(store.read(stock.DAILY_MOVEMENTS), "movement_count") == [1]
+
+
 def test_a_late_receipt_withdraws_an_alert_and_a_newer_book_changes_nothing(spark, store, table, tmp_path):
     (tmp_path / "stock_movements.parquet").mkdir()
 
