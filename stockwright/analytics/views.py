@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stockwright.analytics.inventory import SUMMARY_SQL
 from stockwright.analytics.suppliers import DELIVERY_RECORD_SQL, MONTHLY_DELIVERY_SQL, PERFORMANCE_SQL
-from stockwright.sources.extracts import Tables
 from stockwright.sources.schemas import EXTRACTS
 
 VIEWS = {
@@ -19,14 +18,11 @@ VIEWS = {
 }
 
 
-def publish_views(spark: SparkSession, tables: Tables | None = None) -> None:
-    """Create or replace the three views in this session, after giving ``tables`` their names.
+def publish_views(spark: SparkSession) -> None:
+    """Create or replace the three views in this session, over the tables that it knows by their usual names.
 
-    A view is kept as SQL text over table names, so it shows what those tables hold when it is queried.
-    Tables that are not passed in are looked up in the session's catalog.
+    A view is kept as SQL text, so it shows what those tables hold when it is queried.
     """
-    for name, rows in (tables or {}).items():
-        rows.createOrReplaceTempView(name)
     names = {table.name: table.name for table in EXTRACTS}
     for view, query in VIEWS.items():
         spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {view} AS {query.format(**names)}")

@@ -18,7 +18,7 @@ from stockwright.plans.catalog import in_reading_order, named_queries
 from stockwright.quality.validation import validate
 from stockwright.session import build_session
 from stockwright.sources.csv_files import write_csv
-from stockwright.sources.extracts import read_table, read_tables
+from stockwright.sources.extracts import read_table, read_tables, register_tables
 from stockwright.sources.store import Store
 from stockwright.streaming.orders import csv_ingest_stream
 from stockwright.streaming.sink import catch_up
@@ -52,7 +52,8 @@ def _query(spark: SparkSession, args: Arguments) -> None:
 
 def _sql(spark: SparkSession, args: Arguments) -> None:
     """Answer SQL over the six tables and the three views."""
-    publish_views(spark, read_tables(spark, args.input))
+    register_tables(spark, args.input)
+    publish_views(spark)
     _deliver(run_sql(spark, args.text, dict(args.param)), args)
 
 

@@ -97,6 +97,7 @@ def _with_gradient(slots: DataFrame, rows: DataFrame) -> DataFrame:
 
 def _line_search(entries: DataFrame, slots: DataFrame) -> tuple[DataFrame, float]:
     """The step along the direction at which the objective stops falling, and the rows after that step."""
+    # A group is one example, which has one entry per input column.
     rows, loss_slopes = materialize_measuring(
         entries.join(lookup(slots.select("slot", "coefficient", "direction")), "slot")
         .groupBy("row", "label", "weight")

@@ -30,9 +30,10 @@ def numeric_scaling(rows: DataFrame, columns: Sequence[str], training: Column) -
     ``test_min`` and ``test_max`` show how far the other rows reach on that scale.
     """
     counts = materialize(value_counts(rows.withColumn("is_train", training), columns, by=["is_train"]))
+    one_median_per_column = F.broadcast(exact_medians(counts.where("is_train")))
     # Moments are taken about the median. That keeps them accurate, and exactly 0 for a constant column.
     return (
-        counts.join(F.broadcast(exact_medians(counts.where("is_train"))), "column_name", "left")
+        counts.join(one_median_per_column, "column_name", "left")
         .selectExpr("*", "coalesce(median, 0) AS fill_value", "if(is_train, count, 0) AS weight")
         .selectExpr("*", "coalesce(value - fill_value, 0) AS shift")
         .groupBy(F.col("column_name").alias("feature"), "fill_value")

@@ -29,7 +29,7 @@ def split_summary(rows: DataFrame, task: Task) -> DataFrame:
     """The task's name and the fields of :class:`TimeSplit` as one row, or none if there are no rows.
 
     The cutoff is the interpolated 0.8 quantile of the dates, rounded down so that no day is split. It is
-    found from the number of rows per day, in whole-number arithmetic.
+    found in whole-number arithmetic from the number of rows per day, so its windows hold only a calendar.
     """
     days = rows.groupBy(F.col(task.date).alias("day")).agg(
         F.count("*").alias("size"), F.sum(task.label).alias("positives")

@@ -26,6 +26,7 @@ def exact_medians(counts: DataFrame, slices: Column | None = None) -> DataFrame:
     the counts, which should be materialized unless ``slices`` says how to band the values.
     """
     counts = counts.where("value IS NOT NULL")
+    # One row per column, so always small enough to broadcast.
     sizes = counts.groupBy("column_name").agg(F.sum("count").alias("size"))
     rows = counts if slices is None else Sliced(counts.withColumn(SLICE, slices))
     return (

@@ -42,6 +42,7 @@ def slice_evenly(frame: DataFrame, columns: Sequence[str], keys_like: DataFrame
     spark, rows = frame.sparkSession, keys.count()
     partitions = task_count(spark, rows, MIN_ROWS_PER_TASK, MAX_ROWS_PER_TASK)
     partitions = min(partitions, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    # The keys picked grow with the number of partitions, not with the rows.
     spacing = rows // (partitions * SLICES_PER_PARTITION * KEYS_PER_SLICE) + 1
     cut_count, cut_text = (
         keys.where(F.pmod(F.xxhash64(key), F.lit(spacing)) == 0)

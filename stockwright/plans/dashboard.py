@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stockwright.analytics import overview, views
 from stockwright.operators.joins import union_all
-from stockwright.sources.extracts import read_tables
+from stockwright.sources.extracts import read_tables, register_tables
 
 VIEW_MEASURES = {
     "supplier_performance": "total_orders",
@@ -41,7 +41,8 @@ def newest_open_orders(spark: SparkSession, folder: str) -> DataFrame:
 
 def reporting_views_publish(spark: SparkSession, folder: str) -> DataFrame:
     """Publish the three reporting views, and return a control total of each."""
-    views.publish_views(spark, read_tables(spark, folder, "suppliers", "parts", "purchase_orders", "inventory"))
+    register_tables(spark, folder, "suppliers", "parts", "purchase_orders", "inventory")
+    views.publish_views(spark)
     return union_all(
         views.run_sql(
             spark, VIEW_TOTALS_SQL, {"view": view, "measure": measure}

@@ -33,6 +33,21 @@ def read_tables(spark: SparkSession, folder: str, *names: str) -> dict[str, Data
     return {name: read_table(spark, folder, name) for name in names or [table.name for table in EXTRACTS]}
 
 
+def register_tables(spark: SparkSession, folder: str, *names: str) -> None:
+    """Make the named tables, or the six extracts, available to SQL in this session.
+
+    A Parquet table is listed anew by every query, so files added later are seen. CSV files and stored tables
+    are taken as they are now; register them again after a change.
+    """
+    for name in names or [table.name for table in EXTRACTS]:
+        path = f"{folder}/{name}.parquet"
+        if files.exists(spark, path):
+            columns, quoted_path = ", ".join(TABLES[name].columns), path.replace("`", "``")
+            spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {name} AS SELECT {columns} FROM parquet.`{quoted_path}`")
+        else:
+            read_table(spark, folder, name).createOrReplaceTempView(name)
+
+
 def stream_table(spark: SparkSession, folder: str, name: str, files_per_batch: int = 1000) -> DataFrame:
     """The Parquet files of a table as a stream: those already there, then each one that lands."""
     reader = spark.readStream.schema(TABLES[name].ddl).option("maxFilesPerTrigger", files_per_batch)

@@ -3,7 +3,8 @@
 from decimal import Decimal
 
 from stockwright.analytics import demand, inventory, ledger, overview, shortages, suppliers, views
-from tests.support import day, extracts, instant, values
+from stockwright.sources.extracts import register_tables
+from tests.support import day, instant, sound_rows, values, write_folder
 
 
 def deliveries(supplier_id, *delays):
@@ -91,10 +92,16 @@ def test_days_without_sales_count_as_zero_demand(table):
     ]
 
 
-def test_a_view_shows_what_its_table_holds_when_it_is_queried(spark, table):
-    views.publish_views(spark, extracts(spark))
-    query = "SELECT total_orders FROM supplier_performance WHERE supplier_id = :id"
-    assert values(views.run_sql(spark, query, {"id": "S1"})) == [(1,)]
+def test_a_view_shows_what_its_table_holds_when_it_is_queried(spark, table, tmp_path):
+    def orders_of(supplier_id):
+        query = "SELECT total_orders FROM supplier_performance WHERE supplier_id = :id"
+        return values(views.run_sql(spark, query, {"id": supplier_id}), "total_orders")
+
+    register_tables(spark, write_folder(tmp_path, sound_rows()))
+    views.publish_views(spark)
+    assert orders_of("S1") == [1]
+    write_folder(tmp_path, sound_rows() | {"purchase_orders": deliveries("S1", 0, 1)})
+    assert orders_of("S1") == [2]
     table("purchase_orders", *deliveries("S1", 0, 1, 2)).createOrReplaceTempView("purchase_orders")
-    assert values(views.run_sql(spark, query, {"id": "S1"})) == [(3,)]
-    assert values(views.run_sql(spark, query, {"id": "S1' OR 'x' = 'x"})) == []
+    assert orders_of("S1") == [3]
+    assert orders_of("S1' OR 'x' = 'x") == []
