@@ -20,6 +20,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def full_uri(spark: SparkSession, path: str) -> str:
+    """The absolute, escaped URI of a path, which means the same place in every process."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toUri().toASCIIString()
+
+
 def last_match(spark: SparkSession, pattern: str) -> str | None:
     """The path that sorts last among those matching a glob pattern."""
     file_system, location = _locate(spark, pattern)
@@ -45,16 +51,21 @@ def read_text(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
-def write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Create a small UTF-8 file, or give an existing one new content."""
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Create a small file, or give an existing one new content."""
     file_system, location = _locate(spark, path)
     stream = file_system.create(location, True)
     try:
-        stream.write(text.encode())
+        stream.write(content)
     finally:
         stream.close()
 
 
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small UTF-8 file, or give an existing one new content."""
+    write_bytes(spark, path, text.encode())
+
+
 def read_json(spark: SparkSession, path: str) -> Any:
     """The content of a JSON document."""
     return json.loads(read_text(spark, path))
