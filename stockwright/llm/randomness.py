@@ -14,6 +14,8 @@ from itertools import groupby, pairwise
 from string import ascii_lowercase, ascii_uppercase, digits
 from typing import NamedTuple
 
+import numpy as np
+
 # Alphabets in value order, smallest first.
 ENCODINGS = {
     "base16": digits + "abcdef",
@@ -62,13 +64,16 @@ def run_battery(token: str, encoding: str) -> Battery:
 
 
 def noncentral_chi2_cdf(value: float, freedom: int, shift: float) -> float:
-    """The noncentral chi-squared distribution function, in Sankaran's normal approximation (Biometrika, 1963)."""
-    mean, half_variance = freedom + shift, freedom + 2 * shift
-    power = 1 - 2 * mean * (freedom + 3 * shift) / (3 * half_variance**2)
-    spread, bend = half_variance / mean**2, (power - 1) * (1 - 3 * power)
-    centre = 1 + power * spread * (power - 1 - (2 - power) * bend * spread / 2)
-    score = ((value / mean) ** power - centre) / (power * math.sqrt(2 * spread) * (1 + bend * spread / 2))
-    return math.erfc(-score / math.sqrt(2)) / 2
+    """The noncentral chi-squared distribution function, by Ding's series (Applied Statistics, 1992)."""
+    if value <= 0:
+        return 0.0
+    steps = np.arange(1, value / 2 + 6 * math.sqrt(value) + 20)
+
+    def poisson_terms(mean: float, first: float) -> np.ndarray:
+        first_log = first * math.log(mean) - mean - math.lgamma(first + 1)
+        return np.exp(np.cumsum(np.append(first_log, np.log(mean / (first + steps)))))
+
+    return min(float(poisson_terms(value / 2, freedom / 2) @ np.cumsum(poisson_terms(shift / 2, 0))), 1.0)
 
 
 def discoveries(p_values: Sequence[float], weights: Sequence[float], rate: float) -> list[int]:
