@@ -70,7 +70,7 @@ def _winnowed(docs: DataFrame, min_lines: int, min_chars: int) -> DataFrame:
     lines = docs.select(document_key().alias("doc"), F.filter(described, lambda line: line["chars"] > 0).alias("lines"))
 
     def window_minimum(_: Column, first: Column) -> Column:
-        window = F.slice("hashes", first + 1, F.get(_run_lengths(first, min_lines, min_chars), 0))
+        window = _stretch("hashes", first, F.get(_run_lengths(first, min_lines, min_chars), 0))
         return first + F.array_position(window, F.array_min(window)).cast("int") - 1
 
     fingerprints = F.array_distinct(F.array_compact(F.transform("hashes", window_minimum)))
@@ -80,7 +80,7 @@ def _winnowed(docs: DataFrame, min_lines: int, min_chars: int) -> DataFrame:
 
 def _repeated_runs(winnowed: DataFrame, min_lines: int, min_chars: int) -> DataFrame:
     """The ``run`` hash and the ``lines`` of every short run around a fingerprint that occurs again."""
-    hashes, places = F.col("hashes"), F.col("places")
+    hashes = F.col("hashes")
     located = F.transform("fingerprints", lambda at: F.struct(at.alias("at"), hashes[at].alias("fingerprint")))
     positions = winnowed.select("doc", F.inline(located))
     repeated = lookup(positions.groupBy("fingerprint").count().where("count > 1").select("fingerprint"))
@@ -96,11 +96,11 @@ def _repeated_runs(winnowed: DataFrame, min_lines: int, min_chars: int) -> DataF
     # A run's start and length are one number until here, because array_distinct is quadratic on structs.
     def described(code: Column) -> Column:
         first, length = F.floor(code / min_lines).cast("int"), (code % min_lines + 1).cast("int")
-        run = F.xxhash64(F.slice(hashes, first + 1, length), F.slice("chars", first + 1, length))
-        return F.struct(run.alias("run"), F.slice(places, first + 1, length).alias("lines"))
+        run = F.xxhash64(_stretch("hashes", first, length), _stretch("chars", first, length))
+        return F.struct(run.alias("run"), _stretch("places", first, length).alias("lines"))
 
     runs = F.transform(F.array_distinct(F.flatten(F.transform("seeds", extended))), described)
-    seeded = winnowed.join(lookup(seeds), "doc").withColumn("filled_lines", F.size(places))
+    seeded = winnowed.join(lookup(seeds), "doc").withColumn("filled_lines", F.size(hashes))
     return materialize(seeded.select("doc", "filled_lines", F.inline(runs)))
 
 
@@ -126,7 +126,12 @@ def _run_lengths(first: Column, min_lines: int, min_chars: int) -> Column:
     """The numbers of lines, up to ``min_lines``, that make a run from the non-blank line ``first`` on."""
 
     def is_run(length: Column) -> Column:
-        chars = F.aggregate(F.slice("chars", first + 1, length), length - 1, lambda total, line: total + line)
+        chars = F.aggregate(_stretch("chars", first, length), length - 1, lambda total, line: total + line)
         return (first + length <= F.size("chars")) & ((length == min_lines) | (chars >= min_chars))
 
     return F.filter(F.sequence(F.lit(1), F.lit(min_lines)), is_run)
+
+
+def _stretch(array: str, first: Column, length: Column) -> Column:
+    """Consecutive elements. Inside a lambda, ``slice`` copies the whole array, which is quadratic in a long text."""
+    return F.transform(F.array_repeat(first, length), lambda start, step: F.get(array, start + step))

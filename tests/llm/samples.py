@@ -39,7 +39,7 @@ def odd_rows() -> list[tuple]:
         (906, prose(906, 40), None, None),
         (907, prose(907, 20)),
         (907, prose(908, 20)),
-        (-5, "Ünïcode İstanbul ΟΔΟΣ 😀 non breaking é <|endoftext|> it's 12\x1c34"),
+        (-5, "Ünïcode İstanbul ΟΔΟΣ 😀 non\xa0breaking e\u0301 <|endoftext|> it's 12\x1c34"),
         (2**62, "\n".join(prose(1000 + line, 20) for line in range(3000))),
     ]
 

@@ -44,6 +44,12 @@ def test_a_passage_in_very_many_documents_stays_in_the_first(spark):
     }
 
 
+def test_a_text_of_very_many_lines(spark):
+    half = "\n".join(map(str, range(100_000)))
+    found = dedup_lines(corpus(spark, [(1, f"{half}\n{half}")]))
+    assert bag(found, "text", "n_lines") == {(half, 200_000): 1}
+
+
 def test_odd_rows_pass_and_emptied_documents_go(spark):
     long_text = odd_rows()[-1][1]
     later = [(None, f"{long_text}\nnew end"), (2**62 + 1, f"\n{long_text}\n")]
