@@ -6,7 +6,7 @@ import re
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import ThreadPoolExecutor, wait
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -26,10 +26,6 @@ SESSION_SETTINGS = {
     # Iterative jobs build the same small plans many times: keep their compiled code and skip call-site capture.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
-    # Streams remember every id they have seen, which outgrows the heap.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
 }
 
 
@@ -53,8 +49,10 @@ def shared_folder(spark: SparkSession) -> str:
     if not folder:
         if not is_local(spark):
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
-        folder = tempfile.mkdtemp(prefix="stockwright-")
-    if not context.getCheckpointDir():
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="stockwright-"))
+        # Spark adds a subfolder of its own, and that is what later calls get to see.
+        folder = context.getCheckpointDir()
+    elif not context.getCheckpointDir():
         context.setCheckpointDir(folder)
     return folder.rstrip("/")
 
@@ -65,11 +63,26 @@ def new_work_folder(spark: SparkSession, purpose: str) -> str:
 
 
 def overlapping(spark: SparkSession, jobs: Iterable[Callable[[], T]]) -> Iterator[T]:
-    """Start independent Spark jobs together, and yield their results or raise their errors in the order given."""
-    jobs = [inheritable_thread_target(spark)(job) for job in jobs]
+    """Start independent Spark jobs together, and yield their results or raise their errors in the order given.
+
+    After an error, the jobs that are still running are cancelled.
+    """
+    context, tag = spark.sparkContext, f"stockwright-{uuid.uuid4().hex}"
+
+    def tagged(job: Callable[[], T]) -> T:
+        context.addJobTag(tag)
+        return job()
+
+    jobs = list(jobs)
     with ThreadPoolExecutor(max(1, len(jobs))) as pool:
-        for future in [pool.submit(job) for job in jobs]:
-            yield future.result()
+        futures = [pool.submit(inheritable_thread_target(spark)(tagged), job) for job in jobs]
+        try:
+            for future in futures:
+                yield future.result()
+        finally:
+            # An iterative job may be between two steps, so one cancellation can miss it.
+            while wait(futures, timeout=0.1).not_done:
+                context.cancelJobsWithTag(tag)
 
 
 def in_parallel(spark: SparkSession, jobs: Iterable[Callable[[], T]]) -> list[T]:

@@ -29,10 +29,14 @@ def test_a_cluster_must_name_its_shared_folder(master):
         shared_folder(session_without_folder(master))
 
 
-def test_a_local_session_gets_a_temporary_folder():
+def test_a_local_session_gets_one_temporary_folder():
     spark = session_without_folder("local[2]")
-    folder = shared_folder(spark)
-    spark.sparkContext.setCheckpointDir.assert_called_once_with(folder)
+    context = spark.sparkContext
+    context.setCheckpointDir.side_effect = lambda path: context.getCheckpointDir.configure_mock(
+        return_value=f"file:{path}/subfolder"
+    )
+    assert shared_folder(spark) == shared_folder(spark) == context.getCheckpointDir()
+    context.setCheckpointDir.assert_called_once()
 
 
 def test_overlapping_jobs_report_in_order(spark):
@@ -40,3 +44,15 @@ def test_overlapping_jobs_report_in_order(spark):
     assert next(results) == 5
     with pytest.raises(ZeroDivisionError):
         next(results)
+
+
+def test_an_error_cancels_the_jobs_beside_it(spark):
+    steps = []
+
+    def long_series():
+        while len(steps) < 500:
+            steps.append(spark.range(10**7).selectExpr("sum(hash(id))").first())
+
+    with pytest.raises(ZeroDivisionError):
+        list(overlapping(spark, [lambda: 1 / 0, long_series]))
+    assert len(steps) < 500
