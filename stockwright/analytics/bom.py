@@ -1,7 +1,8 @@
 """What products are made of, through every level of the bill of materials.
 
 A path leads from a root down to a known part. It may pass through ids that the item master lacks, and it
-never holds an id twice, so cycles end. A part reached in two ways is needed twice.
+never holds an id twice, so cycles end. A part reached in two ways is needed twice. Given a ``root_part_id``,
+a roll-up returns that root's rows and works on the links below it only.
 """
 
 from __future__ import annotations
@@ -10,7 +11,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stockwright.analytics.suppliers import delivery_record
-from stockwright.functions.arithmetic import QUANTITY, cost_of, money_total
+from stockwright.functions.arithmetic import MONEY, QUANTITY, cost_of, money_total
+from stockwright.functions.scientific import rounded, scientific, total
 from stockwright.functions.terms import IS_PRODUCT, IS_ROOT
 from stockwright.operators import paths, topology
 from stockwright.operators.checkpoints import materialize
@@ -18,11 +20,18 @@ from stockwright.operators.joins import lookup
 from stockwright.operators.running import with_row_numbers
 
 PATH_SEPARATOR = " -> "
+PATH_COST = rounded(MONEY, "quantity", scientific("unit_cost"))
 
 
-def usable_links(bom: DataFrame) -> DataFrame:
+def usable_links(bom: DataFrame, root_part_id: str | None = None) -> DataFrame:
     """The graph: each pair of different ids with a positive quantity once, with its largest quantity."""
-    return materialize(_usable_rows(bom).groupBy("parent", "child").agg(F.max("quantity").alias("quantity")))
+    rows = _usable_rows(bom) if root_part_id is None else topology.links_below(_usable_rows(bom), root_part_id)
+    return materialize(rows.groupBy("parent", "child").agg(F.max("quantity").alias("quantity")))
+
+
+def first_root(parts: DataFrame) -> str | None:
+    """The smallest id of a product or assembly, which is shown when none is chosen."""
+    return parts.where(IS_ROOT).agg(F.min("part_id")).first()[0]
 
 
 def bom_tree(bom: DataFrame, parts: DataFrame, root_part_id: str) -> DataFrame:
@@ -42,29 +51,31 @@ def explode_all(bom: DataFrame, parts: DataFrame) -> DataFrame:
     return _describe_paths(paths.all_paths(usable_links(bom)), parts)
 
 
-def requirements(bom: DataFrame, parts: DataFrame) -> DataFrame:
+def requirements(bom: DataFrame, parts: DataFrame, root_part_id: str | None = None) -> DataFrame:
     """Total quantity and cost of each part in one unit of each root, over all paths between them."""
     totals = (
-        _named_ends(paths.path_totals(usable_links(bom)))
+        _named_ends(paths.path_totals(usable_links(bom, root_part_id)))
         .groupBy("root_part_id", "part_id")
         .agg(
             F.sum("paths").alias("path_count"),
             F.min("level").alias("min_level"),
             F.max("level").alias("max_level"),
-            F.sum("quantity").cast(QUANTITY).alias("total_quantity"),
+            F.collect_list("quantity").alias("total_quantity"),
         )
+        .withColumn("total_quantity", F.expr(total("total_quantity")))
+        .withColumn("total_quantity", F.expr(rounded(QUANTITY, "total_quantity")))
     )
     total_cost = cost_of("total_quantity").alias("total_cost")
-    return _of_roots(totals, parts).join(parts, "part_id").select(*totals.columns, total_cost)
+    return _of_roots(totals, parts, root_part_id).join(parts, "part_id").select(*totals.columns, total_cost)
 
 
-def root_summary(bom: DataFrame, parts: DataFrame) -> DataFrame:
+def root_summary(bom: DataFrame, parts: DataFrame, root_part_id: str | None = None) -> DataFrame:
     """Size, depth and cost of each root's tree; zeros for a root without one.
 
     ``rollup_cost_all_levels`` counts a subassembly as well as its components. ``leaf_cost`` counts only
     parts that are not made of anything, so nothing is in it twice.
     """
-    links = usable_links(bom)
+    links = usable_links(bom, root_part_id)
     made = links.selectExpr("parent AS part_id", "true AS is_made").distinct()
     totals = (
         _costed_paths(links, parts.select("part_id", "unit_cost").join(made, "part_id", "left"))
@@ -77,33 +88,33 @@ def root_summary(bom: DataFrame, parts: DataFrame) -> DataFrame:
             money_total(F.expr("if(is_made, NULL, cost)")).alias("leaf_cost"),
         )
     )
-    roots = parts.where(IS_ROOT).selectExpr("part_id AS root_part_id")
+    roots = _roots(parts, root_part_id)
     zero_filled = [F.coalesce(name, F.lit(0).cast(kind)).alias(name) for name, kind in totals.dtypes[1:]]
     return roots.join(totals, "root_part_id", "left").select("root_part_id", *zero_filled)
 
 
-def cost_composition(bom: DataFrame, parts: DataFrame) -> DataFrame:
+def cost_composition(bom: DataFrame, parts: DataFrame, root_part_id: str | None = None) -> DataFrame:
     """Each root's cost in total (depth 0) and broken down by part type (1), category (2) and name (3)."""
     tiers = ["part_type", "category", "part_name"]
     subtotals = [["root_part_id", *tiers[:depth]] for depth in range(len(tiers) + 1)]
     depth = sum(1 - F.grouping(tier) for tier in tiers).cast("int")
-    costs = _costed_paths(usable_links(bom), parts.select("part_id", "unit_cost", *tiers))
+    costs = _costed_paths(usable_links(bom, root_part_id), parts.select("part_id", "unit_cost", *tiers))
     return (
-        _of_roots(costs, parts)
+        _of_roots(costs, parts, root_part_id)
         .groupingSets(subtotals, "root_part_id", *tiers)
         .agg(depth.alias("depth"), F.sum("paths").alias("path_count"), money_total(F.col("cost")).alias("cost"))
         .select("root_part_id", "depth", *tiers, "path_count", "cost")
     )
 
 
-def dependency_graph(bom: DataFrame, parts: DataFrame) -> DataFrame:
+def dependency_graph(bom: DataFrame, parts: DataFrame, root_part_id: str | None = None) -> DataFrame:
     """The distinct edges of each root's tree, with labels that are safe inside a quoted graph description."""
     edges = (
-        _named_ends(paths.paths_by_last_link(usable_links(bom)))
+        _named_ends(paths.paths_by_last_link(usable_links(bom, root_part_id)))
         .groupBy("root_part_id", F.col("via").alias("parent_part_id"), "part_id")
         .agg(F.sum("paths").alias("path_count"), F.min("level").alias("min_level"))
     )
-    named = _of_roots(edges, parts).join(parts, "part_id")
+    named = _of_roots(edges, parts, root_part_id).join(parts, "part_id")
     return named.select("root_part_id", "parent_part_id", "part_id", _part_label(), "path_count", "min_level")
 
 
@@ -153,8 +164,8 @@ def cumulative_lead_time(bom: DataFrame, parts: DataFrame) -> DataFrame:
 
 def product_components(bom: DataFrame, parts: DataFrame) -> DataFrame:
     """Each finished good (``product_id``) with every ``part_id`` below it once, at its nearest ``level``."""
-    reached = paths.distances(usable_links(bom)).selectExpr("source AS product_id", "target AS part_id", "level")
-    return reached.join(parts.where(IS_PRODUCT).selectExpr("part_id AS product_id"), "product_id", "left_semi")
+    reached = paths.distances(usable_links(bom), sources=parts.where(IS_PRODUCT).select("part_id"))
+    return reached.selectExpr("source AS product_id", "target AS part_id", "level")
 
 
 def supplier_exposure(bom: DataFrame, parts: DataFrame, suppliers: DataFrame, purchase_orders: DataFrame) -> DataFrame:
@@ -187,8 +198,8 @@ def _describe_paths(found: DataFrame, parts: DataFrame) -> DataFrame:
         "part_type",
         "category",
         "level",
-        F.col("quantity").cast(QUANTITY).alias("cumulative_quantity"),
-        cost_of("quantity").alias("cumulative_cost"),
+        F.expr(rounded(QUANTITY, "quantity")).alias("cumulative_quantity"),
+        F.expr(PATH_COST).alias("cumulative_cost"),
         F.concat_ws(PATH_SEPARATOR, "source", "visited").alias("dependency_path"),
     )
 
@@ -201,8 +212,13 @@ def _named_ends(found: DataFrame) -> DataFrame:
     return found.withColumnsRenamed({"source": "root_part_id", "target": "part_id"})
 
 
-def _of_roots(rows: DataFrame, parts: DataFrame) -> DataFrame:
-    return rows.join(parts.where(IS_ROOT).selectExpr("part_id AS root_part_id"), "root_part_id", "left_semi")
+def _roots(parts: DataFrame, root_part_id: str | None) -> DataFrame:
+    roots = parts.where(IS_ROOT).selectExpr("part_id AS root_part_id")
+    return roots if root_part_id is None else roots.where(F.col("root_part_id") == root_part_id)
+
+
+def _of_roots(rows: DataFrame, parts: DataFrame, root_part_id: str | None) -> DataFrame:
+    return rows.join(_roots(parts, root_part_id), "root_part_id", "left_semi")
 
 
 def _costed_paths(links: DataFrame, priced_parts: DataFrame) -> DataFrame:
@@ -218,6 +234,6 @@ def _costed_paths(links: DataFrame, priced_parts: DataFrame) -> DataFrame:
         .agg(
             F.sum("paths").alias("paths"),
             F.max("level").alias("level"),
-            F.sum(cost_of("quantity") * F.col("paths")).alias("cost"),
+            F.sum(F.expr(PATH_COST) * F.col("paths")).alias("cost"),
         )
     )

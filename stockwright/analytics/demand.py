@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stockwright.analytics.bom import usable_links
-from stockwright.functions.arithmetic import QUANTITY, cost_of, precise_product
+from stockwright.functions.arithmetic import QUANTITY, cost_of
 from stockwright.functions.dates import month_start
+from stockwright.functions.scientific import product, rounded, scientific, total
 from stockwright.functions.windows import trailing_deviation, trailing_mean
 from stockwright.operators import paths
-from stockwright.operators.joins import lookup
+from stockwright.operators.joins import measured
 
 
 def product_demand_windows(sales_orders: DataFrame) -> DataFrame:
@@ -43,26 +44,31 @@ def product_demand_windows(sales_orders: DataFrame) -> DataFrame:
 def material_demand(sales_orders: DataFrame, bom: DataFrame, parts: DataFrame) -> DataFrame:
     """Gross monthly quantity and cost of every part below the products sold, ignoring stock and lead times.
 
-    Sales are totalled per product and month, and paths per product and part, before the two meet.
+    Sales are totalled per product and month, and paths per product and part, before the two meet. Only products
+    that were sold are expanded.
     """
-    sold = (
+    sold = measured(
         _counted_sales(sales_orders)
         .groupBy("product_id", month_start("order_date").alias("month"))
-        .agg(F.sum("quantity").alias("units"))
+        .agg(F.expr(scientific("sum(quantity)")).alias("units"))
         .join(parts.selectExpr("part_id AS product_id"), "product_id", "left_semi")
     )
     per_unit = (
-        paths.path_totals(usable_links(bom))
+        paths.path_totals(usable_links(bom), sources=sold.frame.select("product_id"))
         .groupBy(F.col("source").alias("product_id"), F.col("target").alias("part_id"))
-        .agg(F.sum("quantity").alias("per_unit"))
+        .agg(F.collect_list("quantity").alias("terms"))
+        .selectExpr("product_id", "part_id", f"{total('terms')} AS per_unit")
     )
+    # Needs of one magnitude are added up first, so a part that every product uses is left with a few terms.
     required = (
-        per_unit.join(lookup(sold), "product_id")
+        per_unit.join(sold.join_side, "product_id")
+        .withColumn("need", F.expr(product("per_unit", "units")))
+        .groupBy("part_id", "month", "need.exponent")
+        .agg(F.sum("need.digits").alias("digits"), F.count("*").alias("products"))
         .groupBy("part_id", "month")
-        .agg(
-            F.sum(precise_product("per_unit", "units")).cast(QUANTITY).alias("required_quantity"),
-            F.count("*").alias("product_count"),
-        )
+        .agg(F.collect_list(F.expr(scientific("digits", "exponent"))).alias("terms"), F.sum("products").alias("count"))
+        .withColumn("need", F.expr(total("terms")))
+        .selectExpr("part_id", "month", f"{rounded(QUANTITY, 'need')} AS required_quantity", "count AS product_count")
     )
     required_cost = cost_of("required_quantity").alias("required_cost")
     return required.join(parts, "part_id").select(*required.columns, required_cost)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 MONEY = "decimal(38,2)"
 QUANTITY = "decimal(38,6)"
-# Working type of chained products: 25 whole digits and 12 decimals.
+# Wide enough for a quantity times a price: 25 whole digits and 12 decimals.
 PRECISE = "decimal(37,12)"
 
 

@@ -3,10 +3,8 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from stockwright.analytics import bom, demand
-from stockwright.functions.terms import IS_ROOT
+from stockwright.analytics import bom, demand, planning
 from stockwright.sources.extracts import read_tables
 
 
@@ -14,7 +12,7 @@ def bom_tree(spark: SparkSession, folder: str, root_part_id: str | None = None)
     """Every path below one part; by default the first root in the catalog."""
     tables = read_tables(spark, folder, "bom", "parts")
     if root_part_id is None:
-        root_part_id = tables["parts"].where(IS_ROOT).agg(F.min("part_id")).first()[0]
+        root_part_id = bom.first_root(tables["parts"])
     return bom.bom_tree(**tables, root_part_id=root_part_id)
 
 
@@ -28,24 +26,24 @@ def bom_explosion_all_roots(spark: SparkSession, folder: str) -> DataFrame:
     return bom.explode_all(**read_tables(spark, folder, "bom", "parts"))
 
 
-def bom_requirements(spark: SparkSession, folder: str) -> DataFrame:
+def bom_requirements(spark: SparkSession, folder: str, root_part_id: str | None = None) -> DataFrame:
     """The quantity and cost of each part in one unit of each product or assembly."""
-    return bom.requirements(**read_tables(spark, folder, "bom", "parts"))
+    return bom.requirements(**read_tables(spark, folder, "bom", "parts"), root_part_id=root_part_id)
 
 
-def bom_root_summary(spark: SparkSession, folder: str) -> DataFrame:
+def bom_root_summary(spark: SparkSession, folder: str, root_part_id: str | None = None) -> DataFrame:
     """Size, depth and rolled-up cost of each product or assembly."""
-    return bom.root_summary(**read_tables(spark, folder, "bom", "parts"))
+    return bom.root_summary(**read_tables(spark, folder, "bom", "parts"), root_part_id=root_part_id)
 
 
-def bom_cost_composition(spark: SparkSession, folder: str) -> DataFrame:
+def bom_cost_composition(spark: SparkSession, folder: str, root_part_id: str | None = None) -> DataFrame:
     """Rolled-up cost by part type, category and name, with subtotals."""
-    return bom.cost_composition(**read_tables(spark, folder, "bom", "parts"))
+    return bom.cost_composition(**read_tables(spark, folder, "bom", "parts"), root_part_id=root_part_id)
 
 
-def bom_dependency_graph(spark: SparkSession, folder: str) -> DataFrame:
+def bom_dependency_graph(spark: SparkSession, folder: str, root_part_id: str | None = None) -> DataFrame:
     """The labelled edges of each product's or assembly's graph."""
-    return bom.dependency_graph(**read_tables(spark, folder, "bom", "parts"))
+    return bom.dependency_graph(**read_tables(spark, folder, "bom", "parts"), root_part_id=root_part_id)
 
 
 def bom_where_used(spark: SparkSession, folder: str) -> DataFrame:
@@ -81,3 +79,9 @@ def product_demand_windows(spark: SparkSession, folder: str) -> DataFrame:
 def material_demand_from_sales(spark: SparkSession, folder: str) -> DataFrame:
     """The monthly demand for parts that customer orders imply."""
     return demand.material_demand(**read_tables(spark, folder, "sales_orders", "bom", "parts"))
+
+
+def net_material_requirements(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of every part to make or buy, after stock and open orders at each level of the bill of materials."""
+    tables = read_tables(spark, folder, "sales_orders", "bom", "parts", "inventory", "purchase_orders")
+    return planning.net_requirements(**tables)

@@ -4,12 +4,17 @@ links AS (
     FROM bom
     WHERE parent_part_id <> child_part_id AND quantity_required > 0
     GROUP BY ALL
-), walks AS (
-    SELECT [parent, child] AS ids, quantity::DECIMAL(38, 12) AS quantity FROM links
+), products AS (
+    -- The product along a walk is digits * 10 ^ exponent, with trailing zeros moved into the exponent.
+    SELECT [parent, child] AS ids, (quantity * 1000)::HUGEINT AS digits, -3::BIGINT AS exponent FROM links
     UNION ALL
-    SELECT list_append(ids, child), (walks.quantity * links.quantity)::DECIMAL(38, 12)
-    FROM walks JOIN links ON parent = ids[-1]
+    SELECT list_append(ids, child), rtrim(multiplied, '0')::HUGEINT,
+           exponent - 3 + length(multiplied) - length(rtrim(multiplied, '0'))
+    FROM (SELECT *, (digits * (quantity * 1000)::HUGEINT)::VARCHAR AS multiplied
+          FROM products JOIN links ON parent = ids[-1])
     WHERE NOT list_contains(ids, child)
+), walks AS (
+    SELECT ids, (digits || 'e' || exponent)::DECIMAL(38, 15) AS quantity FROM products
 ), paths AS (
     SELECT ids[1] AS root_part_id, (len(ids) - 1)::INT AS level, ids, quantity, parts.*,
            round(quantity * unit_cost, 2)::DECIMAL(38, 2) AS cost

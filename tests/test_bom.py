@@ -1,14 +1,17 @@
 """Bills of materials with shared parts, cycles, great depth, and more paths than could be listed."""
 
+import math
 import random
-from decimal import Decimal
+from decimal import ROUND_HALF_UP, Decimal
+from functools import partial
 from itertools import pairwise
 
 import pytest
 
-from stockwright.analytics import bom
+from stockwright.analytics import bom, demand, planning
 from stockwright.operators.joins import BROADCAST_LIMIT_SETTING
-from tests.support import values
+from stockwright.session import in_parallel
+from tests.support import day, values
 
 DIAMOND = [("A", "B", 2), ("A", "C", 1), ("B", "D", 3), ("C", "D", 1)]
 
@@ -51,11 +54,74 @@ def test_small_quantities_are_not_rounded_on_the_way_down(graph):
     assert values(needs, "total_quantity", "total_cost") == [(Decimal("0.007"), Decimal("0.01"))]
 
 
+def test_long_chains_of_fractions_are_exact_in_every_report(spark, graph, table):
+    chains = {
+        "X": ["0.005"] * 5 + [1000] * 3,
+        "Y": ["0.001"] * 5 + [1000] * 5,
+        "Z": [1000] * 4 + [1] * 4 + ["0.001"] * 5,
+        "W": ["0.001"] * 6 + ["999999999.999"] * 2 + ["1.005"],
+    }
+    links, _ = tables = graph(
+        [
+            (*ends, quantity)
+            for last, chain in chains.items()
+            for ends, quantity in zip(pairwise(["A", *(f"{last}?{n}" for n in range(1, len(chain))), last]), chain)
+        ]
+    )
+    parts = tables[1].withColumn("unit_cost", (tables[1].unit_cost * 100).cast("decimal(12,2)"))
+    exact = sorted((last, math.prod(map(Decimal, chain))) for last, chain in chains.items())
+    expected = [(last, round(q, 6), (q * 100).quantize(Decimal("0.01"), ROUND_HALF_UP)) for last, q in exact]
+    sales, along_path = table("sales_orders", {"product_id": "A"}), ["cumulative_quantity", "cumulative_cost"]
+    *reports, summary, composition = in_parallel(
+        spark,
+        [
+            lambda: values(bom.bom_tree(links, parts, "A"), "part_id", *along_path),
+            lambda: values(bom.explode_all(links, parts).where("root_part_id = 'A'"), "part_id", *along_path),
+            lambda: values(bom.requirements(links, parts), "part_id", "total_quantity", "total_cost"),
+            lambda: values(demand.material_demand(sales, links, parts).drop("month", "product_count")),
+            lambda: values(bom.root_summary(links, parts), "leaf_cost"),
+            lambda: values(bom.cost_composition(links, parts).where("depth = 0"), "cost"),
+        ],
+    )
+    assert reports == [expected] * 4 and summary == composition == [sum(cost for *_, cost in expected)]
+
+
+def test_one_chosen_root_gets_its_rows_of_the_full_result(spark, graph):
+    links, parts = graph([*DIAMOND, ("D", "B", 1), ("E", "B", 5), ("E", "F", 1)])
+    parts = parts.replace("component", "assembly")
+    assert values(bom.usable_links(links, "B")) == [("B", "D", 3), ("D", "B", 1)]
+
+    def agrees(report):
+        return values(report(links, parts, "A")) == values(report(links, parts).where("root_part_id = 'A'")) != []
+
+    reports = (bom.requirements, bom.root_summary, bom.cost_composition, bom.dependency_graph)
+    assert all(in_parallel(spark, [partial(agrees, report) for report in reports]))
+
+
+def test_requirements_are_netted_level_by_level_and_stock_counts_once(graph, table):
+    links, parts = graph([*DIAMOND, ("A", "?", "0.5"), ("?", "D", "0.25"), ("D", "E", 1), ("E", "D", 1)])
+    sold = [{"order_id": f"O{number}", "product_id": "A", "order_date": day(number), "quantity": 4} for number in (6, 7, 7, 20, 21)]
+    stock = [("A", 3, 3), ("B", 19, 500), ("B", 20, 25), ("C", 20, 99), ("D", 20, 8), ("E", 20, -5)]
+    due = [{"po_id": f"O{number}", "part_id": "B", "status": "open", "promised_date": day(number)} for number in (20, 21, 34, 34, 35)]
+    book = [{"part_id": part, "stock_date": day(number), "closing_stock": units} for part, number, units in stock]
+    plan = planning.net_requirements(
+        table("sales_orders", *sold), links, parts, table("inventory", *book), table("purchase_orders", *due)
+    )
+    assert values(plan) == [
+        ("A", 8, 0, 10, 3, 0, 15),
+        ("B", 0, 30, 10, 25, 2, 13),
+        ("C", 0, 15, 10, 99, 0, 0),
+        ("D", 0, 13 * 3 + 8 * Decimal("0.25"), 10, 8, 0, 43),
+        ("E", 0, 0, 10, 0, 0, 10),
+    ]
+    assert [kind for _, kind in plan.dtypes[1:]] == ["bigint", "decimal(38,3)", "int", "int", "bigint", "decimal(38,0)"]
+
+
 def test_leaf_cost_leaves_out_subassemblies(graph):
     assert values(bom.root_summary(*graph(DIAMOND))) == [("A", 4, 3, 2, 10, 7)]
 
 
-def test_a_trillion_paths_are_counted_without_being_listed(graph):
+def test_a_trillion_paths_between_two_cycles_are_counted_without_being_listed(spark, graph, table):
     joints = ["A", *(f"J{number}" for number in range(1, 41))]
     ladder = [
         link
@@ -63,10 +129,22 @@ def test_a_trillion_paths_are_counted_without_being_listed(graph):
         for side in "LR"
         for link in ((top, side + top, 1), (side + top, bottom, 1))
     ]
-    tables = graph([*ladder, ("J40", "X", 1), ("X", "J40", 1)])
-    needs = bom.requirements(*tables).where("part_id = 'X'")
-    assert values(needs, "path_count", "max_level", "total_quantity") == [(2**40, 81, 2**40)]
-    assert values(bom.where_used(*tables).where("part_id = 'X'")) == [("X", 1, 121, 1, 81)]
+    tables = graph([("A", "T", 1), ("T", "A", 1), *ladder, ("J40", "X", 1), ("X", "J40", 1)])
+
+    def at_the_bottom(report, *columns):
+        return lambda: values(report(*tables).where("part_id = 'X'"), *columns)
+
+    reports = [
+        at_the_bottom(bom.requirements, "path_count", "max_level", "total_quantity"),
+        at_the_bottom(bom.where_used),
+        at_the_bottom(bom.dependency_graph, "path_count"),
+        at_the_bottom(partial(demand.material_demand, table("sales_orders", {"product_id": "A"})), "required_quantity"),
+        lambda: values(bom.root_summary(*tables), "component_rows"),
+        lambda: values(bom.cumulative_lead_time(*tables).where("part_id = 'T'"), "cumulative_lead_days"),
+    ]
+    assert in_parallel(spark, reports) == [
+        [(2**40, 81, 2**40)], [("X", 1, 122, 1, 81)], [2**40], [2**40], [5 * 2**40 - 3], [83]
+    ]
 
 
 def test_depth_is_not_limited(graph):
