@@ -60,11 +60,20 @@ def rows_with_keys(table: DataFrame, wanted: DataFrame, key: Sequence[str]) -> D
 
     The keys' range goes to the scan, so where ids rise with time, old files are skipped for a recent batch.
     """
-    keys = measured(wanted.select(*key).distinct())
+    return matching_rows(table, measured(wanted.select(*key).distinct()), key)
+
+
+def matching_rows(table: DataFrame, keys: Measured, key: Sequence[str]) -> DataFrame:
+    """:func:`rows_with_keys` for keys that are measured already, with the key's first column first."""
     in_range = table.where(F.col(key[0]).between(*keys.first_column_range))
     return in_range.join(keys.join_side, list(key), "left_semi").select(table.columns)
 
 
+def among(frame: DataFrame, column: str, chosen: Sequence | None) -> DataFrame:
+    """The rows with one of a few chosen values, as a filter that reaches the scan; all rows if there is no choice."""
+    return frame if chosen is None else frame.where(F.col(column).isin(list(chosen)))
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """The rows of one or more frames with the same column names."""
     return reduce(DataFrame.unionByName, frames)

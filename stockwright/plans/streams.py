@@ -43,7 +43,7 @@ def stream_inventory_summary(spark: SparkSession, folder: str, store: str | None
     """The inventory summary, kept from arriving stock rows."""
     target, static = _open(spark, store), read_tables(spark, folder, "parts")
     catch_up(stock.inventory_summary_stream(target, stream_table(spark, folder, "inventory"), **static))
-    return target.read(stock.INVENTORY_SUMMARY)
+    return target.read(stock.INVENTORY_SUMMARY).drop("total_stock")
 
 
 def stream_daily_stock_movements(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:

@@ -2,8 +2,11 @@
 
 Plain Parquet folders cannot be rewritten while they are read, and a job that stops between two writes
 leaves them out of step. So every write goes to a new folder, and a numbered JSON manifest, published
-last, says which folders make up each table. Nothing is ever deleted here: folders that the newest
-manifest does not name are left to the retention policy of the storage. One job writes at a time.
+last, says which folders and files make up each table. Nothing is ever deleted here: what the newest
+manifest does not name is left to the retention policy of the storage. One job writes at a time.
+
+Tables that change by key are written as files of consecutive key ranges. A change then reads only the
+files in its range, and rewrites only those that hold one of its keys.
 """
 
 from __future__ import annotations
@@ -11,27 +14,27 @@ from __future__ import annotations
 import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
-from dataclasses import asdict, dataclass, field
-from functools import reduce
+from dataclasses import asdict, dataclass
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from stockwright.operators.joins import matching_rows, measured
 from stockwright.sources import files
 from stockwright.sources.records import records_frame
 
-# This many upserts are folded into one. The rest of the table is only rewritten on request.
-MAX_PATCHES = 24
+ROWS_PER_FILE = 2_000_000
+# The session setting that names the data folder behind a table that is registered for SQL.
+REGISTERED_FROM = "spark.stockwright.registered.{table}"
 
 
 @dataclass
 class StoredTable:
-    """The folders of a table's rows, and those of later upserts by ``key``, oldest first."""
+    """A table's columns, and the folders and files of its rows relative to the root; sorted if it has a ``key``."""
 
     schema: str
-    folders: list[str]
-    patches: list[str] = field(default_factory=list)
-    key: list[str] = field(default_factory=list)
+    paths: list[str]
+    key: list[str]
 
 
 class Store:
@@ -56,12 +59,15 @@ class Store:
 
     @contextmanager
     def commit(self) -> Iterator[Version]:
-        """Yield a version to write to. It becomes the current one if the block ends without an error."""
+        """Yield a version to write to. It becomes the current one, also for SQL, if the block ends without an error."""
         version = self.current()
         yield version
         tables = {name: asdict(table) for name, table in version.tables.items()}
         manifest = {"number": version.number + 1, "tables": tables, "progress": version.progress}
         files.publish_json(self.spark, f"{self.root}/_manifests/{manifest['number']:012d}.json", manifest)
+        for name in version.tables:
+            if self.spark.conf.get(REGISTERED_FROM.format(table=name), None) == self.root:
+                version.read(name).createOrReplaceTempView(name)
 
 
 class Version:
@@ -77,6 +83,10 @@ class Version:
         self.tables = tables
         self.progress = progress
 
+    def in_session(self, spark: SparkSession) -> Version:
+        """The same state, for reading from another session."""
+        return Version(Store(spark, self.root), self.number, self.tables, self.progress)
+
     def has(self, name: str) -> bool:
         """Whether the table exists, with or without rows."""
         return name in self.tables
@@ -87,67 +97,60 @@ class Version:
             if if_absent is None:
                 raise LookupError(f"There is no table {name} in {self.root}.")
             return records_frame(self.spark, [], if_absent)
-        table = self.tables[name]
-        rows = self._scan(table.schema, table.folders)
-        if not table.patches:
-            return rows
-        patched = self._newest_patch_rows(table)
-        untouched = rows.join(self._scan(table.schema, table.patches), table.key, "left_anti")
-        return untouched.select(rows.columns).unionByName(patched.where("NOT _deleted").drop("_deleted"))
-
-    def replace(self, name: str, rows: DataFrame) -> int:
-        """Make ``rows`` the whole table, and return their number."""
-        folder, written = self._write(name, rows)
+        return self._scan(name, self.tables[name].paths)
+
+    def replace(self, name: str, rows: DataFrame, key: Sequence[str] = ()) -> int:
+        """Make ``rows`` the whole table, in ranges of ``key`` if one is given, and return their number."""
+        folder, written = self._write(name, rows, key)
         schema = ", ".join(f"`{column}` {kind}" for column, kind in rows.dtypes)
-        self.tables[name] = StoredTable(schema, [folder])
+        self.tables[name] = StoredTable(schema, [folder], list(key))
         return written
 
-    def append(self, name: str, rows: DataFrame) -> int:
-        """Add rows with keys that the table does not hold yet, and return their number."""
+    def append(self, name: str, rows: DataFrame, key: Sequence[str] = ()) -> int:
+        """Add rows that the table does not hold yet, in ranges of ``key`` if one is given, and return their number."""
         if not self.has(name):
-            return self.replace(name, rows)
-        table = self.tables[name]
-        if table.patches:
-            return self.upsert(name, rows, table.key)
-        folder, written = self._write(name, rows)
+            return self.replace(name, rows, key)
+        folder, written = self._write(name, rows, key)
         if written:
-            table.folders.append(folder)
+            self.tables[name].paths.append(folder)
         return written
 
-    def upsert(self, name: str, rows: DataFrame, key: Sequence[str], delete_where: Column | None = None) -> int:
-        """Insert, replace or delete by a key that is unique and never null; only these rows are written."""
-        deleted = F.lit(False) if delete_where is None else delete_where
+    def upsert(self, name: str, rows: DataFrame, key: Sequence[str], delete_where: Column | None = None) -> None:
+        """Insert, replace or delete by a key that is unique and never null."""
+        stays = F.lit(True) if delete_where is None else ~delete_where
         if not self.has(name):
-            return self.replace(name, rows.where(~deleted))
-        table = self.tables[name]
-        folder, written = self._write(name, rows.withColumn("_deleted", deleted))
-        if written:
-            table.patches.append(folder)
-            table.key = list(key)
-        if len(table.patches) >= MAX_PATCHES:
-            table.patches = [self._write(name, self._newest_patch_rows(table))[0]]
-        return written
+            self.replace(name, rows.where(stays), key)
+            return
+        stored = self.read(name)
+        changes = measured(rows.select(*key, *(column for column in rows.columns if column not in key)))
+        # One path per file: no more than planning a scan of the table takes.
+        located = matching_rows(stored.select(*key, "_metadata.file_path"), changes, key).select("file_path")
+        touched = {_relative(row.file_path) for row in located.distinct().collect()}
+        rewritten = changes.frame.where(stays).select(stored.columns)
+        if touched:
+            unchanged = self._scan(name, sorted(touched)).join(changes.join_side, list(key), "left_anti")
+            rewritten = rewritten.unionByName(unchanged)
+            self.tables[name].paths = sorted(set(map(_relative, stored.inputFiles())) - touched)
+        self.append(name, rewritten, key)
 
     def compact(self, name: str) -> int:
-        """Rewrite a table as one plain Parquet folder."""
-        return self.replace(name, self.read(name))
+        """Rewrite a table as one folder, to merge the small files of many batches."""
+        return self.replace(name, self.read(name), self.tables[name].key)
 
     def forget(self, name: str) -> None:
         """Take a table out of the store, if it is there. Its files stay."""
         self.tables.pop(name, None)
 
-    def _newest_patch_rows(self, table: StoredTable) -> DataFrame:
-        patches = [
-            self._scan(f"{table.schema}, _deleted boolean", [folder]).withColumn("_patch", F.lit(number))
-            for number, folder in enumerate(table.patches)
-        ]
-        age = F.row_number().over(Window.partitionBy(table.key).orderBy(F.desc("_patch")))
-        return reduce(DataFrame.unionByName, patches).withColumn("_age", age).where("_age = 1").drop("_patch", "_age")
-
-    def _scan(self, schema: str, folders: Sequence[str]) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(*[f"{self.root}/{folder}" for folder in folders])
+    def _scan(self, name: str, paths: Sequence[str]) -> DataFrame:
+        return self.spark.read.schema(self.tables[name].schema).parquet(*[f"{self.root}/{path}" for path in paths])
 
-    def _write(self, name: str, rows: DataFrame) -> tuple[str, int]:
+    def _write(self, name: str, rows: DataFrame, key: Sequence[str]) -> tuple[str, int]:
         folder, audit = f"{name}/{uuid.uuid4().hex}", Observation()
-        rows.observe(audit, F.count("*").alias("rows")).write.parquet(f"{self.root}/{folder}")
+        counted = (rows.orderBy(*key) if key else rows).observe(audit, F.count("*").alias("rows"))
+        counted.write.option("maxRecordsPerFile", ROWS_PER_FILE).parquet(f"{self.root}/{folder}")
         return folder, audit.get["rows"]
+
+
+def _relative(file: str) -> str:
+    """The table, folder and name of a stored file."""
+    return "/".join(file.split("/")[-3:])

@@ -1,22 +1,25 @@
-"""Dropping re-sent rows from a stream."""
+"""Dropping re-sent rows from the micro-batches of a stream."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from stockwright.operators.checkpoints import materialize
+from stockwright.operators.joins import lookup, rows_with_keys
+from stockwright.sources.store import Version
 
-def without_copies(stream: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Each key once, however late its copies come.
 
-    Spark's stateful step shuffles every copy to the task that owns its key, with no combining beforehand. So
-    each task first drops the copies within the rows it holds, which keeps a flood of one row out of the shuffle.
-    """
-
-    def distinct_per_chunk(chunks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in chunks:
-            yield from pa.table(chunk).group_by(chunk.schema.names, use_threads=False).aggregate([]).to_batches()
+def first_seen(version: Version, seen_table: str, batch: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The distinct rows of a batch whose keys no earlier batch had, however late they come.
 
-    return stream.mapInArrow(distinct_per_chunk, stream.schema).dropDuplicates(list(key))
+    The keys are kept in a stored table, not in executor memory, and are committed with the batch. Put a date first in
+    ``key``: a batch then only reads the keys of its own days.
+    """
+    rows = materialize(batch.distinct())
+    if version.has(seen_table):
+        seen = lookup(rows_with_keys(version.read(seen_table), rows, key))
+        rows = rows.join(seen, list(key), "left_anti")
+    version.append(seen_table, rows.select(*key), key)
+    return rows

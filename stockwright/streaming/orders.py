@@ -89,7 +89,8 @@ def delay_scoring_stream(
             changes, rows_with_keys(record, changes, ["supplier_id"]), parts, suppliers, "change_id"
         )
         scores = model.score(inputs, "delay_probability")
-        version.append(DELAY_SCORES, scores.select("change_id", "po_id", "supplier_id", *RECORD, "delay_probability"))
+        scores = scores.select("change_id", "po_id", "supplier_id", *RECORD, "delay_probability")
+        version.append(DELAY_SCORES, materialize(scores), ["change_id"])
 
     return commit_each_batch(po_changes.where(f"{IS_OPEN} AND NOT is_deleted"), store, DELAY_SCORES, score)
 

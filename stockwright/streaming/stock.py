@@ -2,47 +2,67 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from stockwright.analytics.inventory import SUMMARY_MEASURES, latest_stock
 from stockwright.analytics.ledger import counted_movements, daily_totals
+from stockwright.functions.arithmetic import rounded_ratio
 from stockwright.functions.dates import utc_day
 from stockwright.functions.terms import IS_RECEIPT, MOVES_STOCK
 from stockwright.operators.checkpoints import materialize
-from stockwright.operators.joins import lookup
+from stockwright.operators.joins import lookup, measured, rows_with_keys
 from stockwright.operators.running import with_floored_balance
-from stockwright.sources.schemas import INVENTORY, STOCK_MOVEMENTS
+from stockwright.session import in_parallel
 from stockwright.sources.store import Store, Version
-from stockwright.streaming.copies import without_copies
-from stockwright.streaming.sink import commit_each_batch, upsert_each_batch
+from stockwright.streaming.copies import first_seen
+from stockwright.streaming.sink import commit_each_batch
 
 INVENTORY_SUMMARY = "live_inventory_summary"
 DAILY_MOVEMENTS = "daily_stock_movements"
 ALERTS = "safety_stock_alerts"
 WATCHED_PARTS = "watched_parts"
 BALANCES = "movement_balances"
+SEEN_DAYS, SEEN_MOVEMENTS = "seen_stock_days", "seen_movements"
 
-MOVEMENT = ["movement_id", "part_id", "moved_at", "change"]
+MOVEMENT = ["movement_id", "part_id", "moved_at", "moved_micros", "change"]
+# Microseconds, because a bound that is a timestamp would pass through the local time zone on its way to a scan.
+IN_TIME_ORDER = ["moved_micros", "movement_id"]
 IS_ALERT = "(stock_before > safety_stock AND stock_after <= safety_stock)"
 
 
 def inventory_summary_stream(store: Store, inventory: DataFrame, parts: DataFrame) -> DataStreamWriter:
-    """Keep each known part's stock summary current as its daily rows arrive."""
-    summary = (
-        without_copies(inventory, INVENTORY.key)
-        .join(lookup(parts.select("part_id", "safety_stock")), "part_id")
-        .groupBy("part_id")
-        .agg(F.count("*").alias("days_tracked"), *map(F.expr, SUMMARY_MEASURES))
-    )
-    return upsert_each_batch(summary, store, INVENTORY_SUMMARY, ["part_id"])
+    """Keep each known part's stock summary current as its daily rows arrive.
+
+    The stored table also has ``total_stock``, the sum behind the rounded average.
+    """
+    levels = lookup(parts.select("part_id", "safety_stock"))
+    measures = ["count(*) AS days_tracked", *SUMMARY_MEASURES, "sum(closing_stock) AS total_stock"]
+    merges = {
+        "latest_date": "max(latest_date)",
+        "current_stock": "max_by(current_stock, latest_date)",
+        "avg_stock": rounded_ratio("sum(total_stock)", "sum(days_tracked)"),
+    }
+
+    def apply_batch(version: Version, batch: DataFrame) -> None:
+        days = first_seen(version, SEEN_DAYS, batch, ["stock_date", "part_id"])
+        summary = days.join(levels, "part_id").groupBy("part_id").agg(*map(F.expr, measures))
+        _add_to_totals(version, INVENTORY_SUMMARY, summary, ["part_id"], merges)
+
+    return commit_each_batch(inventory, store, INVENTORY_SUMMARY, apply_batch)
 
 
 def daily_movements_stream(store: Store, stock_movements: DataFrame) -> DataStreamWriter:
     """Keep receipts and consumption per part and day current; a late movement revises its own day."""
-    movements = without_copies(counted_movements(stock_movements), STOCK_MOVEMENTS.key)
-    return upsert_each_batch(daily_totals(movements), store, DAILY_MOVEMENTS, ["part_id", "stock_date"])
+
+    def apply_batch(version: Version, batch: DataFrame) -> None:
+        movements = first_seen(version, SEEN_MOVEMENTS, batch, ["stock_date", "movement_id"])
+        _add_to_totals(version, DAILY_MOVEMENTS, daily_totals(movements), ["stock_date", "part_id"], merges={})
+
+    return commit_each_batch(counted_movements(stock_movements), store, DAILY_MOVEMENTS, apply_batch)
 
 
 def safety_stock_alert_stream(
@@ -58,45 +78,65 @@ def safety_stock_alert_stream(
     def apply_batch(version: Version, batch: DataFrame) -> None:
         if not version.has(WATCHED_PARTS):
             levels = parts.where("safety_stock IS NOT NULL").select("part_id", "safety_stock")
-            version.replace(WATCHED_PARTS, latest_stock(inventory).join(levels, "part_id"))
+            starts = latest_stock(inventory).selectExpr("part_id", "stock_date", "bigint(closing_stock) AS balance")
+            version.replace(WATCHED_PARTS, starts.join(levels, "part_id"), ["part_id"])
         _apply_movements(version, batch)
 
     return commit_each_batch(stock_movements.where(MOVES_STOCK), store, ALERTS, apply_batch)
 
 
+def _add_to_totals(version: Version, name: str, totals: DataFrame, key: list[str], merges: dict[str, str]) -> None:
+    """Merge a batch's totals into the stored ones of the same keys; columns without an entry in ``merges`` add up."""
+    if version.has(name):
+        totals = materialize(totals)
+        merged = [F.expr(merges.get(column, f"sum({column})")).alias(column) for column in totals.drop(*key).columns]
+        totals = totals.unionByName(rows_with_keys(version.read(name), totals, key)).groupBy(key).agg(*merged)
+    version.upsert(name, totals, key)
+
+
 def _apply_movements(version: Version, batch: DataFrame) -> None:
     arrived = materialize(
         batch.withColumn("change", F.expr(f"if({IS_RECEIPT}, 1L, -1L) * quantity"))
+        .withColumn("moved_micros", F.unix_micros("moved_at"))
         .select(MOVEMENT)
         .distinct()
         .join(version.read(WATCHED_PARTS), "part_id")
         .where(utc_day("moved_at") > F.col("stock_date"))
-        .selectExpr(*MOVEMENT, "safety_stock", "bigint(closing_stock) AS opening", "false AS was_alert")
+        .selectExpr(*MOVEMENT, "safety_stock", "balance AS opening", "false AS was_alert")
     )
     pending = materialize(_with_overtaken(arrived, version.read(BALANCES))) if version.has(BALANCES) else arrived
-    balances = with_floored_balance(pending, ["part_id"], ["moved_at", "movement_id"], "opening", "change")
+    balances = with_floored_balance(pending, ["part_id"], IN_TIME_ORDER, "opening", "change")
     balances = materialize(balances.selectExpr("*", "balance_before AS stock_before", "balance_after AS stock_after"))
     columns = [*MOVEMENT, "stock_before", "stock_after", "safety_stock"]
-    alerts = balances.where(f"was_alert OR {IS_ALERT}").select(columns).drop("change")
-    version.upsert(BALANCES, balances.select(columns), ["movement_id"])
-    version.upsert(ALERTS, alerts, ["movement_id"], delete_where=~F.expr(IS_ALERT))
+    alerts = balances.where(f"was_alert OR {IS_ALERT}").select(columns).drop("change", "moved_micros")
+    latest = balances.groupBy("part_id").agg(F.max_by("stock_after", F.struct(IN_TIME_ORDER)).alias("balance"))
+    watched = version.read(WATCHED_PARTS).drop("balance").join(latest, "part_id")
+    in_parallel(
+        version.spark,
+        [
+            partial(version.upsert, BALANCES, balances.select(columns), IN_TIME_ORDER),
+            partial(version.upsert, ALERTS, alerts, ["movement_id"], delete_where=~F.expr(IS_ALERT)),
+            partial(version.upsert, WATCHED_PARTS, watched, ["part_id"]),
+        ],
+    )
 
 
 def _with_overtaken(arrived: DataFrame, balances: DataFrame) -> DataFrame:
     """The new movements and the stored ones that they come before, opening with the balance at that point.
 
-    Movements that arrive in order overtake nothing, so only they themselves are worked out.
+    Stored movements older than the whole batch are not read. Those that arrive in order overtake nothing, and open
+    with their part's current balance.
     """
-    starts = arrived.groupBy("part_id", "safety_stock", "opening").agg(F.min("moved_at").alias("since"))
-    stored = balances.join(lookup(starts.select("part_id", "since")), "part_id")
-    settled = stored.where("moved_at < since").groupBy("part_id")
-    settled = settled.agg(F.max_by("stock_after", F.struct("moved_at", "movement_id")).alias("settled"))
-    openings = starts.join(settled, "part_id", "left").selectExpr(
-        "part_id", "safety_stock", "coalesce(settled, opening) AS opening"
+    starts = arrived.groupBy("part_id", "safety_stock", "opening").agg(F.min("moved_micros").alias("since"))
+    since = measured(starts.select("since", "part_id"))
+    recent = balances.where(F.col("moved_micros") >= since.first_column_range[0])
+    overtaken = recent.join(since.join_side, "part_id").where("moved_micros >= since")
+    rewound = overtaken.groupBy("part_id").agg(F.min_by("stock_before", F.struct(IN_TIME_ORDER)).alias("rewound"))
+    openings = starts.join(rewound, "part_id", "left").selectExpr(
+        "part_id", "safety_stock", "coalesce(rewound, opening) AS opening"
     )
     return (
-        stored.where("moved_at >= since")
-        .selectExpr(*MOVEMENT, f"{IS_ALERT} AS was_alert")
+        overtaken.selectExpr(*MOVEMENT, f"{IS_ALERT} AS was_alert")
         .unionByName(arrived.select(*MOVEMENT, "was_alert"))
         .groupBy(MOVEMENT)
         .agg(F.bool_or("was_alert").alias("was_alert"))

@@ -1,10 +1,11 @@
-"""Commits are all or nothing, and upserts write only what changed."""
+"""Commits are all or nothing, and upserts touch only the files of their keys."""
 
 from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
+from stockwright.sources import files
 from stockwright.sources import store as store_module
 from stockwright.sources.records import records_frame
 from tests.support import values
@@ -36,23 +37,41 @@ def test_the_second_of_two_writers_is_refused(store, pairs):
     assert values(store.read("table")) == [("a", 2)]
 
 
-@pytest.mark.parametrize("max_patches", [2, 24])
-def test_upserts_insert_replace_delete_and_restore(store, pairs, monkeypatch, max_patches):
-    monkeypatch.setattr(store_module, "MAX_PATCHES", max_patches)
+@pytest.mark.parametrize("rows_per_file", [1, 100])
+def test_upserts_insert_replace_delete_and_restore(store, pairs, monkeypatch, rows_per_file):
+    monkeypatch.setattr(store_module, "ROWS_PER_FILE", rows_per_file)
     for rows in (pairs(a=1, b=1, c=1, z=0), pairs(a=2, b=0, c=0), pairs(), pairs(b=5, d=1), pairs(d=2)):
         with store.commit() as version:
             version.upsert("table", rows, ["key"], delete_where=F.col("amount") == 0)
-            assert len(version.tables["table"].patches) < max_patches
     with store.commit() as version:
         version.append("table", pairs(c=9))
     assert values(store.read("table")) == [("a", 2), ("b", 5), ("c", 9), ("d", 2)]
 
 
+def test_a_small_batch_reads_and_rewrites_only_its_own_file(store, pairs, monkeypatch):
+    monkeypatch.setattr(store_module, "ROWS_PER_FILE", 10)
+    amounts = {f"k{number * 37 % 100:02d}": 1 for number in range(100)}
+    with store.commit() as version:
+        version.replace("table", pairs(**amounts), ["key"])
+    others = {file: file.read_bytes() for file in sorted(Path(store.root).rglob("*.parquet"))}
+    others.pop(list(others)[4])
+    # With their rows zeroed and only their footers left, the other files fail any job that reads them.
+    for file, content in others.items():
+        footer = int.from_bytes(content[-8:-4], "little") + 8
+        files.write_bytes(store.spark, str(file), content[-footer:].rjust(len(content), b"\0"))
+    with store.commit() as version:
+        version.upsert("table", pairs(k41=2, k45x=3), ["key"])
+    for file, content in others.items():
+        files.write_bytes(store.spark, str(file), content)
+    assert {Path(store.root, path) for path in version.tables["table"].paths[:-1]} == set(others) and len(others) == 9
+    assert dict(values(store.read("table"))) == amounts | {"k41": 2, "k45x": 3}
+
+
 def test_a_reader_keeps_its_rows_while_the_table_is_replaced(store, pairs):
     with store.commit() as version:
         version.replace("table", pairs(a=1))
-    earlier, files = store.read("table"), set(Path(store.root).rglob("*"))
+    earlier, before = store.read("table"), set(Path(store.root).rglob("*"))
     with store.commit() as version:
         version.replace("table", earlier.withColumn("amount", F.col("amount") + 1))
     assert (values(earlier), values(store.read("table"))) == ([("a", 1)], [("a", 2)])
-    assert files < set(Path(store.root).rglob("*"))
+    assert before < set(Path(store.root).rglob("*"))

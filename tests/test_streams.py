@@ -69,12 +69,11 @@ def test_a_stream_ends_at_the_plain_answer(stormy_run, awkward_folder, query, fe
     assert_same_table(stormy_run(query, feed), expected)
 
 
-def test_a_flood_of_one_row_is_thinned_before_it_reaches_the_state(spark, store, tmp_path):
+def test_a_flood_of_one_row_counts_once_and_leaves_no_state_in_memory(spark, store, tmp_path):
     feed = stream_table(spark, write_folder(tmp_path / "feed", {"stock_movements": [{}] * 50_000}), "stock_movements")
     query = stock.daily_movements_stream(store, feed).trigger(availableNow=True).start()
     query.awaitTermination()
-    (dedupe,) = [step for step in query.recentProgress[0].stateOperators if step.operatorName == "dedupe"]
-    assert dedupe.customMetrics["numDroppedDuplicateRows"] < 10
+    assert query.recentProgress[0].stateOperators == [] and store.read(stock.SEEN_MOVEMENTS).count() == 1
     assert values(store.read(stock.DAILY_MOVEMENTS), "movement_count") == [1]
 
 
