@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stockwright.analytics.inventory import SUMMARY_SQL
 from stockwright.analytics.suppliers import DELIVERY_RECORD_SQL, MONTHLY_DELIVERY_SQL, PERFORMANCE_SQL
+from stockwright.sources.extracts import refresh_tables
 from stockwright.sources.schemas import EXTRACTS
 
 VIEWS = {
@@ -29,5 +30,6 @@ def publish_views(spark: SparkSession) -> None:
 
 
 def run_sql(spark: SparkSession, query: str, parameters: Mapping[str, Any] | None = None) -> DataFrame:
-    """Answer SQL over the published tables and views. ``:name`` markers are bound as values, never as text."""
+    """Answer SQL over what the registered tables hold now. ``:name`` markers are bound as values, never as text."""
+    refresh_tables(spark)
     return spark.sql(query, args=dict(parameters or {}))

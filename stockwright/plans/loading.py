@@ -37,14 +37,15 @@ def csv_export_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     return records_frame(spark, audits, ddl_of(export.ExportAudit))
 
 
-def database_publish(spark: SparkSession, folder: str) -> DataFrame:
-    """Add the loadable rows to the database at ``spark.stockwright.jdbcUrl``.
+def database_publish(spark: SparkSession, folder: str, replace: bool = False) -> DataFrame:
+    """Add the loadable rows to the database at ``spark.stockwright.jdbcUrl``, or replace its rows with them.
 
     A local session without that setting tries the job out on a new embedded Derby database, which only its
     own process sees.
     """
     url = spark.conf.get(JDBC_URL_SETTING, None) or _trial_database_url(spark)
-    published = database.publish_tables(spark, database.Database(url), load.loadable_rows(read_tables(spark, folder)))
+    rows = load.loadable_rows(read_tables(spark, folder))
+    published = database.publish_tables(spark, database.Database(url), rows, replace)
     return records_frame(spark, published, ddl_of(database.Published))
 
 

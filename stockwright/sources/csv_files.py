@@ -4,47 +4,65 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from stockwright.functions.dates import date_or_null
+from stockwright.sources import files
 from stockwright.sources.records import records_frame
 from stockwright.sources.schemas import Table
 
 DIALECT = {"header": True, "encoding": "UTF-8", "quote": '"', "escape": '"'}
-# What the ERP system's own exports call a column.
-HEADER_ALIASES = {"date": "stock_date"}
 # A file that may hold line breaks inside values is read by one task, so files are kept short.
 ROWS_PER_FILE = 1_000_000
+# The tables whose delivered files may hold such line breaks; by default those with free text.
+LINE_BREAKS_SETTING = "spark.stockwright.csvLineBreaks"
+FREE_TEXT_TABLES = "suppliers,parts,stock_movements,part_removals"
+DIALECT_FILE = "_dialect.json"
 
 
 def write_csv(rows: DataFrame, path: str) -> None:
-    """Write a new folder of CSV files. Null is an empty field; empty text is a pair of quotes."""
-    rows.write.options(
+    """Write a new folder of CSV files. Null is an empty field; empty text is a pair of quotes.
+
+    A note in the folder tells readers whether any value holds a line break.
+    """
+    texts, seen = [f"`{name}`" for name, kind in rows.dtypes if kind == "string"], Observation()
+    rows.observe(seen, F.count_if(F.concat_ws("", *texts).rlike("[\r\n]")).alias("broken")).write.options(
         **DIALECT, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False, maxRecordsPerFile=ROWS_PER_FILE
     ).csv(path)
+    files.write_json(rows.sparkSession, f"{path}/{DIALECT_FILE}", {"line_breaks": seen.get["broken"] > 0})
+
 
+def read_csv(spark: SparkSession, path: str, table: Table, line_breaks: bool | None = None) -> DataFrame:
+    """Read those of a table's columns that a CSV file or folder has, by their header and with their declared types.
 
-def read_csv(spark: SparkSession, path: str, table: Table) -> DataFrame:
-    """Read a CSV file or folder with a table's declared types, matching columns by their header.
+    Files are split between tasks unless values may hold ``line_breaks``. If that is not given, it is taken from the
+    note of :func:`write_csv`, or else from whether ``spark.stockwright.csvLineBreaks`` lists the table.
 
-    A date or number that cannot be read becomes null, for the load rules to deal with. A missing column
-    or a record with the wrong number of fields is an error.
+    A date or number that cannot be read becomes null, for the load rules to deal with. A record with the wrong number
+    of fields is an error, which is also how an unannounced line break shows.
     """
+    if line_breaks is None:
+        line_breaks = _announces_line_breaks(spark, path, table)
     # Spark reads an unquoted empty field as the null marker, so a marker that never occurs keeps "" as text.
-    options = {**DIALECT, "multiLine": True, "nullValue": uuid.uuid4().hex, "mode": "FAILFAST"}
+    options = {**DIALECT, "multiLine": line_breaks, "nullValue": uuid.uuid4().hex}
     header = spark.read.options(**options).csv(path).columns
     if not header:
         return records_frame(spark, [], table.ddl)
-    names = [HEADER_ALIASES.get(name, name) for name in header]
-    if missing := [column for column in table.columns if column not in names]:
-        raise ValueError(f"{path} lacks columns of {table.name}: {', '.join(missing)}")
     as_text = StructType([StructField(name, StringType()) for name in header])
-    text = spark.read.schema(as_text).options(**options, enforceSchema=False).csv(path).toDF(*names)
-    return text.select([typed(F.col(column), kind).alias(column) for column, kind in table.types.items()])
+    strict = {"mode": "FAILFAST", "enforceSchema": False, "columnPruning": False}
+    text = spark.read.schema(as_text).options(**options, **strict).csv(path)
+    present = table.found_in(header)
+    return text.select([typed(text[name], table.types[column]).alias(column) for column, name in present.items()])
 
 
 def typed(text: Column, kind: str) -> Column:
     """Read a text field as the given type, or as null if it is no such value."""
     return date_or_null(text) if kind == "date" else text.try_cast(kind)
+
+
+def _announces_line_breaks(spark: SparkSession, path: str, table: Table) -> bool:
+    if note := files.last_match(spark, f"{path}/{DIALECT_FILE}"):
+        return files.read_json(spark, note)["line_breaks"]
+    return table.name in spark.conf.get(LINE_BREAKS_SETTING, FREE_TEXT_TABLES).split(",")

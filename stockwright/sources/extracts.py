@@ -7,52 +7,72 @@ The root of a store is a data folder too, so every job runs on raw extracts and
 from __future__ import annotations
 
 from collections.abc import Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from stockwright.session import in_parallel
 from stockwright.sources import files
 from stockwright.sources.csv_files import read_csv
-from stockwright.sources.schemas import EXTRACTS, TABLES
-from stockwright.sources.store import Store
+from stockwright.sources.schemas import EXTRACTS, TABLES, Table
+from stockwright.sources.store import REGISTERED_FROM, Store, Version
 
 Tables = Mapping[str, DataFrame]
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """One table with its declared columns and types, rows as they are."""
-    table, path = TABLES[name], _file_path(spark, folder, name)
-    if path is None:
-        return Store(spark, folder).read(name).select(table.columns)
-    if path.endswith(".csv"):
-        return read_csv(spark, path, table)
-    return spark.read.schema(table.ddl).parquet(path)
+    """One table with its declared column names and types, rows as they are.
+
+    Columns that the source lacks are left out, so a job that needs one fails and names it, and other jobs run.
+    """
+    return _read(Store(spark, folder).current(), name)
 
 
 def read_tables(spark: SparkSession, folder: str, *names: str) -> dict[str, DataFrame]:
-    """The named tables, or the six extracts if none is named."""
-    return {name: read_table(spark, folder, name) for name in names or [table.name for table in EXTRACTS]}
+    """The named tables, or the six extracts if none is named. Those of a store all come from one commit."""
+    names, version = names or tuple(table.name for table in EXTRACTS), Store(spark, folder).current()
+    return dict(zip(names, in_parallel(spark, [partial(_read, version, name) for name in names]), strict=True))
 
 
 def register_tables(spark: SparkSession, folder: str, *names: str) -> None:
     """Make the named tables, or the six extracts, available to SQL in this session.
 
-    A Parquet table is listed anew by every query, so files added later are seen. CSV files and stored tables
-    are taken as they are now; register them again after a change.
+    Every query lists a Parquet table anew, and a stored table follows this session's commits. CSV files, and commits
+    from elsewhere, are picked up by :func:`refresh_tables`.
     """
     for name in names or [table.name for table in EXTRACTS]:
-        path = f"{folder}/{name}.parquet"
-        if files.exists(spark, path):
-            columns, quoted_path = ", ".join(TABLES[name].columns), path.replace("`", "``")
-            spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {name} AS SELECT {columns} FROM parquet.`{quoted_path}`")
+        path = _file_path(spark, folder, name)
+        if path is None:
+            Store(spark, folder).read(name).createOrReplaceTempView(name)
+        elif path.endswith(".csv"):
+            read_csv(spark, path, TABLES[name]).createOrReplaceTempView(name)
         else:
-            read_table(spark, folder, name).createOrReplaceTempView(name)
+            columns = ", ".join(_declared_columns(spark.read.parquet(path), TABLES[name]))
+            source = f"parquet.`{path.replace('`', '``')}`"
+            spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {name} AS SELECT {columns} FROM {source}")
+        spark.conf.set(REGISTERED_FROM.format(table=name), folder.rstrip("/"))
+
+
+def refresh_tables(spark: SparkSession) -> None:
+    """Bring the registered CSV and stored tables up to what they hold now."""
+    prefix = REGISTERED_FROM.format(table="")
+    for setting, folder in spark.conf.getAll.items():
+        name = setting.removeprefix(prefix)
+        if name != setting and not files.exists(spark, f"{folder}/{name}.parquet") and files.exists(spark, folder):
+            register_tables(spark, folder, name)
 
 
 def stream_table(spark: SparkSession, folder: str, name: str, files_per_batch: int = 1000) -> DataFrame:
-    """The Parquet files of a table as a stream: those already there, then each one that lands."""
-    reader = spark.readStream.schema(TABLES[name].ddl).option("maxFilesPerTrigger", files_per_batch)
+    """The Parquet files of a table as a stream: those already there, then each one that lands.
+
+    The files that are there give the layout; before any has landed, it is the declared one.
+    """
+    table, path = TABLES[name], f"{folder}/{name}.parquet"
+    has_files = files.exists(spark, path) and files.size(spark, path) > 0
+    reader = spark.readStream.schema(spark.read.parquet(path).schema if has_files else table.ddl)
     # A file stream refuses the path of a single file but accepts a pattern that matches it.
-    return reader.parquet(f"{folder}/{{{name}.parquet}}")
+    stream = reader.option("maxFilesPerTrigger", files_per_batch).parquet(f"{folder}/{{{name}.parquet}}")
+    return _as_declared(stream, table)
 
 
 def table_identity(spark: SparkSession, folder: str, name: str) -> str:
@@ -61,6 +81,23 @@ def table_identity(spark: SparkSession, folder: str, name: str) -> str:
     return files.describe(spark, path) if path else str(Store(spark, folder).current().tables.get(name))
 
 
+def _read(version: Version, name: str) -> DataFrame:
+    spark, table = version.spark, TABLES[name]
+    path = _file_path(spark, version.root, name)
+    if path and path.endswith(".csv"):
+        return read_csv(spark, path, table)
+    return _as_declared(spark.read.parquet(path) if path else version.read(name), table)
+
+
+def _as_declared(source: DataFrame, table: Table) -> DataFrame:
+    return source.selectExpr(*_declared_columns(source, table))
+
+
+def _declared_columns(source: DataFrame, table: Table) -> list[str]:
+    present = table.found_in(source.columns)
+    return [f"CAST(`{name}` AS {table.types[column]}) AS {column}" for column, name in present.items()]
+
+
 def _file_path(spark: SparkSession, folder: str, name: str) -> str | None:
     candidates = (f"{folder}/{name}.{extension}" for extension in ("parquet", "csv"))
     return next((path for path in candidates if files.exists(spark, path)), None)

@@ -33,12 +33,17 @@ def last_match(spark: SparkSession, pattern: str) -> str | None:
     return matches[len(matches) - 1].getPath().toString() if matches else None
 
 
+def size(spark: SparkSession, path: str) -> int:
+    """The bytes in a file, or in all files of a folder."""
+    file_system, location = _locate(spark, path)
+    return file_system.getContentSummary(location).getLength()
+
+
 def describe(spark: SparkSession, path: str) -> str:
     """Location, size and time of change of a file or folder: text that differs once it is rewritten."""
     file_system, location = _locate(spark, path)
     status = file_system.getFileStatus(location)
-    size = file_system.getContentSummary(location).getLength()
-    return f"{status.getPath().toString()} {size} {status.getModificationTime()}"
+    return f"{status.getPath().toString()} {size(spark, path)} {status.getModificationTime()}"
 
 
 def read_text(spark: SparkSession, path: str) -> str:

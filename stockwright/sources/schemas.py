@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass, field
 
+# What the ERP system's own exports call a column.
+COLUMN_ALIASES = {"date": "stock_date"}
+
 
 @dataclass(frozen=True)
 class Table:
@@ -23,6 +26,12 @@ class Table:
     def ddl(self) -> str:
         return ", ".join(f"{column} {kind}" for column, kind in self.types.items())
 
+    def found_in(self, names: Iterable[str]) -> dict[str, str]:
+        """For each declared column that a source has, in declared order, the source's name for it."""
+        given = {name.lower(): name for name in names}
+        given = {COLUMN_ALIASES[name]: given[name] for name in given.keys() & COLUMN_ALIASES} | given
+        return {column: given[column] for column in self.types if column in given}
+
 
 SUPPLIERS = Table(
     "suppliers",

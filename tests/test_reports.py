@@ -4,7 +4,9 @@ from decimal import Decimal
 
 from stockwright.analytics import demand, inventory, ledger, overview, shortages, suppliers, views
 from stockwright.sources.extracts import register_tables
-from tests.support import day, instant, sound_rows, values, write_folder
+from stockwright.warehouse.load import load_extracts
+from stockwright.warehouse.orders import append_orders, apply_order_changes
+from tests.support import day, extracts, instant, sound_rows, values, write_folder
 
 
 def deliveries(supplier_id, *delays):
@@ -105,3 +107,22 @@ def test_a_view_shows_what_its_table_holds_when_it_is_queried(spark, table, tmp_
     table("purchase_orders", *deliveries("S1", 0, 1, 2)).createOrReplaceTempView("purchase_orders")
     assert orders_of("S1") == [3]
     assert orders_of("S1' OR 'x' = 'x") == []
+
+
+def test_views_over_a_store_follow_appends_and_merges(spark, store, table):
+    load_extracts(store, extracts(spark))
+    register_tables(spark, store.root)
+    views.publish_views(spark)
+    with store.commit() as version:
+        append_orders(version, table("purchase_orders", *deliveries("S1", 0, 1)))
+    assert values(spark.table("supplier_performance"), "total_orders") == [3]
+    apply_order_changes(store, table("po_changes", {"po_id": "O1", "is_deleted": True}))
+    assert values(spark.table("supplier_performance"), "total_orders") == [2]
+
+
+def test_sql_sees_csv_files_that_came_later(spark, tmp_path):
+    (tmp_path / "bom.csv").mkdir()
+    (tmp_path / "bom.csv" / "1.csv").write_text("parent_part_id\nA\n")
+    register_tables(spark, str(tmp_path), "bom")
+    (tmp_path / "bom.csv" / "2.csv").write_text("parent_part_id\nB\n")
+    assert values(views.run_sql(spark, "SELECT * FROM bom")) == [("A",), ("B",)]
