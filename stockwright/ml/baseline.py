@@ -2,24 +2,32 @@
 
 from __future__ import annotations
 
+import datetime
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockwright.ml.logistic import INTERCEPT, fit_logistic
 from stockwright.ml.preparation import Levels, TrainingData, scaled_numbers
 from stockwright.operators.checkpoints import materialize
+from stockwright.sources import files
 
 
 @dataclass(frozen=True)
 class Baseline:
-    """An intercept, a coefficient per scaled number, and a ``coefficient`` in the table of ``levels``."""
+    """An intercept, a coefficient per scaled number, and a ``coefficient`` in the table of ``levels``.
+
+    ``mean_terms`` are each input column's share of the log-odds, averaged without weights over the training rows,
+    which end on the day ``cutoff``.
+    """
 
     intercept: float
     coefficients: list[float]
     scaling: dict[str, dict[str, float]]
     levels: Levels
+    cutoff: datetime.date
+    mean_terms: dict[str, float]
 
     @classmethod
     def fit(cls, data: TrainingData) -> Baseline:
@@ -37,31 +45,47 @@ class Baseline:
         fitted = fit_logistic(examples, len(numbers) + data.levels.slot_count)
         of_numbers = dict(fitted.where(F.col("slot") < len(numbers)).collect())
         of_levels = data.levels.table.join(fitted.withColumn("slot", F.col("slot") - len(numbers)), "slot")
-        return cls(
+        model = cls(
             intercept=of_numbers[INTERCEPT],
             coefficients=[of_numbers[slot] for slot in range(len(numbers))],
             scaling=data.scaling,
             levels=replace(data.levels, table=materialize(of_levels)),
+            cutoff=data.split.cutoff,
+            mean_terms={},
         )
+        encoded, terms = model._terms(data.train)
+        means = encoded.agg(*[F.avg(term).alias(name) for name, term in terms.items()]).first()
+        return replace(model, mean_terms=means.asDict())
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> Baseline:
+        """Read a baseline from the folder it was saved to."""
+        saved = files.read_json(spark, f"{path}/baseline.json")
+        levels = Levels(spark.read.parquet(f"{path}/levels"), **saved["levels"])
+        return cls(**saved | {"levels": levels, "cutoff": datetime.date.fromisoformat(saved["cutoff"])})
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the baseline to a new folder. It is complete once ``baseline.json`` appears there."""
+        self.levels.table.write.parquet(f"{path}/levels")
+        levels = {"modes": self.levels.modes, "slot_count": self.levels.slot_count}
+        files.publish_json(spark, f"{path}/baseline.json", vars(self) | {"levels": levels})
 
     def score(self, rows: DataFrame) -> DataFrame:
         """Add the ``probability`` of label 1."""
         encoded, terms = self._terms(rows)
         return encoded.select(*rows.columns, self._probability(terms))
 
-    def contributions(self, rows: DataFrame, train: DataFrame) -> DataFrame:
+    def contributions(self, rows: DataFrame) -> DataFrame:
         """One row per row and input column: how far that ``feature`` moves the log-odds from ``base_value``.
 
         The base is the log-odds of the average training row, so a row's contributions add up to its score.
         """
-        encoded, terms = self._terms(train)
-        means = encoded.agg(*[F.avg(term).alias(name) for name, term in terms.items()]).first().asDict()
         encoded, terms = self._terms(rows)
         shifts = [
-            F.struct(F.lit(name).alias("feature"), (term - means[name]).alias("contribution"))
+            F.struct(F.lit(name).alias("feature"), (term - self.mean_terms[name]).alias("contribution"))
             for name, term in terms.items()
         ]
-        base_value = F.lit(self.intercept + sum(means.values())).alias("base_value")
+        base_value = F.lit(self.intercept + sum(self.mean_terms.values())).alias("base_value")
         return encoded.select(*rows.columns, F.inline(F.array(*shifts)), base_value, self._probability(terms))
 
     def _terms(self, rows: DataFrame) -> tuple[DataFrame, dict[str, Column]]:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime
+import math
 from dataclasses import asdict, dataclass
 
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
@@ -14,12 +15,6 @@ from stockwright.ml.preparation import TrainingData, scaled_numbers
 from stockwright.operators.checkpoints import materialize
 from stockwright.sources import files
 
-# Trees get an indicator for each level that holds this share of the training rows, so at most 100 for a
-# column. Rarer suppliers and parts reach them through their numbers, such as the supplier's record.
-MIN_LEVEL_SHARE = 0.01
-# Explanations list unused inputs by name when too few others matter, so the first few names are kept.
-NAMED_RARE_LEVELS = 100
-
 
 @dataclass(frozen=True)
 class TreeInputs:
@@ -28,16 +23,12 @@ class TreeInputs:
     scaling: dict[str, dict[str, float]]
     modes: dict[str, str | None]
     common_levels: list[list[str]]
-    rare_level_names: list[str]
 
     @classmethod
     def fit(cls, data: TrainingData) -> TreeInputs:
         """Pick the levels that are common among the training rows."""
-        levels, is_common = data.levels.table, F.col("count") >= MIN_LEVEL_SHARE * data.split.train_rows
-        common = sorted(levels.where(is_common).select("slot", "column_name", "value").collect())
-        rare = levels.where(~is_common).select(F.concat_ws("=", "column_name", "value").alias("name"))
-        names = [row.name for row in rare.orderBy("name").take(NAMED_RARE_LEVELS)]
-        return cls(data.scaling, data.levels.modes, [[column, value] for _, column, value in common], names)
+        common = sorted(data.levels.table.where(_is_common(data)).select("slot", "column_name", "value").collect())
+        return cls(data.scaling, data.levels.modes, [[column, value] for _, column, value in common])
 
     @property
     def columns(self) -> list[str]:
@@ -60,10 +51,14 @@ class TreeInputs:
 
 @dataclass(frozen=True)
 class BoostedModel:
-    """Fitted trees, their inputs, and the last day they were trained on. ``path`` is set once it is loaded."""
+    """Fitted trees, their inputs, and the last day they were trained on. ``path`` is set once it is loaded.
+
+    ``rare_levels`` (``column_name``, ``value``) are all the training levels that got no input.
+    """
 
     trees: GBTClassificationModel
     inputs: TreeInputs
+    rare_levels: DataFrame
     cutoff: datetime.date
     path: str | None = None
 
@@ -84,25 +79,39 @@ class BoostedModel:
             featureSubsetStrategy=str(settings.column_share),
             seed=settings.seed,
             maxBins=settings.bins,
-            minInstancesPerNode=settings.min_leaf_rows,
+            minInstancesPerNode=min(settings.min_leaf_rows, math.ceil(settings.min_leaf_share * data.split.train_rows)),
             weightCol="weight",
         )
         trees = learner.fit(materialize(examples)).setPredictionCol("").setRawPredictionCol("")
-        return cls(trees.setFeaturesCol("_inputs").setProbabilityCol("_probabilities"), inputs, data.split.cutoff)
+        trees = trees.setFeaturesCol("_inputs").setProbabilityCol("_probabilities")
+        rare_levels = data.levels.table.where(~_is_common(data)).select("column_name", "value")
+        return cls(trees, inputs, rare_levels, data.split.cutoff)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> BoostedModel:
         """Read a model from the folder it was saved to."""
         saved = files.read_json(spark, f"{path}/preparation.json")
         cutoff = datetime.date.fromisoformat(saved.pop("cutoff"))
-        return cls(GBTClassificationModel.load(f"{path}/trees"), TreeInputs(**saved), cutoff, path)
+        rare_levels = spark.read.schema("column_name string, value string").parquet(f"{path}/rare_levels")
+        return cls(GBTClassificationModel.load(f"{path}/trees"), TreeInputs(**saved), rare_levels, cutoff, path)
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Write the trees and their input preparation to a new folder."""
         self.trees.save(f"{path}/trees")
+        self.rare_levels.write.parquet(f"{path}/rare_levels")
         files.write_json(spark, f"{path}/preparation.json", {"cutoff": self.cutoff, **asdict(self.inputs)})
 
+    def level_counts(self) -> dict[str, dict[str, int]]:
+        """Per categorical column, how many of its levels were ``kept`` as inputs and how many ``dropped``."""
+        dropped = dict(self.rare_levels.groupBy("column_name").count().collect())
+        kept = self.inputs.columns
+        return {name: {"kept": kept.count(name), "dropped": dropped.get(name, 0)} for name in self.inputs.modes}
+
     def score(self, rows: DataFrame, name: str = "probability") -> DataFrame:
         """Add the probability of label 1. Null inputs and unseen levels are scored like any others."""
         scored = self.trees.transform(rows.withColumn("_inputs", array_to_vector(self.inputs.array())))
         return scored.select(*rows.columns, vector_to_array("_probabilities")[1].alias(name))
+
+
+def _is_common(data: TrainingData) -> Column:
+    return F.col("count") >= data.task.boosting.min_level_share * data.split.train_rows

@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stockwright.functions.arithmetic import ratio_or_zero
 from stockwright.functions.dates import calendar_inputs
 from stockwright.functions.terms import DELAY_DAYS, HAS_ARRIVED, IS_DELIVERED, IS_OPEN
+from stockwright.operators.checkpoints import materialize
+from stockwright.operators.joins import among, rows_with_keys
 from stockwright.operators.running import slice_evenly, totals_before
 
 ORDER_INPUTS = ["po_id", "order_date", "supplier_id", "part_id", "category", "lead_time_days", "quantity", "unit_price"]
@@ -58,9 +62,18 @@ def training_features(purchase_orders: DataFrame, parts: DataFrame, known_outcom
     )
 
 
-def serving_features(purchase_orders: DataFrame, parts: DataFrame, suppliers: DataFrame) -> DataFrame:
-    """The inputs of every open order with a known part and supplier."""
-    return open_order_inputs(purchase_orders, daily_record(purchase_orders), parts, suppliers)
+def serving_features(
+    purchase_orders: DataFrame, parts: DataFrame, suppliers: DataFrame, po_ids: Sequence[str] | None = None
+) -> DataFrame:
+    """The inputs of every open order with a known part and supplier.
+
+    For chosen ``po_ids``, only their own suppliers' history is totalled.
+    """
+    orders = history = purchase_orders
+    if po_ids is not None:
+        orders = materialize(among(purchase_orders, "po_id", po_ids))
+        history = rows_with_keys(purchase_orders, orders, ["supplier_id"])
+    return open_order_inputs(orders, daily_record(history), parts, suppliers)
 
 
 def known_outcome_features(purchase_orders: DataFrame) -> DataFrame:

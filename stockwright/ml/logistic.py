@@ -1,4 +1,4 @@
-"""Weighted logistic regression with a squared penalty, for any number of one-hot slots.
+"""Weighted logistic regression with a squared penalty over sparse examples, by Spark ML.
 
 An example has a ``label``, a ``weight``, and its non-zero inputs as the arrays ``slots`` and ``values``. A fit is
 a frame of ``slot`` and ``coefficient``, in which the unpenalised intercept has the slot -1.
@@ -6,6 +6,8 @@ a frame of ``slot`` and ``coefficient``, in which the unpenalised intercept has
 
 from __future__ import annotations
 
+import warnings
+
 import numpy as np
 import pyarrow as pa
 from pyspark.ml.classification import LogisticRegression
@@ -13,30 +15,18 @@ from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from stockwright.operators.checkpoints import materialize, materialize_measuring
-from stockwright.operators.joins import broadcast_limit, lookup
 from stockwright.session import new_work_folder
 
 INTERCEPT = -1
 MAX_ITERATIONS = 1_000
-BYTES_PER_COEFFICIENT = 8
-# The fit by joins ends when its squared gradient has shrunk by this factor, and tries these step lengths.
-TOLERANCE = 1e-7
-STEP_LENGTHS = [0.0, *(2.0**power for power in range(-8, 7))]
+# Every iteration sends all coefficients to each executor; this many are 256 MiB.
+MAX_COEFFICIENTS = 32 * 1024 * 1024
 
 
 def fit_logistic(examples: DataFrame, width: int) -> DataFrame:
-    """Minimise the weighted sum of log losses plus half the sum of squared coefficients.
-
-    Spark ML sends all coefficients to every executor in each iteration, so it is used while they fit the
-    broadcast limit. Beyond that they stay in a table and the same minimum is found by joins.
-    """
-    if width * BYTES_PER_COEFFICIENT < broadcast_limit(examples.sparkSession):
-        return _fit_by_broadcast(examples, width)
-    return _fit_by_joins(examples)
-
-
-def _fit_by_broadcast(examples: DataFrame, width: int) -> DataFrame:
+    """Minimise the weighted sum of log losses plus half the sum of squared coefficients."""
+    if width > MAX_COEFFICIENTS:
+        raise ValueError(f"{width} coefficients are too many to broadcast; bound them with the task's max_train_rows.")
     # Spark's one-hot encoder keeps a name per slot in the schema. Storing the examples in the layout of a sparse
     # vector, and reading them back as one, needs neither those names nor Python workers.
     spark, totals = examples.sparkSession, Observation()
@@ -49,67 +39,7 @@ def _fit_by_broadcast(examples: DataFrame, width: int) -> DataFrame:
         maxIter=MAX_ITERATIONS, regParam=1 / totals.get["weight"], standardization=False, weightCol="weight"
     )
     model = learner.fit(spark.read.schema(layout).parquet(folder))
+    if model.summary.totalIterations >= MAX_ITERATIONS:
+        warnings.warn(f"The logistic fit had not converged after {MAX_ITERATIONS} iterations.", stacklevel=2)
     coefficients = np.append(model.intercept, model.coefficients.toArray())
     return spark.createDataFrame(pa.table({"slot": np.arange(INTERCEPT, width), "coefficient": coefficients}))
-
-
-def _fit_by_joins(examples: DataFrame) -> DataFrame:
-    """Conjugate gradients (Polak-Ribière), each slot's gradient scaled by its own curvature."""
-    inputs = f"arrays_zip(array_append(slots, {INTERCEPT}), array_append(values, 1D))"
-    rows = materialize(
-        examples.selectExpr(
-            "monotonically_increasing_id() AS row",
-            "label",
-            "weight",
-            f"CAST({inputs} AS array<struct<slot: bigint, value: double>>) AS inputs",
-            "0D AS log_odds",
-        )
-    )
-    entries = rows.selectExpr("row", "label", "weight", "inline(inputs)")
-    slots = entries.selectExpr("slot", "0D AS coefficient", "0D AS direction", "0D AS previous").distinct()
-    first_norm = last_norm = None
-    for _ in range(MAX_ITERATIONS):
-        slots, (norm, overlap) = materialize_measuring(
-            _with_gradient(slots, rows),
-            F.expr("sum(gradient * gradient / curvature)"),
-            F.expr("sum(gradient * previous / curvature)"),
-        )
-        first_norm = first_norm or norm
-        if norm <= TOLERANCE * first_norm:
-            break
-        momentum, last_norm = max(0.0, (norm - overlap) / (last_norm or norm)), norm
-        slots = slots.withColumn("direction", momentum * F.col("direction") - F.expr("gradient / curvature"))
-        rows, step = _line_search(entries, slots)
-        moved = F.col("coefficient") + step * F.col("direction")
-        slots = slots.select("slot", moved.alias("coefficient"), "direction", F.col("gradient").alias("previous"))
-    return slots.select("slot", "coefficient")
-
-
-def _with_gradient(slots: DataFrame, rows: DataFrame) -> DataFrame:
-    of_loss = rows.selectExpr("label", "weight", "1 / (1 + exp(-log_odds)) AS p", "inline(inputs)").selectExpr(
-        "slot", "weight * (p - label) * value AS gradient", "weight * p * (1 - p) * value * value AS curvature"
-    )
-    penalised = f"double(slot <> {INTERCEPT})"
-    of_penalty = slots.selectExpr("*", f"{penalised} * coefficient AS gradient", f"{penalised} AS curvature")
-    sums = [F.sum(name).alias(name) for name in of_penalty.columns[1:]]
-    return of_penalty.unionByName(of_loss, allowMissingColumns=True).groupBy("slot").agg(*sums)
-
-
-def _line_search(entries: DataFrame, slots: DataFrame) -> tuple[DataFrame, float]:
-    """The step along the direction at which the objective stops falling, and the rows after that step."""
-    # A group is one example, which has one entry per input column.
-    rows, loss_slopes = materialize_measuring(
-        entries.join(lookup(slots.select("slot", "coefficient", "direction")), "slot")
-        .groupBy("row", "label", "weight")
-        .agg(
-            F.expr("collect_list(struct(slot, value)) AS inputs"),
-            F.expr("sum(value * coefficient) AS log_odds"),
-            F.expr("sum(value * direction) AS change"),
-        ),
-        *[F.expr(f"sum(weight * change * (1 / (1 + exp(-log_odds - {t}D * change)) - label))") for t in STEP_LENGTHS],
-    )
-    penalty = slots.where(F.col("slot") != INTERCEPT)
-    start, growth = penalty.selectExpr("sum(coefficient * direction)", "sum(direction * direction)").first()
-    slopes = np.array(loss_slopes) + start + growth * np.array(STEP_LENGTHS)
-    step = float(np.interp(0.0, slopes, STEP_LENGTHS))
-    return rows.withColumn("log_odds", F.col("log_odds") + step * F.col("change")), step

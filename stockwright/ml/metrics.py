@@ -9,7 +9,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stockwright.functions.arithmetic import ratio_or_zero, total_where
@@ -17,8 +17,6 @@ from stockwright.operators.checkpoints import materialize
 from stockwright.operators.running import totals_before
 
 THRESHOLD = 0.5
-BINS_PER_LOG_ODDS = 1 << 15
-SMALLEST_ODDS = 1e-9
 COUNTS = ["tp", "fp", "fn", "tn"]
 RATES = ["precision", "recall", "f1"]
 AREAS = ["roc_auc", "pr_auc"]
@@ -46,23 +44,13 @@ def binary_metrics(scored: DataFrame, by: Sequence[str], threshold: float = THRE
     )
 
 
-def approx_areas(scored: DataFrame, by: Sequence[str]) -> DataFrame:
-    """The two areas from a fixed number of score bins, in one shuffle whose size does not grow with the rows.
+def score_areas(scored: DataFrame, by: Sequence[str]) -> DataFrame:
+    """The two areas of :func:`binary_metrics`, with the numbers of rows and positives.
 
-    Scores that share a bin are taken as tied. Bins are even in log-odds: under 0.00001 wide in the middle, and
-    far narrower near 0 and 1, where the scores of a confident model crowd.
+    Scores are not binned, as no fixed width bounds the error where they crowd. Counting per score and ranking in
+    slices is exact, and shuffles one row per distinct score.
     """
-    log_odds = F.log((F.col("score") + SMALLEST_ODDS) / (1 - F.col("score") + SMALLEST_ODDS))
-    higher_bins = Window.partitionBy(*by).orderBy(F.desc("bin")).rowsBetween(Window.unboundedPreceding, -1)
-    above = {
-        f"{name}_above": F.coalesce(F.sum(name).over(higher_bins), F.lit(0)) for name in ("positives", "negatives")
-    }
-    return (
-        _label_counts(scored, by, F.floor(log_odds * BINS_PER_LOG_ODDS).alias("bin"))
-        .withColumns(above)
-        .groupBy(*by)
-        .agg(F.expr("sum(positives + negatives) AS row_count"), F.expr("sum(positives) AS positives"), *_areas())
-    )
+    return binary_metrics(scored, by).selectExpr(*by, "tp + fp + fn + tn AS row_count", "tp + fn AS positives", *AREAS)
 
 
 def threshold_sweep(scored: DataFrame, by: Sequence[str]) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
@@ -13,7 +14,6 @@ from stockwright.ml.tasks import Task
 from stockwright.operators.checkpoints import materialize, materialize_measuring
 from stockwright.operators.joins import lookup
 from stockwright.operators.medians import exact_medians, value_counts
-from stockwright.operators.partitions import evenly_spread
 from stockwright.operators.running import with_row_numbers
 from stockwright.session import in_parallel
 from stockwright.sources.extracts import Tables
@@ -21,7 +21,7 @@ from stockwright.sources.extracts import Tables
 # A rank error of 0.01% for sketched quantiles.
 QUANTILE_ACCURACY = 10_000
 # Fitting makes hundreds of passes, so a task should be worth starting and still fit in memory.
-MIN_ROWS_PER_TASK, MAX_ROWS_PER_TASK = 8_000, 1_000_000
+MIN_ROWS_PER_TASK, MAX_ROWS_PER_TASK = 4_000, 1_000_000
 
 
 def numeric_scaling(rows: DataFrame, columns: Sequence[str], training: Column) -> DataFrame:
@@ -136,20 +136,31 @@ class TrainingData:
         """Build the features once, split them, and fit the preparation. Fails unless both labels train."""
         rows = materialize(task.training_rows(tables))
         split = time_split(rows, task)
+        training = is_train(task, split.cutoff)
+        if task.max_train_rows and split.train_rows > task.max_train_rows:
+            picked = F.pmod(F.xxhash64(*task.key), F.lit(split.train_rows)) < task.max_train_rows
+            rows, (kept, positives) = materialize_measuring(
+                rows.where(~training | picked), F.count_if(training), F.count_if(training & (F.col(task.label) == 1))
+            )
+            split = split._replace(train_rows=kept, train_positives=positives)
         if not 0 < split.train_positives < split.train_rows:
             raise ValueError(
                 f"Cannot train the {task.name} model: it needs training rows with both labels, "
                 f"but {split.train_positives} of {split.train_rows} have {task.label} = 1."
             )
-        training = is_train(task, split.cutoff)
-        spread = evenly_spread(rows.where(training), task.key, split.train_rows, MIN_ROWS_PER_TASK, MAX_ROWS_PER_TASK)
+        spread = rows.where(training).repartition(_task_count(split.train_rows), *task.key)
         statistics, levels, train = in_parallel(
             rows.sparkSession,
             [
                 lambda: numeric_scaling(rows, task.numeric, training).collect(),
                 lambda: Levels.fit(rows.where(training), task.categorical),
-                lambda: materialize(spread),
+                lambda: materialize(spread.sortWithinPartitions(*task.key)),
             ],
         )
         by_name = {row.feature: {name: row[name] for name in ("fill_value", "center", "spread")} for row in statistics}
         return cls(task, split, train, rows.where(~training), {name: by_name[name] for name in task.numeric}, levels)
+
+
+def _task_count(rows: int) -> int:
+    """Rows are sampled by partition and place, so the layout follows from the data alone and never from the cluster."""
+    return math.ceil(max(math.sqrt(rows / MIN_ROWS_PER_TASK), rows / MAX_ROWS_PER_TASK))

@@ -7,13 +7,15 @@ under a name drawn from the task's settings and input files, so that other data
 from __future__ import annotations
 
 import hashlib
+from functools import partial
 
 from pyspark.sql import SparkSession
 
+from stockwright.ml.baseline import Baseline
 from stockwright.ml.boosted import BoostedModel
-from stockwright.ml.tasks import Task
-from stockwright.ml.training import load_or_train
-from stockwright.session import shared_folder
+from stockwright.ml.tasks import TASKS, Task
+from stockwright.ml.training import load_or_fit_baseline, load_or_train
+from stockwright.session import in_parallel, shared_folder
 from stockwright.sources.extracts import read_tables, table_identity
 
 MODEL_FOLDER_SETTING = "spark.stockwright.modelDir"
@@ -30,3 +32,15 @@ def model_folder(spark: SparkSession, task: Task, folder: str) -> str:
 def saved_model(spark: SparkSession, task: Task, folder: str) -> BoostedModel:
     """The task's saved model, trained on the data folder first if there is none."""
     return load_or_train(spark, task, read_tables(spark, folder, *task.tables), model_folder(spark, task, folder))
+
+
+def saved_models(spark: SparkSession, folder: str) -> dict[str, BoostedModel]:
+    """The :func:`saved_model` of every task, by its name."""
+    models = in_parallel(spark, [partial(saved_model, spark, task, folder) for task in TASKS.values()])
+    return dict(zip(TASKS, models, strict=True))
+
+
+def saved_baseline(spark: SparkSession, task: Task, folder: str) -> Baseline:
+    """The task's saved baseline, fitted on the data folder first if there is none."""
+    tables = read_tables(spark, folder, *task.tables)
+    return load_or_fit_baseline(spark, task, tables, model_folder(spark, task, folder))

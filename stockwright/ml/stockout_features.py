@@ -6,6 +6,7 @@ Windows count a part's rows, not calendar days. A part has at most one row a day
 from __future__ import annotations
 
 import datetime
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,6 +15,7 @@ from stockwright.analytics.inventory import day_by_day, latest_stock_date, stock
 from stockwright.functions.dates import calendar_inputs
 from stockwright.functions.windows import trailing_deviation, trailing_mean
 from stockwright.operators.checkpoints import materialize
+from stockwright.operators.joins import among
 from stockwright.operators.medians import integer_medians
 from stockwright.operators.ranking import top_rows
 
@@ -57,15 +59,17 @@ def training_features(inventory: DataFrame, parts: DataFrame, fill_until: dateti
     return _inputs(_with_label(_with_recent_flows(days), parts), fill_from, LABEL)
 
 
-def serving_features(inventory: DataFrame, parts: DataFrame, as_trained: bool = False) -> DataFrame:
-    """The inputs of every known part on the book's last day.
+def serving_features(
+    inventory: DataFrame, parts: DataFrame, as_trained: bool = False, part_ids: Sequence[str] | None = None
+) -> DataFrame:
+    """The inputs of every known part on the book's last day, or of the chosen ``part_ids`` from their rows alone.
 
     By default demand and receipts are averaged over the part's whole history, whatever their names say.
     With ``as_trained`` they cover the last 7 and 14 rows, exactly as in :func:`training_features`.
     """
     if as_trained:
-        return _recent_inputs(inventory, parts).where(F.col("stock_date") == latest_stock_date(inventory))
-    return _whole_history_inputs(inventory, parts).drop("history_rows")
+        return _recent_inputs(inventory, parts, part_ids).where(F.col("stock_date") == latest_stock_date(inventory))
+    return _whole_history_inputs(inventory, parts, part_ids).drop("history_rows")
 
 
 def feature_skew(inventory: DataFrame, parts: DataFrame) -> DataFrame:
@@ -101,16 +105,17 @@ def _with_recent_flows(days: DataFrame) -> DataFrame:
     )
 
 
-def _recent_inputs(inventory: DataFrame, parts: DataFrame) -> DataFrame:
+def _recent_inputs(inventory: DataFrame, parts: DataFrame, part_ids: Sequence[str] | None = None) -> DataFrame:
     """The training inputs of each known part's last row. Only the rows that its windows reach are sorted."""
     days = stock_days(inventory, "closing_stock", *FLOWS)
-    last_rows = top_rows(days, [F.desc("stock_date")], max(DEMAND_ROWS, RECEIPT_ROWS) + 1, per=["part_id"])
+    reach = max(DEMAND_ROWS, RECEIPT_ROWS) + 1
+    last_rows = top_rows(among(days, "part_id", part_ids), [F.desc("stock_date")], reach, per=["part_id"])
     return _inputs(_with_recent_flows(last_rows).where("list_rank = 1").join(_part_inputs(parts), "part_id"), days)
 
 
-def _whole_history_inputs(inventory: DataFrame, parts: DataFrame) -> DataFrame:
+def _whole_history_inputs(inventory: DataFrame, parts: DataFrame, part_ids: Sequence[str] | None = None) -> DataFrame:
     history = (
-        stock_days(inventory, "closing_stock", *FLOWS)
+        stock_days(among(inventory, "part_id", part_ids), "closing_stock", *FLOWS)
         .groupBy("part_id")
         .agg(
             F.max("stock_date").alias("stock_date"),
@@ -121,9 +126,11 @@ def _whole_history_inputs(inventory: DataFrame, parts: DataFrame) -> DataFrame:
             F.count("*").alias("history_rows"),
         )
     )
-    current = history.where(F.col("stock_date") == latest_stock_date(inventory))
-    snapshot = materialize(current.join(_part_inputs(parts), "part_id"))
-    return _inputs(snapshot, snapshot, "history_rows")
+    is_current = F.col("stock_date") == latest_stock_date(inventory)
+    snapshot = fill_from = materialize(history.where(is_current).join(_part_inputs(parts), "part_id"))
+    if part_ids is not None:
+        fill_from = stock_days(inventory.where(is_current), *FLOWS).join(parts, "part_id", "left_semi")
+    return _inputs(snapshot, fill_from, "history_rows")
 
 
 def _inputs(rows: DataFrame, fill_from: DataFrame, *keep: str) -> DataFrame:

@@ -22,13 +22,22 @@ class Boosting:
     column_share: float = 0.85
     seed: int = 42
     bins: int = 64
-    # Spark's trees have no penalty on leaf values, so small leaves are ruled out instead.
+    # Spark's trees have no penalty on leaf values, so small leaves are ruled out instead. A leaf needs this many rows,
+    # or this share of all training rows if that is fewer.
     min_leaf_rows: int = 50
+    min_leaf_share: float = 0.05
+    # A level of a category gets an input of its own if it holds this share of the training rows, so a column has at
+    # most 1 / share of them. Rarer suppliers and parts reach the trees through their numbers, such as their record.
+    min_level_share: float = 0.01
 
 
 @dataclass(frozen=True)
 class Task:
-    """A yes-or-no prediction. ``features`` builds its labelled rows from the ``tables`` named."""
+    """A yes-or-no prediction. ``features`` builds its labelled rows from the ``tables`` named.
+
+    ``max_train_rows``, if set, has both models learn from about that many training rows, picked by a hash of the key.
+    That also bounds the baseline's coefficients. All test rows are still evaluated.
+    """
 
     name: str
     tables: tuple[str, ...]
@@ -39,6 +48,7 @@ class Task:
     categorical: tuple[str, ...]
     numeric: tuple[str, ...]
     boosting: Boosting
+    max_train_rows: int | None = None
 
     def training_rows(self, tables: Tables) -> DataFrame:
         """All labelled rows, before the split."""

@@ -3,6 +3,7 @@
 A model folder holds, per task, one subfolder of ``<task>_model`` for each run. A run counts once its metadata
 appears there, and the newest one is current. So a rerun replaces the model in one step, and a run that stops
 leaves the previous one in use. ``<task>_metrics.json`` and ``<task>_metadata.json`` describe the current run.
+Baselines are kept likewise under ``<task>_baseline``, as they can be fitted without the trees.
 """
 
 from __future__ import annotations
@@ -34,11 +35,12 @@ MODELS = ["baseline", "boosted"]
 
 @dataclass(frozen=True)
 class TrainingRun:
-    """A boosted model, with its test metrics and those of the baseline as a frame and as a nested ``report``."""
+    """A boosted model and its baseline, with their test metrics as a frame and as a nested ``report``."""
 
     task: Task
     split: TimeSplit
     model: BoostedModel
+    baseline: Baseline
     metrics: DataFrame
     report: dict[str, dict[str, Any]]
 
@@ -53,7 +55,7 @@ class TrainingRun:
     def save(self, folder: str) -> None:
         """Make this run the task's current one in a model folder."""
         spark, task = self.metrics.sparkSession, self.task
-        run = f"{task.name}_model/{datetime.now(timezone.utc):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
+        run, baseline = _new_run(task, "model"), _new_run(task, "baseline")
         heading = {"task": task.name, "cutoff": self.split.cutoff, "model": run}
         metrics = heading | self.report
         metadata = heading | {
@@ -61,8 +63,12 @@ class TrainingRun:
             "numeric_features": task.numeric,
             "target": task.label,
             "boosting": asdict(task.boosting),
+            "tree_levels": self.model.level_counts(),
+            "max_train_rows": task.max_train_rows,
+            "baseline": baseline,
         }
         self.model.save(spark, f"{folder}/{run}")
+        self.baseline.save(spark, f"{folder}/{baseline}")
         files.write_json(spark, f"{folder}/{run}/metrics.json", metrics)
         files.publish_json(spark, f"{folder}/{run}/metadata.json", metadata)
         files.write_json(spark, f"{folder}/{task.name}_metrics.json", metrics)
@@ -79,7 +85,7 @@ def fit_and_evaluate(task: Task, tables: Tables) -> TrainingRun:
     # An unlabelled row counts for nothing, but keeps its model in the result when no rows are left to test on.
     unlabelled = records_frame(spark, [(None, name, 0.0) for name in MODELS], "label int, model string, score double")
     metrics = materialize(binary_metrics(scored.unionByName(unlabelled), ["model"]))
-    return TrainingRun(task, data.split, boosted, metrics, metrics_document(metrics, "model"))
+    return TrainingRun(task, data.split, boosted, baseline, metrics, metrics_document(metrics, "model"))
 
 
 def train_model(task: Task, tables: Tables, folder: str) -> TrainingRun:
@@ -115,6 +121,19 @@ def load_or_train(spark: SparkSession, task: Task, tables: Tables, folder: str)
     return load_model(spark, task, folder)
 
 
+def load_or_fit_baseline(spark: SparkSession, task: Task, tables: Tables, folder: str) -> Baseline:
+    """The saved baseline, fitted on ``tables`` and saved first only if there is none."""
+    if saved := files.last_match(spark, f"{folder}/{task.name}_baseline/*/baseline.json"):
+        return Baseline.load(spark, saved.removesuffix("/baseline.json"))
+    baseline = Baseline.fit(TrainingData.prepare(task, tables))
+    baseline.save(spark, f"{folder}/{_new_run(task, 'baseline')}")
+    return baseline
+
+
+def _new_run(task: Task, kind: str) -> str:
+    return f"{task.name}_{kind}/{datetime.now(timezone.utc):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
+
+
 def _current_run(spark: SparkSession, task: Task, folder: str) -> str | None:
     metadata = files.last_match(spark, f"{folder}/{task.name}_model/*/metadata.json")
     return metadata and metadata.removesuffix("/metadata.json")

@@ -15,9 +15,5 @@ def task_count(spark: SparkSession, rows: int, min_per_task: int, max_per_task:
 
 
 def evenly_spread(frame: DataFrame, key: Sequence[str], rows: int, min_per_task: int, max_per_task: int) -> DataFrame:
-    """Hash a frame of ``rows`` rows over :func:`task_count` partitions.
-
-    Rows lie in key order within a partition, so seeded sampling draws the same ones on every run.
-    """
-    partitions = task_count(frame.sparkSession, rows, min_per_task, max_per_task)
-    return frame.repartition(partitions, *key).sortWithinPartitions(*key)
+    """Hash a frame of ``rows`` rows over :func:`task_count` partitions."""
+    return frame.repartition(task_count(frame.sparkSession, rows, min_per_task, max_per_task), *key)

@@ -13,17 +13,17 @@ from stockwright.sources import files
 from stockwright.sources.extracts import read_tables
 
 
-def binary_score_metrics(spark: SparkSession, folder: str) -> DataFrame:
+def binary_score_metrics(spark: SparkSession, folder: str, threshold: float = metrics.THRESHOLD) -> DataFrame:
     """Exact confusion counts, rates and areas per task, also written as a JSON document."""
-    result = materialize(metrics.binary_metrics(_scores(spark, folder), ["task"]))
+    result = materialize(metrics.binary_metrics(_scores(spark, folder), ["task"], threshold))
     path = f"{new_work_folder(spark, 'evaluation')}/metrics.json"
     files.write_json(spark, path, metrics.metrics_document(result, "task"))
     return result
 
 
-def classification_report(spark: SparkSession, folder: str) -> DataFrame:
+def classification_report(spark: SparkSession, folder: str, threshold: float = metrics.THRESHOLD) -> DataFrame:
     """Precision, recall, F1 and support per task and class, with their averages."""
-    return metrics.class_report(metrics.confusion_counts(_scores(spark, folder), ["task"]), ["task"])
+    return metrics.class_report(metrics.confusion_counts(_scores(spark, folder), ["task"], threshold), ["task"])
 
 
 def threshold_sweep(spark: SparkSession, folder: str) -> DataFrame:
@@ -32,9 +32,9 @@ def threshold_sweep(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def approx_score_areas(spark: SparkSession, folder: str) -> DataFrame:
-    """Binned ROC area and average precision per task, overall and by month."""
+    """ROC area and average precision per task, overall and by month, for monitoring."""
     periods = F.explode(F.array(F.lit("all"), F.date_format("day", "yyyy-MM")))
-    return metrics.approx_areas(_scores(spark, folder).withColumn("period", periods), ["task", "period"])
+    return metrics.score_areas(_scores(spark, folder).withColumn("period", periods), ["task", "period"])
 
 
 def _scores(spark: SparkSession, folder: str) -> DataFrame:

@@ -5,9 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from stockwright.ml import delay_features, explanations, metrics, scoring, stockout_features, training
-from stockwright.ml.baseline import Baseline
-from stockwright.ml.preparation import TrainingData
-from stockwright.ml.registry import model_folder, saved_model
+from stockwright.ml.registry import model_folder, saved_baseline, saved_model
 from stockwright.ml.tasks import DELAY, STOCKOUT, Task
 from stockwright.sources.extracts import read_tables
 
@@ -24,18 +22,16 @@ def stockout_model_training(spark: SparkSession, folder: str) -> DataFrame:
     return _train(spark, STOCKOUT, folder)
 
 
-def open_order_delay_scores(spark: SparkSession, folder: str) -> DataFrame:
+def open_order_delay_scores(spark: SparkSession, folder: str, po_ids: list[str] | None = None) -> DataFrame:
     """Each open order's probability of arriving late."""
-    return scoring.open_order_scores(
-        saved_model(spark, DELAY, folder), **read_tables(spark, folder, *OPEN_ORDER_TABLES)
-    )
+    tables = read_tables(spark, folder, *OPEN_ORDER_TABLES)
+    return scoring.open_order_scores(saved_model(spark, DELAY, folder), **tables, po_ids=po_ids)
 
 
-def stockout_risk_scores(spark: SparkSession, folder: str) -> DataFrame:
+def stockout_risk_scores(spark: SparkSession, folder: str, part_ids: list[str] | None = None) -> DataFrame:
     """Each part's probability of reaching safety stock within 14 days."""
-    return scoring.stock_risk_scores(
-        saved_model(spark, STOCKOUT, folder), **read_tables(spark, folder, *STOCKOUT.tables)
-    )
+    tables = read_tables(spark, folder, *STOCKOUT.tables)
+    return scoring.stock_risk_scores(saved_model(spark, STOCKOUT, folder), **tables, part_ids=part_ids)
 
 
 def stockout_risk_scores_as_trained(spark: SparkSession, folder: str) -> DataFrame:
@@ -49,16 +45,20 @@ def products_at_stockout_risk(spark: SparkSession, folder: str) -> DataFrame:
     return scoring.products_at_risk(stockout_risk_scores(spark, folder), **read_tables(spark, folder, "bom", "parts"))
 
 
-def delay_score_factors(spark: SparkSession, folder: str) -> DataFrame:
-    """The ten strongest factors behind each open order's score."""
-    model = saved_model(spark, DELAY, folder)
-    return explanations.top_factors(model, _open_orders(spark, folder), "po_id", "delay_probability")
+def delay_score_factors(
+    spark: SparkSession, folder: str, po_ids: list[str] | None = None, top_n: int = 10
+) -> DataFrame:
+    """The strongest factors behind each open order's score."""
+    model, orders = saved_model(spark, DELAY, folder), _open_orders(spark, folder, po_ids)
+    return explanations.top_factors(model, orders, "po_id", "delay_probability", top_n)
 
 
-def stockout_score_factors(spark: SparkSession, folder: str) -> DataFrame:
-    """The ten strongest factors behind each part's score."""
-    model = saved_model(spark, STOCKOUT, folder)
-    return explanations.top_factors(model, _current_stock(spark, folder), "part_id", "risk_probability")
+def stockout_score_factors(
+    spark: SparkSession, folder: str, part_ids: list[str] | None = None, top_n: int = 10
+) -> DataFrame:
+    """The strongest factors behind each part's score."""
+    model, stock = saved_model(spark, STOCKOUT, folder), _current_stock(spark, folder, part_ids)
+    return explanations.top_factors(model, stock, "part_id", "risk_probability", top_n)
 
 
 def delay_feature_importance(spark: SparkSession, folder: str) -> DataFrame:
@@ -94,14 +94,12 @@ def delay_score_calibration(spark: SparkSession, folder: str) -> DataFrame:
 
 def delay_baseline_scores(spark: SparkSession, folder: str) -> DataFrame:
     """The logistic baseline's score for every order of the test period."""
-    data = TrainingData.prepare(DELAY, read_tables(spark, folder, *DELAY.tables))
-    return Baseline.fit(data).score(data.test).select("po_id", "order_date", DELAY.label, "probability")
+    return _baseline_holdout(spark, DELAY, folder).select("po_id", "order_date", DELAY.label, "probability")
 
 
 def stockout_baseline_scores(spark: SparkSession, folder: str) -> DataFrame:
     """The logistic baseline's score for every part and day of the test period."""
-    data = TrainingData.prepare(STOCKOUT, read_tables(spark, folder, *STOCKOUT.tables))
-    return Baseline.fit(data).score(data.test).select("part_id", "stock_date", STOCKOUT.label, "probability")
+    return _baseline_holdout(spark, STOCKOUT, folder).select("part_id", "stock_date", STOCKOUT.label, "probability")
 
 
 def delay_baseline_contributions(spark: SparkSession, folder: str) -> DataFrame:
@@ -114,12 +112,16 @@ def stockout_baseline_contributions(spark: SparkSession, folder: str) -> DataFra
     return _baseline_contributions(spark, STOCKOUT, folder, _current_stock(spark, folder), "part_id")
 
 
-def _open_orders(spark: SparkSession, folder: str) -> DataFrame:
-    return delay_features.serving_features(**read_tables(spark, folder, *OPEN_ORDER_TABLES))
+def _open_orders(spark: SparkSession, folder: str, po_ids: list[str] | None = None) -> DataFrame:
+    return delay_features.serving_features(**read_tables(spark, folder, *OPEN_ORDER_TABLES), po_ids=po_ids)
+
+
+def _current_stock(spark: SparkSession, folder: str, part_ids: list[str] | None = None) -> DataFrame:
+    return stockout_features.serving_features(**read_tables(spark, folder, *STOCKOUT.tables), part_ids=part_ids)
 
 
-def _current_stock(spark: SparkSession, folder: str) -> DataFrame:
-    return stockout_features.serving_features(**read_tables(spark, folder, *STOCKOUT.tables))
+def _baseline_holdout(spark: SparkSession, task: Task, folder: str) -> DataFrame:
+    return scoring.holdout_scores(saved_baseline(spark, task, folder), task, read_tables(spark, folder, *task.tables))
 
 
 def _holdout(spark: SparkSession, task: Task, folder: str) -> DataFrame:
@@ -127,8 +129,7 @@ def _holdout(spark: SparkSession, task: Task, folder: str) -> DataFrame:
 
 
 def _baseline_contributions(spark: SparkSession, task: Task, folder: str, rows: DataFrame, key: str) -> DataFrame:
-    data = TrainingData.prepare(task, read_tables(spark, folder, *task.tables))
-    shares = Baseline.fit(data).contributions(rows, data.train)
+    shares = saved_baseline(spark, task, folder).contributions(rows)
     return shares.select(key, "feature", "contribution", "base_value", "probability")
 
 

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from stockwright.analytics import suppliers
-from stockwright.sources.extracts import read_tables
+from stockwright.operators.joins import among
+from stockwright.sources.extracts import read_table, read_tables
 
 
 def supplier_performance(spark: SparkSession, folder: str, region: str | None = None) -> DataFrame:
@@ -13,9 +14,10 @@ def supplier_performance(spark: SparkSession, folder: str, region: str | None =
     return suppliers.supplier_performance(**read_tables(spark, folder, "suppliers", "purchase_orders"), region=region)
 
 
-def monthly_supplier_delivery(spark: SparkSession, folder: str) -> DataFrame:
+def monthly_supplier_delivery(spark: SparkSession, folder: str, supplier_ids: list[str] | None = None) -> DataFrame:
     """Deliveries and on-time rate per supplier and month."""
-    return suppliers.monthly_supplier_delivery(**read_tables(spark, folder, "purchase_orders"))
+    orders = read_table(spark, folder, "purchase_orders")
+    return suppliers.monthly_supplier_delivery(among(orders, "supplier_id", supplier_ids))
 
 
 def high_risk_suppliers(spark: SparkSession, folder: str, count: int = 10) -> DataFrame:
@@ -33,9 +35,10 @@ def supplier_register_by_region(spark: SparkSession, folder: str) -> DataFrame:
     return suppliers.supplier_register(**read_tables(spark, folder, "suppliers", "purchase_orders"))
 
 
-def top_supplier_trend(spark: SparkSession, folder: str) -> DataFrame:
+def top_supplier_trend(spark: SparkSession, folder: str, count: int = 5, region: str | None = None) -> DataFrame:
     """The monthly on-time rate of the five most reliable suppliers."""
-    return suppliers.top_supplier_trend(**read_tables(spark, folder, "suppliers", "purchase_orders"))
+    tables = read_tables(spark, folder, "suppliers", "purchase_orders")
+    return suppliers.top_supplier_trend(**tables, count=count, region=region)
 
 
 def approx_supplier_delay_quantiles(spark: SparkSession, folder: str) -> DataFrame:

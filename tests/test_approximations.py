@@ -6,7 +6,7 @@ import pytest
 from stockwright.plans import evaluation, model_inputs, purchasing
 from stockwright.plans.plain_sql import expand
 from tests.exact import average_precision, roc_area
-from tests.support import run_duckdb
+from tests.support import day, run_duckdb, write_folder
 
 
 @pytest.fixture(params=["small_folder", "awkward_folder"])
@@ -81,3 +81,10 @@ def test_score_areas(spark, folder):
         assert (row.row_count, row.positives) == (len(scored), scored.label.sum())
         assert row.roc_auc == pytest.approx(roc_area(scored.label, scored.score), abs=0.005)
         assert row.pr_auc == pytest.approx(average_precision(scored.label, scored.score), abs=0.01)
+
+
+def test_score_areas_keep_their_bounds_where_scores_crowd(spark, tmp_path):
+    level = 10_000_000
+    days = [{"stock_date": day(number), "closing_stock": level + abs(number % 80 - 40) - 2} for number in range(400)]
+    folder = write_folder(tmp_path, {"parts": [{"safety_stock": level}], "inventory": days})
+    test_score_areas(spark, folder)

@@ -7,6 +7,7 @@ from pathlib import Path
 from types import SimpleNamespace
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -20,7 +21,7 @@ from stockwright.plans import models
 from stockwright.plans.plain_sql import plain_sql
 from stockwright.sources.extracts import read_tables
 from tests.exact import average_precision, logistic_minimiser, roc_area, tree_shapley_values
-from tests.support import day, extracts, run_duckdb, values, write_folder
+from tests.support import assert_same_table, day, extracts, run_duckdb, values, write_folder
 
 BOTH_TASKS = pytest.mark.parametrize("task", [DELAY, STOCKOUT], ids=lambda task: task.name)
 
@@ -54,15 +55,27 @@ def ask(spark, small_folder, trained):
 
 
 @BOTH_TASKS
-def test_the_baseline_reaches_the_exact_minimum(spark, tiny_folder, task):
+def test_the_baseline_reaches_the_exact_minimum_and_is_fitted_once(spark, tiny_folder, task, monkeypatch):
     data = TrainingData.prepare(task, read_tables(spark, tiny_folder))
-    scored = Baseline.fit(data).score(data.test).toPandas()
-    exact = logistic_minimiser(task, data.train.toPandas())(scored)
+    train, query = data.train.toPandas(), getattr(models, f"{task.name}_baseline_scores")
+    scored, exact = query(spark, tiny_folder).toPandas().merge(data.test.toPandas()), logistic_minimiser(task, train)
     assert len(scored) == data.split.test_rows
-    assert np.abs(scored.probability - exact).mean() < 0.002
+    assert np.abs(scored.probability - exact(scored)).mean() < 0.002
+
+    monkeypatch.delattr(Baseline, "fit")
+    shares = registry.saved_baseline(spark, task, tiny_folder).contributions(data.train).toPandas()
+    assert np.allclose(shares.groupby("feature").contribution.mean(), 0, atol=1e-9)
+    assert shares.base_value[0] == pytest.approx(log_odds(exact(train)).mean(), rel=0.01, abs=0.01)
+
+
+def test_a_bound_on_training_rows_leaves_the_test_rows_whole(spark, tiny_folder):
+    tables = read_tables(spark, tiny_folder)
+    data = TrainingData.prepare(replace(DELAY, max_train_rows=300), tables)
+    assert data.train.count() == data.split.train_rows == pytest.approx(300, rel=0.2)
+    assert data.test.count() == DELAY.training_rows(tables).where(F.col(DELAY.date) > data.split.cutoff).count()
 
 
-def test_coefficients_too_many_to_broadcast_reach_the_same_minimum(spark, awkward_folder, settings):
+def test_levels_too_many_to_broadcast_reach_the_same_minimum(spark, awkward_folder, settings):
     data = TrainingData.prepare(DELAY, read_tables(spark, awkward_folder))
     settings({BROADCAST_LIMIT_SETTING: "0"})
     scored = Baseline.fit(data).score(data.test).toPandas()
@@ -101,6 +114,9 @@ def test_metadata_and_summary_describe_the_run(trained, task):
     metadata = json.loads(Path(trained.folder, f"{task.name}_metadata.json").read_text())
     assert (metadata["target"], metadata["cutoff"]) == (task.label, run.split.cutoff.isoformat())
     assert metadata["categorical_features"] + metadata["numeric_features"] == [*task.categorical, *task.numeric]
+    levels = metadata["tree_levels"].values()
+    assert sum(counts["kept"] for counts in levels) == len(run.model.inputs.common_levels)
+    assert sum(counts["kept"] + counts["dropped"] for counts in levels) == run.baseline.levels.slot_count
     totals = run.summary().selectExpr("model", "tp + fp + fn + tn = test_rows", "tp + fn = test_positives")
     assert values(totals) == [("baseline", True, True), ("boosted", True, True)]
 
@@ -155,6 +171,17 @@ def test_ten_factors_and_the_rest_add_up_to_the_score(ask, query):
     assert np.abs(total - log_odds(by_row[probability].first())).max() < 1e-9
 
 
+@pytest.mark.parametrize("query", [models.delay_score_factors, models.stockout_score_factors])
+def test_chosen_rows_get_their_factors_of_the_full_result(spark, small_folder, settings, trained, ask, query):
+    full = ask(query)
+    key, columns = full.columns[0], [full.columns[0], "factor_rank", "feature", "shap_value", full.columns[-1]]
+    ids = sorted(set(full[key]))[::50]
+    settings({registry.MODEL_FOLDER_SETTING: trained.folder})
+    chosen = query(spark, small_folder, [*ids, "unknown"], top_n=3).select(columns).toArrow()
+    expected = full[full[key].isin(ids) & (full.factor_rank <= 3)]
+    assert_same_table(chosen, pa.Table.from_pandas(expected[columns], chosen.schema))
+
+
 def test_shapley_values_equal_their_definition(spark, trained):
     model = training.load_model(spark, DELAY, trained.folder)
     order = materialize(trained.open_orders.orderBy("po_id").limit(1))
@@ -165,11 +192,11 @@ def test_shapley_values_equal_their_definition(spark, trained):
         for tree, weight in enumerate(model.trees.treeWeights)
     )
     named = {
-        **dict.fromkeys(model.inputs.rare_level_names, 0.0),
+        **{f"{column}={value}": 0.0 for column, value in model.rare_levels.collect()},
         **dict(zip(model.inputs.names, expected, strict=True)),
     }
-    strongest = sorted(named, key=lambda name: (-abs(named[name]), name))[:30]
-    factors = explanations.top_factors(model, order, "po_id", "probability", count=30).orderBy("factor_rank").toPandas()
+    strongest = sorted(named, key=lambda name: (-abs(named[name]), name))[:300]
+    factors = explanations.top_factors(model, order, "po_id", "probability", 300).orderBy("factor_rank").toPandas()
     assert list(factors.feature) == strongest
     assert list(factors.shap_value) == pytest.approx([named[name] for name in strongest], abs=1e-9)
 
