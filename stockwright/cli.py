@@ -6,6 +6,7 @@ import argparse
 import json
 import sys
 from collections.abc import Callable, Iterable, Sequence
+from decimal import Decimal
 from functools import partial
 from typing import NamedTuple, get_type_hints
 
@@ -22,7 +23,7 @@ from stockwright.sources.extracts import read_table, read_tables, register_table
 from stockwright.sources.store import Store
 from stockwright.streaming.orders import csv_ingest_stream
 from stockwright.streaming.sink import catch_up
-from stockwright.warehouse import build, database, deliveries, export, load, orders, removal
+from stockwright.warehouse import build, dashboard, database, deliveries, export, load, orders, removal
 
 Arguments = argparse.Namespace
 FOLDER_HELP = {
@@ -54,7 +55,12 @@ def _sql(spark: SparkSession, args: Arguments) -> None:
     """Answer SQL over the six tables and the three views."""
     register_tables(spark, args.input)
     publish_views(spark)
-    _deliver(run_sql(spark, args.text, dict(args.param)), args)
+    _deliver(run_sql(spark, args.text, _sql_parameters(args)), args)
+
+
+def _dashboard_sql(spark: SparkSession, args: Arguments) -> None:
+    """Answer SQL over the datasets that dashboard_refresh stored."""
+    _deliver(dashboard.Dashboard(Store(spark, args.store)).sql(args.text, _sql_parameters(args)), args)
 
 
 def _validate(spark: SparkSession, args: Arguments) -> int:
@@ -160,10 +166,12 @@ def _parser() -> argparse.ArgumentParser:
     options = command("query", _query, "input", gives_rows=True)
     options.add_argument("name", choices=named_queries(), metavar="NAME")
     options.add_argument("--sorted", action="store_true", help="write the rows in the order they are shown in")
-    _add_pairs(options, "--param", "an argument of the query, such as region, root_part_id or store")
-    options = command("sql", _sql, "input", gives_rows=True)
-    options.add_argument("text")
-    _add_pairs(options, "--param", "the value of a :name marker")
+    _add_pairs(options, "--param", "an argument of the query, such as region, root_part_id or po_ids=A,B")
+    for name, run, folder in (("sql", _sql, "input"), ("dashboard-sql", _dashboard_sql, "store")):
+        options = command(name, run, folder, gives_rows=True)
+        options.add_argument("text")
+        _add_pairs(options, "--param", "the text for a :name marker")
+        _add_pairs(options, "--number", "the number for a :name marker")
     options = command("validate", _validate, "input")
     options.add_argument("--report", required=True, help="text file for the findings")
     options = command("load", _load, "input", "store")
@@ -199,12 +207,23 @@ def _add_pairs(parser: argparse.ArgumentParser, flag: str, meaning: str) -> None
     parser.add_argument(flag, type=pair, action="append", default=[], metavar="NAME=VALUE", help=meaning)
 
 
+def _sql_parameters(args: Arguments) -> dict[str, object]:
+    numbers = {name: int(text) if text.lstrip("-").isdigit() else Decimal(text) for name, text in args.number}
+    return dict(args.param) | numbers
+
+
 def _query_arguments(query: Callable, texts: dict[str, str]) -> dict[str, object]:
-    """Read each ``--param`` as the number, flag or text that the query declares."""
+    """Read each ``--param`` as the number, flag, comma-separated list or text that the query declares."""
     kinds = get_type_hints(query)
     if unknown := set(texts) - (set(kinds) - {"spark", "folder", "return"}):
         raise SystemExit(f"{query.__name__} takes no parameter {', '.join(sorted(unknown))}.")
-    return {name: json.loads(text.lower()) if kinds[name] in (int, bool) else text for name, text in texts.items()}
+    readers = {
+        int: int,
+        float: float,
+        bool: lambda text: json.loads(text.lower()),
+        list[str] | None: lambda text: text.split(","),
+    }
+    return {name: readers.get(kinds[name], str)(text) for name, text in texts.items()}
 
 
 def _deliver(result: DataFrame, args: Arguments) -> None:

@@ -17,11 +17,12 @@ from stockwright.plans import (
     models,
     products,
     purchasing,
+    refreshes,
     stock,
     streams,
 )
 
-AREAS = (dashboard, purchasing, stock, products, checks, loading, model_inputs, models, evaluation, streams)
+AREAS = (dashboard, purchasing, stock, products, checks, loading, model_inputs, models, evaluation, streams, refreshes)
 
 # Queries leave their rows unordered, which spares a large result the sort. A minus sign means descending.
 READING_ORDER = {

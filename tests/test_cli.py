@@ -85,8 +85,8 @@ def test_csv_extracts_are_validated_loaded_changed_and_queried(spark, run, store
     for command in ("append", "merge", "remove-parts"):
         assert run(command, input=write_folder(tmp_path / command, feeds), store=store.root)[0] == 0
     run("compact", "purchase_orders", store=store.root)
-    question = "SELECT total_orders, on_time_rate_pct FROM supplier_performance WHERE supplier_id = :id"
-    run("sql", question, input=store.root, param="id=S1", output=tmp_path / "answer")
+    question = "SELECT total_orders, on_time_rate_pct FROM supplier_performance WHERE supplier_id = :id LIMIT :rows"
+    run("sql", question, input=store.root, param="id=S1", number="rows=5", output=tmp_path / "answer")
     assert values(spark.read.parquet(str(tmp_path / "answer"))) == [(10, 60)]
     assert values(store.read(orders.MONTHLY_DELIVERY), "delivered_orders", "on_time_rate_pct") == [(10, 60)]
     assert store.read("bom").isEmpty()
