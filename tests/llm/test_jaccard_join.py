@@ -21,12 +21,13 @@ from tests.llm.samples import bag, corpus, odd_rows, prose
 def brute_force(rows):
     texts = [re.findall(r"[^\x20\x09-\x0D]+", (row[1] or "").lower()) for row in rows]
     sets = [{tuple(words[at : at + 5]) for at in range(max(len(words) - 4, 1))} for words in texts]
-    links = [{at for at, other in enumerate(sets) if 9 * len(own & other) >= 4 * (len(own) + len(other))} for own in sets]
+    links = [{at for at, b in enumerate(sets) if 5 * len(a & b) >= 4 * (len(a) + len(b) - len(a & b))} for a in sets]
     for row, own, partners in zip(rows, sets, links, strict=True):
         reached = partners
         while (wider := set().union(*(links[at] for at in reached))) != reached:
             reached = wider
-        yield row[0], min({rows[at][0] for at in reached} - {None}, default=None), len(partners) - 1, sets.count(own) - 1
+        class_id = min({rows[at][0] for at in reached} - {None}, default=None)
+        yield row[0], class_id, len(partners) - 1, sets.count(own) - 1
 
 
 def edited(rng, text, edits):

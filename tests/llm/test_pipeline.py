@@ -64,7 +64,8 @@ def test_digests_of_ids_and_spans(spark, tmp_path):
     text = "my password: abcdef"
     folder = data_folder(spark, tmp_path, [(5, text), (4, None)])
     ids, digest = whole_text_ids(text, 2), hashlib.sha256(b"assign:3:19").hexdigest()
-    assert set(bag(queries.token_record_audit(spark, folder))) == {(4, 0, 1, checksum([2])), (5, 1, len(ids), checksum(ids))}
+    records = bag(queries.token_record_audit(spark, folder))
+    assert set(records) == {(4, 0, 1, checksum([2])), (5, 1, len(ids), checksum(ids))}
     assert (5, 0, len(ids), checksum([*ids[:-1], 1]), len(ids), 0, 1) in bag(queries.packed_pieces(spark, folder))
     assert (5, 1, 0, 0, digest, "assign:3:19", 0) in bag(queries.secret_findings(spark, folder))
 

@@ -48,7 +48,8 @@ def test_counts_equal_plain_loops(spark):
 
 def test_merged_sketches_give_quantiles_within_their_error(spark):
     values = np.random.default_rng(1).lognormal(0, 3, 2000) * (np.arange(2000) % 5 > 0)
-    frame = records_frame(spark, [("all", place % 7, value) for place, value in enumerate(values)], "a string, b int, v double")
+    rows = [("all", place % 7, value) for place, value in enumerate(values)]
+    frame = records_frame(spark, rows, "a string, b int, v double")
     merged = sketches.merge(sketches.sketch(frame, ["a", "b"], F.col("v")), ["a"])
     shares = {"zero": 0.1, "low": 0.25, "top": 0.99}
     assert bag(merged) == bag(sketches.sketch(frame, ["a"], F.col("v")))

@@ -51,7 +51,8 @@ def test_links_count_once_per_page_and_only_where_visible(spark):
 
 
 def test_trust_flows_along_links_and_distrust_against_them(spark):
-    links = {"good": ["friend"], "friend": ["spam"], "spam": ["victim"], "farm": ["spam"], "feeder": ["farm"], "victim": []}
+    links = {"good": ["friend"], "friend": ["spam"], "spam": ["victim"], "farm": ["spam"]}
+    links |= {"feeder": ["farm"], "victim": []}
     rows = [(1, f"http://{host}/", linking(*targets)) for host, targets in links.items()]
     ruled = [("good", None, "allow"), ("spam", "/", "allow"), ("spam", "/", "block"), (None, "/", "block")]
     judged = judge_urls(pages(spark, rows), records_frame(spark, [*ruled, ("victim", "/", None)], RULES))
