@@ -2,7 +2,8 @@
 WITH RECURSIVE tangles AS (${bom_cycle_parts}),
 links AS (
     SELECT parent_part_id AS parent, child_part_id AS part_id, max(quantity_required) AS quantity
-    FROM bom LEFT JOIN tangles AS up ON up.part_id = parent_part_id LEFT JOIN tangles AS down ON down.part_id = child_part_id
+    FROM bom LEFT JOIN tangles AS up ON up.part_id = parent_part_id
+             LEFT JOIN tangles AS down ON down.part_id = child_part_id
     WHERE parent_part_id <> child_part_id AND quantity_required > 0 AND (up.cycle_group = down.cycle_group) IS NOT TRUE
     GROUP BY ALL
 ), positions AS (
@@ -17,11 +18,13 @@ links AS (
         WHERE quantity > 0 AND (SELECT max(stock_date) FROM inventory) - order_date BETWEEN 0 AND 13
         UNION ALL BY NAME
         SELECT DISTINCT po_id, part_id, quantity AS due FROM purchase_orders
-        WHERE quantity > 0 AND status = 'open' AND promised_date - (SELECT max(stock_date) FROM inventory) BETWEEN 1 AND 14
+        WHERE quantity > 0 AND status = 'open'
+          AND promised_date - (SELECT max(stock_date) FROM inventory) BETWEEN 1 AND 14
     )
     GROUP BY part_id
 ), passes AS (
-    SELECT 0 AS pass, part_id, 0::DECIMAL(38, 3) AS dependent_demand, 0::DECIMAL(38, 0) AS net_requirement, true AS changed
+    SELECT 0 AS pass, part_id, 0::DECIMAL(38, 3) AS dependent_demand, 0::DECIMAL(38, 0) AS net_requirement,
+           true AS changed
     FROM positions
     UNION ALL
     SELECT pass + 1, part_id, coalesce(used, 0) AS needed,
