@@ -20,6 +20,7 @@ from stockwright.sources.extracts import Tables
 
 # A rank error of 0.01% for sketched quantiles.
 QUANTILE_ACCURACY = 10_000
+SCALING = ("fill_value", "center", "spread")
 # Fitting makes hundreds of passes, so a task should be worth starting and still fit in memory.
 MIN_ROWS_PER_TASK, MAX_ROWS_PER_TASK = 4_000, 1_000_000
 
@@ -157,7 +158,8 @@ class TrainingData:
                 lambda: materialize(spread.sortWithinPartitions(*task.key)),
             ],
         )
-        by_name = {row.feature: {name: row[name] for name in ("fill_value", "center", "spread")} for row in statistics}
+        # The last digits of a sum depend on the order of its terms, and so on the cluster.
+        by_name = {row.feature: {name: float(f"{row[name]:.11g}") for name in SCALING} for row in statistics}
         return cls(task, split, train, rows.where(~training), {name: by_name[name] for name in task.numeric}, levels)
 
 

@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stockwright.operators.checkpoints import materialize
 from stockwright.operators.running import SLICE, Sliced, totals_before
 
 # 32-bit integers fall into this many bands of this many values, so they can be sliced without a look.
@@ -23,7 +24,7 @@ def exact_medians(counts: DataFrame, slices: Column | None = None) -> DataFrame:
     """From :func:`value_counts`, the ``median`` of each column with values: nulls skipped, the middle two averaged.
 
     Spark's ``median`` gathers all distinct values in one task. This finds the middle from a running total of
-    the counts, which should be materialized unless ``slices`` says how to band the values.
+    the counts, which should be materialized. ``slices`` may say how to band the values.
     """
     counts = counts.where("value IS NOT NULL")
     # One row per column, so always small enough to broadcast.
@@ -39,6 +40,7 @@ def exact_medians(counts: DataFrame, slices: Column | None = None) -> DataFrame:
 
 
 def integer_medians(frame: DataFrame, columns: Sequence[str]) -> Column:
-    """The exact medians of integer columns as one map by name, computed only if the plan ends up using it."""
-    medians = exact_medians(value_counts(frame, columns), slices=F.floor(F.col("value") / INTEGER_BAND))
+    """The exact medians of integer columns as one map by name, from a single scan."""
+    counts = materialize(value_counts(frame, columns))
+    medians = exact_medians(counts, slices=F.floor(F.col("value") / INTEGER_BAND))
     return medians.agg(F.map_from_entries(F.collect_list(F.struct("column_name", "median")))).scalar()
