@@ -9,7 +9,6 @@ import math
 import re
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from stockwright.llm.corpus import text_or_empty
 from stockwright.llm.randomness import discoveries, infer_encoding, run_battery
