@@ -13,8 +13,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stockwright.functions.arithmetic import ratio_or_zero, total_where
-from stockwright.operators.checkpoints import materialize
-from stockwright.operators.running import totals_before
+from stockwright.operators.checkpoints import materialize_counting
+from stockwright.operators.running import slice_evenly, totals_before
 
 THRESHOLD = 0.5
 COUNTS = ["tp", "fp", "fn", "tn"]
@@ -34,10 +34,11 @@ def binary_metrics(scored: DataFrame, by: Sequence[str], threshold: float = THRE
     Tied scores count half in the ROC area, average precision is not interpolated, and both are 0 unless
     both labels occur.
     """
-    counts = materialize(_label_counts(scored, by, F.col("score")).withColumn("descending", 0.0 - F.col("score")))
+    counts = _label_counts(scored, by, F.col("score")).withColumn("descending", 0.0 - F.col("score"))
+    counts, scores = materialize_counting(counts)
     above = {"positives_above": F.col("positives"), "negatives_above": F.col("negatives")}
     return (
-        totals_before(counts, by, ["descending"], above)
+        totals_before(slice_evenly(counts, [*by, "descending"], rows=scores), by, ["descending"], above)
         .groupBy(*by)
         .agg(*_confusion(F.col("score") >= threshold), *_areas())
         .select(*by, *COUNTS, *_rates(), *AREAS)

@@ -31,15 +31,17 @@ class Sliced(NamedTuple):
     partitions: int | None = None
 
 
-def slice_evenly(frame: DataFrame, columns: Sequence[str], keys_like: DataFrame | None = None) -> Sliced:
+def slice_evenly(
+    frame: DataFrame, columns: Sequence[str], keys_like: DataFrame | None = None, rows: int | None = None
+) -> Sliced:
     """Cut the ascending order of ``columns`` into slices of similar size, a few per shuffle partition.
 
-    The cuts are quantiles of keys picked by hash. Finding them reads ``frame`` twice; since they only balance
-    the work, a cheaper frame with the same spread of keys can stand in as ``keys_like``. Being constants, the
-    cuts put a row into the same slice when a lost task is run again.
+    The cuts are quantiles of keys picked by hash. Finding them reads ``frame`` once, and once more unless its number
+    of ``rows`` is given. Since they only balance the work, a cheaper frame with the same spread of keys can stand in as
+    ``keys_like``. Being constants, the cuts put a row into the same slice when a lost task is run again.
     """
     keys, key = (frame if keys_like is None else keys_like).select(*columns), F.struct(*columns)
-    spark, rows = frame.sparkSession, keys.count()
+    spark, rows = frame.sparkSession, keys.count() if rows is None else rows
     partitions = task_count(spark, rows, MIN_ROWS_PER_TASK, MAX_ROWS_PER_TASK)
     partitions = min(partitions, int(spark.conf.get("spark.sql.shuffle.partitions")))
     # The keys picked grow with the number of partitions, not with the rows.

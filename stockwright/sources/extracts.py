@@ -10,6 +10,7 @@ from collections.abc import Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from stockwright.session import in_parallel
 from stockwright.sources import files
@@ -19,6 +20,9 @@ from stockwright.sources.store import REGISTERED_FROM, Store, Version
 
 Tables = Mapping[str, DataFrame]
 
+# Finding a Parquet table's layout takes a Spark job, so it is remembered for as long as the files stay the same.
+_layouts: dict[str, tuple[str, StructType]] = {}
+
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """One table with its declared column names and types, rows as they are.
@@ -47,7 +51,7 @@ def register_tables(spark: SparkSession, folder: str, *names: str) -> None:
         elif path.endswith(".csv"):
             read_csv(spark, path, TABLES[name]).createOrReplaceTempView(name)
         else:
-            columns = ", ".join(_declared_columns(spark.read.parquet(path), TABLES[name]))
+            columns = ", ".join(_declared_columns(_read_parquet(spark, path), TABLES[name]))
             source = f"parquet.`{path.replace('`', '``')}`"
             spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {name} AS SELECT {columns} FROM {source}")
         spark.conf.set(REGISTERED_FROM.format(table=name), folder.rstrip("/"))
@@ -69,7 +73,7 @@ def stream_table(spark: SparkSession, folder: str, name: str, files_per_batch: i
     """
     table, path = TABLES[name], f"{folder}/{name}.parquet"
     has_files = files.exists(spark, path) and files.size(spark, path) > 0
-    reader = spark.readStream.schema(spark.read.parquet(path).schema if has_files else table.ddl)
+    reader = spark.readStream.schema(_read_parquet(spark, path).schema if has_files else table.ddl)
     # A file stream refuses the path of a single file but accepts a pattern that matches it.
     stream = reader.option("maxFilesPerTrigger", files_per_batch).parquet(f"{folder}/{{{name}.parquet}}")
     return _as_declared(stream, table)
@@ -86,7 +90,14 @@ def _read(version: Version, name: str) -> DataFrame:
     path = _file_path(spark, version.root, name)
     if path and path.endswith(".csv"):
         return read_csv(spark, path, table)
-    return _as_declared(spark.read.parquet(path) if path else version.read(name), table)
+    return _as_declared(_read_parquet(spark, path) if path else version.read(name), table)
+
+
+def _read_parquet(spark: SparkSession, path: str) -> DataFrame:
+    state = files.describe(spark, path)
+    if path not in _layouts or _layouts[path][0] != state:
+        _layouts[path] = state, spark.read.parquet(path).schema
+    return spark.read.schema(_layouts[path][1]).parquet(path)
 
 
 def _as_declared(source: DataFrame, table: Table) -> DataFrame:
