@@ -4,7 +4,6 @@ import hashlib
 import zlib
 from collections import Counter
 
-import duckdb
 import numpy as np
 import pytest
 
@@ -12,7 +11,7 @@ import corpus_pipeline
 from stockwright.llm import plain_sql, queries
 from stockwright.sources.records import records_frame
 from tests.llm.samples import bag, corpus, odd_rows, prose, whole_text_ids
-from tests.support import assert_same_table
+from tests.support import assert_same_table, run_duckdb
 
 QUESTION, PASSAGE = prose(50, 30), prose(51, 55)
 
@@ -72,8 +71,5 @@ def test_digests_of_ids_and_spans(spark, tmp_path):
 
 @pytest.mark.parametrize("name", ["benchmark_contamination", "deduplicated_lines", "near_duplicate_classes"])
 def test_query_matches_its_sql(spark, small_folder, name):
-    with duckdb.connect() as connection:
-        for table in ("documents", "benchmark"):
-            connection.read_parquet(f"{small_folder}/{table}.parquet").create_view(table)
-        expected = connection.sql(getattr(plain_sql, name.upper())).to_arrow_table()
+    expected = run_duckdb(small_folder, getattr(plain_sql, name.upper()))
     assert_same_table(getattr(queries, name)(spark, small_folder).toArrow(), expected)
