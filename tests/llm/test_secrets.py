@@ -68,9 +68,9 @@ def test_each_test_sees_its_own_kind_of_order():
 
 
 def test_the_distribution_matches_simulation():
-    drawn = np.random.default_rng(0).noncentral_chisquare(7, 20, 200_000)
+    drawn = np.random.default_rng(0).noncentral_chisquare(7, 20, 10_000_000)
     for value in (7, 12, 27):
-        assert noncentral_chi2_cdf(value, 7, 20) == pytest.approx((drawn <= value).mean(), rel=0.1)
+        assert noncentral_chi2_cdf(value, 7, 20) == pytest.approx((drawn <= value).mean(), rel=0.02)
 
 
 def test_false_discovery_control_steps_up_and_follows_the_weights():
