@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from stockwright.llm.corpus import text_or_empty
+from stockwright.llm.word_encoding import IDS, WordEncoder
 from stockwright.llm.words import split_at_spaces
 from stockwright.llm.workers import ship_package, text_chunks
 from stockwright.sources import files
@@ -22,8 +23,7 @@ from stockwright.sources import files
 DEFAULT_TOKENIZER = "word_bpe_49k.json"
 CHUNK_BYTES = 4 * 1024 * 1024
 KNOWN_WORDS = 600_000
-WORDS_PER_CALL = 500
-SPACING_PROBE = "It's  a\tprobe,\nof 12 (small)\r\n\nÉwords ́x\x0bend\x0c. "
+SPACING_PROBE = "It's  a\tprobe,\nof 12 (small)\r\n\nÉwords \u0301x\x0bend\x0c. "
 
 
 def default_tokenizer_path() -> str:
@@ -40,7 +40,7 @@ class DocumentEncoder:
 
     def __init__(self, definition: str, end_id: int) -> None:
         self.definition, self.end_id = definition, end_id
-        self.known_words, self.known_ids = pa.array([], pa.string()), pa.array([], pa.list_(pa.uint32()))
+        self.known_words, self.known_ids = pa.array([], pa.string()), pa.array([], IDS)
 
     @cached_property
     def tokenizer(self) -> Tokenizer:
@@ -50,6 +50,11 @@ class DocumentEncoder:
         tokenizer.no_padding()
         return tokenizer
 
+    @cached_property
+    def word_encoder(self) -> WordEncoder:
+        """The encoder of words that are not remembered."""
+        return WordEncoder(self.tokenizer)
+
     @cached_property
     def id_bytes(self) -> int:
         """The bytes that hold any id: 2 or 4."""
@@ -70,18 +75,12 @@ class DocumentEncoder:
     def _text_ids(self, text: str) -> list[int]:
         return self.tokenizer.encode(text, add_special_tokens=False).ids
 
-    def _word_ids(self, words: pa.Array) -> pa.Array:
-        encoding = self.tokenizer.encode(words.to_pylist(), is_pretokenized=True, add_special_tokens=False)
-        offsets = np.searchsorted(encoding.word_ids, np.arange(len(words) + 1))
-        return pa.ListArray.from_arrays(offsets, pa.array(encoding.ids, pa.uint32()))
-
     def _by_words(self, texts: pa.Array) -> list[np.ndarray]:
         words, owners = split_at_spaces(texts.cast(pa.string()))
         known = len(self.known_words)
         encoded = pa.concat_arrays([self.known_words, words]).dictionary_encode()
         vocabulary, entries = encoded.dictionary, encoded.indices[known:]
-        unknown = (vocabulary[at : at + WORDS_PER_CALL] for at in range(known, len(vocabulary), WORDS_PER_CALL))
-        ids = pa.concat_arrays([self.known_ids, *map(self._word_ids, unknown)])
+        ids = pa.concat_arrays([self.known_ids, self.word_encoder.encode(vocabulary[known:])])
         # The words just used go to the front, so those unused for longest are the ones forgotten.
         unused = np.bincount(entries.to_numpy(), minlength=len(vocabulary)) == 0
         recent = np.argsort(unused, kind="stable")[:KNOWN_WORDS]

@@ -20,6 +20,7 @@ from tests.llm.samples import bag, corpus, odd_rows, prose, tokenizer_file, whol
 
 ROWS = odd_rows() + [(doc_id * 37 % 101, prose(doc_id, doc_id)) for doc_id in range(60)]
 SEVERAL_PARTITIONS = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
+DELICATE = st.sampled_from(" \n\t\x0b\x1c\x85\xa0\u0301'sΣ1Aéß.,")
 ENCODER = tokens.DocumentEncoder(Path(tokenizer_file()).read_text(encoding="utf-8"), 2)
 
 
@@ -31,7 +32,7 @@ def is_in_id_order(doc_ids):
     return doc_ids == sorted(doc_ids, key=lambda doc_id: (doc_id is None, doc_id or 0))
 
 
-@given(st.lists(st.text(st.characters(codec="utf-8") | st.sampled_from(" \n\t\x0b\x1c\x85\xa0́'sΣ1")), max_size=5))
+@given(st.lists(st.text(st.characters(codec="utf-8") | st.characters(max_codepoint=255) | DELICATE), max_size=5))
 @trials(max_examples=300, deadline=None, database=None)
 def test_remembered_words_give_the_ids_of_whole_texts(texts):
     encoded = ENCODER.encode(pa.array(["", *texts]))
