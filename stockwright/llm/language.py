@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stockwright.llm.corpus import text_or_empty
-from stockwright.llm.workers import row_function, ship_package
+from stockwright.llm.workers import prepare_workers, row_function
 from stockwright.operators.joins import measured
 
 UNDETERMINED = "und"
@@ -79,7 +79,7 @@ def fit_language_model(
     of each language, picked by a hash of the text, which bounds the task that clusters them. No usable rows give a
     model that knows no language. More than ``MAX_LANGUAGES`` labels are refused, which bounds the model.
     """
-    ship_package(labelled.sparkSession)
+    prepare_workers(labelled.sparkSession)
     texts = labelled.select(F.col("lang").cast("string"), text_or_empty().alias("text"))
     texts = texts.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
     sample, idf = _sample(texts, texts_per_language), _inverse_frequencies(texts.select("text"))

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from stockwright.llm.record_format import INDEX_ENTRY, CorruptRecord, frame_record, parse_record
 from stockwright.llm.tokens import DocumentEncoder, in_id_order, shared_encoder
-from stockwright.llm.workers import ship_package
+from stockwright.llm.workers import prepare_workers
 from stockwright.operators.checkpoints import materialize
 from stockwright.operators.running import totals_before
 from stockwright.sources import files
@@ -63,7 +63,7 @@ def read_token_records(spark: SparkSession, folder: str, shuffle_seed: int | Non
     Returns ``doc_id``, ``start`` (the ids of all documents before it), ``n_tokens`` and ``ids`` (little-endian unsigned
     32-bit integers). With a seed, the shards and the records of each come in a random order that the seed fixes.
     """
-    ship_package(spark)
+    prepare_workers(spark)
     manifest, shards = spark.read.parquet(f"{folder}/manifest"), files.full_uri(spark, f"{folder}/shards")
     turn = F.col("shard")
     if shuffle_seed is not None:

@@ -17,7 +17,7 @@ from tokenizers import Tokenizer
 from stockwright.llm.corpus import text_or_empty
 from stockwright.llm.word_encoding import IDS, WordEncoder
 from stockwright.llm.words import split_at_spaces
-from stockwright.llm.workers import ship_package, text_chunks
+from stockwright.llm.workers import prepare_workers, text_chunks
 from stockwright.sources import files
 
 DEFAULT_TOKENIZER = "word_bpe_49k.json"
@@ -71,6 +71,8 @@ class DocumentEncoder:
         for chunk in text_chunks(texts, CHUNK_BYTES):
             encoded = self._by_words(chunk) if self.ignores_spacing else map(self._text_ids, chunk.to_pylist())
             yield from (np.concatenate([np.asarray(ids, "<u4"), end]) for ids in encoded)
+        # Workers outlive the task, and Arrow would keep the freed hash tables for them.
+        pa.default_memory_pool().release_unused()
 
     def _text_ids(self, text: str) -> list[int]:
         return self.tokenizer.encode(text, add_special_tokens=False).ids
@@ -92,7 +94,7 @@ class DocumentEncoder:
 
 def shared_encoder(spark: SparkSession, tokenizer_path: str | None, end_id: int) -> Broadcast[DocumentEncoder]:
     """Send a ``tokenizers`` file to the executors. It is read where the application runs, from any file system."""
-    ship_package(spark)
+    prepare_workers(spark)
     definition = files.read_text(spark, tokenizer_path or default_tokenizer_path())
     return spark.sparkContext.broadcast(DocumentEncoder(definition, end_id))
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import io
+import threading
 from collections.abc import Callable, Iterator
 from itertools import pairwise
 from pathlib import Path
@@ -23,20 +24,23 @@ from stockwright.sources import files
 PACKAGE_ROOT = Path(__file__).resolve().parents[1]
 ARCHIVE_NAME = "stockwright-workers.zip"
 CHUNK_BYTES = 2 * 1024 * 1024
+BATCH_BYTES_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 8_000_000
+SHIPPING = threading.Lock()
 
 
-def ship_package(spark: SparkSession) -> None:
-    """Make the library importable on executors that do not have it installed; once per application."""
-    context = spark.sparkContext
-    if any(path.endswith(ARCHIVE_NAME) for path in context.listFiles):
-        return
-    content = io.BytesIO()
-    with ZipFile(content, "w", strict_timestamps=False) as archive:
-        for source in PACKAGE_ROOT.rglob("*.py"):
-            archive.write(source, source.relative_to(PACKAGE_ROOT.parent))
-    path = f"{new_work_folder(spark, 'code')}/{ARCHIVE_NAME}"
-    files.write_bytes(spark, path, content.getvalue())
-    context.addPyFile(path)
+def prepare_workers(spark: SparkSession) -> None:
+    """Make the library importable on executors that do not have it installed, and keep their batches small.
+
+    Spark's default of 64 MB of text per batch is held several times over, outside the executor's heap. A batch size
+    that the session has chosen itself is left alone.
+    """
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, BATCH_BYTES)
+    with SHIPPING:
+        if not any(path.endswith(ARCHIVE_NAME) for path in spark.sparkContext.listFiles):
+            path = f"{new_work_folder(spark, 'code')}/{ARCHIVE_NAME}"
+            files.write_bytes(spark, path, _package_archive())
+            spark.sparkContext.addPyFile(path)
 
 
 def text_chunks(texts: pa.Array, chunk_bytes: int = CHUNK_BYTES) -> Iterator[pa.Array]:
@@ -52,7 +56,7 @@ def chunk_function(spark: SparkSession, function: Callable[[pa.Array], dict], dd
 
     It is called on chunks of a batch, which bounds its working memory.
     """
-    ship_package(spark)
+    prepare_workers(spark)
     fields = list(to_arrow_type(StructType.fromDDL(ddl)))
 
     def as_struct(arrays: dict) -> pa.Array:
@@ -66,7 +70,7 @@ def chunk_function(spark: SparkSession, function: Callable[[pa.Array], dict], dd
 
 def row_function(spark: SparkSession, function: Callable[..., Any], ddl: str) -> Callable[..., Column]:
     """A column function from one that maps a row's values to the fields of the struct ``ddl``."""
-    ship_package(spark)
+    prepare_workers(spark)
     kind = to_arrow_type(StructType.fromDDL(ddl))
 
     def over_rows(*columns: pa.Array) -> pa.Array:
@@ -75,6 +79,14 @@ def row_function(spark: SparkSession, function: Callable[..., Any], ddl: str) ->
     return _evaluated_once(over_rows, ddl)
 
 
+def _package_archive() -> bytes:
+    content = io.BytesIO()
+    with ZipFile(content, "w", strict_timestamps=False) as archive:
+        for source in PACKAGE_ROOT.rglob("*.py"):
+            archive.write(source, source.relative_to(PACKAGE_ROOT.parent))
+    return content.getvalue()
+
+
 def _evaluated_once(function: Callable[..., pa.Array], ddl: str) -> Callable[..., Column]:
     # Without the mark, a filter on the result is pushed down with a second copy of the call.
     return F.arrow_udf(function, ddl).asNondeterministic()
