@@ -26,6 +26,8 @@ SESSION_SETTINGS = {
     # Iterative jobs build the same small plans many times: keep their compiled code and skip call-site capture.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # No session adds classes of its own, and with a class loader per session, compiling a plan makes remote lookups.
+    "spark.sql.artifact.isolation.enabled": "false",
 }
 
 
