@@ -8,6 +8,7 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
 from stockwright.operators.checkpoints import materialize_measuring
 
@@ -33,7 +34,7 @@ def broadcast_limit(spark: SparkSession) -> int:
 
 def measured(frame: DataFrame, joined: str = "true") -> Measured:
     """Materialize a frame and, in the same pass, measure the rows that meet the condition ``joined``."""
-    row_bytes = " + ".join(_bytes_of(f"`{name}`", kind) for name, kind in frame.dtypes)
+    row_bytes = " + ".join(_bytes_of(f"`{field.name}`", field.dataType) for field in frame.schema)
     stored, (rows, size, *bounds) = materialize_measuring(
         frame,
         F.expr(f"count_if({joined})"),
@@ -79,8 +80,10 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, frames)
 
 
-def _bytes_of(column: str, kind: str) -> str:
-    """SQL for the approximate size of a value: a fixed part, plus its length as text if that can vary."""
-    if kind.startswith(("string", "binary", "array", "map", "struct")):
+def _bytes_of(column: str, kind: DataType) -> str:
+    """SQL for the approximate size of a value: a fixed part per field, plus its length as text if that can vary."""
+    if isinstance(kind, StructType) and kind.fields:
+        return " + ".join(_bytes_of(f"{column}.`{field.name}`", field.dataType) for field in kind)
+    if isinstance(kind, StringType | BinaryType | ArrayType | MapType):
         return f"{BYTES_PER_VALUE}L + coalesce(octet_length(string({column})), 0)"
     return f"{BYTES_PER_VALUE}L"

@@ -113,3 +113,11 @@ def test_a_side_is_broadcast_only_below_the_limit(events, event_frame, settings)
     matched = rows_with_keys(event_frame, event_frame.where("owner = 'hot'"), ["owner"])
     assert "Broadcast" not in matched._jdf.queryExecution().executedPlan().toString()
     assert matched.count() == sum(owner == "hot" for owner, _, _ in events)
+
+
+@pytest.mark.parametrize(("note_length", "is_small"), [(10, True), (1000, False)])
+def test_text_inside_nested_structs_counts_towards_the_broadcast_limit(spark, settings, note_length, is_small):
+    settings({BROADCAST_LIMIT_SETTING: "5000"})
+    inner = F.struct(F.repeat(F.lit("x"), note_length).alias("a note")).alias("inner")
+    outer = F.when(F.col("id") > 0, F.struct("id", inner)).alias("outer")
+    assert measured(spark.range(10).select("id", outer)).is_small == is_small
