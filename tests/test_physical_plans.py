@@ -4,7 +4,9 @@ import re
 
 import pytest
 
+from stockwright.analytics.views import publish_views
 from stockwright.plans.catalog import named_queries
+from stockwright.sources.extracts import register_tables
 from tests.support import final_plan
 
 
@@ -47,3 +49,10 @@ def test_lists_per_region_are_cut_before_the_shuffle(plan):
 
 def test_rule_checks_shuffle_only_their_totals(plan):
     assert "hashpartitioning" not in plan("schema_rule_violations")
+
+
+def test_the_scorecard_view_scans_the_orders_once(spark, tiny_folder):
+    session = spark.newSession()
+    register_tables(session, tiny_folder)
+    publish_views(session)
+    assert len(re.findall(r"FileScan parquet \[po_id", final_plan(session.table("supplier_performance")))) == 1
