@@ -27,6 +27,7 @@ from stockwright.llm.shingles import compare_blocks, minhash_bands
 from stockwright.llm.workers import chunk_function
 from stockwright.operators.checkpoints import materialize
 from stockwright.operators.joins import lookup, measured
+from stockwright.operators.skew import Skewed
 
 
 @dataclass(frozen=True)
@@ -86,7 +87,7 @@ def _classes(docs: DataFrame, similarity: Similarity) -> DataFrame:
     signed = stored(texts.select("doc", sign("text").alias("signed")).select("doc", "signed.*"), "signatures")
     per_set = [F.min("doc").alias("doc"), F.count("*").alias("copies"), F.first("buckets").alias("buckets")]
     sets = stored(signed.groupBy("digest", "size").agg(*per_set), "distinct-sets")
-    members = _bucket_members(sets)
+    members = Skewed(_bucket_members(sets), "bucket")
     chosen = lookup(sets.select("doc", "size", "copies").join(_leaders(members), "doc"))
     candidates = stored(texts.join(chosen, "doc").dropDuplicates(["doc"]), "candidates")
     links = materialize(_links(_with_groups(candidates, similarity), members, similarity))
@@ -96,7 +97,7 @@ def _classes(docs: DataFrame, similarity: Similarity) -> DataFrame:
         .join(roots, "doc", "left")
         .selectExpr("digest", "copies", "coalesce(root, doc) AS head", "coalesce(links, 0) + copies - 1 AS n_links")
     )
-    return signed.join(lookup(outcome.where("n_links > 0")), "digest", "left").selectExpr(
+    return Skewed(signed, "digest").join(measured(outcome.where("n_links > 0")), "left").selectExpr(
         "doc", "coalesce(head, doc) AS head", "coalesce(n_links, 0) AS n_links", "coalesce(copies, 1) AS copies"
     )
 
@@ -105,14 +106,14 @@ def _bucket_members(sets: DataFrame) -> DataFrame:
     """``bucket``, ``doc`` and ``bucket_size`` for the buckets that hold more than one distinct n-gram set."""
     placed = sets.select("doc", F.explode("buckets").alias("bucket"))
     shared = placed.groupBy("bucket").agg(F.count("*").alias("bucket_size")).where("bucket_size > 1")
-    return materialize(placed.join(lookup(shared), "bucket"))
+    return materialize(Skewed(placed, "bucket").join(measured(shared)))
 
 
-def _leaders(members: DataFrame) -> DataFrame:
+def _leaders(members: Skewed) -> DataFrame:
     """Each text's ``leader``: of all texts in its buckets, the one whose own buckets are fullest."""
-    reach = lookup(members.groupBy("doc").agg(F.sum("bucket_size").alias("reach")))
-    best = lookup(members.join(reach, "doc").groupBy("bucket").agg(F.max(F.struct("reach", "doc")).alias("best")))
-    return members.join(best, "bucket").groupBy("doc").agg(F.max("best")["doc"].alias("leader"))
+    reach = lookup(members.rows.groupBy("doc").agg(F.sum("bucket_size").alias("reach")))
+    best = members.rows.join(reach, "doc").groupBy("bucket").agg(F.max(F.struct("reach", "doc")).alias("best"))
+    return members.join(measured(best)).groupBy("doc").agg(F.max("best")["doc"].alias("leader"))
 
 
 def _with_groups(candidates: DataFrame, similarity: Similarity) -> DataFrame:
@@ -120,7 +121,7 @@ def _with_groups(candidates: DataFrame, similarity: Similarity) -> DataFrame:
     large = measured(candidates.groupBy("leader").agg(_block_count(similarity)).where("blocks > 1"))
     if not large.rows:
         return candidates.withColumn("group", F.struct("leader", F.lit(False).alias("is_core")))
-    followers = candidates.join(large.join_side, "leader").withColumns({"block": _own_block(), "on_left": F.lit(True)})
+    followers = Skewed(candidates, "leader").join(large).withColumns({"block": _own_block(), "on_left": F.lit(True)})
     leaders = (
         candidates.withColumn("leader", F.col("doc"))
         .join(large.join_side, "leader")
@@ -133,13 +134,13 @@ def _with_groups(candidates: DataFrame, similarity: Similarity) -> DataFrame:
     return marked.withColumn("group", F.struct("leader", F.col("on_left").isNotNull().alias("is_core"))).drop("on_left")
 
 
-def _links(grouped: DataFrame, members: DataFrame, similarity: Similarity) -> DataFrame:
+def _links(grouped: DataFrame, members: Skewed, similarity: Similarity) -> DataFrame:
     """Rows of ``doc``, a connected ``partner`` and a number of ``links``; each link is counted once at either end."""
     totals = [_block_count(similarity), F.sum("copies").alias("group_copies"), F.min("doc").alias("first_doc")]
-    grouped = grouped.join(lookup(grouped.groupBy("group").agg(*totals)), "group")
+    grouped = Skewed(grouped, "group").join(measured(grouped.groupBy("group").agg(*totals)))
     groups = lookup(grouped.select("doc", F.col("group").alias("other"), F.col("blocks").alias("other_blocks")))
-    present = lookup(members.join(groups, "doc").select("bucket", "other", "other_blocks").distinct())
-    neighbours = lookup(members.join(present, "bucket").select("doc", "other", "other_blocks").distinct())
+    present = measured(members.rows.join(groups, "doc").select("bucket", "other", "other_blocks").distinct())
+    neighbours = lookup(members.join(present).select("doc", "other", "other_blocks").distinct())
     own = F.struct("group", _own_block().alias("block"))
     other = F.struct(F.col("other").alias("group"), F.col("other_block").alias("block"))
     tiles = (

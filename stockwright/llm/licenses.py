@@ -17,7 +17,8 @@ from stockwright.llm.banding import Banding, choose_banding
 from stockwright.llm.corpus import document_key, text_or_empty
 from stockwright.llm.license_templates import Template, standard_templates
 from stockwright.operators.checkpoints import materialize, materialize_measuring
-from stockwright.operators.joins import lookup
+from stockwright.operators.joins import lookup, measured
+from stockwright.operators.skew import Skewed
 from stockwright.sources.records import records_frame
 
 SHINGLE_WORDS, PIECE_SIZES = 3, [1, 2, 4, 8, 16]
@@ -110,8 +111,8 @@ def _retrieved(hits: DataFrame, pieces: DataFrame, banding: Banding) -> DataFram
     index = lookup(pieces.select("template", _buckets(banding)).distinct())
     # Notices repeat word for word, so each distinct window is hashed once.
     buckets = windows.select(content).distinct().select(*content, _buckets(banding))
-    templates = lookup(buckets.join(index, "bucket").select(*content, "template").distinct())
-    return windows.join(templates, content).select("doc", "template").distinct()
+    templates = measured(buckets.join(index, "bucket").select(*content, "template").distinct())
+    return Skewed(windows, *content).join(templates).select("doc", "template").distinct()
 
 
 def _buckets(banding: Banding) -> Column:

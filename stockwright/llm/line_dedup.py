@@ -4,8 +4,8 @@ A *run* is a stretch of consecutive lines with at least ``min_lines`` lines or `
 at a line is the shortest run that starts there, and its smallest line hash is a *fingerprint*. Every run contains a
 window, so two equal runs are sure to share a fingerprint. Only fingerprints are shuffled. Those found more than once
 are extended to the left and right into the runs of up to ``min_lines`` lines around them, and each of these is held
-against its first occurrence. Longer repeats are the union of such overlapping runs. Occurrences are never paired, so
-a line that a third of the corpus shares costs no more than any other.
+against its first occurrence. Longer repeats are the union of such overlapping runs. Occurrences are never paired and
+hot hashes are salted, so a line that a third of the corpus shares costs no more than any other.
 """
 
 from __future__ import annotations
@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 
 from stockwright.llm.corpus import document_key, text_or_empty
 from stockwright.operators.checkpoints import materialize
-from stockwright.operators.joins import lookup
+from stockwright.operators.joins import lookup, measured
+from stockwright.operators.skew import Skewed
 
 
 def dedup_lines(docs: DataFrame, min_lines: int = 3, min_chars: int = 100) -> DataFrame:
@@ -83,8 +84,9 @@ def _repeated_runs(winnowed: DataFrame, min_lines: int, min_chars: int) -> DataF
     hashes = F.col("hashes")
     located = F.transform("fingerprints", lambda at: F.struct(at.alias("at"), hashes[at].alias("fingerprint")))
     positions = winnowed.select("doc", F.inline(located))
-    repeated = lookup(positions.groupBy("fingerprint").count().where("count > 1").select("fingerprint"))
-    seeds = positions.join(repeated, "fingerprint", "left_semi").groupBy("doc").agg(F.collect_set("at").alias("seeds"))
+    repeated = measured(positions.groupBy("fingerprint").count().where("count > 1").select("fingerprint"))
+    matched = Skewed(positions, "fingerprint").join(repeated, "left_semi")
+    seeds = matched.groupBy("doc").agg(F.collect_set("at").alias("seeds"))
 
     def extended(seed: Column) -> Column:
         def starting_at(first: Column) -> Column:
@@ -108,7 +110,7 @@ def _later_lines(runs: DataFrame) -> DataFrame:
     """Per document that repeats runs, its ``removed`` lines, and whether that has ``emptied`` it."""
     first_line, last_line = F.array_min("lines").alias("line"), F.array_max("lines").alias("line")
     earliest = runs.groupBy("run").agg(F.min(F.struct("doc", last_line)).alias("earliest_end"), F.count("*").alias("n"))
-    later = runs.join(lookup(earliest.where("n > 1").drop("n")), "run")
+    later = Skewed(runs, "run").join(measured(earliest.where("n > 1").drop("n")))
     later = later.where(F.struct("doc", first_line) > F.col("earliest_end"))
     with_blanks = F.transform("runs", lambda lines: F.sequence(F.array_min(lines), F.array_max(lines)))
     return (

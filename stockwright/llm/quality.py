@@ -21,7 +21,8 @@ from stockwright.llm.corpus import document_key, text_or_empty
 from stockwright.llm.words import MULTIPLIER, Words, ngram_hashes, ranges, split_words
 from stockwright.llm.workers import chunk_function
 from stockwright.operators.checkpoints import materialize
-from stockwright.operators.joins import lookup
+from stockwright.operators.joins import lookup, measured
+from stockwright.operators.skew import Skewed
 
 SYMBOL = r"[#*$%&|<>]"
 MIN_WORDS, REPEAT_WINDOW, MAX_REPEAT_PERCENT = 10, 5, 20
@@ -142,7 +143,8 @@ def _verdicts(docs: DataFrame, policy: QualityPolicy) -> DataFrame:
 
     failed_rules = F.array_compact(F.array(*map(breach, policy.rules)).cast("array<string>"))
     return (
-        counted.join(lookup(_usual_values(counted.where("NOT base_failed"), policy)), "group", "left")
+        Skewed(counted, "group")
+        .join(measured(_usual_values(counted.where("NOT base_failed"), policy)), "left")
         .withColumn("failed_rules", failed_rules)
         .withColumn("kept", ~F.col("base_failed") & (F.size("failed_rules") == 0))
     )

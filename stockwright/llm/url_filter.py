@@ -13,7 +13,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stockwright.operators.checkpoints import materialize
-from stockwright.operators.joins import lookup, measured
+from stockwright.operators.joins import measured
+from stockwright.operators.skew import Skewed
 
 URL_PARTS = r"://([^/?#]*)([^?#]*)"
 HIDDEN_MARKUP = r"(?is)<(?:!--.*?(?:-->|\z)|script\b.*?(?:</script|\z))"
@@ -53,10 +54,10 @@ def judge_urls(pages: DataFrame, rules: DataFrame, propagation: Propagation = Pr
     urls = pages.select("page_id", url_host().alias("host"), _url_part(2).alias("path"))
     ruled, ruling = materialize(_with_rules(urls, rules)), F.col("rule.verdict")
     shares = [(F.count_if(ruling == verdict) / F.count("*")).alias(kind) for kind, verdict in SEEDING_VERDICTS.items()]
-    scores = lookup(propagate(host_links(pages), ruled.groupBy("host").agg(*shares), propagation))
+    scores = measured(propagate(host_links(pages), ruled.groupBy("host").agg(*shares), propagation))
     trust, distrust = (F.coalesce(score, F.lit(0.0)) for score in ("trust", "distrust"))
     blocked = (distrust >= propagation.min_distrust) & (distrust > propagation.distrust_ratio * trust)
-    return ruled.join(scores, "host", "left").select(
+    return Skewed(ruled, "host").join(scores, "left").select(
         "page_id",
         "host",
         "path",
@@ -91,14 +92,15 @@ def propagate(links: DataFrame, seeds: DataFrame, propagation: Propagation = Pro
         raise ValueError("The damping must lie in [0, 1) and the tolerance above 0.")
     both_ways = "stack(2, 'trust', source, target, 'distrust', target, source) AS (kind, host, neighbour)"
     edges, node = materialize(links).selectExpr(both_ways, "weight"), ["kind", "host"]
-    totals = lookup(edges.groupBy(node).agg(F.sum("weight").alias("total")))
-    edges = materialize(edges.join(totals, node).selectExpr(*node, "neighbour", "weight / total AS share"))
+    totals = measured(edges.groupBy(node).agg(F.sum("weight").alias("total")))
+    shares = Skewed(edges, *node).join(totals).selectExpr(*node, "neighbour", "weight / total AS share")
+    graph = Skewed(materialize(shares), *node)
     seeded = seeds.unpivot("host", list(SEEDING_VERDICTS), "kind", "score").where("score > 0")
     is_active = f"pending >= {propagation.tolerance}D"
     state = measured(seeded.withColumn("pending", F.col("score")), is_active)
     while state.rows:
         amount = propagation.damping * F.col("share") * F.col("pending")
-        received = edges.join(state.join_side, node).select(
+        received = graph.join(state).select(
             "kind", F.col("neighbour").alias("host"), amount.alias("score"), amount.alias("pending")
         )
         held = state.frame.withColumn("pending", F.expr(f"if({is_active}, 0, pending)"))
@@ -127,7 +129,7 @@ def _with_rules(urls: DataFrame, rules: DataFrame) -> DataFrame:
         .agg(F.collect_set("rule").alias("rules"))
     )
     deciding = F.array_max(F.filter("rules", lambda rule: F.col("path").startswith(rule["prefix"])))
-    return urls.join(lookup(by_host), "host", "left").withColumn("rule", deciding).drop("rules")
+    return Skewed(urls, "host").join(measured(by_host), "left").withColumn("rule", deciding).drop("rules")
 
 
 def _url_part(group: int) -> Column:

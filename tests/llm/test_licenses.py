@@ -4,8 +4,11 @@ import random
 import re
 from collections import Counter
 
+import pytest
+
 from stockwright.llm.license_templates import Template, standard_templates
 from stockwright.llm.licenses import scan_licenses
+from stockwright.operators.joins import BROADCAST_LIMIT_SETTING
 from tests.llm.samples import bag, corpus, odd_rows, prose
 
 
@@ -26,7 +29,9 @@ def test_every_standard_wording_is_told_from_its_relatives(spark):
     )
 
 
-def test_edited_passages_between_other_templates_are_found_as_by_brute_force(spark):
+@pytest.mark.parametrize("broadcast_limit", ["10000000", "0"])
+def test_edited_passages_between_other_templates_are_found_as_by_brute_force(spark, settings, broadcast_limit):
+    settings({BROADCAST_LIMIT_SETTING: broadcast_limit})
     rng = random.Random(5)
     templates = [Template(f"T{size}", prose(size, size)) for size in (2, 3, 7, 12, 20, 33, 70, 200)]
     rows = []

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from stockwright.llm import sketches
 from stockwright.llm.quality import BASE_COUNTS, judge_quality, keep_good_documents
 from stockwright.llm.queries import quality_verdicts
+from stockwright.operators.joins import BROADCAST_LIMIT_SETTING
 from stockwright.sources.records import records_frame
 from tests.llm.samples import bag, corpus, odd_rows, prose
 
@@ -58,7 +59,9 @@ def test_merged_sketches_give_quantiles_within_their_error(spark):
     )
 
 
-def test_the_same_text_passes_where_it_is_usual_and_fails_elsewhere(spark):
+@pytest.mark.parametrize("broadcast_limit", ["1000000", "0"])
+def test_the_same_text_passes_where_it_is_usual_and_fails_elsewhere(spark, settings, broadcast_limit):
+    settings({BROADCAST_LIMIT_SETTING: broadcast_limit})
     usual = [(seed, prose(seed, 60), "en", "news") for seed in range(500)]
     usual += [(seed, marked_up(seed), "en", "code") for seed in range(500, 600)]
     usual += [(seed, marked_up(seed), None, f"forum{seed % 9}") for seed in range(600, 700)]
