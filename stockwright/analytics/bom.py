@@ -16,8 +16,9 @@ from stockwright.functions.scientific import rounded, scientific, total
 from stockwright.functions.terms import IS_PRODUCT, IS_ROOT
 from stockwright.operators import paths, topology
 from stockwright.operators.checkpoints import materialize
-from stockwright.operators.joins import lookup
+from stockwright.operators.joins import measured
 from stockwright.operators.running import with_row_numbers
+from stockwright.operators.skew import Skewed
 
 PATH_SEPARATOR = " -> "
 PATH_COST = rounded(MONEY, "quantity", scientific("unit_cost"))
@@ -66,7 +67,8 @@ def requirements(bom: DataFrame, parts: DataFrame, root_part_id: str | None = No
         .withColumn("total_quantity", F.expr(rounded(QUANTITY, "total_quantity")))
     )
     total_cost = cost_of("total_quantity").alias("total_cost")
-    return _of_roots(totals, parts, root_part_id).join(parts, "part_id").select(*totals.columns, total_cost)
+    priced = _with_parts(_of_roots(totals, parts, root_part_id), parts.select("part_id", "unit_cost"))
+    return priced.select(*totals.columns, total_cost)
 
 
 def root_summary(bom: DataFrame, parts: DataFrame, root_part_id: str | None = None) -> DataFrame:
@@ -114,7 +116,7 @@ def dependency_graph(bom: DataFrame, parts: DataFrame, root_part_id: str | None
         .groupBy("root_part_id", F.col("via").alias("parent_part_id"), "part_id")
         .agg(F.sum("paths").alias("path_count"), F.min("level").alias("min_level"))
     )
-    named = _of_roots(edges, parts, root_part_id).join(parts, "part_id")
+    named = _with_parts(_of_roots(edges, parts, root_part_id), parts.select("part_id", "part_name"))
     return named.select("root_part_id", "parent_part_id", "part_id", _part_label(), "path_count", "min_level")
 
 
@@ -171,15 +173,14 @@ def product_components(bom: DataFrame, parts: DataFrame) -> DataFrame:
 def supplier_exposure(bom: DataFrame, parts: DataFrame, suppliers: DataFrame, purchase_orders: DataFrame) -> DataFrame:
     """The suppliers behind each finished good, ranked from least reliable; those without a record come last."""
     rates = delivery_record(suppliers, purchase_orders).select("supplier_id", "on_time_rate_pct")
-    rated = lookup(suppliers.select("supplier_id").join(rates, "supplier_id", "left"))
-    exposure = materialize(
-        product_components(bom, parts)
-        .join(parts.select("part_id", "supplier_id"), "part_id")
+    rated = measured(suppliers.select("supplier_id").join(rates, "supplier_id", "left"))
+    supplied = (
+        _with_parts(product_components(bom, parts), parts.select("part_id", "supplier_id"))
         .groupBy("product_id", "supplier_id")
         .agg(F.count("*").alias("components_supplied"), F.min("level").alias("nearest_level"))
-        .join(rated, "supplier_id")
-        .withColumn("unrated", F.isnull("on_time_rate_pct"))
     )
+    exposure = Skewed(supplied, "supplier_id").join(rated)
+    exposure = materialize(exposure.withColumn("unrated", F.isnull("on_time_rate_pct")))
     ranked = with_row_numbers(exposure, ["product_id"], ["unrated", "on_time_rate_pct", "supplier_id"], "risk_rank")
     measures = ["components_supplied", "nearest_level", "on_time_rate_pct"]
     return ranked.select("product_id", "supplier_id", *measures, F.col("risk_rank").cast("int"))
@@ -190,6 +191,11 @@ def _usable_rows(bom: DataFrame) -> DataFrame:
     return usable.selectExpr("parent_part_id AS parent", "child_part_id AS child", "quantity_required AS quantity")
 
 
+def _with_parts(rows: DataFrame, parts: DataFrame) -> DataFrame:
+    """Join rows to their known parts, without sending every use of a common fastener to one task."""
+    return Skewed(rows, "part_id").join(measured(parts))
+
+
 def _describe_paths(found: DataFrame, parts: DataFrame) -> DataFrame:
     return found.join(parts, F.col("target") == F.col("part_id")).select(
         F.col("source").alias("root_part_id"),
@@ -227,7 +233,7 @@ def _costed_paths(links: DataFrame, priced_parts: DataFrame) -> DataFrame:
     Each path is rounded to cents before they are added up.
     """
     # Leaving the rows partitioned by part would put every use of a common fastener into one task.
-    bundles = _named_ends(paths.paths_by_quantity(links)).join(lookup(priced_parts), "part_id")
+    bundles = _with_parts(_named_ends(paths.paths_by_quantity(links)), priced_parts)
     return (
         bundles.repartition("root_part_id", "part_id")
         .groupBy("root_part_id", *priced_parts.columns)

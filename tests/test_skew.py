@@ -9,6 +9,9 @@ from pyspark.sql import functions as F
 
 from stockwright.operators.joins import BROADCAST_LIMIT_SETTING, measured
 from stockwright.operators.skew import Skewed
+from stockwright.plans import products
+from stockwright.plans.plain_sql import plain_sql
+from tests.support import assert_same_table, run_duckdb
 
 
 @pytest.fixture
@@ -66,3 +69,11 @@ def test_no_rows_join_to_no_rows(shuffles_only, rows, side):
 def test_joins_that_keep_unmatched_side_rows_are_refused(rows, side):
     with pytest.raises(ValueError, match="full"):
         Skewed(rows, "key").join(measured(side), "full")
+
+
+@pytest.mark.parametrize(
+    "name", ["bom_requirements", "bom_root_summary", "bom_dependency_graph", "product_supplier_exposure"]
+)
+def test_roll_ups_match_their_sql_when_nothing_is_broadcast(spark, settings, tiny_folder, name):
+    settings({BROADCAST_LIMIT_SETTING: "0"})
+    assert_same_table(getattr(products, name)(spark, tiny_folder).toArrow(), run_duckdb(tiny_folder, plain_sql(name)))
