@@ -26,10 +26,11 @@ SEEDING_VERDICTS = {"trust": "allow", "distrust": "block"}
 class Propagation:
     """How scores spread, and when they block a host.
 
-    A host hands ``damping`` times what it receives to its neighbours, in proportion to their links, until what it has
-    yet to hand on is under ``tolerance``. A host whose every page is ruled one way starts with 1, so the thresholds do
-    not depend on the size of the graph. A host is blocked if its distrust reaches ``min_distrust`` and exceeds
-    ``distrust_ratio`` times its trust.
+    A host hands ``damping`` times what it receives to its neighbours, in proportion to their links, until the trust
+    and the distrust that all hosts together have yet to hand on are each under ``tolerance``. The scores of a kind then
+    lack less than ``tolerance * damping / (1 - damping)`` in total, in a graph of any size. A host whose every page is
+    ruled one way starts with 1, so the thresholds do not depend on that size either. A host is blocked if its distrust
+    reaches ``min_distrust`` and exceeds ``distrust_ratio`` times its trust.
     """
 
     damping: float = 0.85
@@ -85,8 +86,9 @@ def propagate(links: DataFrame, seeds: DataFrame, propagation: Propagation = Pro
     """Spread the ``trust`` and ``distrust`` of seed hosts over links like those of :func:`host_links`.
 
     Returns ``host``, ``trust`` and ``distrust`` of every host reached. Each solves ``score = seed + damping *
-    received``, which is personalised PageRank up to a constant factor. A step only joins the links of hosts that still
-    have something to hand on, so the steps get cheaper as the scores settle.
+    received``, which is personalised PageRank up to a constant factor. In a step every host hands on what it has
+    pending, however little, because small amounts add up where links meet again. The pending sum shrinks by at least
+    the damping each time, so the number of steps grows only with the logarithm of the seeds' sum.
     """
     if not 0 <= propagation.damping < 1 or propagation.tolerance <= 0:
         raise ValueError("The damping must lie in [0, 1) and the tolerance above 0.")
@@ -96,20 +98,25 @@ def propagate(links: DataFrame, seeds: DataFrame, propagation: Propagation = Pro
     shares = Skewed(edges, *node).join(totals).selectExpr(*node, "neighbour", "weight / total AS share")
     graph = Skewed(materialize(shares), *node)
     seeded = seeds.unpivot("host", list(SEEDING_VERDICTS), "kind", "score").where("score > 0")
-    is_active = f"pending >= {propagation.tolerance}D"
+    is_active = "pending > 0"
     state = measured(seeded.withColumn("pending", F.col("score")), is_active)
-    while state.rows:
+    while state.rows and _largest_pending_sum(state.frame) >= propagation.tolerance:
         amount = propagation.damping * F.col("share") * F.col("pending")
         received = graph.join(state).select(
             "kind", F.col("neighbour").alias("host"), amount.alias("score"), amount.alias("pending")
         )
-        held = state.frame.withColumn("pending", F.expr(f"if({is_active}, 0, pending)"))
+        held = state.frame.withColumn("pending", F.lit(0.0))
         sums = [F.sum(name).alias(name) for name in ("score", "pending")]
         state = measured(held.unionByName(received).groupBy(node).agg(*sums), is_active)
     scores = [F.expr(f"sum(if(kind = '{kind}', score, 0)) AS {kind}") for kind in SEEDING_VERDICTS]
     return state.frame.groupBy("host").agg(*scores)
 
 
+def _largest_pending_sum(state: DataFrame) -> float:
+    """What all hosts together have yet to hand on, of the kind that has more left."""
+    return max(state.selectExpr(*[f"sum(if(kind = '{kind}', pending, 0))" for kind in SEEDING_VERDICTS]).first())
+
+
 def _with_rules(urls: DataFrame, rules: DataFrame) -> DataFrame:
     """Add the struct ``rule`` with the ``name`` and ``verdict`` of the deciding rule, or null."""
     domain, prefix = _ascii_lower(F.col("host")), F.coalesce("path", F.lit(""))

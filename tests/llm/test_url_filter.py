@@ -59,6 +59,27 @@ def test_trust_flows_along_links_and_distrust_against_them(spark):
     assert {row.host for row in judged.where("verdict = 'block'").collect()} == {"spam", "farm", "feeder"}
 
 
+def test_scores_pass_whole_through_a_farm_of_thousands_of_hosts(spark):
+    doorways = [f"doorway{number}" for number in range(5000)]
+    links = {"hub": doorways, "spam": []} | dict.fromkeys(doorways, ["spam"])
+    members = [f"member{number}" for number in range(5000)]
+    links |= {"good": members, "friend": []} | dict.fromkeys(members, ["friend"])
+    rows = [(1, f"http://{host}/", linking(*targets)) for host, targets in links.items()]
+    rules = records_frame(spark, [("good", "/", "allow"), ("spam", "/", "block")], RULES)
+    judged = {row.host: row for row in judge_urls(pages(spark, rows), rules).collect()}
+    assert (judged["hub"].distrust, judged["friend"].trust) == pytest.approx((0.85**2, 0.85**2))
+    assert judged["hub"].verdict == "block"
+
+
+def test_the_error_of_all_hosts_together_is_bounded_in_a_farm_that_links_back(spark):
+    doorways = [f"doorway{number}" for number in range(3000)]
+    edges = [(*ends, 1) for host in doorways for ends in ((host, "spam"), ("spam", host))]
+    links = records_frame(spark, edges, "source string, target string, weight long")
+    seeds = records_frame(spark, [("spam", 0.0, 1.0)], "host string, trust double, distrust double")
+    total = sum(row.distrust for row in propagate(links, seeds).collect())
+    assert total == pytest.approx(1 / (1 - 0.85), abs=0.006)
+
+
 def test_scores_solve_the_pagerank_equations_without_broadcasts(spark, settings):
     settings({BROADCAST_LIMIT_SETTING: "0"})
     rng, hosts, damping = random.Random(3), 12, 0.4
