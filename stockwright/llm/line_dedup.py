@@ -6,6 +6,9 @@ window, so two equal runs are sure to share a fingerprint. Only fingerprints are
 are extended to the left and right into the runs of up to ``min_lines`` lines around them, and each of these is held
 against its first occurrence. Longer repeats are the union of such overlapping runs. Occurrences are never paired and
 hot hashes are salted, so a line that a third of the corpus shares costs no more than any other.
+
+A shorter line that at least ``min_docs`` documents share is boilerplate, and a run of its own. It need not be a
+fingerprint, so the hashes of short lines are counted apart from the winnowing.
 """
 
 from __future__ import annotations
@@ -19,33 +22,36 @@ from stockwright.operators.joins import lookup, measured
 from stockwright.operators.skew import Skewed
 
 
-def dedup_lines(docs: DataFrame, min_lines: int = 3, min_chars: int = 100) -> DataFrame:
+def dedup_lines(docs: DataFrame, min_lines: int = 3, min_chars: int = 100, min_docs: int = 100) -> DataFrame:
     """Delete from documents (``doc_id``, ``text``) every run of lines that has a whole earlier occurrence.
 
     Returns a row per input row: ``doc_id``, the remaining ``text``, ``n_lines`` of the original and the
     ``removed_lines``, numbered from 0. Earlier means a smaller id, or further up in the same text. Lines are compared
     by 64-bit hash and length, without carriage returns and outer spaces. Blank lines are skipped over, and go only
-    from inside a deleted run. With the defaults, any repeated line of more than 50 words is a run of its own.
+    from inside a deleted run. With the defaults, any repeated line of more than 50 words is a run of its own, as is
+    any line that 100 documents share.
 
     A null text stays null and an empty one empty; a text that loses every line becomes empty. Long texts are treated
     whole. Different texts under one id are ordered by a hash of the text, and rows without an id come last. Repeated
     rows are one document, so they get the same result and do not delete each other. No documents give no rows, and
     other columns are ignored.
     """
-    return _rewritten(docs.select("doc_id", "text"), min_lines, min_chars).select(
+    return _rewritten(docs.select("doc_id", "text"), min_lines, min_chars, min_docs).select(
         "row.doc_id", "text", "n_lines", F.coalesce("removed", F.array().cast("array<int>")).alias("removed_lines")
     )
 
 
-def without_repeated_lines(docs: DataFrame, min_lines: int = 3, min_chars: int = 100) -> DataFrame:
+def without_repeated_lines(docs: DataFrame, min_lines: int = 3, min_chars: int = 100, min_docs: int = 100) -> DataFrame:
     """The rows with all their columns and the ``text`` of :func:`dedup_lines`, less those it leaves nothing of."""
-    rewritten = _rewritten(docs, min_lines, min_chars).where(~F.coalesce("emptied", F.lit(False)))
+    rewritten = _rewritten(docs, min_lines, min_chars, min_docs).where(~F.coalesce("emptied", F.lit(False)))
     return rewritten.select(F.col("row").withField("text", F.col("text")).alias("row")).select("row.*")
 
 
-def _rewritten(docs: DataFrame, min_lines: int, min_chars: int) -> DataFrame:
+def _rewritten(docs: DataFrame, min_lines: int, min_chars: int, min_docs: int) -> DataFrame:
     """Each document as the struct ``row``, with its new ``text``, ``n_lines``, ``removed`` and ``emptied``."""
-    removals = lookup(_later_lines(_repeated_runs(_winnowed(docs, min_lines, min_chars), min_lines, min_chars)))
+    winnowed = _winnowed(docs, min_lines, min_chars)
+    runs = _repeated_runs(winnowed, min_lines, min_chars).unionByName(_common_lines(winnowed, min_chars, min_docs))
+    removals = lookup(_later_lines(materialize(runs)))
     rows = docs.select(F.struct("*").alias("row"), document_key().alias("doc")).join(removals, "doc", "left")
     original, lines = F.col("row.text").cast("string"), F.col("lines")
     kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), "removed")
@@ -103,7 +109,18 @@ def _repeated_runs(winnowed: DataFrame, min_lines: int, min_chars: int) -> DataF
 
     runs = F.transform(F.array_distinct(F.flatten(F.transform("seeds", extended))), described)
     seeded = winnowed.join(lookup(seeds), "doc").withColumn("filled_lines", F.size(hashes))
-    return materialize(seeded.select("doc", "filled_lines", F.inline(runs)))
+    return seeded.select("doc", "filled_lines", F.inline(runs))
+
+
+def _common_lines(winnowed: DataFrame, min_chars: int, min_docs: int) -> DataFrame:
+    """Every occurrence of a short line that ``min_docs`` documents share, as a ``run`` of one line."""
+    zipped = F.arrays_zip("places", "hashes", "chars")
+    lines = winnowed.withColumn("filled_lines", F.size("hashes")).select("doc", "filled_lines", F.inline(zipped))
+    short = lines.where(F.col("chars") < min_chars).select(
+        "doc", "filled_lines", F.xxhash64("hashes", "chars").alias("run"), F.array("places").alias("lines")
+    )
+    counts = short.select("run", "doc").distinct().groupBy("run").count()
+    return Skewed(short, "run").join(measured(counts.where(F.col("count") >= min_docs).select("run")), "left_semi")
 
 
 def _later_lines(runs: DataFrame) -> DataFrame:

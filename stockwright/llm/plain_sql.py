@@ -53,10 +53,12 @@ WITH lines AS (
     FROM (SELECT *, trim(replace(line, chr(13), ''), ' ') AS content FROM lines)
     WHERE content <> ''
     WINDOW next_three AS (PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 2 FOLLOWING)
+), common AS (
+    SELECT contents[1] AS content FROM ahead GROUP BY ALL HAVING count(DISTINCT doc_id) >= 100
 ), runs AS (
     SELECT doc_id, array_to_string(contents[:size], chr(10)) AS run, places[1] AS first_line, places[size] AS last_line
     FROM (SELECT *, generate_subscripts(places, 1) AS size FROM ahead)
-    WHERE size = 3 OR length(run) >= 100
+    WHERE size = 3 OR length(run) >= 100 OR size = 1 AND contents[1] IN (SELECT content FROM common)
 ), removed AS (
     SELECT DISTINCT doc_id, unnest(range(first_line, last_line + 1)) AS place, true AS gone
     FROM (SELECT * FROM runs QUALIFY (doc_id, first_line) > min((doc_id, last_line)) OVER (PARTITION BY run))

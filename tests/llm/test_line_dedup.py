@@ -44,6 +44,17 @@ def test_a_passage_in_very_many_documents_stays_in_the_first(spark):
     }
 
 
+@pytest.mark.parametrize("broadcast_limit", ["1000000", "0"])
+def test_a_short_line_in_very_many_documents_stays_only_in_the_first(spark, settings, broadcast_limit):
+    settings({BROADCAST_LIMIT_SETTING: broadcast_limit})
+    shared = [(doc_id, f"own {doc_id}\n\n footer\r\nend {doc_id}") for doc_id in range(99)] + [(99, "footer")]
+    # One document too few, however often the line and the rows are repeated.
+    rarer = [(doc_id, f"aside\nown {doc_id}\naside") for doc_id in range(100, 199)] * 2
+    shortened = [(doc_id, f"own {doc_id}\n\nend {doc_id}") for doc_id in range(1, 99)]
+    kept = without_repeated_lines(corpus(spark, shared + rarer))
+    assert bag(kept, "doc_id", "text") == Counter([shared[0], *shortened, *rarer])
+
+
 def test_a_text_of_very_many_lines(spark):
     half = "\n".join(map(str, range(100_000)))
     found = dedup_lines(corpus(spark, [(1, f"{half}\n{half}")]))
