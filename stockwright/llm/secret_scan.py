@@ -26,6 +26,10 @@ PATTERN_KINDS = ("assign", "access", "hex")
 
 # Every access key and hexadecimal run lies inside such a token.
 TOKEN = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{20,}")
+# A key in a path or name is only part of a token: a run of base64, of base64url, or of letters and digits alone.
+MIN_PART_CHARS = 20
+PARTS = [re.compile(f"[A-Za-z0-9{signs}]{{{MIN_PART_CHARS},}}") for signs in ("+/", "_-", "")]
+LEADING_WORDS = re.compile(r"(?:[a-z]{3,}[+/_-])*")
 SPANS = "spans array<struct<kind: string, start: long, end: long, encoding: string, p_value: double>>"
 
 
@@ -34,9 +38,10 @@ def scan_secrets(docs: DataFrame, false_discovery_rate: float = 0.05) -> DataFra
 
     A span has a ``kind`` and its ``start`` and exclusive ``end`` in code points. The kinds ``assign``, ``access`` and
     ``hex`` are whole matches of the patterns, leftmost and not overlapping within a kind. The kind ``random`` is a
-    token of 20 or more characters that passes the tests of :mod:`randomness`, with its ``encoding`` and ``p_value``;
-    it is left out where a pattern already covers it. The tokens of a text are one family of tests, in which longer
-    tokens get a larger share of the ``false_discovery_rate``.
+    token, or a part of one between ``/``, ``+``, ``-`` or ``_``, that has 20 or more characters and passes the tests of
+    :mod:`randomness`, with its ``encoding`` and ``p_value``. Those that overlap are one span, described by the longest,
+    which is left out where a pattern already covers it. The tokens and parts of a text are one family of tests, in
+    which longer ones get a larger share of the ``false_discovery_rate``.
 
     Spans are sorted by start, ties in the order of the kinds above. Null and empty texts have none, and long texts are
     scanned whole. Null and repeated ids and repeated rows are scanned row by row. No documents give no rows, and other
@@ -64,9 +69,35 @@ def find_secrets(text: str, false_discovery_rate: float) -> list[tuple]:
 
 def _random_spans(tokens: list[re.Match], false_discovery_rate: float) -> list[tuple]:
     tested = [
-        ("random", *token.span(), encoding, run_battery(token[0], encoding).p_value)
+        ("random", start, end, encoding, run_battery(candidate, encoding).p_value)
         for token in tokens
-        if (encoding := infer_encoding(token[0]))
+        for start, end in _candidates(token)
+        if (encoding := infer_encoding(candidate := token.string[start:end]))
     ]
     weights = [math.sqrt(end - start) for _, start, end, *_ in tested]
-    return [tested[test] for test in discoveries([span[-1] for span in tested], weights, false_discovery_rate)]
+    return _merged([tested[test] for test in discoveries([span[-1] for span in tested], weights, false_discovery_rate)])
+
+
+def _candidates(token: re.Match) -> list[tuple[int, int]]:
+    """The sorted spans of a token and of its parts, the latter without the plain words at their ends."""
+    spans = {token.span()}
+    for pattern in PARTS:
+        for part in pattern.finditer(token.string, *token.span()):
+            before, after = (LEADING_WORDS.match(symbols).end() for symbols in (part[0], part[0][::-1]))
+            if len(part[0]) - before - after >= MIN_PART_CHARS:
+                spans.add((part.start() + before, part.end() - after))
+    return sorted(spans)
+
+
+def _merged(spans: list[tuple]) -> list[tuple]:
+    """Join overlapping spans, given in order of their starts, keeping the encoding and p-value of the longest."""
+    merged, longest = [], 0
+    for kind, start, end, *evidence in spans:
+        if merged and start < merged[-1][2]:
+            _, first, last, *earlier = merged.pop()
+            merged.append((kind, first, max(last, end), *(evidence if end - start > longest else earlier)))
+            longest = max(longest, end - start)
+        else:
+            merged.append((kind, start, end, *evidence))
+            longest = end - start
+    return merged

@@ -44,6 +44,19 @@ def test_random_tokens_of_every_encoding_are_found(encoding):
     assert sum(bool(find_secrets(f"use {random_token(seed, encoding, 32)}.", 0.05)) for seed in range(200)) >= 190
 
 
+def test_a_key_at_the_end_of_a_path_is_found_without_the_path():
+    path, key = "example.com/api-keys/", random_token(1, "base62", 32)
+    assert [span[:4] for span in find_secrets(path + key, 0.05)] == [("random", len(path), len(path + key), "base62")]
+
+
+@pytest.mark.parametrize("encoding", ["base62", "base64", "base64url"])
+@pytest.mark.parametrize("around", ["example.com/api-keys/{}", "a/b_c-{}_old/x", "settings/interests/" * 4 + "{}/notes"])
+def test_keys_inside_longer_tokens_are_found_whole_and_once(encoding, around):
+    start = around.index("{}")
+    found = [find_secrets(around.format(random_token(seed, encoding, 32)), 0.05) for seed in range(200)]
+    assert sum(len(spans) == 1 and spans[0][1] <= start and spans[0][2] >= start + 32 for spans in found) >= 190
+
+
 @pytest.mark.parametrize(
     "token",
     [
@@ -51,6 +64,8 @@ def test_random_tokens_of_every_encoding_are_found(encoding):
         "donaudampfschifffahrtsgesellschaft",
         "quarterly_report_2024_final_version",
         "usr/local/share/applications/v2",
+        "example.com/release-notes/quarterly_report_2024_final_version",
+        "docs/api-guide/AbstractSingletonProxyFactoryBean",
         "0123456789ABCDEF0123456789ABCDEF",
         "A1A1A1A1A1A1A1A1A1A1A1A1",
         "-" * 40,
