@@ -16,9 +16,13 @@ from stockwright.sources.schemas import Table
 DIALECT = {"header": True, "encoding": "UTF-8", "quote": '"', "escape": '"'}
 # A file that may hold line breaks inside values is read by one task, so files are kept short.
 ROWS_PER_FILE = 1_000_000
-# The tables whose delivered files may hold such line breaks; by default those with free text.
+# The tables whose delivered files may hold such line breaks; by default the small ones with free text.
 LINE_BREAKS_SETTING = "spark.stockwright.csvLineBreaks"
-FREE_TEXT_TABLES = "suppliers,parts,stock_movements,part_removals"
+FREE_TEXT_TABLES = ("suppliers", "parts", "part_removals")
+# Feeds with free text grow too large to give up splitting unless they really hold a line break.
+FREE_TEXT_FEEDS = ("stock_movements",)
+WHOLE_FIELD = r'(?:(?:"[^"]*+")++|[^",]*+)'
+WHOLE_RECORD = rf"\A{WHOLE_FIELD}(?:,{WHOLE_FIELD})*+\z"
 DIALECT_FILE = "_dialect.json"
 
 
@@ -38,13 +42,14 @@ def read_csv(spark: SparkSession, path: str, table: Table, line_breaks: bool | N
     """Read those of a table's columns that a CSV file or folder has, by their header and with their declared types.
 
     Files are split between tasks unless values may hold ``line_breaks``. If that is not given, it is taken from the
-    note of :func:`write_csv`, or else from whether ``spark.stockwright.csvLineBreaks`` lists the table.
+    note of :func:`write_csv`, or else from whether ``spark.stockwright.csvLineBreaks`` lists the table. Without that
+    setting, a feed with free text is first searched, by many tasks, for a line that is not a whole record.
 
     A date or number that cannot be read becomes null, for the load rules to deal with. A record with the wrong number
     of fields is an error, which is also how an unannounced line break shows.
     """
     if line_breaks is None:
-        line_breaks = _announces_line_breaks(spark, path, table)
+        line_breaks = _may_hold_line_breaks(spark, path, table)
     # Spark reads an unquoted empty field as the null marker, so a marker that never occurs keeps "" as text.
     options = {**DIALECT, "multiLine": line_breaks, "nullValue": uuid.uuid4().hex}
     header = spark.read.options(**options).csv(path).columns
@@ -62,7 +67,11 @@ def typed(text: Column, kind: str) -> Column:
     return date_or_null(text) if kind == "date" else text.try_cast(kind)
 
 
-def _announces_line_breaks(spark: SparkSession, path: str, table: Table) -> bool:
+def _may_hold_line_breaks(spark: SparkSession, path: str, table: Table) -> bool:
     if note := files.last_match(spark, f"{path}/{DIALECT_FILE}"):
         return files.read_json(spark, note)["line_breaks"]
-    return table.name in spark.conf.get(LINE_BREAKS_SETTING, FREE_TEXT_TABLES).split(",")
+    if (listed := spark.conf.get(LINE_BREAKS_SETTING, None)) is not None:
+        return table.name in listed.split(",")
+    if table.name in FREE_TEXT_FEEDS:
+        return not spark.read.text(path).where(~F.col("value").rlike(WHOLE_RECORD)).isEmpty()
+    return table.name in FREE_TEXT_TABLES
