@@ -10,9 +10,14 @@ from pyspark.sql import functions as F
 
 from stockwright.ml.logistic import INTERCEPT, fit_logistic
 from stockwright.ml.preparation import Levels, TrainingData, scaled_numbers
+from stockwright.ml.wide_logistic import fit_wide_logistic
 from stockwright.operators.checkpoints import materialize
+from stockwright.operators.joins import broadcast_limit
 from stockwright.sources import files
 
+# Spark ML broadcasts and collects a double per coefficient in each of about a hundred iterations.
+BYTES_PER_COEFFICIENT = 800
+
 
 @dataclass(frozen=True)
 class Baseline:
@@ -32,17 +37,7 @@ class Baseline:
     @classmethod
     def fit(cls, data: TrainingData) -> Baseline:
         """Minimise the log loss plus half the squared coefficients, both classes weighing the same in total."""
-        task, rows, positives = data.task, data.split.train_rows, data.split.train_positives
-        weight = F.when(F.col(task.label) == 1, rows / (2 * positives)).otherwise(rows / (2 * (rows - positives)))
-        numbers = scaled_numbers(data.scaling)
-        hot_slots = F.array_compact(F.array(*[F.col(f"{name}_slot") + len(numbers) for name in task.categorical]))
-        examples = data.levels.encode(data.train).select(
-            F.col(task.label).alias("label"),
-            weight.alias("weight"),
-            F.concat(F.lit(list(range(len(numbers)))), hot_slots).alias("slots"),
-            F.concat(F.array(*numbers), F.array_repeat(F.lit(1.0), F.size(hot_slots))).alias("values"),
-        )
-        fitted = fit_logistic(examples, len(numbers) + data.levels.slot_count)
+        numbers, fitted = data.task.numeric, _coefficients(data)
         of_numbers = dict(fitted.where(F.col("slot") < len(numbers)).collect())
         of_levels = data.levels.table.join(fitted.withColumn("slot", F.col("slot") - len(numbers)), "slot")
         model = cls(
@@ -97,3 +92,25 @@ class Baseline:
 
     def _probability(self, terms: dict[str, Column]) -> Column:
         return (1 / (1 + F.exp(-sum(terms.values(), F.lit(self.intercept))))).alias("probability")
+
+
+def _coefficients(data: TrainingData) -> DataFrame:
+    """The fitted ``coefficient`` of each ``slot``: the intercept, the numbers, and then the levels."""
+    task, rows, positives = data.task, data.split.train_rows, data.split.train_positives
+    weight = F.when(F.col(task.label) == 1, rows / (2 * positives)).otherwise(rows / (2 * (rows - positives)))
+    outcome, numbers = [F.col(task.label).alias("label"), weight.alias("weight")], scaled_numbers(data.scaling)
+    encoded, width = data.levels.encode(data.train), len(numbers) + data.levels.slot_count
+    slots = {name: F.col(f"{name}_slot") + len(numbers) for name in task.categorical}
+    if data.levels.slot_count * BYTES_PER_COEFFICIENT > broadcast_limit(encoded.sparkSession):
+        inputs = dict(zip(data.scaling, numbers, strict=True))
+        inputs |= {name: slots[name] for name, mode in data.levels.modes.items() if mode is not None}
+        examples = encoded.select(*outcome, *[column.alias(name) for name, column in inputs.items()])
+        levels = data.levels.table.withColumn("slot", F.col("slot") + len(numbers))
+        return fit_wide_logistic(examples, len(numbers), levels, rows)
+    hot_slots = F.array_compact(F.array(*slots.values()))
+    examples = encoded.select(
+        *outcome,
+        F.concat(F.lit(list(range(len(numbers)))), hot_slots).alias("slots"),
+        F.concat(F.array(*numbers), F.array_repeat(F.lit(1.0), F.size(hot_slots))).alias("values"),
+    )
+    return fit_logistic(examples, width)
