@@ -15,6 +15,7 @@ from stockwright.operators.checkpoints import materialize_measuring
 BROADCAST_LIMIT_SETTING = "spark.stockwright.broadcastLimitBytes"
 DEFAULT_BROADCAST_LIMIT = 32 * 1024 * 1024
 BYTES_PER_VALUE = 16
+BITS_PER_KEY, MAX_BITMAP_BITS = 16, 1 << 25
 
 
 class Measured(NamedTuple):
@@ -67,7 +68,21 @@ def rows_with_keys(table: DataFrame, wanted: DataFrame, key: Sequence[str]) -> D
 def matching_rows(table: DataFrame, keys: Measured, key: Sequence[str]) -> DataFrame:
     """:func:`rows_with_keys` for keys that are measured already, with the key's first column first."""
     in_range = table.where(F.col(key[0]).between(*keys.first_column_range))
-    return in_range.join(keys.join_side, list(key), "left_semi").select(table.columns)
+    candidates = in_range if keys.is_small else split_by_keys(in_range, keys, key)[0]
+    return candidates.join(keys.join_side, list(key), "left_semi").select(table.columns)
+
+
+def split_by_keys(table: DataFrame, keys: Measured, key: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """The rows that may have one of many keys and those that cannot, told apart by a bounded bitmap of key hashes."""
+    # Equal values of different types have different hashes.
+    if table.select(*key).dtypes != keys.frame.select(*key).dtypes:
+        return table, table.limit(0)
+    bits = min(BITS_PER_KEY * (keys.rows + 1), MAX_BITMAP_BITS)
+    place = f"pmod(xxhash64({', '.join(f'`{name}`' for name in key)}), {bits})"
+    word, bit = f"{place} div 64", f"shiftleft(1L, int({place} % 64))"
+    bitmap = F.broadcast(keys.join_side.groupBy(F.expr(word).alias("_word")).agg(F.expr(f"bit_or({bit}) AS _bits")))
+    is_set = F.expr(f"_word = {word} AND (_bits & {bit}) <> 0")
+    return table.join(bitmap, is_set, "left_semi"), table.join(bitmap, is_set, "left_anti")
 
 
 def among(frame: DataFrame, column: str, chosen: Sequence | None) -> DataFrame:

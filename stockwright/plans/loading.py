@@ -98,6 +98,8 @@ def _new_store(spark: SparkSession) -> Store:
 
 def _store_with_orders(spark: SparkSession, folder: str) -> Store:
     store = _new_store(spark)
+    # Copies meet in the key ranges that the store writes, so dropping them takes no shuffle of its own.
+    in_ranges = read_table(spark, folder, "purchase_orders").repartitionByRange("po_id")
     with store.commit() as version:
-        orders.append_orders(version, read_table(spark, folder, "purchase_orders").distinct())
+        orders.append_orders(version, in_ranges.distinct())
     return store

@@ -19,7 +19,7 @@ from dataclasses import asdict, dataclass
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from stockwright.operators.joins import matching_rows, measured
+from stockwright.operators.joins import matching_rows, measured, split_by_keys
 from stockwright.sources import files
 from stockwright.sources.records import records_frame
 
@@ -128,9 +128,13 @@ class Version:
         touched = {_relative(row.file_path) for row in located.distinct().collect()}
         rewritten = changes.frame.where(stays).select(stored.columns)
         if touched:
-            unchanged = self._scan(name, sorted(touched)).join(changes.join_side, list(key), "left_anti")
-            rewritten = rewritten.unionByName(unchanged)
+            contested = self._scan(name, sorted(touched))
             self.tables[name].paths = sorted(set(map(_relative, stored.inputFiles())) - touched)
+            if not changes.is_small:
+                # Rows that cannot have a change are copied in their sorted runs, without a join or a new sort.
+                contested, spared = split_by_keys(contested, changes, key)
+                self.append(name, spared)
+            rewritten = rewritten.unionByName(contested.join(changes.join_side, list(key), "left_anti"))
         self.append(name, rewritten, key)
 
     def compact(self, name: str) -> int:
