@@ -50,6 +50,16 @@ def test_a_large_batch_does_not_shuffle_the_rows_it_leaves_alone(spark, store, s
     assert 0 < shuffled_rows(stages) < ROWS / 2
 
 
+def test_looking_up_many_keys_shuffles_few_other_rows(spark, settings, amounts):
+    settings(NO_BROADCASTS)
+    with stages_run(spark) as stages:
+        found = values(rows_with_keys(amounts, amounts.where("amount % 100 = 0"), ["key"]), "amount")
+    assert found == list(range(0, ROWS, 100))
+    assert 0 < shuffled_rows(stages) < ROWS / 4
+    narrower = spark.range(3).selectExpr("int(id) AS amount")
+    assert values(rows_with_keys(amounts, narrower, ["amount"]), "amount") == [0, 1, 2]
+
+
 def test_orders_lose_their_copies_and_are_sorted_in_one_shuffle(spark, tmp_path):
     folder = write_folder(tmp_path, {"purchase_orders": [{"po_id": f"O{number % 900}"} for number in range(1_000)]})
     with stages_run(spark) as stages:
