@@ -16,12 +16,15 @@ from stockwright.functions.scientific import rounded, scientific, total
 from stockwright.functions.terms import IS_PRODUCT, IS_ROOT
 from stockwright.operators import paths, topology
 from stockwright.operators.checkpoints import materialize
-from stockwright.operators.joins import measured
+from stockwright.operators.joins import lookup, measured
+from stockwright.operators.partitions import evenly_spread
 from stockwright.operators.running import with_row_numbers
 from stockwright.operators.skew import Skewed
 
 PATH_SEPARATOR = " -> "
 PATH_COST = rounded(MONEY, "quantity", scientific("unit_cost"))
+# Bundles of paths compress well, so their shuffled bytes say little about the memory that their subtotals take.
+MIN_BUNDLES_PER_TASK, MAX_BUNDLES_PER_TASK = 20_000, 200_000
 
 
 def usable_links(bom: DataFrame, root_part_id: str | None = None) -> DataFrame:
@@ -77,10 +80,10 @@ def root_summary(bom: DataFrame, parts: DataFrame, root_part_id: str | None = No
     ``rollup_cost_all_levels`` counts a subassembly as well as its components. ``leaf_cost`` counts only
     parts that are not made of anything, so nothing is in it twice.
     """
-    links = usable_links(bom, root_part_id)
+    links, roots = usable_links(bom, root_part_id), _roots(parts, root_part_id)
     made = links.selectExpr("parent AS part_id", "true AS is_made").distinct()
     totals = (
-        _costed_paths(links, parts.select("part_id", "unit_cost").join(made, "part_id", "left"))
+        _costed_paths(links, parts.select("part_id", "unit_cost").join(made, "part_id", "left"), roots)
         .groupBy("root_part_id")
         .agg(
             F.sum("paths").alias("component_rows"),
@@ -90,7 +93,6 @@ def root_summary(bom: DataFrame, parts: DataFrame, root_part_id: str | None = No
             money_total(F.expr("if(is_made, NULL, cost)")).alias("leaf_cost"),
         )
     )
-    roots = _roots(parts, root_part_id)
     zero_filled = [F.coalesce(name, F.lit(0).cast(kind)).alias(name) for name, kind in totals.dtypes[1:]]
     return roots.join(totals, "root_part_id", "left").select("root_part_id", *zero_filled)
 
@@ -100,9 +102,9 @@ def cost_composition(bom: DataFrame, parts: DataFrame, root_part_id: str | None
     tiers = ["part_type", "category", "part_name"]
     subtotals = [["root_part_id", *tiers[:depth]] for depth in range(len(tiers) + 1)]
     depth = sum(1 - F.grouping(tier) for tier in tiers).cast("int")
-    costs = _costed_paths(usable_links(bom, root_part_id), parts.select("part_id", "unit_cost", *tiers))
+    links, priced_parts = usable_links(bom, root_part_id), parts.select("part_id", "unit_cost", *tiers)
     return (
-        _of_roots(costs, parts, root_part_id)
+        _costed_paths(links, priced_parts, _roots(parts, root_part_id))
         .groupingSets(subtotals, "root_part_id", *tiers)
         .agg(depth.alias("depth"), F.sum("paths").alias("path_count"), money_total(F.col("cost")).alias("cost"))
         .select("root_part_id", "depth", *tiers, "path_count", "cost")
@@ -227,15 +229,16 @@ def _of_roots(rows: DataFrame, parts: DataFrame, root_part_id: str | None) -> Da
     return rows.join(_roots(parts, root_part_id), "root_part_id", "left_semi")
 
 
-def _costed_paths(links: DataFrame, priced_parts: DataFrame) -> DataFrame:
-    """Per top id and priced part below it: the ``paths``, their deepest ``level`` and their ``cost``.
+def _costed_paths(links: DataFrame, priced_parts: DataFrame, roots: DataFrame) -> DataFrame:
+    """Per root and priced part below it: the ``paths``, their deepest ``level`` and their ``cost``.
 
     Each path is rounded to cents before they are added up.
     """
+    found = _named_ends(paths.paths_by_quantity(links))
+    bundles = _with_parts(found, priced_parts).join(lookup(roots), "root_part_id", "left_semi")
     # Leaving the rows partitioned by part would put every use of a common fastener into one task.
-    bundles = _with_parts(_named_ends(paths.paths_by_quantity(links)), priced_parts)
     return (
-        bundles.repartition("root_part_id", "part_id")
+        evenly_spread(bundles, ["root_part_id", "part_id"], found.count(), MIN_BUNDLES_PER_TASK, MAX_BUNDLES_PER_TASK)
         .groupBy("root_part_id", *priced_parts.columns)
         .agg(
             F.sum("paths").alias("paths"),

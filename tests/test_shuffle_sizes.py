@@ -6,6 +6,7 @@ from contextlib import contextmanager
 import pytest
 from pyspark.sql import functions as F
 
+from stockwright.analytics import bom
 from stockwright.operators.joins import BROADCAST_LIMIT_SETTING, rows_with_keys
 from stockwright.plans import loading
 from tests.support import values, write_folder
@@ -65,3 +66,14 @@ def test_orders_lose_their_copies_and_are_sorted_in_one_shuffle(spark, tmp_path)
     with stages_run(spark) as stages:
         stored = loading.purchase_order_upsert(spark, folder)
     assert stored.count() == 900 and shuffled_rows(stages) < 1_100
+
+
+def test_cost_subtotals_are_spread_by_the_number_of_paths(spark, table, monkeypatch):
+    monkeypatch.setattr(bom, "MAX_BUNDLES_PER_TASK", 10)
+    ids = [f"C{number}" for number in range(300)]
+    links = table("bom", *[{"parent_part_id": "A", "child_part_id": part} for part in ids])
+    parts = table("parts", {"part_id": "A", "part_type": "assembly"}, *[{"part_id": part} for part in ids])
+    composition = bom.cost_composition(links, parts)
+    with stages_run(spark) as stages:
+        assert values(composition, "depth", "path_count") == [(depth, 300) for depth in range(4)]
+    assert any(stage.numTasks() == 30 and stage.shuffleReadRecords() == 300 for stage in stages)
