@@ -74,10 +74,11 @@ def matching_rows(table: DataFrame, keys: Measured, key: Sequence[str]) -> DataF
 
 def split_by_keys(table: DataFrame, keys: Measured, key: Sequence[str]) -> tuple[DataFrame, DataFrame]:
     """The rows that may have one of many keys and those that cannot, told apart by a bounded bitmap of key hashes."""
+    words_that_fit = broadcast_limit(table.sparkSession) // (2 * BYTES_PER_VALUE)
+    bits = min(BITS_PER_KEY * keys.rows, MAX_BITMAP_BITS, 64 * words_that_fit)
     # Equal values of different types have different hashes.
-    if table.select(*key).dtypes != keys.frame.select(*key).dtypes:
+    if bits <= 0 or table.select(*key).dtypes != keys.frame.select(*key).dtypes:
         return table, table.limit(0)
-    bits = min(BITS_PER_KEY * (keys.rows + 1), MAX_BITMAP_BITS)
     place = f"pmod(xxhash64({', '.join(f'`{name}`' for name in key)}), {bits})"
     word, bit = f"{place} div 64", f"shiftleft(1L, int({place} % 64))"
     bitmap = F.broadcast(keys.join_side.groupBy(F.expr(word).alias("_word")).agg(F.expr(f"bit_or({bit}) AS _bits")))

@@ -12,7 +12,8 @@ from stockwright.plans import loading
 from tests.support import values, write_folder
 
 ROWS = 20_000
-NO_BROADCASTS = {BROADCAST_LIMIT_SETTING: "0", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+# Too little for 200 keys, but enough for their bitmap.
+SMALL_BROADCASTS = {BROADCAST_LIMIT_SETTING: "2000", "spark.sql.autoBroadcastJoinThreshold": "-1"}
 
 
 @contextmanager
@@ -42,7 +43,7 @@ def amounts(spark):
 def test_a_large_batch_does_not_shuffle_the_rows_it_leaves_alone(spark, store, settings, amounts):
     with store.commit() as version:
         version.replace("table", amounts, ["key"])
-    settings(NO_BROADCASTS)
+    settings(SMALL_BROADCASTS)
     changes = spark.range(0, ROWS + 200, 100).selectExpr("string(id) AS key", "-id AS amount")
     with stages_run(spark) as stages, store.commit() as version:
         version.upsert("table", changes, ["key"], delete_where=F.col("amount") == 0)
@@ -52,7 +53,7 @@ def test_a_large_batch_does_not_shuffle_the_rows_it_leaves_alone(spark, store, s
 
 
 def test_looking_up_many_keys_shuffles_few_other_rows(spark, settings, amounts):
-    settings(NO_BROADCASTS)
+    settings(SMALL_BROADCASTS)
     with stages_run(spark) as stages:
         found = values(rows_with_keys(amounts, amounts.where("amount % 100 = 0"), ["key"]), "amount")
     assert found == list(range(0, ROWS, 100))
