@@ -2,7 +2,8 @@
 
 A block is ``(seed, label, codes, margins)``: rows of one label, their bin in each column as an array of columns by
 rows, and half their log-odds so far. A tree is a list of levels, each with one rule per node. The rule
-``(column, low, high)`` sends the codes in that range to the right, and ``None`` sends all rows to the left.
+``(column, low, high)`` sends the codes in that range to the right, and ``None`` sends all rows to the left. A range
+is either a single bin or reaches to the column's last.
 """
 
 from __future__ import annotations
@@ -12,33 +13,40 @@ from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
 
-# Errors are counted in whole steps, so that their totals are exact in any order and on any cluster. A row adds
-# ONE_ROW on top, and a block's count and total error then share the 53 bits of one double.
 BLOCK_ROWS = (1 << 16) - 1
+# Errors are counted in whole steps, so that their totals are exact in any order and on any cluster. A row adds
+# ONE_ROW on top, and the count and total error of one pass then share the 63 bits of an integer.
 ERROR_STEPS = 1 << 21
-ONE_ROW = 1 << 37
-# Trees are totalled together while their nodes have at most this many combinations.
-JOINT_NODES = 160
+ERROR_BITS = 42
+ONE_ROW = 1 << ERROR_BITS
+BLOCKS_PER_PASS = 32
+# Trees are totalled together while their nodes have at most this many combinations, and columns while their bins have.
+JOINT_NODES, JOINT_BINS = 5_000, 64
 
 
-def nodes_of(codes: np.ndarray, levels: Sequence[list]) -> np.ndarray:
-    """Each row's place among the nodes below the last level."""
+def nodes_of(codes: np.ndarray, levels: Sequence[list], known: dict[tuple, np.ndarray]) -> np.ndarray:
+    """Each row's place among the nodes below the last level.
+
+    Sets of rows are held as one bit per row. ``known`` keeps each rule's set for other trees over the same codes.
+    """
     nodes = np.zeros(codes.shape[1], np.min_scalar_type(1 << len(levels)))
+    nobody = np.zeros(math.ceil(len(nodes) / 8), np.uint8)
+    members = [~nobody]
     for rules in levels:
-        goes_right = np.zeros(len(nodes), bool)
-        for node, rule in enumerate(rules):
-            if rule:
-                column, low, high = rule
-                goes_right |= (nodes == node) & (codes[column] >= low) & (codes[column] <= high)
-        nodes = nodes + nodes + goes_right.view(np.uint8)
+        for column, low, high in {rule for rule in rules if rule and rule not in known}:
+            known[column, low, high] = np.packbits(codes[column] == low if low == high else codes[column] >= low)
+        rights = [rows & known[rule] if rule else nobody for rows, rule in zip(members, rules, strict=True)]
+        members = [child for rows, right in zip(members, rights, strict=True) for child in (rows ^ right, right)]
+        nodes += nodes
+        nodes += np.unpackbits(np.bitwise_or.reduce(rights), count=len(nodes))
     return nodes
 
 
-def with_trees(block: tuple, finished: Sequence[tuple[list, np.ndarray]]) -> tuple:
+def with_trees(block: tuple, finished: Sequence[tuple[list, np.ndarray]], known: dict | None = None) -> tuple:
     """The block with some trees, given as their levels and leaf values, added to its margins."""
-    seed, label, codes, margins = block
+    (seed, label, codes, margins), known = block, {} if known is None else known
     for levels, values in finished:
-        margins = margins + values.astype(margins.dtype).take(nodes_of(codes, levels))
+        margins = margins + values.astype(margins.dtype).take(nodes_of(codes, levels, known))
     return seed, label, codes, margins
 
 
@@ -46,29 +54,21 @@ def error_totals(
     blocks: Iterable[tuple], finished: Sequence[tuple], growing: dict[int, list], widths: list[int], row_share: float
 ) -> Iterator[dict[int, np.ndarray]]:
     """Per growing tree, an array by count or error, label, node and bin, over the rows that this tree samples."""
-    ends = np.cumsum(widths)
-    totals = {tree: np.zeros((2, 2, 1 << len(levels), ends[-1]), np.int64) for tree, levels in growing.items()}
-    groups = _joint_groups(growing)
-    for block in blocks:
-        seed, label, codes, margins = with_trees(block, finished)
-        errors = (1 - np.tanh(margins if label else -margins)) / 2
-        packed = np.rint(errors * ERROR_STEPS).astype(float) + ONE_ROW
-        places = np.empty(len(packed), np.intp)
-        for group in groups:
-            combinations = math.prod(group.values())
-            joint = np.zeros(len(packed), np.min_scalar_type(combinations * max(widths)))
-            for tree, size in group.items():
-                draws = np.random.PCG64([*seed, tree]).random_raw(len(packed) // 2 + 1).view(np.uint32)
-                sampled = draws[: len(packed)] < round(row_share * 2**32)
-                joint = joint * size + (nodes_of(codes, growing[tree]) + 1) * sampled.view(np.uint8)
-            by_column = []
-            for bins, width in zip(codes, widths, strict=True):
-                places[:] = joint * width + bins
-                by_column.append(np.bincount(places, packed, combinations * width).reshape(*group.values(), width))
-            sums = np.concatenate(by_column, axis=-1)
-            for axis, tree in enumerate(group):
-                own = sums.sum(axis=tuple(set(range(len(group))) - {axis}))[1:].astype(np.int64)
-                totals[tree][0, label] += own // ONE_ROW
+    totals = {tree: np.zeros((2, 2, 1 << len(levels), sum(widths)), np.int64) for tree, levels in growing.items()}
+    groups = _joint_groups({tree: (1 << len(levels)) + 1 for tree, levels in growing.items()}, JOINT_NODES)
+
+    def routed(block: tuple) -> tuple:
+        known = {}
+        joints = [_joint_nodes(block, trees, growing, row_share, known) for trees in groups]
+        return block[2], _row_amounts(with_trees(block, finished, known)), *joints
+
+    for label, batch in _passes(blocks):
+        codes, amounts, *joints = zip(*map(routed, batch), strict=True)
+        for trees, joint in zip(groups, joints, strict=True):
+            found, sums = _sums_per_bin(codes, joint, amounts, widths)
+            for tree, places in zip(trees, np.unravel_index(found, list(trees.values())), strict=True):
+                own = np.array([sums[places == place].sum(axis=0) for place in range(1, trees[tree])])
+                totals[tree][0, label] += own >> ERROR_BITS
                 totals[tree][1, label] += own & (ONE_ROW - 1)
     yield totals
 
@@ -78,12 +78,63 @@ def add_totals(left: dict[int, np.ndarray], right: dict[int, np.ndarray]) -> dic
     return {tree: left[tree] + right[tree] for tree in left}
 
 
-def _joint_groups(growing: dict[int, list]) -> list[dict[int, int]]:
-    """Groups of trees, each tree with its number of nodes plus a place 0 for the rows that it does not sample."""
+def _passes(blocks: Iterable[tuple]) -> Iterator[tuple[int, list[tuple]]]:
+    """A label and as many of its blocks as can be totalled at once."""
+    waiting = {}
+    for block in blocks:
+        label = block[1]
+        waiting.setdefault(label, []).append(block)
+        if len(waiting[label]) == BLOCKS_PER_PASS:
+            yield label, waiting.pop(label)
+    yield from waiting.items()
+
+
+def _row_amounts(block: tuple) -> np.ndarray:
+    _, label, _, margins = block
+    errors = (1 - np.tanh(margins if label else -margins)) / 2
+    return np.rint(errors * ERROR_STEPS).astype(np.int64) + ONE_ROW
+
+
+def _joint_nodes(block: tuple, trees: dict[int, int], growing: dict, row_share: float, known: dict) -> np.ndarray:
+    """One number for a row's places in all the trees. Places count from 1; 0 is that of a row that is not sampled."""
+    seed, _, codes, margins = block
+    joint = np.zeros(len(margins), np.min_scalar_type(math.prod(trees.values())))
+    for tree, size in trees.items():
+        draws = np.random.PCG64([*seed, tree]).random_raw(len(joint) // 2 + 1).view(np.uint32)
+        sampled = draws[: len(joint)] < round(row_share * 2**32)
+        joint *= size
+        joint += (nodes_of(codes, growing[tree], known) + 1) * sampled.view(np.uint8)
+    return joint
+
+
+def _sums_per_bin(codes: tuple, joint: tuple, amounts: tuple, widths: list[int]) -> tuple[np.ndarray, np.ndarray]:
+    """The joint nodes that occur in some blocks, and their rows' amounts summed by such node and bin.
+
+    Consecutive trees split much alike, so few of the possible combinations occur, and their sums fit the CPU's cache.
+    """
+    possible = max(int(nodes.max()) for nodes in joint) + 1
+    occurs = sum(np.bincount(nodes, minlength=possible) for nodes in joint) > 0
+    found, rank = np.flatnonzero(occurs), (occurs.cumsum() - 1).astype(np.uint32)
+    stride, by_column = max(JOINT_BINS, *widths), {}
+    starts = [(rank * stride).take(nodes) for nodes in joint]
+    for columns in _joint_groups(dict(sorted(enumerate(widths), key=lambda entry: entry[1])), JOINT_BINS):
+        sums, (first, *others) = np.zeros(len(found) * stride, np.int64), columns
+        for block, start, amount in zip(codes, starts, amounts, strict=True):
+            bins = block[first]
+            for column in others:
+                bins = bins * widths[column] + block[column]
+            np.add.at(sums, (start + bins).astype(np.intp), amount)
+        sums = sums.reshape(-1, stride)[:, : math.prod(columns.values())].reshape(-1, *columns.values())
+        for axis, column in enumerate(columns, start=1):
+            by_column[column] = np.einsum(sums, range(sums.ndim), [0, axis])
+    return found, np.concatenate([by_column[column] for column in range(len(widths))], axis=1)
+
+
+def _joint_groups(sizes: dict[int, int], limit: int) -> list[dict[int, int]]:
+    """Consecutive entries, together as long as the product of their sizes stays within the limit."""
     groups = []
-    for tree, levels in growing.items():
-        size = (1 << len(levels)) + 1
-        if not groups or math.prod(groups[-1].values()) * size > JOINT_NODES:
+    for key, size in sizes.items():
+        if not groups or math.prod(groups[-1].values()) * size > limit:
             groups.append({})
-        groups[-1][tree] = size
+        groups[-1][key] = size
     return groups

@@ -4,14 +4,16 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stockwright.operators.checkpoints import materialize
-from stockwright.operators.running import SLICE, Sliced, totals_before
+from stockwright.operators.checkpoints import materialize, materialize_counting
+from stockwright.operators.running import SLICE, Sliced, slice_evenly, totals_before
 
 # 32-bit integers fall into this many bands of this many values, so they can be sliced without a look.
 INTEGER_BAND = 1 << 16
+# Doubles fall into bands about 1% wide, of which there are under 150,000. NaN sorts last, as it does in Spark.
+DOUBLE_BAND = "floor(nanvl(signum(value) * log1p(abs(value)) * 100, double('inf')))"
 
 
 def value_counts(frame: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
@@ -24,16 +26,18 @@ def exact_medians(counts: DataFrame, slices: Column | None = None) -> DataFrame:
     """From :func:`value_counts`, the ``median`` of each column with values: nulls skipped, the middle two averaged.
 
     Spark's ``median`` gathers all distinct values in one task. This finds the middle from a running total of
-    the counts, which should be materialized. ``slices`` may say how to band the values.
+    the counts, which should be materialized. ``slices`` may say how to band the values. Otherwise only the
+    values near the middle are sliced and sorted.
     """
     counts = counts.where("value IS NOT NULL")
-    # One row per column, so always small enough to broadcast.
-    sizes = counts.groupBy("column_name").agg(F.sum("count").alias("size"))
-    rows = counts if slices is None else Sliced(counts.withColumn(SLICE, slices))
+    if slices is None:
+        near, rows = materialize_counting(_in_middle_bands(counts, F.expr(DOUBLE_BAND)))
+        sliced = slice_evenly(near, ["column_name", "value"], rows=rows)
+    else:
+        sliced = Sliced(_in_middle_bands(counts, slices).withColumn(SLICE, slices))
     return (
-        totals_before(rows, ["column_name"], ["value"], {"below": F.col("count")})
-        .join(F.broadcast(sizes), "column_name")
-        .where("size BETWEEN 2 * below AND 2 * (below + count)")
+        totals_before(sliced, ["column_name"], ["value"], {"below": F.col("count")})
+        .where("size - 2 * in_lower_bands BETWEEN 2 * below AND 2 * (below + count)")
         .groupBy("column_name")
         .agg(F.avg("value").alias("median"))
     )
@@ -44,3 +48,18 @@ def integer_medians(frame: DataFrame, columns: Sequence[str]) -> Column:
     counts = materialize(value_counts(frame, columns))
     medians = exact_medians(counts, slices=F.floor(F.col("value") / INTEGER_BAND))
     return medians.agg(F.map_from_entries(F.collect_list(F.struct("column_name", "median")))).scalar()
+
+
+def _in_middle_bands(counts: DataFrame, band: Column) -> DataFrame:
+    """The counts in the bands that hold a column's middle, with its ``size`` and its values ``in_lower_bands``."""
+    banded, of_column = counts.withColumn("band", band), Window.partitionBy("column_name")
+    middle = (
+        banded.groupBy("column_name", "band")
+        .agg(F.sum("count").alias("inside"))
+        .withColumn("size", F.sum("inside").over(of_column))
+        .withColumn("lower", F.sum("inside").over(of_column.orderBy("band")) - F.col("inside"))
+        .where("size BETWEEN 2 * lower AND 2 * (lower + inside)")
+        .select("column_name", "band", "size", F.min("lower").over(of_column).alias("in_lower_bands"))
+    )
+    # At most two rows per column, so always small enough to broadcast.
+    return banded.join(F.broadcast(middle), ["column_name", "band"])
