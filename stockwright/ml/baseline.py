@@ -17,6 +17,8 @@ from stockwright.sources import files
 
 # Spark ML broadcasts and collects a double per coefficient in each of about a hundred iterations.
 BYTES_PER_COEFFICIENT = 800
+# It also makes several times as many passes as the wide fit, over rows that it caches at three times the size.
+MAX_SPARK_ML_ROWS = 100_000
 
 
 @dataclass(frozen=True)
@@ -101,7 +103,8 @@ def _coefficients(data: TrainingData) -> DataFrame:
     outcome, numbers = [F.col(task.label).alias("label"), weight.alias("weight")], scaled_numbers(data.scaling)
     encoded, width = data.levels.encode(data.train), len(numbers) + data.levels.slot_count
     slots = {name: F.col(f"{name}_slot") + len(numbers) for name in task.categorical}
-    if data.levels.slot_count * BYTES_PER_COEFFICIENT > broadcast_limit(encoded.sparkSession):
+    is_wide = data.levels.slot_count * BYTES_PER_COEFFICIENT > broadcast_limit(encoded.sparkSession)
+    if is_wide or (data.levels.slot_count and rows > MAX_SPARK_ML_ROWS):
         inputs = dict(zip(data.scaling, numbers, strict=True))
         inputs |= {name: slots[name] for name, mode in data.levels.modes.items() if mode is not None}
         examples = encoded.select(*outcome, *[column.alias(name) for name, column in inputs.items()])
