@@ -27,3 +27,10 @@ def test_only_parts_that_overflow_a_block_have_a_shared_coefficient(spark, setti
     assert np.abs(scored.probability - logistic_minimiser(data.task, train)(scored)).max() < 1e-4
     shared = 1 + len(data.task.numeric) + train.category.nunique() + sum(train.part_id.value_counts() > block_rows)
     assert {len(totals[1]) for totals in collected} == {shared}
+
+
+def test_blocks_are_dealt_out_in_turn_so_that_tasks_read_alike(spark):
+    lopsided = spark.range(0, 3_000, 1, 3).union(spark.range(3_000, 3_060, 1, 6))
+    examples = lopsided.selectExpr("id % 2 AS label", "1D AS weight", "id + 1 AS part_id")
+    blocks = wide_logistic._blocks(examples, 0, "part_id", np.array([-1]), tasks=3)
+    assert blocks.map(lambda block: len(block[0])).glom().map(sum).collect() == [1_020] * 3
