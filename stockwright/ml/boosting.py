@@ -8,6 +8,7 @@ upper splits are chosen while up to ``depth - 1`` of those trees are unfinished.
 
 from __future__ import annotations
 
+import itertools
 import math
 from collections.abc import Iterator, Sequence
 from functools import partial
@@ -174,8 +175,12 @@ def _bin_edges(values: np.ndarray, bins: int) -> np.ndarray:
 
 
 def _binned_blocks(examples: DataFrame, edges: Sequence[np.ndarray], width: int, tasks: int, seed: int) -> RDD:
-    """The examples as blocks. Those follow from the examples' own partitions, whatever the number of ``tasks``."""
+    """The examples as blocks. Those follow from the examples' own partitions, whatever the number of ``tasks``.
+
+    Every job waits for its fullest task, so single blocks are dealt out: each partition's first, then its second.
+    """
     code_type, columns, block_rows = np.min_scalar_type(width), len(examples.columns) - 1, histograms.BLOCK_ROWS
+    partitions = examples.rdd.getNumPartitions()
 
     def binned(batch: pa.RecordBatch) -> np.ndarray:
         label, *inputs = (column.to_numpy() for column in batch.columns)
@@ -183,15 +188,17 @@ def _binned_blocks(examples: DataFrame, edges: Sequence[np.ndarray], width: int,
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = np.concatenate([np.empty((columns + 1, 0), code_type), *map(binned, batches)], axis=1)
+        part = TaskContext.get().partitionId()
+        turns = itertools.count(part, partitions)
         for label in (0, 1):
             codes = table[1:, table[0] == label]
             for start in range(0, codes.shape[1], block_rows):
-                place = {"part": TaskContext.get().partitionId(), "start": start, "label": label}
+                place = {"task": next(turns) % tasks, "part": part, "start": start, "label": label}
                 yield pa.RecordBatch.from_pylist([place | {"codes": codes[:, start : start + block_rows].tobytes()}])
 
     def unpack(row: Row) -> tuple:
         codes = np.frombuffer(row.codes, code_type).reshape(columns, -1)
         return (seed, row.part, row.start, row.label), row.label, codes, np.zeros(codes.shape[1], np.float32)
 
-    packed = examples.mapInArrow(pack, "part long, start long, label long, codes binary")
-    return packed.repartitionById(tasks, F.col("part").cast("int")).rdd.map(unpack)
+    packed = examples.mapInArrow(pack, "task long, part long, start long, label long, codes binary")
+    return packed.repartitionById(tasks, F.col("task").cast("int")).rdd.map(unpack)

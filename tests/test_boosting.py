@@ -83,3 +83,10 @@ def test_trees_sample_their_rows_alike_on_any_number_of_tasks(data, monkeypatch)
     trees = boosting.grow_trees(examples, [], data.split.train_rows, 1.0, Boosting(trees=3))
     shares = {tree.leaves[0].sum() / data.split.train_rows for tree in trees}
     assert list(shares) == pytest.approx([0.85] * 3, abs=0.03)
+
+
+def test_tasks_get_equal_shares_of_partitions_that_do_not_divide_among_them(spark, monkeypatch):
+    monkeypatch.setattr(boosting.histograms, "BLOCK_ROWS", 100)
+    examples = spark.range(0, 2_400, 1, 4).selectExpr("int(id % 3 = 0) AS label", "double(id) AS quantity")
+    blocks = boosting._binned_blocks(examples, [np.array([1_000.5])], 2, tasks=3, seed=1)
+    assert blocks.map(lambda block: len(block[3])).glom().map(sum).collect() == [800] * 3
