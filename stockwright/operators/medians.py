@@ -18,8 +18,11 @@ DOUBLE_BAND = "floor(nanvl(signum(value) * log1p(abs(value)) * 100, double('inf'
 
 def value_counts(frame: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
     """The ``count`` of each double ``value``, null included, of each numeric ``column_name``."""
-    doubles = frame.select(*by, *[F.col(name).cast("double") for name in columns])
-    return doubles.unpivot(list(by), list(columns), "column_name", "value").groupBy(*by, "column_name", "value").count()
+    # Grouping by a column's number spares hashing and comparing its name for every value.
+    numbered = [entry for place, name in enumerate(columns) for entry in (F.lit(place), F.col(name).cast("double"))]
+    values = frame.select(*by, F.stack(F.lit(len(columns)), *numbered).alias("_place", "value"))
+    name = F.lit(list(columns))[F.col("_place")].alias("column_name")
+    return values.groupBy(*by, "_place", "value").count().select(*by, name, "value", "count")
 
 
 def exact_medians(counts: DataFrame, slices: Column | None = None) -> DataFrame:

@@ -1,11 +1,12 @@
 """Exact medians sort only the values near the middle."""
 
 import math
+import re
 import statistics
 
 from stockwright.operators.checkpoints import materialize
 from stockwright.operators.medians import exact_medians, value_counts
-from tests.support import values
+from tests.support import final_plan, values
 from tests.test_shuffle_sizes import shuffled_rows, stages_run
 
 
@@ -28,3 +29,17 @@ def test_middles_far_apart_and_among_extremes(spark):
     counts = materialize(spark.createDataFrame(rows, "column_name string, value double, count long"))
     expected = {name: statistics.median(column) for name, column in columns.items()}
     assert dict(values(exact_medians(counts))) == expected | {"undefined": 50.0}
+
+
+def test_values_are_counted_without_carrying_their_column_names(spark):
+    rows = spark.range(3).selectExpr("id > 0 AS late", "nullif(id, 0) AS quantity", "1.5 AS price")
+    counts = value_counts(rows, ["quantity", "price"], by=["late"])
+    assert values(counts, "column_name", "late", "value", "count") == [
+        ("price", False, 1.5, 1),
+        ("price", True, 1.5, 2),
+        ("quantity", False, None, 1),
+        ("quantity", True, 1.0, 1),
+        ("quantity", True, 2.0, 1),
+    ]
+    (shuffle,) = re.findall("hashpartitioning.*", final_plan(counts))
+    assert "column_name" not in shuffle
