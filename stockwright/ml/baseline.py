@@ -42,17 +42,17 @@ class Baseline:
         numbers, fitted = data.task.numeric, _coefficients(data)
         of_numbers = dict(fitted.where(F.col("slot") < len(numbers)).collect())
         of_levels = data.levels.table.join(fitted.withColumn("slot", F.col("slot") - len(numbers)), "slot")
-        model = cls(
+        levels = replace(data.levels, table=materialize(of_levels))
+        terms = [F.avg(value * of_numbers[slot]) for slot, value in enumerate(scaled_numbers(data.scaling))]
+        means = dict(zip(numbers, data.train.select(terms).first(), strict=True))
+        return cls(
             intercept=of_numbers[INTERCEPT],
             coefficients=[of_numbers[slot] for slot in range(len(numbers))],
             scaling=data.scaling,
-            levels=replace(data.levels, table=materialize(of_levels)),
+            levels=levels,
             cutoff=data.split.cutoff,
-            mean_terms={},
+            mean_terms=means | _mean_coefficients(levels, data.split.train_rows),
         )
-        encoded, terms = model._terms(data.train)
-        means = encoded.agg(*[F.avg(term).alias(name) for name, term in terms.items()]).first()
-        return replace(model, mean_terms=means.asDict())
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> Baseline:
@@ -96,6 +96,19 @@ class Baseline:
         return (1 / (1 + F.exp(-sum(terms.values(), F.lit(self.intercept))))).alias("probability")
 
 
+def _mean_coefficients(levels: Levels, rows: int) -> dict[str, float]:
+    """Each category's coefficient averaged over the training ``rows``. Those that no level counts take the mode's."""
+
+    def mean(name: str, mode: str | None) -> Column:
+        count = F.when(F.col("column_name") == name, F.col("count"))
+        of_mode = F.max(F.when(count.isNotNull() & (F.col("value") == mode), F.col("coefficient")))
+        total = F.sum(count * F.col("coefficient")) + (rows - F.sum(count)) * of_mode
+        return F.coalesce(total / rows, F.lit(0.0)).alias(name)
+
+    means = [mean(name, mode) for name, mode in levels.modes.items()]
+    return levels.table.agg(*means).first().asDict() if means else {}
+
+
 def _coefficients(data: TrainingData) -> DataFrame:
     """The fitted ``coefficient`` of each ``slot``: the intercept, the numbers, and then the levels."""
     task, rows, positives = data.task, data.split.train_rows, data.split.train_positives
