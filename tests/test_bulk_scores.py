@@ -3,6 +3,7 @@
 import math
 
 import pytest
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import functions as F
 
 from stockwright.ml.bulk_scores import tree_probability
@@ -15,12 +16,14 @@ def test_held_out_rows_get_the_same_scores_without_walking_the_trees_one_by_one(
     data = random_orders(spark)
     model = fit(data)
     rows = data.test.withColumns({name: F.expr(f"if(po_id % 3 = 0, NULL, {name})") for name in ("quantity", "part_id")})
-    expected = dict(values(model.score(rows), "po_id", "probability"))
+    one_by_one = model.trees.transform(rows.withColumn("_inputs", array_to_vector(model.inputs.array())))
+    expected = dict(one_by_one.select("po_id", vector_to_array("_probabilities")[1]).collect())
     settings({"spark.sql.execution.arrow.maxRecordsPerBatch": "7"})
     monkeypatch.setattr(model.trees, "transform", None)
     scored = dict(values(holdout_scores(model, data.task, {"rows": rows}), "po_id", "probability"))
     assert len(scored) == data.split.test_rows and scored == pytest.approx(expected, abs=1e-12)
-    assert model.score_in_bulk(rows.where("po_id < 0")).collect() == []
+    assert dict(values(model.score(rows.repartition(3)), "po_id", "probability")) == scored
+    assert model.score(rows.where("po_id < 0")).collect() == []
 
 
 def test_a_threshold_goes_left_nan_goes_right_and_a_tree_may_be_a_single_leaf(spark):
