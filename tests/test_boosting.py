@@ -90,3 +90,21 @@ def test_tasks_get_equal_shares_of_partitions_that_do_not_divide_among_them(spar
     examples = spark.range(0, 2_400, 1, 4).selectExpr("int(id % 3 = 0) AS label", "double(id) AS quantity")
     blocks = boosting._binned_blocks(examples, [np.array([1_000.5])], 2, tasks=3, seed=1)
     assert blocks.map(lambda block: len(block[3])).glom().map(sum).collect() == [800] * 3
+
+
+def test_blocks_are_free_to_move_to_other_executors_after_a_checkpoint(spark, data, monkeypatch):
+    examples, total, placed = data.train.select("delay_flag", "quantity"), boosting.total_on_executors, []
+    expected = boosting.grow_trees(examples, [], data.split.train_rows, 1.0, Boosting(trees=TREES))
+    newest_before = spark.sparkContext.emptyRDD().id()
+
+    def recorded(values, add):
+        context = spark.sparkContext._jsc.sc()
+        context.listenerBus().waitUntilEmpty()
+        placed.append(any(cached.id() > newest_before for cached in context.getRDDStorageInfo()))
+        return total(values, add)
+
+    monkeypatch.setattr(boosting, "total_on_executors", recorded)
+    monkeypatch.setattr(boosting, "TREES_PER_CHECKPOINT", boosting.TREES_PER_REWRITE)
+    trees = boosting.grow_trees(examples, [], data.split.train_rows, 1.0, Boosting(trees=TREES))
+    assert [step for step, is_placed in enumerate(placed) if not is_placed] == [0, 10, 15]
+    assert all(np.array_equal(one.leaves, other.leaves) for one, other in zip(trees, expected, strict=True))

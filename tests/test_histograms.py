@@ -54,3 +54,16 @@ def test_millions_of_wholly_wrong_rows_in_one_bin_do_not_overflow():
     block = (1,), 1, np.zeros((1, rows), np.uint8), np.full(rows, -50, np.float32)
     (totals,) = histograms.error_totals([block] * copies, [], {0: []}, [1], 1.0)
     assert totals[0][:, 1, 0, 0].tolist() == [rows * copies, rows * copies * histograms.ERROR_STEPS]
+
+
+def test_a_tree_s_sample_is_drawn_once_for_all_its_levels(monkeypatch):
+    random = np.random.default_rng(1)
+    block, growing = random_block(random, 0), {tree: random_levels(random, 4 - tree) for tree in range(5)}
+    finished = [(random_levels(random, 5), random.normal(size=32))]
+    (expected,) = histograms.error_totals([block], finished, growing, WIDTHS, 0.85)
+    monkeypatch.setattr(np.random, "PCG64", generator := Mock(wraps=np.random.PCG64))
+    block = histograms.with_samples(block, finished, range(3), 0.85)
+    block = histograms.with_samples(block, [], range(5), 0.85)
+    (totals,) = histograms.error_totals([block], [], growing, WIDTHS, 0.85)
+    assert generator.call_count == 5
+    assert all(np.array_equal(totals[tree], expected[tree]) for tree in growing)
