@@ -1,5 +1,6 @@
 """The per-bin totals of boosting are exact, and take one pass over the rows per group of columns."""
 
+import tracemalloc
 from unittest.mock import Mock
 
 import numpy as np
@@ -67,3 +68,19 @@ def test_a_tree_s_sample_is_drawn_once_for_all_its_levels(monkeypatch):
     (totals,) = histograms.error_totals([block], [], growing, WIDTHS, 0.85)
     assert generator.call_count == 5
     assert all(np.array_equal(totals[tree], expected[tree]) for tree in growing)
+
+
+def test_a_task_s_memory_does_not_grow_with_its_blocks():
+    random = np.random.default_rng(1)
+    growing = {tree: random_levels(random, 2 - tree) for tree in range(3)}
+
+    def peak_bytes(count):
+        blocks = (random_block(random, number, rows=20_000) for number in range(count))
+        tracemalloc.start()
+        try:
+            list(histograms.error_totals(blocks, [], growing, WIDTHS, 0.85))
+            return tracemalloc.get_traced_memory()[1]
+        finally:
+            tracemalloc.stop()
+
+    assert peak_bytes(60) < 1.5 * peak_bytes(4)
