@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from stockwright.ml.split import TimeSplit, is_train, time_split
 from stockwright.ml.tasks import Task
-from stockwright.operators.checkpoints import materialize, materialize_measuring
+from stockwright.operators.checkpoints import materialize, materialize_columns, materialize_measuring
 from stockwright.operators.joins import lookup
 from stockwright.operators.medians import exact_medians, value_counts
 from stockwright.operators.running import with_row_numbers
@@ -135,7 +135,7 @@ class TrainingData:
     @classmethod
     def prepare(cls, task: Task, tables: Tables) -> TrainingData:
         """Build the features once, split them, and fit the preparation. Fails unless both labels train."""
-        rows = materialize(task.training_rows(tables))
+        rows = materialize_columns(task.training_rows(tables))
         split = time_split(rows, task)
         training = is_train(task, split.cutoff)
         if task.max_train_rows and split.train_rows > task.max_train_rows:
@@ -153,7 +153,7 @@ class TrainingData:
         statistics, levels, train = in_parallel(
             rows.sparkSession,
             [
-                lambda: numeric_scaling(rows, task.numeric, training).collect(),
+                lambda: numeric_scaling(rows.where(training), task.numeric, F.lit(True)).collect(),
                 lambda: Levels.fit(rows.where(training), task.categorical),
                 lambda: materialize(spread.sortWithinPartitions(*task.key)),
             ],

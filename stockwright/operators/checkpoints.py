@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from stockwright.session import shared_folder
+from stockwright.session import new_work_folder, shared_folder
 
 
 def materialize(frame: DataFrame) -> DataFrame:
@@ -16,6 +16,13 @@ def materialize(frame: DataFrame) -> DataFrame:
     return frame.withColumn("_spare", F.lit(True)).checkpoint().drop("_spare")
 
 
+def materialize_columns(frame: DataFrame) -> DataFrame:
+    """Compute a wide frame once into Parquet, for passes that each need a few columns. Partitions are not kept."""
+    folder = new_work_folder(frame.sparkSession, "columns")
+    frame.write.parquet(folder)
+    return frame.sparkSession.read.schema(frame.schema).parquet(folder)
+
+
 def materialize_measuring(frame: DataFrame, *measures: Column) -> tuple[DataFrame, list]:
     """Materialize a frame and take aggregates over it in the same pass."""
     observation = Observation()
