@@ -8,7 +8,7 @@ from __future__ import annotations
 import datetime
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stockwright.analytics.inventory import day_by_day, latest_stock_date, stock_days
@@ -113,10 +113,13 @@ def _with_recent_flows(days: DataFrame) -> DataFrame:
 
 
 def _recent_inputs(inventory: DataFrame, parts: DataFrame, part_ids: Sequence[str] | None = None) -> DataFrame:
-    """The training inputs of each known part's last row. Only the rows that its windows reach are sorted."""
+    """The training inputs of each known part's last row. Only the rows that its windows reach are shuffled for them."""
     days = stock_days(inventory, "closing_stock", *FLOWS)
     reach = ROWS_BACK + 1
-    last_rows = top_rows(among(days, "part_id", part_ids), [F.desc("stock_date")], reach, per=["part_id"])
+    # Copies share a dense rank, so each task can cut its own rows before any are removed.
+    age = F.dense_rank().over(Window.partitionBy("part_id").orderBy(F.desc("stock_date")))
+    recent = among(inventory, "part_id", part_ids).withColumn("age", age).where(F.col("age") <= reach)
+    last_rows = top_rows(stock_days(recent, "closing_stock", *FLOWS), [F.desc("stock_date")], reach, per=["part_id"])
     return _inputs(_with_recent_flows(last_rows).where("list_rank = 1").join(_part_inputs(parts), "part_id"), days)
 
 
