@@ -14,23 +14,27 @@ import numpy as np
 from pyspark import Broadcast
 
 OWN_TOLERANCE = 1e-8
+# Chances are 0 or 1 long before this, and the product of two such odds is still a finite double.
+MAX_LOG_ODDS = 300
 
 
 def solve_own(block: tuple, shared: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The block's own coefficients at their minimum, and its rows' log-odds with them."""
     labels, weights, numbers, places, slots, sizes = block
     offsets = np.einsum("i,ij->j", shared[: len(numbers)], numbers) + shared[places].sum(axis=0)
-    own, starts, log_odds = np.zeros(len(slots)), sizes.cumsum() - sizes, offsets
-    while len(slots):
-        chances = _chances(log_odds)
+    own, starts = np.zeros(len(slots)), sizes.cumsum() - sizes
+    if not len(slots):
+        return own, offsets
+    # A step scales the odds of a whole run alike, so it takes one exponential per slot and none per row.
+    against, weights = _odds_against(offsets), weights.astype(float)
+    while True:
+        chances = np.reciprocal(np.repeat(_odds_against(own), sizes) * against + 1)
         slope = own + np.add.reduceat(weights * (chances - labels), starts)
         step = slope / (1 + np.add.reduceat(weights * chances * (1 - chances), starts))
         if not np.abs(step).max() > OWN_TOLERANCE:
-            break
+            return own, offsets + np.repeat(own, sizes)
         # Damped like this, a Newton step on log loss never overshoots.
         own -= np.sign(step) * np.log1p(np.abs(step))
-        log_odds = offsets + np.repeat(own, sizes)
-    return own, log_odds
 
 
 def loss_totals(blocks: Iterable[tuple], shared: Broadcast, with_curvature: bool) -> Iterator[list]:
@@ -42,7 +46,8 @@ def loss_totals(blocks: Iterable[tuple], shared: Broadcast, with_curvature: bool
         own, log_odds = solve_own(block, shared.value)
         chances = _chances(log_odds)
         errors = weights * (chances - labels)
-        loss += (weights * (np.logaddexp(0, log_odds) - labels * log_odds)).sum() + np.square(own).sum() / 2
+        losses = ((log_odds > 0) - labels) * log_odds - np.log(np.maximum(chances, 1 - chances))
+        loss += (weights * losses).sum() + np.square(own).sum() / 2
         gradient[: len(numbers)] += np.einsum("ij,j->i", numbers, errors)
         for column in places:
             gradient += np.bincount(column, errors, width)
@@ -58,7 +63,11 @@ def add_totals(left: list, right: list) -> list:
 
 
 def _chances(log_odds: np.ndarray) -> np.ndarray:
-    return (1 + np.tanh(log_odds / 2)) / 2
+    return 1 / (1 + _odds_against(log_odds))
+
+
+def _odds_against(log_odds: np.ndarray) -> np.ndarray:
+    return np.exp(-log_odds.clip(-MAX_LOG_ODDS, MAX_LOG_ODDS))
 
 
 def _curvature(numbers: np.ndarray, places: np.ndarray, sizes: np.ndarray, bends: np.ndarray, width: int) -> list:
