@@ -11,11 +11,12 @@ from stockwright.functions.arithmetic import ratio_or_zero
 from stockwright.functions.dates import calendar_inputs
 from stockwright.functions.terms import DELAY_DAYS, HAS_ARRIVED, IS_DELIVERED, IS_OPEN
 from stockwright.operators.checkpoints import materialize
-from stockwright.operators.joins import among, rows_with_keys
+from stockwright.operators.joins import among, lookup, rows_with_keys
 from stockwright.operators.running import slice_evenly, totals_before
 
 ORDER_INPUTS = ["po_id", "order_date", "supplier_id", "part_id", "category", "lead_time_days", "quantity", "unit_price"]
 RECORD = ["supplier_prior_delay_rate", "supplier_prior_avg_delay", "supplier_prior_orders"]
+DAILY_AMOUNTS = ["orders", "late_orders", "days_late"]
 IS_TRAINING_ROW = f"{IS_DELIVERED} AND supplier_id IS NOT NULL"
 
 
@@ -118,6 +119,16 @@ def daily_record(purchase_orders: DataFrame, counts_from: str = "order_date") ->
     )
 
 
+def record_for(orders: DataFrame, record: DataFrame) -> DataFrame:
+    """What some orders need of a :func:`daily_record`: their suppliers', all days before the first order as one."""
+    eves = lookup(orders.groupBy("supplier_id").agg(F.date_sub(F.min("order_date"), 1).alias("eve")))
+    return (
+        record.join(eves, "supplier_id")
+        .groupBy("supplier_id", F.greatest("order_date", "eve").alias("order_date"))
+        .agg(*[F.sum(name).alias(name) for name in DAILY_AMOUNTS])
+    )
+
+
 def with_record_before(orders: DataFrame, record: DataFrame) -> DataFrame:
     """Add to each order its supplier's :func:`daily_record` summed over the days before the order's.
 
@@ -127,8 +138,7 @@ def with_record_before(orders: DataFrame, record: DataFrame) -> DataFrame:
     day = ["supplier_id", "order_date"]
     earlier_days = Window.partitionBy("supplier_id").orderBy(F.unix_date("order_date"))
     earlier_days = earlier_days.rangeBetween(Window.unboundedPreceding, -1)
-    amounts = ("orders", "late_orders", "days_late")
-    sums = {name: F.coalesce(F.sum(name).over(earlier_days), F.lit(0)) for name in amounts}
+    sums = {name: F.coalesce(F.sum(name).over(earlier_days), F.lit(0)) for name in DAILY_AMOUNTS}
     asked = orders.select(*day, F.lit(True).alias("asked")).distinct()
     answers = record.unionByName(asked, allowMissingColumns=True).withColumns(sums).where("asked")
     return orders.join(answers.withColumns(_record("orders")).select(*day, *RECORD), day)

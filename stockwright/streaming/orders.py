@@ -8,7 +8,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from stockwright.functions.terms import HAS_ARRIVED, IS_ON_TIME, IS_OPEN
 from stockwright.ml.boosted import BoostedModel
-from stockwright.ml.delay_features import RECORD, daily_record, open_order_inputs
+from stockwright.ml.delay_features import RECORD, daily_record, open_order_inputs, record_for
 from stockwright.operators.checkpoints import materialize
 from stockwright.operators.joins import lookup, rows_with_keys
 from stockwright.sources.export_lines import malformed_lines, parse_export_lines
@@ -85,9 +85,7 @@ def delay_scoring_stream(
         if version.has(DELAY_SCORES):
             scored_before = rows_with_keys(version.read(DELAY_SCORES).select("change_id"), changes, ["change_id"])
             changes = changes.join(lookup(scored_before), "change_id", "left_anti")
-        inputs = open_order_inputs(
-            changes, rows_with_keys(record, changes, ["supplier_id"]), parts, suppliers, "change_id"
-        )
+        inputs = open_order_inputs(changes, record_for(changes, record), parts, suppliers, "change_id")
         scores = model.score(inputs, "delay_probability")
         scores = scores.select("change_id", "po_id", "supplier_id", *RECORD, "delay_probability")
         version.append(DELAY_SCORES, materialize(scores), ["change_id"])
